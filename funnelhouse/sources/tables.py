@@ -16,6 +16,8 @@ from funnelhouse.sources.storage import Folder
 
 Partitions = Iterable[date | str]
 
+_COMPLETE = ".complete"
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the unpartitioned table at ``path`` with ``rows``, and return it as stored."""
@@ -113,3 +115,31 @@ class PartitionedTable:
             rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
         ):
             balanced.write.mode(mode).options(**options).partitionBy(self.partition_column).parquet(self.path)
+
+
+@dataclass(frozen=True)
+class VersionedTable:
+    """A table that is rewritten from its own content, and so cannot be overwritten in place.
+
+    Each write makes a new numbered folder, which readers take up only once it is complete. A write that
+    fails leaves the table as it was. Expiring old versions is left to the storage's retention rules.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def _version(self) -> int:
+        markers = [name for name in Folder(self.spark, self.path).names() if name.endswith(_COMPLETE)]
+        return max((int(name.removesuffix(_COMPLETE)) for name in markers), default=0)
+
+    def exists(self) -> bool:
+        return self._version() > 0
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{self._version()}")
+
+    def write(self, rows: DataFrame) -> None:
+        version = self._version() + 1
+        rows.write.mode("overwrite").parquet(f"{self.path}/{version}")
+        Folder(self.spark, self.path).write_text(f"{version}{_COMPLETE}", "")
