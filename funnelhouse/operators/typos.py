@@ -23,7 +23,7 @@ def one_edit_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text
     position, no_blank = F.col("_position"), F.lit(0)
 
     def by_position(side: DataFrame, text: str, identifier: str) -> DataFrame:
-        positions = F.explode(F.sequence(F.lit(1), F.length(text) + 1)).alias("_position")
+        positions = F.explode(F.sequence(F.lit(1), F.length("_text") + 1)).alias("_position")
         return side.select(F.xxhash64(text).alias(identifier), F.col(text).alias("_text")).select("*", positions)
 
     shortened = F.overlay("_text", F.lit(""), position, 1)
