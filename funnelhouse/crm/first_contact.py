@@ -43,23 +43,18 @@ def touch_period(as_of: date) -> Period:
 
 
 def enrolment_keys(enrolments: DataFrame, as_of: date) -> DataFrame:
-    """One row per recent enrolment and contact key."""
+    """Each recent enrolment twice, once with either contact key."""
     recent = enrolments.where(enrolment_period(as_of).contains("inscricao_dt"))
-    return recent.withColumn("brand_name", brand_label()).select(*ENROLMENT, contact_keys()).distinct()
+    return recent.withColumn("brand_name", brand_label()).select(*ENROLMENT, contact_keys())
 
 
-def earliest_per_key(touches: DataFrame) -> DataFrame:
-    return touches.groupBy(*CONTACT_KEY).agg(F.min("dt_lead").alias("dt_lead"))
-
-
-def first_touches(leads: DataFrame, as_of: date) -> DataFrame:
-    """One row per contact key, with its earliest ``dt_lead`` in the look-back period."""
-    recent = leads.where(touch_period(as_of).contains("dt_lead_dt"))
-    return earliest_per_key(recent.select(contact_keys(), "dt_lead"))
+def touch_keys(leads: DataFrame, as_of: date) -> DataFrame:
+    """The ``dt_lead`` of each touch in the look-back period twice, once with either contact key."""
+    return leads.where(touch_period(as_of).contains("dt_lead_dt")).select(contact_keys(), "dt_lead")
 
 
 def match_keys(keys: DataFrame, touches: DataFrame) -> DataFrame:
-    """One row per enrolment in ``keys`` with its ``first_contact_ts``, null if no touch came in time."""
+    """Per enrolment, its ``first_contact_ts`` or null, from distinct `enrolment_keys` and one touch per key."""
     in_time = F.when(F.col("dt_lead") <= F.col("inscricao_ts"), F.col("dt_lead"))
     looked_up = lookup_join(keys, touches, CONTACT_KEY, "left")
     return looked_up.groupBy(*ENROLMENT).agg(F.min(in_time).alias("first_contact_ts"))
@@ -71,10 +66,10 @@ def matched_with_hours(contacts: DataFrame) -> DataFrame:
 
 
 def _all_contacts(enrolments: DataFrame, leads: DataFrame, as_of: date, match_missing: bool) -> DataFrame:
-    touches = first_touches(leads, as_of)
+    touches = touch_keys(leads, as_of).groupBy(*CONTACT_KEY).agg(F.min("dt_lead").alias("dt_lead"))
     if not match_missing:
         touches = touches.where(F.col("key_hash") != EMPTY_HASH)
-    return match_keys(enrolment_keys(enrolments, as_of), touches)
+    return match_keys(enrolment_keys(enrolments, as_of).distinct(), touches)
 
 
 def first_contacts(enrolments: DataFrame, leads: DataFrame, as_of: date, match_missing: bool = True) -> DataFrame:

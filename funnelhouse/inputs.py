@@ -10,7 +10,8 @@ from funnelhouse import schemas
 from funnelhouse.cleaning.crm import clean_enrolments, clean_leads
 from funnelhouse.cleaning.events import flatten_events
 from funnelhouse.periods import Period
-from funnelhouse.sources.web_export import read_export
+from funnelhouse.sources.arrivals import read_arrivals
+from funnelhouse.sources.web_export import read_export, stream_export
 
 ENROLMENTS = "crm_enrolments"
 LEADS = "crm_leads"
@@ -52,3 +53,12 @@ class Inputs:
 
     def events(self, shards: Period | None = None) -> DataFrame:
         return flatten_events(self.export(shards))
+
+    def enrolments_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        return read_arrivals(self.spark, self.path(ENROLMENTS), schemas.RAW_ENROLMENTS, files_per_batch)
+
+    def leads_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        return read_arrivals(self.spark, self.path(LEADS), schemas.RAW_LEADS, files_per_batch)
+
+    def export_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        return stream_export(self.spark, self.path(EXPORT), files_per_batch)

@@ -17,7 +17,7 @@ def merge_intervals(
     """Join each key's ``start_ts``..``end_ts`` intervals that overlap or lie at most ``gap`` apart.
 
     The columns in ``folds`` are aggregated, and ``session_number`` counts the key's results from 1. A key's
-    intervals meet in one task, so pass sessions, of which only so many fit in a day, and not events.
+    intervals meet in one task, so pass `slots` or sessions, of which only so many fit in a day.
     """
     in_order = Window.partitionBy(*keys).orderBy("start_ts")
     reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -34,17 +34,24 @@ def merge_intervals(
     )
 
 
-def sessionise(
-    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, folds: Mapping[str, Fold]
-) -> DataFrame:
-    """Cut each key's events into sessions wherever more than ``gap`` passes; see `merge_intervals`.
+def slots(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, folds: Mapping[str, Fold]) -> DataFrame:
+    """Each key's events as one interval per ``gap``-long slot of the clock, since those share a session.
 
-    Events in one ``gap``-long slot of the clock always share a session. They are aggregated per slot
-    first, which leaves even the busiest key with a number of rows that the calendar bounds.
+    That leaves even the busiest key with a number of rows that the calendar bounds.
     """
-    slots = events.groupBy(*keys, round_down(F.unix_micros(time), micros(gap))).agg(
-        F.min(time).alias("start_ts"),
-        F.max(time).alias("end_ts"),
-        *[fold(name).alias(name) for name, fold in folds.items()],
+    return (
+        events.groupBy(*keys, round_down(F.unix_micros(time), micros(gap)).alias("_slot"))
+        .agg(
+            F.min(time).alias("start_ts"),
+            F.max(time).alias("end_ts"),
+            *[fold(name).alias(name) for name, fold in folds.items()],
+        )
+        .drop("_slot")
     )
-    return merge_intervals(slots, keys, gap, folds)
+
+
+def sessionise(
+    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, folds: Mapping[str, Fold]
+) -> DataFrame:
+    """Cut each key's events into sessions wherever more than ``gap`` passes; see `merge_intervals`."""
+    return merge_intervals(slots(events, keys, time, gap, folds), keys, gap, folds)

@@ -35,9 +35,7 @@ class Warehouse:
         self.purchases = self._clean("purchases", schemas.EVENTS, "event_date")
         self.channel_funnel = self._clean("channel_funnel", schemas.CHANNEL_FUNNEL, "event_dt")
         self.rejected_enrolments_path = f"{self.root}/quarantine/enrolments"
-        self.rejected_events = PartitionedTable(
-            spark, f"{self.root}/quarantine/events", f"{schemas.WEB_EXPORT}, reason string", SHARD
-        )
+        self.rejected_events = PartitionedTable(spark, f"{self.root}/quarantine/events", schemas.REJECTED_EVENTS, SHARD)
         self.runs_path = f"{self.root}/runs"
 
     def _clean(self, name: str, schema: str, date_column: str) -> PartitionedTable:

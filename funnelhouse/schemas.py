@@ -17,6 +17,8 @@ WEB_EXPORT = """
         value: struct<string_value: string, int_value: bigint, float_value: double, double_value: double>>>
 """
 
+REJECTED_EVENTS = f"{WEB_EXPORT}, reason string"
+
 ENROLMENTS = """
     business_key string, complete_name string, name_clean string, first_name string, last_name string,
     email_normalized string, email_is_valid boolean, phone_raw string, phone_digits string,

@@ -24,6 +24,10 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._files.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        return self._files.isFile(self._path)
+
     def names(self, subfolder: str = ".") -> Iterator[str]:
         """The names of the entries, in no particular order."""
         if self.exists(subfolder):

@@ -19,6 +19,17 @@ Partitions = Iterable[date | str]
 _COMPLETE = ".complete"
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The optimiser knows that it is empty, and drops the joins and unions that it is in."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(0).limit(0).select(*nulls)
+
+
+def dates_in(rows: DataFrame, column: str) -> list[date]:
+    """The distinct values of a date column. The calendar bounds what is collected."""
+    return [day for (day,) in rows.select(column).distinct().collect()]
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the unpartitioned table at ``path`` with ``rows``, and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
@@ -48,21 +59,12 @@ class PartitionedTable:
     def _subfolder(self, partition: str) -> str:
         return f"{self.partition_column}={partition}"
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
-        return self.spark.range(0).limit(0).select(*nulls)
-
     def stored_partitions(self, among: Partitions | None = None) -> list[str]:
         """The partitions that have a folder, in order; all of them, or only those in ``among``."""
         prefix = self._subfolder("")
         stored = {name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix)}
         return sorted(stored if among is None else stored & set(map(str, among)))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong in. One short value per partition is collected."""
-        values = rows.select(self.partition_column).distinct()
-        return sorted(value for (value,) in values.select(F.col(self.partition_column).cast("string")).collect())
-
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The whole table, or some partitions without listing the others. What is missing is empty."""
         if partitions is None:
@@ -70,7 +72,7 @@ class PartitionedTable:
         else:
             paths = [f"{self.path}/{self._subfolder(name)}" for name in self.stored_partitions(partitions)]
         if not paths:
-            return self._no_rows()
+            return no_rows(self.spark, self.schema)
         # Spark would otherwise start one listing task per folder.
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
         with default_settings(
@@ -81,10 +83,7 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
-
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+        self._write(rows, "static")
 
     def replace(self, rows: DataFrame, partitions: Partitions) -> None:
         """Make ``partitions`` hold their share of ``rows`` and nothing else; leave all others alone.
@@ -96,10 +95,10 @@ class PartitionedTable:
         names = sorted(set(map(str, partitions)))
         old_files = {name: self._any_file(name) for name in self.stored_partitions(names)}
         wanted = rows.where(F.col(self.partition_column).cast("string").isin(names))
-        self._write(wanted, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(wanted, "dynamic")
         for name, old_file in old_files.items():
             if old_file and self._folder.exists(old_file):
-                nothing = self._no_rows().drop(self.partition_column)
+                nothing = no_rows(self.spark, self.schema).drop(self.partition_column)
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{self._subfolder(name)}")
 
     def _any_file(self, partition: str) -> str | None:
@@ -107,14 +106,13 @@ class PartitionedTable:
         data_files = (name for name in self._folder.names(subfolder) if not name.startswith(("_", ".")))
         return next((f"{subfolder}/{name}" for name in data_files), None)
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gives a small partition one file and splits a huge one over many tasks. Opening files
         # is what a small write spends its time on, so it too is kept spread over the cores.
         balanced = rows.select(*self._fields.names).hint("rebalance", self.partition_column)
-        with default_settings(
-            rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-        ):
-            balanced.write.mode(mode).options(**options).partitionBy(self.partition_column).parquet(self.path)
+        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+            writer.partitionBy(self.partition_column).parquet(self.path)
 
 
 @dataclass(frozen=True)

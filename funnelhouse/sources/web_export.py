@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from funnelhouse import schemas
 from funnelhouse.functions.text import matches
 from funnelhouse.periods import Period
+from funnelhouse.sources.arrivals import read_arrivals
 from funnelhouse.sources.storage import Folder
 
 SHARD = "table_suffix"
@@ -42,15 +43,25 @@ def read_export(spark: SparkSession, path: str, period: Period | None = None) ->
     ``table_suffix`` column.
     """
     reader = spark.read.schema(schemas.WEB_EXPORT)
-    folders = [name for name in Folder(spark, path).names() if _is_shard_folder(name)]
+    folders = _shard_folders(spark, path)
     if folders:
-        wanted = folders if period is None else [SHARD_FOLDER_PREFIX + name for name in shard_names(period)]
-        shards = reader.parquet(*[f"{path}/{name}" for name in sorted(set(folders) & set(wanted))])
-        name = F.regexp_extract("_metadata.file_path", f"/{SHARD_FOLDER_PREFIX}([^/]+)/[^/]+$", 1)
-        return shards.withColumn(SHARD, name)
+        wanted = folders if period is None else folders & {SHARD_FOLDER_PREFIX + name for name in shard_names(period)}
+        return reader.parquet(*[f"{path}/{name}" for name in sorted(wanted)]).withColumn(SHARD, _folder_suffix())
     shards = reader.parquet(path)
     return shards if period is None else shards.where(F.col(SHARD).isin(shard_names(period)))
 
 
-def _is_shard_folder(name: str) -> bool:
-    return name.startswith(SHARD_FOLDER_PREFIX) and name[-8:].isdigit()
+def stream_export(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The shards under ``path`` as they arrive. The first must be there, to tell the layout."""
+    if _shard_folders(spark, path):
+        shards = read_arrivals(spark, f"{path}/{SHARD_FOLDER_PREFIX}*", schemas.WEB_EXPORT, files_per_batch)
+        return shards.withColumn(SHARD, _folder_suffix())
+    return read_arrivals(spark, path, schemas.WEB_EXPORT, files_per_batch)
+
+
+def _shard_folders(spark: SparkSession, path: str) -> set[str]:
+    return {name for name in Folder(spark, path).names() if name.startswith(SHARD_FOLDER_PREFIX) and name[-8:].isdigit()}
+
+
+def _folder_suffix() -> Column:
+    return F.regexp_extract("_metadata.file_path", f"/{SHARD_FOLDER_PREFIX}([^/]+)/[^/]+$", 1)

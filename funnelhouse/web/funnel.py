@@ -7,6 +7,7 @@ from funnelhouse.functions.events import SESSION_START, VISITOR, channel, is_nam
 from funnelhouse.functions.numbers import ratio, total
 
 MEMBERS_SCHEMA = "event_dt date, channel string, role string, member string, events bigint"
+MEMBER_KEY = ("event_dt", "channel", "role", "member")
 
 
 def funnel_input(events: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -31,11 +32,6 @@ def funnel_members(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_members(members: DataFrame) -> DataFrame:
-    """Combine the `funnel_members` of several sets of events."""
-    return members.groupBy("event_dt", "channel", "role", "member").agg(F.sum("events").alias("events"))
-
-
 def funnel_from_members(members: DataFrame) -> DataFrame:
     """One row per date and channel.
 
