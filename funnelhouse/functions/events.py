@@ -7,6 +7,7 @@ VISITOR = "user_pseudo_id"
 
 SESSION_START = "session_start"
 PAGE_VIEW = "page_view"
+ITEM_VIEW = "view_item"
 LEAD_FORM = "generate_lead"
 CHECKOUT = "begin_checkout"
 PURCHASE = "purchase"

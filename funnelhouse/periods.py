@@ -28,6 +28,12 @@ class Period:
         """The ``dates`` consecutive dates that end with ``last``."""
         return cls(last - timedelta(days=dates - 1), last)
 
+    @classmethod
+    def month_before(cls, day: date) -> Period:
+        """The calendar month before that of ``day``."""
+        last = day.replace(day=1) - timedelta(days=1)
+        return cls(last.replace(day=1), last)
+
     def extended_back(self, days: int) -> Period:
         return Period(self.first - timedelta(days=days), self.last)
 
