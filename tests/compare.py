@@ -65,7 +65,6 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
-def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None:
-    actual, expected = result.toArrow(), defined(folder, name)
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(actual, rows_of(expected))
