@@ -65,8 +65,12 @@ def matched_with_hours(contacts: DataFrame) -> DataFrame:
     return matched.withColumn("hours_lead_to_inscricao", as_hours(waiting_seconds()))
 
 
+def _first_touches(leads: DataFrame, as_of: date) -> DataFrame:
+    return touch_keys(leads, as_of).groupBy(*CONTACT_KEY).agg(F.min("dt_lead").alias("dt_lead"))
+
+
 def _all_contacts(enrolments: DataFrame, leads: DataFrame, as_of: date, match_missing: bool) -> DataFrame:
-    touches = touch_keys(leads, as_of).groupBy(*CONTACT_KEY).agg(F.min("dt_lead").alias("dt_lead"))
+    touches = _first_touches(leads, as_of)
     if not match_missing:
         touches = touches.where(F.col("key_hash") != EMPTY_HASH)
     return match_keys(enrolment_keys(enrolments, as_of).distinct(), touches)
@@ -92,3 +96,25 @@ def lead_time_distribution(enrolments: DataFrame, leads: DataFrame, as_of: date)
         ratio("values", "rows").alias("match_rate"),
         *[as_hours(F.col(f"p{percent}")).alias(f"p{percent}_hours") for percent in percents],
     )
+
+
+def missing_key_bias(enrolments: DataFrame, leads: DataFrame, as_of: date) -> DataFrame:
+    """Per brand, how far matching on missing e-mails and phones distorts the lead time on the dashboard.
+
+    An enrolment is ``invented`` if it has only such matches, and ``backdated`` if one precedes its real ones.
+    """
+    looked_up = lookup_join(enrolment_keys(enrolments, as_of).distinct(), _first_touches(leads, as_of), CONTACT_KEY)
+    wait = F.when(F.col("dt_lead") <= F.col("inscricao_ts"), seconds_between("dt_lead", "inscricao_ts"))
+    return (
+        looked_up.groupBy(*ENROLMENT)
+        .agg(F.max(wait).alias("shown"), F.max(F.when(F.col("key_hash") != EMPTY_HASH, wait)).alias("real"))
+        .dropna(subset="shown")
+        .groupBy("brand_name")
+        .agg(
+            F.count("*").alias("matched"),
+            F.count_if(F.isnull("real")).alias("invented"),
+            F.count_if(F.col("shown") > F.col("real")).alias("backdated"),
+            as_hours(F.avg("shown")).alias("avg_hours_shown"),
+            as_hours(F.avg("real")).alias("avg_hours_real"),
+        )
+    )

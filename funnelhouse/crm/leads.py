@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.contacts import given_hash
 from funnelhouse.functions.numbers import ratio, total
 from funnelhouse.functions.times import DAY, micros, utc_date
-from funnelhouse.operators.skew import lookup_join
+from funnelhouse.operators.skew import group_join, lookup_join
 from funnelhouse.operators.timeline import running
 
 AUDIENCE_LOOK_BACK = timedelta(days=90)
@@ -30,12 +30,8 @@ def conversions(enrolments: DataFrame, leads: DataFrame, as_of: date) -> DataFra
 def with_conversions(first_touches: DataFrame, enrolments: DataFrame, as_of: date) -> DataFrame:
     """Add ``converted_ts`` to a table with one ``first_touch_ts`` per ``email_normalized``."""
     applications = enrolments.where(F.col("inscricao_dt") <= as_of).select("email_normalized", "inscricao_ts")
-    converted = (
-        lookup_join(applications.distinct(), first_touches, ["email_normalized"])
-        .groupBy("email_normalized")
-        .agg(F.min(F.when(F.col("inscricao_ts") >= F.col("first_touch_ts"), F.col("inscricao_ts"))).alias("converted_ts"))
-    )
-    return first_touches.join(converted, "email_normalized", "left")
+    converted = F.min(F.when(F.col("inscricao_ts") >= F.col("first_touch_ts"), F.col("inscricao_ts")))
+    return group_join(first_touches, applications.distinct(), ["email_normalized"], converted.alias("converted_ts"))
 
 
 def converted_within(days: int) -> Column:

@@ -27,6 +27,11 @@ def lead_time_distribution(spark: SparkSession, data_dir: str, as_of: date = DEF
     return first_contact.lead_time_distribution(*_enrolments_and_leads(spark, data_dir), as_of)
 
 
+def lead_time_bias(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """How much of each brand's dashboard lead time comes from missing contact details matching each other."""
+    return first_contact.missing_key_bias(*_enrolments_and_leads(spark, data_dir), as_of)
+
+
 def touches_before_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of touches that led up to each enrolment, and the last of them."""
     return leads.touches_before(*_enrolments_and_leads(spark, data_dir))

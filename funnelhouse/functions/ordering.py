@@ -8,13 +8,14 @@ def _nulls_last(*columns: str) -> list[Column]:
     return [field for name in columns for field in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
 
 
-def earliest(time: str, *details: str) -> Column:
-    """Aggregate: the group's earliest row, as a struct with ``time`` and ``details``.
+def earliest(time: str, *details: str, among: Column | None = None) -> Column:
+    """Aggregate: the group's earliest row, or the earliest ``among`` some, as a struct of ``time`` and ``details``.
 
     Ties go to the smallest details, in the order given, nulls last. Unlike a ranking window this is
     reduced before the shuffle, so a huge group costs its reducer one row per map task.
     """
-    return F.min(F.struct(time, *_nulls_last(*details)))
+    row = F.struct(time, *_nulls_last(*details))
+    return F.min(row if among is None else F.when(among, row))
 
 
 def latest(time: str, *details: str) -> Column:

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from funnelhouse.functions.numbers import round_down, whole_quotient
-from funnelhouse.functions.text import ASCII_WHITE_SPACE, matches
+from funnelhouse.functions.text import ASCII_WHITE_SPACE, is_eight_digits, matches
 
 # Spark's casts also accept text such as '2025' or '10:00', so the shape is checked before casting.
-YEAR = "(?!0000)[0-9]{4}"
-COMPACT_DATE = YEAR + "[0-9]{4}"
-DASHED_DATE = YEAR + "-[0-9]{1,2}-[0-9]{1,2}"
+DASHED_DATE = "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 TIME_OF_DAY = r"[T ](?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9](?:\.[0-9]{1,6})?"
 ZONE = "(?:Z| UTC|[+-](?:(?:0[0-9]|1[0-3])(?::[0-5][0-9])?|14(?::00)?))"
 
@@ -40,7 +38,7 @@ def parse_timestamp(text: Column) -> Column:
 def parse_compact_date(text: Column) -> Column:
     """A date written ``YYYYMMDD``; null if unreadable."""
     dashed = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
-    return F.when(matches(text, COMPACT_DATE), dashed).try_cast("date")
+    return F.when(is_eight_digits(text) & ~text.startswith("0000"), dashed).try_cast("date")
 
 
 def parse_date(text: Column) -> Column:

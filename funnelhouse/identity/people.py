@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.contacts import valid_email
 from funnelhouse.functions.text import null_if_empty
 from funnelhouse.operators.components import connected_components
-from funnelhouse.operators.skew import lookup_join
+from funnelhouse.operators.skew import fits_broadcast, lookup_join
 from funnelhouse.operators.typos import one_edit_pairs
 from funnelhouse.session import materialise
 
 # A key that appears with more other keys than this is a placeholder, and says nothing about who gave it.
 MAX_PARTNERS = 20
 
+KEYS = ("email_key", "phone_key")
 EMAIL_PREFIX, PHONE_PREFIX = "e:", "p:"
 
 
@@ -28,65 +29,77 @@ def contact_rows(enrolments: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
+def without_placeholders(contacts: DataFrame, max_partners: int) -> DataFrame:
+    """Stored, distinct ``contacts`` with null for each key that is linked to more than ``max_partners`` others."""
+    links = contacts.select(*KEYS).dropna().distinct()
+    partners = links.select(F.explode(F.array(*KEYS)).alias("key")).groupBy("key").count()
+    placeholders = materialise(partners.where(F.col("count") > max_partners), "placeholders")
+    few = fits_broadcast(placeholders)
+    for key in KEYS:
+        marked = lookup_join(contacts, placeholders.toDF(key, "partners"), [key], "left", broadcast=few)
+        contacts = marked.withColumn(key, F.when(F.isnull("partners"), F.col(key))).drop("partners")
+    return contacts if few else materialise(contacts, "sound-contacts")
+
+
+def _linked_keys(sound: DataFrame) -> DataFrame:
+    return connected_components(sound.select(*KEYS).dropna().distinct().toDF("a", "b"))
+
+
 def clusters(contacts: DataFrame, max_partners: int = MAX_PARTNERS) -> DataFrame:
     """Each ``contact_key`` of `contact_rows` that is no placeholder, with the cluster it is chained to."""
-    pairs = materialise(contacts.select("email_key", "phone_key").distinct().toDF("a", "b"), "contact-pairs")
-    ends = pairs.withColumn("node", F.explode(F.array("a", "b"))).dropna(subset="node")
-    is_link = F.isnotnull("a") & F.isnotnull("b")
-    keys = ends.groupBy("node").agg(F.count_if(is_link).alias("partners"))
-
-    placeholders = keys.where(F.col("partners") > max_partners)
-    sound_ends = lookup_join(ends.where(is_link), placeholders, ["node"], "left_anti")
-    links = materialise(sound_ends.groupBy("a", "b").count().where(F.col("count") == 2).drop("count"), "contact-links")
-
-    members = (
-        keys.where(F.col("partners") <= max_partners)
-        .join(connected_components(links), "node", "left")
-        .select(F.col("node").alias("contact_key"), F.coalesce("component", "node").alias("component"))
-    )
-    members = materialise(members, "contact-members")
-    summaries = members.groupBy("component").agg(
-        F.min("contact_key").alias("cluster_id"), F.count("*").alias("cluster_size")
+    sound = without_placeholders(materialise(contacts.select(*KEYS).distinct(), "contact-pairs"), max_partners)
+    members = _linked_keys(sound)
+    summaries = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    return (
+        sound.select(F.explode(F.array(*KEYS)).alias("node"))
+        .dropna()
+        .distinct()
+        .join(lookup_join(members, summaries, ["component"]), "node", "left")
+        .select(
+            F.col("node").alias("contact_key"),
+            F.coalesce("cluster_id", "node").alias("cluster_id"),
+            F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+        )
     )
-    return lookup_join(members, summaries, ["component"]).drop("component")
 
 
 def golden_records(contacts: DataFrame, max_partners: int = MAX_PARTNERS) -> DataFrame:
     """One master record per cluster: its most frequent name, latest e-mail and phone, and its activity."""
-    variants = contacts.groupBy("email_key", "phone_key", "name", "business_key").agg(
+    variants = contacts.groupBy(*KEYS, "name", "business_key").agg(
         F.count("*").alias("rows"),
         F.count("dt_lead").alias("touches"),
         F.min("dt_lead").alias("first_touch_ts"),
         F.min("inscricao_ts").alias("first_enrolment_ts"),
         F.min(-F.unix_micros(F.coalesce("dt_lead", "inscricao_ts"))).alias("age"),
     )
-    variants = materialise(variants, "contact-variants")
-    cluster_of = materialise(clusters(variants, max_partners).select("contact_key", "cluster_id"), "clusters")
-    for kind in ("email", "phone"):
-        lookup = cluster_of.toDF(f"{kind}_key", f"{kind}_cluster")
-        variants = materialise(lookup_join(variants, lookup, [f"{kind}_key"], "left"), "contact-variants")
-    assigned = variants.withColumn("cluster_id", F.coalesce("email_cluster", "phone_cluster")).dropna(subset="cluster_id")
+    sound = without_placeholders(materialise(variants, "contact-variants"), max_partners)
+    keyed = sound.withColumn("node", F.coalesce(*KEYS)).dropna(subset="node")
+    assigned = lookup_join(keyed, _linked_keys(sound), ["node"], "left")
+    assigned = materialise(assigned.withColumn("person", F.coalesce("component", "node")).drop("component", "node"), "people")
 
-    def latest_key(kind: str, prefix: str) -> Column:
-        key = F.min(F.when(F.isnotnull(f"{kind}_cluster"), F.struct("age", f"{kind}_key")))[f"{kind}_key"]
-        return F.substr(key, F.lit(len(prefix) + 1)).alias(f"best_{kind}")
+    def latest_key(column: str, prefix: str) -> Column:
+        key = F.min(F.when(F.isnotnull(column), F.struct("age", column)))[column]
+        return F.substr(key, F.lit(len(prefix) + 1))
 
     names = (
         assigned.dropna(subset="name")
-        .groupBy("cluster_id", "name")
+        .groupBy("person", "name")
         .agg(F.sum("rows").alias("rows"))
-        .groupBy("cluster_id")
+        .groupBy("person")
         .agg(F.min(F.struct(-F.col("rows"), "name"))["name"].alias("best_name"))
     )
-    details = assigned.groupBy("cluster_id").agg(
-        latest_key("email", EMAIL_PREFIX),
-        latest_key("phone", PHONE_PREFIX),
-        F.sum("touches").alias("touches"),
-        F.count_distinct("business_key").alias("enrolments"),
-        F.min("first_touch_ts").alias("first_touch_ts"),
-        F.min("first_enrolment_ts").alias("first_enrolment_ts"),
+    figures = {
+        "best_email": latest_key("email_key", EMAIL_PREFIX),
+        "best_phone": latest_key("phone_key", PHONE_PREFIX),
+        "touches": F.sum("touches"),
+        "enrolments": F.count_distinct("business_key"),
+        "first_touch_ts": F.min("first_touch_ts"),
+        "first_enrolment_ts": F.min("first_enrolment_ts"),
+    }
+    details = assigned.groupBy("person").agg(
+        F.min(F.least(*KEYS)).alias("cluster_id"), *[figure.alias(name) for name, figure in figures.items()]
     )
-    return names.join(details, "cluster_id", "right")
+    return details.join(names, "person", "left").select("cluster_id", "best_name", *figures)
 
 
 def email_typos(enrolments: DataFrame, leads: DataFrame) -> DataFrame:

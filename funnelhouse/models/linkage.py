@@ -7,6 +7,7 @@ and a common name costs no more than a rare one.
 """
 
 import unicodedata
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,10 +17,18 @@ from funnelhouse.functions.text import empty_if_null
 from funnelhouse.models.agreement import CLOSE, DIFFERENT, LEVELS, MISSING, SAME, MatchWeights
 from funnelhouse.operators.skew import lookup_join
 from funnelhouse.operators.typos import one_edit_pairs
-from funnelhouse.session import materialise
+from funnelhouse.session import in_parallel, materialise
 
-ENROLMENT = ("business_key", "inscricao_ts", "email_hash", "phone_hash")
+HASHES = ("email_hash", "phone_hash")
+ENROLMENT = ("business_key", "inscricao_ts", *HASHES)
 FIELDS = ("name", "email", "phone")
+_LEVEL_COLUMNS = [f"{field}_level" for field in FIELDS]
+
+# These count as close when one edit apart. Phone numbers are too dense for that to mean anything.
+TEXT_FIELDS = ("name", "email")
+
+# Stands for any value of a field; folding removes it from real ones.
+ANYTHING = "*"
 
 # A mailbox or phone number given under more names than this is a placeholder, and counts as missing.
 PLACEHOLDER_NAMES = 20
@@ -53,37 +62,39 @@ def link_records(enrolments: DataFrame, leads: DataFrame, min_probability: float
     Each link shows how the three fields agree, its ``match_weight`` and ``match_probability``, and how many
     leads fit equally well (``tied_leads``); of those, ``lead_sk`` is the smallest.
     """
-    records = enrolments.select(*ENROLMENT, *_comparable_fields()).unionByName(
-        leads.select("lead_sk", "email_hash", "phone_hash", *_comparable_fields()), allowMissingColumns=True
+    applicants, known = in_parallel(
+        enrolments.sparkSession,
+        lambda: materialise(enrolments.select(*ENROLMENT, *_comparable_fields()).distinct(), "applicants"),
+        lambda: materialise(leads.select("lead_sk", *HASHES, *_comparable_fields()).distinct(), "known-leads"),
     )
-    records = materialise(records.distinct(), "link-records")
-    records = materialise(_annotated(records, _remarkable_values(records)), "link-records")
-    applicants, known = records.where(F.isnull("lead_sk")), records.where(F.isnotnull("lead_sk"))
+    applicants = applicants.withColumn("applicant", F.xxhash64(*ENROLMENT))
+    described = materialise(_describe(applicants, _remarks(applicants, known)), "described-applicants")
+    answers = materialise(agreeing_leads(described, known), "link-answers")
+    links = _best_links(answers.where(~F.col("has_exact_key")), MatchWeights.fit(count_pairs(answers)), min_probability)
+    return applicants.select("applicant", *ENROLMENT).distinct().join(links, "applicant").drop("applicant")
+
 
-    answers = materialise(agreeing_leads(applicants, known), "link-answers")
-    links = _best_links(answers, MatchWeights.fit(count_pairs(answers)), min_probability)
-    for field in ("email", "phone"):
-        exact_keys = known.where(F.col(field) != "").select(f"{field}_hash").distinct()
-        links = lookup_join(links, exact_keys, [f"{field}_hash"], "left_anti")
-    return links
+def _remarks(applicants: DataFrame, known: DataFrame) -> DataFrame:
+    """Per ``field`` and ``value`` of the applicants: ``is_placeholder``, ``in_leads``, and its ``neighbours`` there."""
 
+    def cells(records: DataFrame, is_lead: bool) -> DataFrame:
+        marked = records.withColumns({"holder": F.xxhash64("name"), "is_lead": F.lit(is_lead)})
+        return marked.unpivot(["holder", "is_lead"], [*FIELDS, *HASHES], "field", "value")
 
-def _remarkable_values(records: DataFrame) -> DataFrame:
-    """Each ``field`` and ``value`` that ``is_placeholder``, or that has ``neighbours`` one edit away among the leads."""
+    holders = F.count_distinct(F.when(F.col("field").isin("email", "phone"), F.col("holder")))
     values = (
-        records.select("*", F.col("name").alias("holder"))
-        .unpivot(["lead_sk", "holder"], list(FIELDS), "field", "value")
-        .where(F.col("value") != "")
+        cells(applicants, False)
+        .unionByName(cells(known, True))
         .groupBy("field", "value")
         .agg(
-            ((F.col("field") != "name") & (F.count_distinct("holder") > PLACEHOLDER_NAMES)).alias("is_placeholder"),
-            F.bool_or(F.isnull("lead_sk")).alias("in_enrolments"),
-            F.bool_or(F.isnotnull("lead_sk")).alias("in_leads"),
+            ((F.col("value") == "") | (holders > PLACEHOLDER_NAMES)).alias("is_placeholder"),
+            F.bool_or(~F.col("is_lead")).alias("in_enrolments"),
+            F.bool_or("is_lead").alias("in_leads"),
         )
+        .where(F.col("in_enrolments") | F.col("field").isin(*TEXT_FIELDS))
     )
     values = materialise(values, "link-values")
-    # Phone numbers are too dense for a near miss to mean anything.
-    texts = values.where(~F.col("is_placeholder") & (F.col("field") != "phone"))
+    texts = values.where(~F.col("is_placeholder") & F.col("field").isin(*TEXT_FIELDS))
     sought = texts.where("in_enrolments").select("field", "value")
     offered = texts.where("in_leads").select(F.col("field").alias("lead_field"), F.col("value").alias("neighbour"))
     # A folded text has at most some seventy neighbours per character.
@@ -93,47 +104,58 @@ def _remarkable_values(records: DataFrame) -> DataFrame:
         .groupBy("field", "value")
         .agg(F.collect_list("neighbour").alias("neighbours"))
     )
-    placeholders = values.where("is_placeholder").select("field", "value", "is_placeholder")
-    return materialise(placeholders.unionByName(neighbours, allowMissingColumns=True), "link-values")
+    return values.where("in_enrolments").join(neighbours, ["field", "value"], "left")
 
 
-def _annotated(records: DataFrame, remarkable: DataFrame) -> DataFrame:
-    """Blank out placeholders, and add each field's ``<field>_neighbours``."""
-    for field in FIELDS:
-        remarks = remarkable.where(F.col("field") == field).drop("field").withColumnRenamed("value", field)
-        records = (
-            lookup_join(records, remarks, [field], "left")
-            .withColumn(field, F.when(F.col("is_placeholder"), "").otherwise(F.col(field)))
-            .withColumn(f"{field}_neighbours", F.coalesce("neighbours", F.array()))
-            .drop("is_placeholder", "neighbours")
-        )
-    return records
+def _describe(applicants: DataFrame, remarks: DataFrame) -> DataFrame:
+    """Per applicant: ``has_exact_key``, and each field as its value followed by its neighbours, null if missing."""
+
+    def cell(field: str, value: Column) -> Column:
+        return F.max(F.when(F.col("field") == field, value))
+
+    is_given = ~F.col("is_placeholder")
+    spellings = F.when(is_given, F.concat(F.array("value"), F.coalesce(F.sort_array("neighbours"), F.array())))
+    by_email, by_phone = (cell(key, is_given) & cell(f"{key}_hash", F.col("in_leads")) for key in ("email", "phone"))
+    cells = applicants.withColumn("spelling", F.xxhash64("name")).unpivot(
+        ["applicant", "spelling"], [*FIELDS, *HASHES], "field", "value"
+    )
+    return (
+        lookup_join(cells, remarks, ["field", "value"])
+        .groupBy("applicant", "spelling")
+        .agg((by_email | by_phone).alias("has_exact_key"), *[cell(field, spellings).alias(field) for field in FIELDS])
+        .drop("spelling")
+    )
 
 
 def agreeing_leads(applicants: DataFrame, known: DataFrame) -> DataFrame:
-    """Per applicant and combination of ``levels``: how many ``leads`` agree that way, and the smallest ``lead_sk``.
+    """Per applicant and combination of ``<field>_level``: how many ``leads`` agree so, and the smallest ``lead_sk``.
 
     At the level "different" the field is left open, so those counts include the leads that do agree in it.
     """
-    anything = F.lit(None).cast("string")
+    anything = F.lit(ANYTHING)
+    level = F.coalesce(F.get(F.lit([DIFFERENT, MISSING, SAME]), F.col("pos")), F.lit(CLOSE))
     for field in FIELDS:
-        is_given = F.col(field) != ""
-        sought = F.when(is_given, F.concat(F.array(anything, F.lit(""), field), f"{field}_neighbours"))
-        level = F.coalesce(F.get(F.lit([DIFFERENT, MISSING, SAME]), F.col("pos")), F.lit(CLOSE))
+        sought = F.coalesce(F.concat(F.array(anything, F.lit("")), field), F.array(anything, anything))
         applicants = (
-            applicants.select("*", F.posexplode(sought.otherwise(F.array(anything, anything))))
+            applicants.select("*", F.posexplode(sought))
             .withColumns({field: F.col("col"), f"{field}_level": level})
-            .drop("pos", "col", f"{field}_neighbours")
+            .drop("pos", "col")
         )
-    questions = applicants.select(*ENROLMENT, *FIELDS, F.array(*[f"{field}_level" for field in FIELDS]).alias("levels"))
-    counted = known.cube(*FIELDS).agg(F.count("*").alias("leads"), F.min("lead_sk").alias("lead_sk"))
-    return lookup_join(questions, counted, FIELDS).drop(*FIELDS)
+    questions = applicants.withColumn("question", F.xxhash64(*FIELDS)).drop(*FIELDS)
+
+    subsets = product(*[(F.col(field), anything) for field in FIELDS])
+    counted = (
+        known.select("lead_sk", F.explode(F.array(*[F.xxhash64(*subset) for subset in subsets])).alias("question"))
+        .groupBy("question")
+        .agg(F.count("*").alias("leads"), F.min(F.unhex("lead_sk")).alias("lead_sk"))
+    )
+    return lookup_join(questions, counted, ["question"]).drop("question")
 
 
 def count_pairs(answers: DataFrame) -> np.ndarray:
     """The exact number of applicant and lead pairs per combination of levels, of which there are 64."""
     pairs = np.zeros([len(LEVELS)] * len(FIELDS))
-    for levels, count in answers.groupBy("levels").agg(F.sum(F.col("leads").cast("double"))).collect():
+    for *levels, count in answers.groupBy(*_LEVEL_COLUMNS).agg(F.sum(F.col("leads").cast("double"))).collect():
         pairs[tuple(levels)] = count
     for axis in range(pairs.ndim):
         by_level = np.moveaxis(pairs, axis, 0)
@@ -143,10 +165,10 @@ def count_pairs(answers: DataFrame) -> np.ndarray:
 
 def _best_links(answers: DataFrame, weights: MatchWeights, min_probability: float) -> DataFrame:
     """In an enrolment's heaviest answer the open fields do differ, or another answer would be heavier still."""
-    weight = sum(F.get(F.lit(by_level), F.col("levels")[index]) for index, by_level in enumerate(weights.by_field))
+    weight = sum(F.get(F.lit(by_level), level) for by_level, level in zip(weights.by_field, _LEVEL_COLUMNS))
     details = [
-        "lead_sk",
-        *[F.get(F.lit(list(LEVELS)), F.col("levels")[n]).alias(f"{field}_agreement") for n, field in enumerate(FIELDS)],
+        F.lower(F.hex("lead_sk")).alias("lead_sk"),
+        *[F.get(F.lit(list(LEVELS)), f"{field}_level").alias(f"{field}_agreement") for field in FIELDS],
         "match_weight",
         "match_probability",
         F.col("leads").alias("tied_leads"),
@@ -154,9 +176,9 @@ def _best_links(answers: DataFrame, weights: MatchWeights, min_probability: floa
     return (
         answers.withColumn("match_weight", weight)
         .withColumn("match_probability", 1 / (1 + F.pow(F.lit(2.0), -F.col("match_weight") - weights.prior)))
-        .where((F.col("match_probability") >= min_probability) & (F.array_max("levels") >= CLOSE))
-        .groupBy(*ENROLMENT)
+        .where((F.col("match_probability") >= min_probability) & (F.greatest(*_LEVEL_COLUMNS) >= CLOSE))
+        .groupBy("applicant")
         .agg(F.min(F.struct((-F.col("match_weight")).alias("rank"), *details)).alias("best"))
-        .select(*ENROLMENT, "best.*")
+        .select("applicant", "best.*")
         .drop("rank")
     )

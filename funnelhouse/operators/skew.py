@@ -1,24 +1,28 @@
-"""A join that stays balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is split into one part for each this many rows, up to MAX_PARTS.
 ROWS_PER_PART = 50_000
 MAX_PARTS = 4096
 
-# Bounds the broadcast. A key that misses this list holds under a thousandth of the rows.
+# Bounds the broadcast. A key that misses this list holds under a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1000
 
+MAX_BROADCAST_BYTES = 16 * 2**20
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure, rather than estimate, whether a table is small enough to send to every executor."""
+    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    rows_per_part: int = ROWS_PER_PART,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", broadcast: bool = False
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has one row per key. Null equals null.
 
@@ -27,14 +31,40 @@ def lookup_join(
     aggregation on the same key, which is how lookups are made and used here.
 
     The salt is a hash of the row, so a retried task sends every row where it went before. Exact copies
-    share a salt: group them first. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    share a salt: group them first. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass
+    the verdict of `fits_broadcast` as ``broadcast`` to spare ``rows`` the shuffle where that is safe.
+    """
+    if broadcast:
+        return _join(rows, F.broadcast(lookup), on, how).drop(*map(_twin, on))
+    return _salted_join(rows, lookup, on, how).drop(*map(_twin, on))
+
+
+def group_join(lookup: DataFrame, rows: DataFrame, on: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each row of ``lookup`` with ``aggregates`` over the ``rows`` of its key, salted like `lookup_join`.
+
+    The aggregates may use the columns of both sides. A part of a key that has no rows shows as a row of
+    nulls, so count a column of ``rows`` and not ``*``.
     """
+    joined = _salted_join(rows, lookup, on, "right").drop(*on).withColumnsRenamed({_twin(name): name for name in on})
+    return joined.groupBy(*lookup.columns).agg(*aggregates)
+
+
+def _twin(name: str) -> str:
+    return f"_lookup_{name}"
+
+
+def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    same_key = [F.col(name).eqNullSafe(F.col(_twin(name))) for name in on]
+    return rows.join(lookup.withColumnsRenamed({name: _twin(name) for name in on}), same_key, how)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*on)
-    parts_needed = F.least(F.ceil(F.col("count") / rows_per_part), F.lit(MAX_PARTS))
+    parts_needed = F.least(F.ceil(F.col("count") / ROWS_PER_PART), F.lit(MAX_PARTS))
     hot_keys = F.broadcast(
         rows.groupBy(key_hash.alias("_hot_key"))
         .count()
-        .where(F.col("count") > rows_per_part)
+        .where(F.col("count") > ROWS_PER_PART)
         .orderBy(F.desc("count"), "_hot_key")
         .limit(MAX_HOT_KEYS)
         .select("_hot_key", parts_needed.alias("_parts"))
@@ -42,14 +72,9 @@ def lookup_join(
     is_hot = key_hash == F.col("_hot_key")
     parts = F.coalesce("_parts", F.lit(1))
 
-    salted = rows.join(hot_keys, is_hot, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), parts).alias("_salt")
-    )
-    twins = {name: f"_lookup_{name}" for name in (*on, "_salt")}
-    replicated = (
-        lookup.join(hot_keys, is_hot, "left")
-        .select(*lookup.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_salt"))
-        .withColumnsRenamed(twins)
-    )
-    same_key = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    return salted.join(replicated, same_key, how).drop("_salt", *twins.values())
+    own_part = F.pmod(F.xxhash64(*rows.columns), parts).alias("_salt")
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("_salt")
+    salted = rows.join(hot_keys, is_hot, "left").select(*rows.columns, own_part)
+    replicated = lookup.join(hot_keys, is_hot, "left").select(*lookup.columns, every_part)
+    # Size estimates miss rows that a generator adds, so the planner is not left to choose a broadcast.
+    return _join(salted, replicated.hint("merge"), [*on, "_salt"], how).drop("_salt", _twin("_salt"))

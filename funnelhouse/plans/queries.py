@@ -53,6 +53,13 @@ def ga_events_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return unstamped(warehouse.events.read())
 
 
+def ga_purchases_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases table for all dates."""
+    inputs, warehouse = _open(spark, data_dir)
+    loads.backfill_purchases(warehouse, inputs.events())
+    return unstamped(warehouse.purchases.read())
+
+
 def channel_funnel_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel funnel table for all dates."""
     inputs, warehouse = _open(spark, data_dir)

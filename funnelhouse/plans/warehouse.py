@@ -51,6 +51,11 @@ class Warehouse:
             "channel_funnel": self.channel_funnel,
         }
 
+    def register_tables(self) -> None:
+        """Make the clean tables available to ``spark.sql`` under their names."""
+        for name, table in self.clean_tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def landing_path(self, snapshot: str) -> str:
         return f"{self.root}/landing/{snapshot}"
 

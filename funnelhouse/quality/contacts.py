@@ -1,4 +1,4 @@
-"""Audits of the contact details in the CRM."""
+"""Audits of what people and forms typed into the CRM."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,3 +45,16 @@ def shared_keys(enrolments: DataFrame, leads: DataFrame, min_names: int = 5) ->
         .where(F.col("distinct_names") >= min_names)
         .withColumn("candidate_pairs", F.try_multiply("lead_rows", "enrolment_rows"))
     )
+
+
+def unreadable_time_shapes(rejected: DataFrame) -> DataFrame:
+    """Quarantined enrolments by the shape of their time: digits become ``9`` and ASCII letters ``a``.
+
+    A frequent shape, such as ``99/99/9999 99:99``, points to a form that writes times its own way.
+    """
+    shape = F.regexp_replace(F.regexp_replace("datainscricao", "[0-9]", "9"), "[A-Za-z]", "a")
+    return rejected.groupBy("reason", shape.alias("shape")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("businesskey").alias("enrolments"),
+        F.min("datainscricao").alias("example"),
+    )

@@ -1,11 +1,11 @@
 """Audits of the raw web-analytics export."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.cleaning.events import flatten_rows
-from funnelhouse.functions.events import PURCHASE, VISITOR, event_fingerprint, is_named, parameter
-from funnelhouse.functions.numbers import total
+from funnelhouse.functions.events import PURCHASE, VISITOR, event_fingerprint, is_named, is_order, parameter
+from funnelhouse.functions.numbers import ratio, total
 from funnelhouse.functions.times import parse_compact_date, parse_date
 from funnelhouse.plans.loads import WEB_RELOAD_DATES
 from funnelhouse.sources.web_export import SHARD, is_final, shard_day
@@ -38,6 +38,30 @@ def shard_audit(export: DataFrame) -> DataFrame:
     )
 
 
+def window_coverage(export: DataFrame) -> DataFrame:
+    """What daily loads with a window of ``reload_dates`` would lose, for each length at which that changes.
+
+    A date's last load reads the shards from that date on, so rows that came early are lost at any length.
+    """
+    lag = F.datediff(parse_compact_date(F.col(SHARD)), "event_date")
+    # Both windows see one row per number of days.
+    everything = Window.partitionBy()
+    up_to_here = Window.orderBy(F.asc_nulls_last("reload_dates"))
+    figures = {}
+    for name in ("events", "purchases"):
+        loaded = F.sum(name).over(up_to_here)
+        figures |= {f"{name}_loaded": loaded, f"{name}_lost": F.sum(name).over(everything) - loaded}
+    return (
+        flatten_rows(export.where(is_final()), keep=[SHARD])
+        .groupBy(F.when(lag >= 0, lag + 1).alias("reload_dates"))
+        .agg(F.count("*").alias("events"), F.count_if(is_order()).alias("purchases"))
+        .withColumns(figures)
+        .withColumn("coverage", ratio("events_loaded", F.col("events_loaded") + F.col("events_lost")))
+        .dropna(subset="reload_dates")
+        .drop("events", "purchases")
+    )
+
+
 def parameter_profile(export: DataFrame) -> DataFrame:
     """Per event name and parameter key: how often it is sent, how often twice, and with which types."""
 

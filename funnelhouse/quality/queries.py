@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.cleaning.crm import rejected_enrolments
 from funnelhouse.inputs import Inputs
 from funnelhouse.operators.reload import replace_period
 from funnelhouse.periods import DEFAULT_RUN_DATE
@@ -44,6 +45,11 @@ def ga_shard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.shard_audit(Inputs(spark, data_dir).export())
 
 
+def reload_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events and purchases each length of reload window would lose, to choose one on evidence."""
+    return export.window_coverage(Inputs(spark, data_dir).export())
+
+
 def ga_param_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which parameters each event sends, with which types, and how often twice."""
     return export.parameter_profile(Inputs(spark, data_dir).export())
@@ -63,3 +69,8 @@ def shared_contact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty and placeholder contact hashes, and the false matches that they cause."""
     inputs = Inputs(spark, data_dir)
     return contacts.shared_keys(inputs.enrolments(), inputs.leads())
+
+
+def quarantined_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways of writing a time that cost enrolments their place in the table."""
+    return contacts.unreadable_time_shapes(rejected_enrolments(Inputs(spark, data_dir).raw_enrolments()))

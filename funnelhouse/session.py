@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -34,17 +36,27 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+_defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the session's owner has not chosen."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+    """Apply those of ``settings`` that the session's owner has not chosen, until the last such block has ended."""
+    with _defaults_lock:
+        ours = [name for name in settings if _defaults_in_use[spark, name] or spark.conf.get(name, None) is None]
+        for name in ours:
+            spark.conf.set(name, settings[name])
+            _defaults_in_use[spark, name] += 1
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            for name in ours:
+                _defaults_in_use[spark, name] -= 1
+                if not _defaults_in_use[spark, name]:
+                    del _defaults_in_use[spark, name]
+                    spark.conf.unset(name)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.events import SESSION_START, VISITOR, channel, has_visitor, is_named, is_order
-from funnelhouse.functions.ordering import earliest
+from funnelhouse.functions.events import VISITOR, has_visitor, is_order
 from funnelhouse.functions.times import as_hours, seconds_between
-from funnelhouse.operators.skew import lookup_join
+from funnelhouse.operators.skew import group_join
+from funnelhouse.web.visitors import first_visits
 
 # A frequent-items sketch of this size miscounts by under 0.05% of all items.
 TRACKED_VISITORS = 6000
@@ -14,21 +14,12 @@ TRACKED_VISITORS = 6000
 
 def time_to_purchase(events: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Per channel of the first visit: the buyers, and approximate percentiles of their hours to buy."""
-    known = events.where(has_visitor())
-    first_visits = (
-        known.where(is_named(SESSION_START))
-        .withColumn("channel", channel())
-        .groupBy(VISITOR)
-        .agg(earliest("event_ts", "channel").alias("visit"))
-    )
-    purchases = known.where(is_order()).select(VISITOR, "event_ts").distinct()
+    purchases = events.where(has_visitor() & is_order()).select(VISITOR, "event_ts").distinct()
+    buyers = first_visits(events).where(F.col("last_order_ts") >= F.col("visited_ts"))
+    wait = F.when(F.col("event_ts") >= F.col("visited_ts"), seconds_between("visited_ts", "event_ts"))
     percentiles = F.percentile_approx("wait", [percent / 100 for percent in percents])
     return (
-        lookup_join(purchases, first_visits, [VISITOR])
-        .groupBy(VISITOR, "visit")
-        .agg(F.min(F.when(F.col("event_ts") >= F.col("visit.event_ts"), F.col("event_ts"))).alias("bought_ts"))
-        .dropna(subset="bought_ts")
-        .select("visit.channel", seconds_between("visit.event_ts", "bought_ts").alias("wait"))
+        group_join(buyers, purchases, [VISITOR], F.min(wait).alias("wait"))
         .groupBy("channel")
         .agg(
             F.count("*").alias("buyers"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse import schemas
-from funnelhouse.functions.text import matches
+from funnelhouse.functions.text import is_eight_digits
 from funnelhouse.periods import Period
 from funnelhouse.sources.arrivals import read_arrivals
 from funnelhouse.sources.storage import Folder
@@ -15,7 +15,6 @@ from funnelhouse.sources.storage import Folder
 SHARD = "table_suffix"
 SHARD_FOLDER_PREFIX = "events_"
 INTRADAY_PREFIX = "intraday_"
-SHARD_DAY_PATTERN = "[0-9]{8}"
 
 
 def shard_names(period: Period) -> list[str]:
@@ -23,11 +22,11 @@ def shard_names(period: Period) -> list[str]:
 
 
 def is_final() -> Column:
-    return matches(F.col(SHARD), SHARD_DAY_PATTERN)
+    return is_eight_digits(F.col(SHARD))
 
 
 def is_intraday() -> Column:
-    return matches(F.col(SHARD), INTRADAY_PREFIX + SHARD_DAY_PATTERN)
+    return F.col(SHARD).startswith(INTRADAY_PREFIX) & is_eight_digits(shard_day())
 
 
 def shard_day() -> Column:

@@ -9,7 +9,7 @@ from funnelhouse.periods import DEFAULT_RUN_DATE, REPORTING_START, Period
 from funnelhouse.plans.views import ranking_period
 from funnelhouse.session import scratch_folder
 from funnelhouse.sources.tables import write_table
-from funnelhouse.web import channels, orders, variants, visitors
+from funnelhouse.web import channels, orders, pages, variants, visitors
 from funnelhouse.web.funnel import channel_funnel
 
 
@@ -68,6 +68,11 @@ def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.sessions(Inputs(spark, data_dir).events())
 
 
+def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, bounces, lead forms and purchases by the page on which a visit began."""
+    return pages.landing_pages(Inputs(spark, data_dir).export())
+
+
 def web_step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered funnel from session to purchase, by the channel that first brought each visitor."""
     return visitors.step_funnel(Inputs(spark, data_dir).events())

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.events import (
@@ -16,23 +16,21 @@ from funnelhouse.functions.events import (
     is_named,
     is_order,
 )
-from funnelhouse.functions.numbers import ratio, round_down
+from funnelhouse.functions.numbers import ratio
 from funnelhouse.functions.ordering import earliest
-from funnelhouse.functions.times import HOUR
 from funnelhouse.operators.intervals import sessionise
+from funnelhouse.operators.skew import group_join
 
 SESSION_GAP = timedelta(minutes=30)
 
-STEP_COUNTS = ("visitors", "lead_visitors", "checkout_visitors", "purchase_visitors")
-
 
 def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Visits rebuilt from inactivity alone, with their depth, entry channel and outcome."""
-    measured = events.where(has_visitor()).withColumn("channel", channel()).withColumns(
+    measured = events.where(has_visitor()).withColumns(
         {
             "events": F.lit(1),
             "page_views": is_named(PAGE_VIEW).cast("int"),
-            "entry": F.when(F.col("channel").isNotNull(), F.struct("event_ts", "channel")),
+            "entry": F.when(channel().isNotNull(), F.struct("event_ts", channel().alias("channel"))),
             "purchased": is_order(),
         }
     )
@@ -49,56 +47,47 @@ def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
 
 
-def step_funnel(events: DataFrame) -> DataFrame:
-    """Per first channel, the visitors who pass session, lead form, checkout and purchase in that order."""
+def first_visits(events: DataFrame) -> DataFrame:
+    """Per visitor with a session: ``visited_ts`` and ``channel`` of the first, and their ``last_order_ts`` if any."""
+    visit = earliest("event_ts", "channel", among=is_named(SESSION_START))
     return (
-        _steps_reached(events)
-        .where(F.col("reached") > 0)
-        .groupBy("channel")
-        .agg(*[F.count_if(F.col("reached") > done).alias(name) for done, name in enumerate(STEP_COUNTS)])
-        .withColumn("completion_rate", ratio(STEP_COUNTS[-1], STEP_COUNTS[0]))
+        events.where(has_visitor() & (is_named(SESSION_START) | is_order()))
+        .withColumn("channel", channel())
+        .groupBy(VISITOR)
+        .agg(
+            visit["event_ts"].alias("visited_ts"),
+            visit["channel"].alias("channel"),
+            F.max(F.when(is_order(), F.col("event_ts"))).alias("last_order_ts"),
+        )
+        .dropna(subset="visited_ts")
     )
 
 
-def _steps_reached(events: DataFrame) -> DataFrame:
-    """Per visitor: how many steps they ``reached``, and the ``channel`` of their first session.
+def step_funnel(events: DataFrame) -> DataFrame:
+    """Per first channel, the visitors who pass session, lead form, checkout and purchase in that order.
 
-    Each hour of a visitor is reduced, on its own, to a small table: having done n steps before this hour,
-    how many are done after it? Chaining the hours' tables in order gives the answer.
+    The funnel is walked from both ends: it is complete if the first form after the first visit comes no
+    later than the last checkout before the last order.
     """
-    steps = len(STEP_COUNTS)
-    step = F.when(is_named(SESSION_START), 1).when(is_named(LEAD_FORM), 2).when(is_named(CHECKOUT), 3).otherwise(4)
-    rows = (
-        events.where(has_visitor() & (is_named(SESSION_START, LEAD_FORM, CHECKOUT) | is_order()))
-        .select(VISITOR, "event_ts", step.alias("step"), F.when(is_named(SESSION_START), channel()).alias("channel"))
-        .distinct()
-        .withColumn("hour", round_down(F.unix_micros("event_ts"), HOUR))
+    time, is_form = F.col("event_ts"), is_named(LEAD_FORM)
+    middle = events.where(has_visitor() & is_named(LEAD_FORM, CHECKOUT)).select(VISITOR, "event_name", "event_ts")
+    walked = group_join(
+        first_visits(events),
+        middle.distinct(),
+        [VISITOR],
+        F.min(F.when(is_form & (time >= F.col("visited_ts")), time)).alias("form_ts"),
+        F.max(F.when(~is_form, time)).alias("last_checkout_ts"),
+        F.max(F.when(~is_form & (time <= F.col("last_order_ts")), time)).alias("last_paid_checkout_ts"),
     )
-
-    def passed(done: int, number: int) -> str:
-        return f"step_{number}_after_{done}"
-
-    def first_chance(done: int, number: int) -> Column:
-        in_order = F.col("event_ts") >= F.col(passed(done, number - 1)) if number > done + 1 else F.lit(True)
-        is_chance = (F.col("step") == number) & in_order
-        return F.min(F.when(is_chance, F.col("event_ts"))).over(Window.partitionBy(VISITOR, "hour"))
-
-    for ahead in range(1, steps + 1):
-        starts = range(steps - ahead + 1)
-        rows = rows.withColumns({passed(done, done + ahead): first_chance(done, done + ahead) for done in starts})
-    done_after = [
-        F.max(sum((F.isnotnull(passed(done, n)).cast("int") for n in range(done + 1, steps + 1)), F.lit(done)))
-        for done in range(steps + 1)
-    ]
-    hours = F.sort_array(F.collect_list(F.struct("hour", "done_after")))
     return (
-        rows.groupBy(VISITOR, "hour")
-        .agg(F.array(*done_after).alias("done_after"), earliest("step", "event_ts", "channel").alias("first"))
-        .groupBy(VISITOR)
+        walked.groupBy("channel")
         .agg(
-            F.aggregate(hours, F.lit(0), lambda done, hour: F.get(hour["done_after"], done)).alias("reached"),
-            F.min("first")["channel"].alias("channel"),
+            F.count("*").alias("visitors"),
+            F.count("form_ts").alias("lead_visitors"),
+            F.count_if(F.col("last_checkout_ts") >= F.col("form_ts")).alias("checkout_visitors"),
+            F.count_if(F.col("last_paid_checkout_ts") >= F.col("form_ts")).alias("purchase_visitors"),
         )
+        .withColumn("completion_rate", ratio("purchase_visitors", "visitors"))
     )
 
 
