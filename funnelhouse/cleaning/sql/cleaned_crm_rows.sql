@@ -21,10 +21,12 @@ WITH all_rows AS (
     FROM parts
 ), derived AS (
     SELECT *,
-           list_transform([collapsed, trimmed[4]], lambda phrase: array_to_string(list_transform(
-               string_split(regexp_replace(lower(phrase),
-                   '([\s\x0b\[\](){}/|\\<>!?@"^#$&~_,.:;*%+-])', '\1' || chr(1), 'g'), chr(1)),
-               lambda word: upper(word[1:1]) || word[2:]), '')) AS titled,
+           list_transform(
+               [regexp_replace(lower(collapsed), '([ \[\](){}/|\\<>!?@"^#$&~_,.:;*%+-])', '\1' || chr(1), 'g'),
+                regexp_replace(lower(trimmed[4]), '([\s\x0b\[\](){}/|\\<>!?@"^#$&~_,.:;*%+-])', '\1' || chr(1), 'g')],
+               lambda marked: array_to_string(
+                   list_transform(string_split(marked, chr(1)), lambda word: upper(word[1:1]) || word[2:]), '')
+           ) AS titled,
            CASE WHEN t.day >= '0001' AND n[1] < 24 AND n[2] < 60 AND n[3] < 60 AND n[5] * 60 + n[6] <= 840
                 THEN try_cast(t.day AS DATE) + to_microseconds((n[1] * 3600 + n[2] * 60 + n[3]) * 1000000 + n[4])
                      - to_minutes(if(t.sign = '-', -1, 1) * (n[5] * 60 + n[6]))

@@ -60,7 +60,7 @@ def phone_columns(phone: Column) -> dict[str, Column]:
 
 
 def clean_brand(brand: Column) -> Column:
-    return text.title_case(text.null_if_empty(text.strip(brand)))
+    return text.title_case(text.null_if_empty(text.strip(brand)), spaces=text.ASCII_WHITE_SPACE)
 
 
 def brand_label() -> Column:
@@ -73,6 +73,10 @@ def valid_email() -> Column:
     return F.when(F.col("email_is_valid"), F.col("email_normalized"))
 
 
+def email_domain() -> Column:
+    return F.substring_index("email_normalized", "@", -1).alias("domain")
+
+
 def given_hash(column: str) -> Column:
     """A contact hash, or null where it stands for a missing value."""
     return F.nullif(F.col(column), F.lit(EMPTY_HASH))

@@ -11,7 +11,7 @@ UNICODE_WHITE_SPACE = ASCII_WHITE_SPACE + "".join(
 )
 
 # A new word starts after any of these (the inside of a regular-expression character class).
-WORD_BREAKS = r"""\s\[\](){}/|\\<>!?@"^#$&~_,.:;*%+\-"""
+PUNCTUATION = r"""\[\](){}/|\\<>!?@"^#$&~_,.:;*%+\-"""
 
 
 def strip(text: Column) -> Column:
@@ -32,12 +32,11 @@ def empty_if_null(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def title_case(text: Column) -> Column:
-    """Lower case with a capital starting each word. Punctuation starts a word, an apostrophe does not."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(f"[^{WORD_BREAKS}]+[{WORD_BREAKS}]*|[{WORD_BREAKS}]+"), 0)
-    capitalised = F.transform(
-        words, lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
-    )
+def title_case(text: Column, spaces: str = " ") -> Column:
+    """Lower case with a capital starting each word. ``spaces`` and punctuation start a word, an apostrophe does not."""
+    breaks = spaces + PUNCTUATION
+    words = F.regexp_extract_all(F.lower(text), F.lit(f"[^{breaks}]+[{breaks}]*|[{breaks}]+"), 0)
+    capitalised = F.transform(words, lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2))))
     return F.array_join(capitalised, "")
 
 

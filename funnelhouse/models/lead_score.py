@@ -6,15 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.crm.leads import addressable_touches, converted_within, with_conversions
+from funnelhouse.crm.leads import addressable_touches, common_domains, converted_within, with_conversions
+from funnelhouse.functions.contacts import email_domain
 from funnelhouse.functions.ordering import earliest
 from funnelhouse.functions.times import DAY, HOUR, utc_date
 from funnelhouse.models.logistic import Features, LogisticModel
 from funnelhouse.periods import Period
 from funnelhouse.session import in_parallel, materialise
 
-# This many of the commonest mail domains get a weight of their own; all others share the intercept.
-WEIGHTED_DOMAINS = 30
 HOURS_PER_BAND = 3
 
 
@@ -36,12 +35,13 @@ def first_forms(enrolments: DataFrame, leads: DataFrame, as_of: date) -> DataFra
         "first_touch_ts",
         converted_within(30).alias("converted_30d"),
         utc_date("first_touch_ts").alias("first_date"),
-        F.substring_index("email_normalized", "@", -1).alias("domain"),
+        email_domain(),
         *omissions,
     )
 
 
 def form_features(domains: Sequence[str]) -> Features:
+    """Each of ``domains`` gets a weight of its own; all others share the intercept."""
     band = F.floor(F.pmod(F.unix_micros("first_touch_ts"), F.lit(DAY)) / (HOURS_PER_BAND * HOUR))
     return {
         "lacks_phone": F.col("lacks_phone"),
@@ -60,12 +60,9 @@ def score_leads(enrolments: DataFrame, leads: DataFrame, train_before: date, sco
     """
     forms = materialise(first_forms(enrolments, leads, as_of), "first-forms")
     earlier = forms.where(F.col("first_date") < train_before)
-    commonest, (history_starts,) = in_parallel(
-        forms.sparkSession,
-        lambda: earlier.groupBy("domain").count().orderBy(F.desc("count"), "domain").take(WEIGHTED_DOMAINS),
-        earlier.where("converted_30d").agg(F.min("first_date")).first,
-    )
-    features = form_features([domain for domain, _ in commonest])
+    first_success = earlier.where("converted_30d").agg(F.min("first_date"))
+    domains, (history_starts,) = in_parallel(forms.sparkSession, lambda: common_domains(earlier), first_success.first)
+    features = form_features(domains)
     examples = earlier.where(F.col("first_date") >= history_starts) if history_starts else earlier
     model = LogisticModel.fit(examples, features, F.col("converted_30d"))
     return forms.where(scored.contains("first_date")).select(

@@ -6,6 +6,7 @@ for each way of agreeing with it, how many leads do so. That takes the place of
 and a common name costs no more than a rare one.
 """
 
+import re
 import unicodedata
 from itertools import product
 
@@ -13,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.crm.leads import common_domains
+from funnelhouse.functions.contacts import email_domain
 from funnelhouse.functions.text import empty_if_null
 from funnelhouse.models.agreement import CLOSE, DIFFERENT, LEVELS, MISSING, SAME, MatchWeights
 from funnelhouse.operators.skew import lookup_join
@@ -44,14 +47,18 @@ def _folded(text: Column, kept: str) -> Column:
     return F.regexp_replace(F.translate(F.lower(empty_if_null(text)), ACCENTED_LETTERS, plain_letters), f"[^{kept}]", "")
 
 
-def _comparable_fields() -> list[Column]:
-    """First and last name, mailbox and subscriber number of a cleaned row; empty text where unusable."""
+def _comparable_fields(domains: list[str]) -> list[Column]:
+    """First and last name, mailbox and subscriber number of a cleaned row; empty text where unusable.
+
+    Where the @ was left out, the mailbox ends before one of the known ``domains``.
+    """
+    mailbox = F.regexp_replace("email_normalized", "|".join(["(?s)@.*", *[f"{re.escape(x)}$" for x in domains]]), "")
     words = F.trim(_folded(F.col("name_clean"), "a-z "))
     outer_words = F.concat_ws(" ", F.substring_index(words, " ", 1), F.substring_index(words, " ", -1))
     digits = F.col("phone_digits")
     return [
         F.when(words.contains(" "), outer_words).otherwise("").alias("name"),
-        _folded(F.substring_index("email_normalized", "@", 1), "a-z0-9").alias("email"),
+        _folded(mailbox, "a-z0-9").alias("email"),
         F.regexp_extract(digits, f"[0-9]{{{SUBSCRIBER_DIGITS}}}$", 0).alias("phone"),
     ]
 
@@ -62,10 +69,11 @@ def link_records(enrolments: DataFrame, leads: DataFrame, min_probability: float
     Each link shows how the three fields agree, its ``match_weight`` and ``match_probability``, and how many
     leads fit equally well (``tied_leads``); of those, ``lead_sk`` is the smallest.
     """
+    fields = _comparable_fields(common_domains(leads.where("email_is_valid").select(email_domain())))
     applicants, known = in_parallel(
         enrolments.sparkSession,
-        lambda: materialise(enrolments.select(*ENROLMENT, *_comparable_fields()).distinct(), "applicants"),
-        lambda: materialise(leads.select("lead_sk", *HASHES, *_comparable_fields()).distinct(), "known-leads"),
+        lambda: materialise(enrolments.select(*ENROLMENT, *fields).distinct(), "applicants"),
+        lambda: materialise(leads.select("lead_sk", *HASHES, *fields).distinct(), "known-leads"),
     )
     applicants = applicants.withColumn("applicant", F.xxhash64(*ENROLMENT))
     described = materialise(_describe(applicants, _remarks(applicants, known)), "described-applicants")
