@@ -129,7 +129,7 @@ class _Tail:
     @classmethod
     def of(cls, chain: DataFrame, core: list[str]) -> "_Tail":
         from_core, to_core = F.col("origin").isin(core), F.col("target").isin(core)
-        within = chain.where(~to_core).select(F.col("target").alias("origin"), "target", F.lit(1.0).alias("p")).distinct()
+        within = chain.where(~to_core).select("target", "target", F.lit(1.0)).toDF(*chain.columns).distinct()
         power = chain.where(~from_core & ~to_core)
         while not power.isEmpty():
             within = materialise(_added(within.union(_product(power, within))), "tail-visits")
@@ -157,7 +157,7 @@ class _Tail:
             return pd.Series(map(chance, loops, ins, outs), dtype=float)
 
         loops = self.within.where("origin = target").select(F.col("origin").alias("channel"), "p")
-        ins = self.entering.groupBy(F.col("target").alias("channel")).agg(F.collect_list(F.struct("origin", "p")).alias("ins"))
-        outs = self.leaving.groupBy(F.col("origin").alias("channel")).agg(F.collect_list(F.struct("target", "p")).alias("outs"))
+        ins = self.entering.groupBy("target").agg(F.collect_list(F.struct("origin", "p"))).toDF("channel", "ins")
+        outs = self.leaving.groupBy("origin").agg(F.collect_list(F.struct("target", "p"))).toDF("channel", "outs")
         linked = loops.join(ins, "channel").join(outs, "channel")
         return materialise(linked.select("channel", chances("p", "ins", "outs").alias("via")), "tail-chances")

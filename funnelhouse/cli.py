@@ -32,7 +32,7 @@ def list_queries(_: Namespace) -> None:
 
 
 def run_query(options: Namespace) -> None:
-    """Run a ready-made query over an input folder."""
+    """Run a ready-made query over an input folder, or a report over a warehouse."""
     query = catalog.all_queries().get(options.name)
     if query is None:
         raise SystemExit(f"there is no query named {options.name}; see the list command")
@@ -66,7 +66,10 @@ def run_daily(options: Namespace) -> None:
         sources = daily.Sources(enrolments, daily.CrmQuery(options.database, options.leads_query), options.export)
     else:
         raise SystemExit("--database needs --enrolments-query, --leads-query and --export")
-    daily.run_daily(_warehouse(options), sources, options.run_date, options.resume, options.retry_delay)
+    warehouse = _warehouse(options)
+    daily.run_daily(warehouse, sources, options.run_date, options.resume, options.retry_delay)
+    if options.store_views:
+        views.store_views(warehouse)
 
 
 def catch_up(options: Namespace) -> None:
@@ -153,6 +156,7 @@ def build_parser() -> ArgumentParser:
         command.add_argument(needed, help="needed with --database")
     command.add_argument("--run-date", default=today, help="default: today in UTC", **day)
     command.add_argument("--resume", action="store_true", help="skip the steps that this date's last run finished")
+    command.add_argument("--store-views", action="store_true", help="also write the dashboard views as Parquet")
 
     command = add("catch-up", catch_up, stored, retried)
     command.add_argument("--export", required=True, help="folder of the web-analytics shards")

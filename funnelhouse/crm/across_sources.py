@@ -51,10 +51,11 @@ def channels_per_brand(orders: DataFrame, enrolments: DataFrame, period: Period)
 
 def daily_overview(events: DataFrame, enrolments: DataFrame, leads: DataFrame, period: Period) -> DataFrame:
     """For every date of ``period``: sessions, touches, new leads, orders, enrolments and a 30-day yield."""
+    first_touches = leads.where("email_is_valid").groupBy("email_normalized").agg(F.min("dt_lead_dt").alias("day"))
     dates_of = {
         "sessions": events.where(is_named(SESSION_START)).select("event_date"),
         "lead_touches": leads.select("dt_lead_dt"),
-        "new_leads": leads.where("email_is_valid").groupBy("email_normalized").agg(F.min("dt_lead_dt")).drop("email_normalized"),
+        "new_leads": first_touches.select("day"),
         "web_orders": ledger(events).select("order_date"),
         "enrolments": first_applications(enrolments).select("inscricao_dt"),
     }

@@ -23,6 +23,7 @@ TOUCH_LOOK_BACK_DAYS = 365
 
 ENROLMENT = ("business_key", "brand_name", "inscricao_ts")
 CONTACT_KEY = ("key_kind", "key_hash")
+HOURS = "hours_lead_to_inscricao"
 
 
 def contact_keys() -> Column:
@@ -62,7 +63,7 @@ def match_keys(keys: DataFrame, touches: DataFrame) -> DataFrame:
 
 def matched_with_hours(contacts: DataFrame) -> DataFrame:
     matched = contacts.where(F.col("first_contact_ts").isNotNull())
-    return matched.withColumn("hours_lead_to_inscricao", as_hours(waiting_seconds()))
+    return matched.withColumn(HOURS, as_hours(waiting_seconds()))
 
 
 def _first_touches(leads: DataFrame, as_of: date) -> DataFrame:

@@ -109,9 +109,8 @@ def touches_before(enrolments: DataFrame, leads: DataFrame, recent: timedelta =
     moments = F.stack(F.lit(2), now, F.lit(True), now - micros(recent) - 1, F.lit(False)).alias("at", "is_now")
     readings = enrolments.select(*enrolment).distinct().select("*", keys).select("*", moments)
 
-    counted = running(
-        touches.unionByName(readings, allowMissingColumns=True), ["kind", "key"], "at", {"seen": F.sum, "dt_lead": F.max}
-    )
+    timeline = touches.unionByName(readings, allowMissingColumns=True)
+    counted = running(timeline, ["kind", "key"], "at", {"seen": F.sum, "dt_lead": F.max})
     seen = F.when(F.col("kind") == "both", -F.col("seen")).otherwise(F.col("seen"))
     return (
         counted.where(F.col("is_now").isNotNull())

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.text import fingerprint
+
 VISITOR = "user_pseudo_id"
 
 SESSION_START = "session_start"
@@ -25,10 +27,9 @@ def parameter(key: str, field: str = "string_value") -> Column:
 
 def event_fingerprint() -> Column:
     """SHA-256 of all that a raw event holds. Copies share it, whichever shard delivered them."""
-    content = F.struct(
+    return fingerprint(
         "event_date", "event_timestamp", "event_name", VISITOR, "user_id", "traffic_source", "event_params"
     )
-    return F.unhex(F.sha2(F.to_json(content), 256))
 
 
 def channel() -> Column:

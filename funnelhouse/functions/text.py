@@ -56,6 +56,12 @@ def is_eight_digits(text: Column) -> Column:
     return (F.octet_length(text) == 8) & (F.zeroifnull(number) >= 10**8)
 
 
+def fingerprint(*columns: str) -> Column:
+    """32 bytes that stand in for whole columns in a shuffle. Null, empty and the order of lists all count."""
+    exact_times = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact_times), 256))
+
+
 def sha256_hex(text: Column) -> Column:
     """SHA-256 in lower-case hexadecimal. Null hashes like empty text, so the result is never null."""
     return F.sha2(empty_if_null(text), 256)

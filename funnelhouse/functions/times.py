@@ -46,8 +46,13 @@ def parse_date(text: Column) -> Column:
     return F.coalesce(parse_compact_date(text), F.when(matches(text, DASHED_DATE), text).try_cast("date"))
 
 
+def utc_day(instant: Column | str) -> Column:
+    """Days since 1970. Unlike a date, Python can hold this however absurd the instant is."""
+    return (round_down(F.unix_micros(instant), DAY) / DAY).cast("int")
+
+
 def utc_date(instant: Column | str) -> Column:
-    return F.date_from_unix_date((round_down(F.unix_micros(instant), DAY) / DAY).cast("int"))
+    return F.date_from_unix_date(utc_day(instant))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

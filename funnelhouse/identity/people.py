@@ -75,7 +75,7 @@ def golden_records(contacts: DataFrame, max_partners: int = MAX_PARTNERS) -> Dat
     sound = without_placeholders(materialise(variants, "contact-variants"), max_partners)
     keyed = sound.withColumn("node", F.coalesce(*KEYS)).dropna(subset="node")
     assigned = lookup_join(keyed, _linked_keys(sound), ["node"], "left")
-    assigned = materialise(assigned.withColumn("person", F.coalesce("component", "node")).drop("component", "node"), "people")
+    assigned = materialise(assigned.select(*sound.columns, F.coalesce("component", "node").alias("person")), "people")
 
     def latest_key(column: str, prefix: str) -> Column:
         key = F.min(F.when(F.isnotnull(column), F.struct("age", column)))[column]

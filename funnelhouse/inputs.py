@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from funnelhouse import schemas
 from funnelhouse.cleaning.crm import clean_enrolments, clean_leads
 from funnelhouse.cleaning.events import flatten_events
 from funnelhouse.periods import Period
+from funnelhouse.plans.warehouse import Warehouse, unstamped
 from funnelhouse.sources.arrivals import read_arrivals
 from funnelhouse.sources.web_export import read_export, stream_export
 
@@ -23,6 +25,9 @@ class Inputs:
     """A folder with ``crm_enrolments.parquet``, ``crm_leads.parquet`` and ``ga_events.parquet``.
 
     Each may be a file or a folder, and may have a ``_prev`` twin that holds the same source a day earlier.
+
+    The folder may instead be the root of a `Warehouse`. Cleaned rows then come from its tables, which spares
+    a report the cleaning and lets it skip dates.
     """
 
     spark: SparkSession
@@ -45,14 +50,25 @@ class Inputs:
     def export(self, shards: Period | None = None) -> DataFrame:
         return read_export(self.spark, self.path(EXPORT), shards)
 
+    @cached_property
+    def _warehouse(self) -> Warehouse | None:
+        warehouse = Warehouse(self.spark, self.folder)
+        return warehouse if not self.suffix and warehouse.exists() else None
+
     def enrolments(self) -> DataFrame:
+        if self._warehouse:
+            return unstamped(self._warehouse.enrolments.read())
         return clean_enrolments(self.raw_enrolments())
 
     def leads(self) -> DataFrame:
+        if self._warehouse:
+            return unstamped(self._warehouse.leads.read())
         return clean_leads(self.raw_leads())
 
-    def events(self, shards: Period | None = None) -> DataFrame:
-        return flatten_events(self.export(shards))
+    def events(self) -> DataFrame:
+        if self._warehouse:
+            return unstamped(self._warehouse.events.read())
+        return flatten_events(self.export())
 
     def enrolments_stream(self, files_per_batch: int | None = None) -> DataFrame:
         return read_arrivals(self.spark, self.path(ENROLMENTS), schemas.RAW_ENROLMENTS, files_per_batch)

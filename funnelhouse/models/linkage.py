@@ -44,7 +44,8 @@ ACCENTED_LETTERS = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
 
 def _folded(text: Column, kept: str) -> Column:
     plain_letters = "".join(unicodedata.normalize("NFD", letter)[0] for letter in ACCENTED_LETTERS)
-    return F.regexp_replace(F.translate(F.lower(empty_if_null(text)), ACCENTED_LETTERS, plain_letters), f"[^{kept}]", "")
+    unaccented = F.translate(F.lower(empty_if_null(text)), ACCENTED_LETTERS, plain_letters)
+    return F.regexp_replace(unaccented, f"[^{kept}]", "")
 
 
 def _comparable_fields(domains: list[str]) -> list[Column]:

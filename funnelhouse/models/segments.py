@@ -56,11 +56,11 @@ def segment_visitors(events: DataFrame, segments: int = 6, seed: int = 0) -> Dat
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    axes = [F.log1p(name) for name in COUNTS]
-    # The squared distance without the point's own squared length, which is the same for every centre.
-    distances = F.array(
-        *[sum((axis * (-2 * x) for axis, x in zip(axes, centre.tolist())), float(centre @ centre)) for centre in centres]
-    )
+    def distance(centre: np.ndarray) -> Column:
+        """The squared distance less the point's own squared length, which is the same for every centre."""
+        return float(centre @ centre) - 2 * sum(F.log1p(name) * x for name, x in zip(COUNTS, centre.tolist()))
+
+    distances = F.array(*map(distance, centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 

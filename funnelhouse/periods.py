@@ -37,6 +37,10 @@ class Period:
     def extended_back(self, days: int) -> Period:
         return Period(self.first - timedelta(days=days), self.last)
 
+    def split(self, dates: int) -> list[Period]:
+        """Consecutive periods of ``dates`` dates each; the last may be shorter."""
+        return [Period(first, min(first + timedelta(days=dates - 1), self.last)) for first in list(self)[::dates]]
+
     def contains(self, column: str) -> Column:
         return F.col(column).between(self.first, self.last)
 

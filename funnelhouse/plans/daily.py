@@ -73,7 +73,7 @@ def run_daily(
             run.attempt("crm_view", views.publish_crm_view, warehouse, run_date)
 
         def web_side() -> None:
-            _load_web_tables(run, warehouse, run_date, sources.export_path)
+            _load_web_tables(run, warehouse, sources.export_path, run_date)
             run.attempt("web_views", views.publish_web_views, warehouse, run_date)
 
         in_parallel(warehouse.spark, web_side, crm_side)
@@ -86,15 +86,19 @@ def catch_up(
     last_run_date: date,
     resume: bool = True,
     retry_delay: timedelta = RETRY_DELAY,
+    runs_per_pass: int = 7,
 ) -> None:
     """Do the web loads of each run date in order, as if each had run on time.
 
+    Consecutive runs overwrite most of each other's dates, so up to ``runs_per_pass`` are done as one pass
+    that reads each shard and writes each date once. Each finished load is recorded.
+
     Called again with the same dates, it carries on where it stopped; ``resume=False`` starts over.
     """
     with only_active_run(warehouse):
         run = Run(warehouse, f"catch-up/{first_run_date}_{last_run_date}", resume, retry_delay)
-        for run_date in Period(first_run_date, last_run_date):
-            _load_web_tables(run, warehouse, run_date, export_path)
+        for run_dates in Period(first_run_date, last_run_date).split(runs_per_pass):
+            _load_web_tables(run, warehouse, export_path, run_dates.last, since=run_dates.first)
 
 
 def _load_crm_table(
@@ -106,7 +110,8 @@ def _load_crm_table(
     run.step(f"{name}_clean", lambda: load(warehouse, spark.read.schema(schema).parquet(raw), run_date))
 
 
-def _load_web_tables(run: Run, warehouse: Warehouse, run_date: date, export_path: str) -> None:
-    run.step(f"events_{run_date}", loads.load_events, warehouse, export_path, run_date)
-    run.step(f"purchases_{run_date}", loads.load_purchases, warehouse, run_date)
-    run.step(f"channel_funnel_{run_date}", loads.load_channel_funnel, warehouse, run_date)
+def _load_web_tables(run: Run, warehouse: Warehouse, export: str, run_date: date, since: date | None = None) -> None:
+    runs = f"{since or run_date}_{run_date}"
+    run.step(f"events_{runs}", loads.load_events, warehouse, export, run_date, since)
+    run.step(f"purchases_{runs}", loads.load_purchases, warehouse, run_date, since)
+    run.step(f"channel_funnel_{runs}", loads.load_channel_funnel, warehouse, run_date, since)

@@ -2,21 +2,25 @@
 
 A backfill rebuilds a table for all dates. A daily load replaces only the last few dates, which picks up
 rows that arrived late or were corrected, and leaves older dates alone. Both can be repeated safely.
+
+Given ``since``, a web load leaves in one pass what the runs from that date on would have left in turn.
 """
 
 import logging
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from funnelhouse.cleaning.crm import clean_enrolments, clean_leads, rejected_enrolments
-from funnelhouse.cleaning.events import flatten_events, purchases, rejected_events
+from funnelhouse.cleaning.events import flatten_events, flatten_rows, purchases, rejected_events
+from funnelhouse.functions.times import parse_compact_date
 from funnelhouse.periods import Period
 from funnelhouse.plans.warehouse import Warehouse, stamped
 from funnelhouse.session import in_parallel
 from funnelhouse.sources.tables import write_table
-from funnelhouse.sources.web_export import read_export, shard_names
+from funnelhouse.sources.web_export import SHARD, read_export, shard_names
 from funnelhouse.web.funnel import channel_funnel, funnel_input
 
 log = logging.getLogger(__name__)
@@ -32,8 +36,15 @@ def crm_window(run_date: date) -> Period:
     return Period.ending(run_date, CRM_RELOAD_DATES)
 
 
-def web_window(run_date: date) -> Period:
-    return Period.ending(run_date, WEB_RELOAD_DATES)
+def web_window(run_date: date, since: date | None = None) -> Period:
+    """The dates that the run of ``run_date`` replaces, together with the runs from ``since`` on."""
+    return Period(since or run_date, run_date).extended_back(WEB_RELOAD_DATES - 1)
+
+
+def _read_by_last_run(run_date: date) -> Column:
+    """Whether an event's shard is among those of the last run, up to ``run_date``, that replaces its date."""
+    last_run = F.least(F.date_add("event_date", WEB_RELOAD_DATES - 1), F.lit(run_date))
+    return F.datediff(last_run, parse_compact_date(F.col(SHARD))).between(0, WEB_RELOAD_DATES - 1)
 
 
 def _reported(rejected: DataFrame, what: str) -> int:
@@ -82,18 +93,17 @@ def backfill_events(warehouse: Warehouse, export_path: str) -> None:
     )
 
 
-def load_events(warehouse: Warehouse, export_path: str, run_date: date) -> int:
+def load_events(warehouse: Warehouse, export_path: str, run_date: date, since: date | None = None) -> int:
     """Reload the window from the window's shards; return how many of their rows have no readable date."""
-    window = web_window(run_date)
+    window = web_window(run_date, since)
     export = read_export(warehouse.spark, export_path, window)
+    events = flatten_rows(export, keep=[SHARD]).where(_read_by_last_run(run_date)) if since else flatten_rows(export)
 
     def quarantine() -> int:
         warehouse.rejected_events.replace(rejected_events(export), shard_names(window))
         return _reported(warehouse.rejected_events.read(shard_names(window)), "events")
 
-    _, rejected = in_parallel(
-        warehouse.spark, lambda: warehouse.events.replace(stamped(flatten_events(export)), window), quarantine
-    )
+    _, rejected = in_parallel(warehouse.spark, lambda: warehouse.events.replace(stamped(events), window), quarantine)
     return rejected
 
 
@@ -101,9 +111,9 @@ def backfill_purchases(warehouse: Warehouse, events: DataFrame) -> None:
     warehouse.purchases.overwrite(stamped(purchases(events)))
 
 
-def load_purchases(warehouse: Warehouse, run_date: date) -> None:
+def load_purchases(warehouse: Warehouse, run_date: date, since: date | None = None) -> None:
     """Reload the window from the events table."""
-    window = web_window(run_date)
+    window = web_window(run_date, since)
     warehouse.purchases.replace(stamped(purchases(warehouse.events.read(window))), window)
 
 
@@ -111,9 +121,9 @@ def backfill_channel_funnel(warehouse: Warehouse, events: DataFrame) -> None:
     warehouse.channel_funnel.overwrite(stamped(channel_funnel(events)))
 
 
-def load_channel_funnel(warehouse: Warehouse, run_date: date) -> None:
+def load_channel_funnel(warehouse: Warehouse, run_date: date, since: date | None = None) -> None:
     """Recompute the window from the events and purchases tables."""
-    window = web_window(run_date)
+    window = web_window(run_date, since)
     counted = funnel_input(warehouse.events.read(window), warehouse.purchases.read(window))
     warehouse.channel_funnel.replace(stamped(channel_funnel(counted)), window)
 

@@ -9,6 +9,7 @@ from funnelhouse.crm.first_contact import enrolment_period, first_contacts, touc
 from funnelhouse.functions.numbers import hundredths, percent_text, ratio
 from funnelhouse.periods import REPORTING_START, Period
 from funnelhouse.plans.warehouse import Warehouse
+from funnelhouse.sources.tables import write_table
 from funnelhouse.web.funnel import channel_funnel, funnel_input
 
 PAID_CHANNELS_VIEW = "paid_channel_conversion_view"
@@ -101,3 +102,9 @@ def publish_web_views(warehouse: Warehouse, as_of: date) -> None:
 def publish_crm_view(warehouse: Warehouse, as_of: date) -> None:
     enrolments = warehouse.enrolments.read(enrolment_period(as_of))
     create_lead_time_view(enrolments, warehouse.leads.read(touch_period(as_of)), as_of)
+
+
+def store_views(warehouse: Warehouse) -> None:
+    """Write out the published views, which end with their session, for tools that read Parquet."""
+    for name in (PAID_CHANNELS_VIEW, TOP_CHANNELS_VIEW, LEAD_TIME_VIEW):
+        write_table(warehouse.spark.table(name), warehouse.delivery_path(name))

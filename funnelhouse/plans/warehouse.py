@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse import schemas
+from funnelhouse.sources.storage import Folder
 from funnelhouse.sources.tables import PartitionedTable
 from funnelhouse.sources.web_export import SHARD
 
@@ -23,7 +24,8 @@ class Warehouse:
     """The layers under one root folder.
 
     ``landing/`` and ``raw/`` hold the latest CRM snapshots, ``clean/`` five tables partitioned by date,
-    ``quarantine/`` the rows that could not be dated, and ``runs/`` the progress of runs.
+    ``quarantine/`` the rows that could not be dated, ``delivery/`` stored copies of the dashboard views,
+    and ``runs/`` the progress of runs.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -42,6 +44,9 @@ class Warehouse:
         with_stamp = f"{schema}, {INGESTION_TS} timestamp_ltz"
         return PartitionedTable(self.spark, f"{self.root}/clean/{name}", with_stamp, date_column)
 
+    def exists(self) -> bool:
+        return Folder(self.spark, self.root).exists("clean")
+
     def clean_tables(self) -> dict[str, PartitionedTable]:
         return {
             "enrolments": self.enrolments,
@@ -61,3 +66,6 @@ class Warehouse:
 
     def raw_path(self, snapshot: str) -> str:
         return f"{self.root}/raw/{snapshot}"
+
+    def delivery_path(self, view: str) -> str:
+        return f"{self.root}/delivery/{view}"

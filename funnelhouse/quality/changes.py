@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.numbers import total
+from funnelhouse.functions.text import fingerprint
 from funnelhouse.operators.matching import count_copies, unpaired
 from funnelhouse.operators.skew import lookup_join
 
@@ -43,8 +44,9 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 def table_drift(loaded: DataFrame, source: DataFrame, date_column: str) -> DataFrame:
     """The dates on which a table no longer equals its cleaned source. An edited row is missing and stale."""
+    digest = [date_column, fingerprint(*source.columns).alias("row")]
     return (
-        count_copies(loaded, source)
+        count_copies(loaded.select(digest), source.select(digest))
         .groupBy(F.col(date_column).alias("data_date"))
         .agg(
             F.sum("old_copies").alias("loaded_rows"),

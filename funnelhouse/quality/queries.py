@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.cleaning.crm import rejected_enrolments
+from funnelhouse.cleaning.events import flatten_events
 from funnelhouse.inputs import Inputs
 from funnelhouse.operators.reload import replace_period
 from funnelhouse.periods import DEFAULT_RUN_DATE
@@ -36,7 +37,7 @@ def funnel_restatement(spark: SparkSession, data_dir: str, run_date: date = DEFA
     """The published channel figures that today's load changes. Only its window has to be compared."""
     today, window = Inputs(spark, data_dir), web_window(run_date)
     before = channel_funnel(today.previous.events().where(window.contains("event_date")))
-    after = channel_funnel(today.events(window).where(window.contains("event_date")))
+    after = channel_funnel(flatten_events(today.export(window)).where(window.contains("event_date")))
     return changes.restated_figures(before, after)
 
 

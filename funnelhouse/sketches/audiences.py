@@ -13,6 +13,8 @@ REACH_PRECISION = 14
 # they can be intersected.
 OVERLAP_PRECISION = 16
 
+SUMMARY_SCHEMA = "event_date date, channel string, sessions bigint, visitors binary"
+
 
 def _visits(events: DataFrame) -> DataFrame:
     # The id is hashed first because sketches skip empty text.
@@ -22,7 +24,7 @@ def _visits(events: DataFrame) -> DataFrame:
 
 
 def summary_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, "event_date date, channel string, sessions bigint, visitors binary", "event_date")
+    return PartitionedTable(spark, path, SUMMARY_SCHEMA, "event_date")
 
 
 def daily_summaries(events: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.sources.storage import Folder
 
+# A backlog is worked off in batches of this size, so that a failure loses only one.
+BYTES_PER_BATCH = 2**40
+
 
 def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that appear under a folder or glob; ``path`` may also be a single file."""
@@ -11,7 +14,10 @@ def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch:
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     if Folder(spark, path).is_file():
+        # Spark streams only folders and globs, so the file is named by a glob.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     return reader.parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from funnelhouse.session import default_settings
 from funnelhouse.sources.storage import Folder
 
-Partitions = Iterable[date | str]
+Partitions = Iterable[date | int | str]
 
 _COMPLETE = ".complete"
 
@@ -25,9 +25,9 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).limit(0).select(*nulls)
 
 
-def dates_in(rows: DataFrame, column: str) -> list[date]:
-    """The distinct values of a date column. The calendar bounds what is collected."""
-    return [day for (day,) in rows.select(column).distinct().collect()]
+def partitions_in(rows: DataFrame, column: str) -> list[str]:
+    """The distinct values, as text, of a column of days or months. The calendar bounds what is collected."""
+    return [name for (name,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -38,7 +38,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with one ``column=value`` folder per partition; values are dates or plain words.
+    """A table with one ``column=value`` folder per partition; values are dates, numbers or plain words.
 
     Rows are matched to ``schema`` (Spark DDL) by column name, never by position.
     """

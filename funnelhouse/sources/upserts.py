@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,8 +31,8 @@ def _folders_of(version: int) -> list[int]:
 class UpsertTable:
     """One row per ``key``; null is a value. Version n is the table after n batches.
 
-    A column takes its newest value, unless ``folds`` has an aggregate that combines its values. Name a date
-    column of the key as ``date_column`` to be able to read some dates without touching the others.
+    A column takes its newest value, unless ``folds`` has an aggregate that combines its values. Name a column
+    of the key, such as a day, as ``partition_column`` to be able to read some partitions without the others.
     """
 
     spark: SparkSession
@@ -41,7 +40,7 @@ class UpsertTable:
     schema: str
     key: Sequence[str]
     folds: Mapping[str, Column] = field(default_factory=dict)
-    date_column: str | None = None
+    partition_column: str | None = None
 
     def latest_version(self) -> int:
         folder = Folder(self.spark, self.path)
@@ -53,17 +52,16 @@ class UpsertTable:
         latest = self.latest_version()
         return [f"{self.path}/{number}" for number in sorted({*_folders_of(latest), *_folders_of(max(latest - 1, 0))})]
 
-    def dates(self, version: int) -> list[date]:
-        """The dates that may have rows, in order."""
-        stored = {day for number in _folders_of(version) for day in self._dated(number).stored_partitions()}
-        return sorted(map(date.fromisoformat, stored))
+    def partitions(self, version: int) -> set[str]:
+        """The partitions that may have rows."""
+        return {name for number in _folders_of(version) for name in self._partitioned(number).stored_partitions()}
 
-    def read(self, version: int | None = None, dates: Partitions | None = None) -> DataFrame:
-        """A version of the table, by default the latest complete one; all of it, or only ``dates``."""
+    def read(self, version: int | None = None, partitions: Partitions | None = None) -> DataFrame:
+        """A version of the table, by default the latest complete one; all of it, or only some partitions."""
         folders = _folders_of(self.latest_version() if version is None else version)
         if not folders:
             return no_rows(self.spark, self.schema)
-        parts = [self._read_folder(number, dates) for number in folders]
+        parts = [self._read_folder(number, partitions) for number in folders]
         rows = parts[0] if len(parts) == 1 else self._merge(parts)
         return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
 
@@ -85,8 +83,8 @@ class UpsertTable:
         merged = self._merge(parts)
         if _folders_of(version) == [version]:
             merged = merged.where(~F.col(_DELETED))
-        if self.date_column:
-            self._dated(version).overwrite(merged)
+        if self.partition_column:
+            self._partitioned(version).overwrite(merged)
         else:
             merged.write.mode("overwrite").parquet(f"{self.path}/{version}")
         Folder(self.spark, self.path).write_text(f"{version}/_COMPLETE", "")
@@ -95,17 +93,18 @@ class UpsertTable:
     def _stored_schema(self) -> str:
         return f"{self.schema}, {_DELETED} boolean"
 
-    def _dated(self, number: int) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.path}/{number}", self._stored_schema, self.date_column)
+    def _partitioned(self, number: int) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.path}/{number}", self._stored_schema, self.partition_column)
 
-    def _read_folder(self, number: int, dates: Partitions | None = None) -> DataFrame:
-        if self.date_column:
-            rows = self._dated(number).read(dates)
+    def _read_folder(self, number: int, partitions: Partitions | None = None) -> DataFrame:
+        if self.partition_column:
+            rows = self._partitioned(number).read(partitions)
         else:
             rows = self.spark.read.schema(self._stored_schema).parquet(f"{self.path}/{number}")
         return rows.withColumn(_VERSION, F.lit(number))
 
     def _merge(self, parts: list[DataFrame]) -> DataFrame:
         columns = StructType.fromDDL(self._stored_schema).names
-        values = [self.folds.get(name, F.max_by(name, _VERSION)).alias(name) for name in columns if name not in self.key]
+        newest = {name: F.max_by(name, _VERSION) for name in columns if name not in self.key}
+        values = [value.alias(name) for name, value in {**newest, **self.folds}.items()]
         return reduce(DataFrame.unionByName, parts).groupBy(*self.key).agg(*values).select(*columns)

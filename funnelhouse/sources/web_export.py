@@ -59,7 +59,8 @@ def stream_export(spark: SparkSession, path: str, files_per_batch: int | None =
 
 
 def _shard_folders(spark: SparkSession, path: str) -> set[str]:
-    return {name for name in Folder(spark, path).names() if name.startswith(SHARD_FOLDER_PREFIX) and name[-8:].isdigit()}
+    names = Folder(spark, path).names()
+    return {name for name in names if name.startswith(SHARD_FOLDER_PREFIX) and name[-8:].isdigit()}
 
 
 def _folder_suffix() -> Column:

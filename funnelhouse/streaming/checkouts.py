@@ -4,32 +4,30 @@ The 24 hours after a checkout are the rest of its UTC day and the start of the n
 known of a visitor's purchases is the first and the last of each day, and no two events are ever paired.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.cleaning.events import flatten_events
 from funnelhouse.functions.events import CHECKOUT, PURCHASE, VISITOR, channel, has_visitor, is_named
-from funnelhouse.functions.times import DAY, utc_date
+from funnelhouse.functions.times import DAY, utc_day
 from funnelhouse.operators.skew import lookup_join
 from funnelhouse.session import cached
-from funnelhouse.sources.tables import dates_in
+from funnelhouse.sources.tables import partitions_in
 from funnelhouse.sources.upserts import UpsertTable
 from funnelhouse.streaming.job import UpsertJob
 
 # A row per checkout, one per day for each visitor's purchases, and one per day for all other events.
 ACTIVITY_SCHEMA = """
-    day date, event_name string, user_pseudo_id string, checkout_ts timestamp_ltz,
+    day int, event_name string, user_pseudo_id string, checkout_ts timestamp_ltz,
     channel string, first_at bigint, last_at bigint
 """
 ACTIVITY_KEY = ("day", "event_name", VISITOR, "checkout_ts")
 
-ALERTS_SCHEMA = "user_pseudo_id string, checkout_ts timestamp_ltz, channel string, day date"
+ALERTS_SCHEMA = "user_pseudo_id string, checkout_ts timestamp_ltz, channel string, day int"
 
 
-def _with_neighbours(days: set[date], step: int) -> set[date]:
-    return days | {day + timedelta(days=step) for day in days}
+def _with_neighbours(days: set[int], step: int) -> set[int]:
+    return days | {day + step for day in days}
 
 
 class AbandonedCheckouts(UpsertJob):
@@ -40,13 +38,13 @@ class AbandonedCheckouts(UpsertJob):
         folds = {"channel": F.min("channel"), "first_at": F.min("first_at"), "last_at": F.max("last_at")}
         self.activity = UpsertTable(spark, f"{self.root}/activity", ACTIVITY_SCHEMA, ACTIVITY_KEY, folds, "day")
         self.table = UpsertTable(
-            spark, f"{self.root}/alerts", ALERTS_SCHEMA, ["day", VISITOR, "checkout_ts"], date_column="day"
+            spark, f"{self.root}/alerts", ALERTS_SCHEMA, ["day", VISITOR, "checkout_ts"], partition_column="day"
         )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         matters, is_checkout = has_visitor() & is_named(CHECKOUT, PURCHASE), has_visitor() & is_named(CHECKOUT)
         return flatten_events(raw).select(
-            utc_date("event_ts").alias("day"),
+            utc_day("event_ts").alias("day"),
             F.when(matters, F.col("event_name")).alias("event_name"),
             F.when(matters, F.col(VISITOR)).alias(VISITOR),
             F.when(is_checkout, F.col("event_ts")).alias("checkout_ts"),
@@ -57,17 +55,17 @@ class AbandonedCheckouts(UpsertJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         spans = batch.groupBy(*ACTIVITY_KEY, "channel").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
         with cached(spans):
-            touched = dates_in(spans, "day")
+            touched = partitions_in(spans, "day")
             self.activity.upsert(version, spans)
         # Checkouts that were not yet due lie on the last day known so far, or on the day before it.
-        affected = _with_neighbours({*touched, *self.activity.dates(version - 1)[-1:]}, -1)
+        affected = _with_neighbours({*map(int, touched), *self._last_day(version - 1)}, -1)
         self.table.upsert(version, self._alerts(version, affected), replacing=self.table.read(version - 1, affected))
 
-    def _alerts(self, version: int, days: set[date]) -> DataFrame:
+    def _alerts(self, version: int, days: set[int]) -> DataFrame:
         checkouts = self.activity.read(version, days).where(is_named(CHECKOUT))
         purchases = self.activity.read(version, _with_neighbours(days, 1)).where(is_named(PURCHASE))
         no_time = F.lit(None).cast("bigint")
-        either_day = F.stack(F.lit(2), "day", "last_at", no_time, F.date_sub("day", 1), no_time, "first_at")
+        either_day = F.stack(F.lit(2), "day", "last_at", no_time, F.col("day") - 1, no_time, "first_at")
         bought = (
             purchases.select(VISITOR, either_day.alias("day", "last_that_day", "first_next_day"))
             .groupBy(VISITOR, "day")
@@ -78,9 +76,12 @@ class AbandonedCheckouts(UpsertJob):
         is_due = self._latest_event(version) > started + DAY
         return lookup_join(checkouts, bought, [VISITOR, "day"], "left").where(is_due & ~is_cleared.eqNullSafe(True))
 
+    def _last_day(self, version: int) -> list[int]:
+        """The day of the latest event, if there is any."""
+        return sorted(map(int, self.activity.partitions(version)))[-1:]
+
     def _latest_event(self, version: int) -> Column:
-        last_day = self.activity.read(version, self.activity.dates(version)[-1:])
-        return last_day.agg(F.max("last_at")).scalar()
+        return self.activity.read(version, self._last_day(version)).agg(F.max("last_at")).scalar()
 
     def read(self) -> DataFrame:
         return self.table.read().drop("day")

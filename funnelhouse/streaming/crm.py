@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from funnelhouse.cleaning.crm import clean_enrolments, clean_leads
 from funnelhouse.crm import first_contact
-from funnelhouse.crm.first_contact import CONTACT_KEY, ENROLMENT
+from funnelhouse.crm.first_contact import CONTACT_KEY, ENROLMENT, HOURS
 from funnelhouse.functions.ordering import latest
+from funnelhouse.operators.skew import fits_broadcast, lookup_join
 from funnelhouse.session import cached, in_parallel
-from funnelhouse.sources.tables import dates_in
+from funnelhouse.sources.tables import partitions_in
 from funnelhouse.sources.upserts import UpsertTable
 from funnelhouse.streaming.job import UpsertJob
 
@@ -36,7 +37,7 @@ class LeadProfiles(UpsertJob):
             f"{self.root}/seen",
             "month date, lead_sk string, dt_lead timestamp_ltz",
             ["month", "lead_sk", "dt_lead"],
-            date_column="month",
+            partition_column="month",
         )
         newest = latest("last_touch_ts", *PROFILE_DETAILS)
         folds = {name: newest[name] for name in ("last_touch_ts", *PROFILE_DETAILS)}
@@ -49,7 +50,7 @@ class LeadProfiles(UpsertJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with cached(batch.groupBy(*self.seen.key).agg(latest("dt_lead", *PROFILE_DETAILS).alias("touch"))) as touches:
-            seen = self.seen.read(version - 1, dates_in(touches, "month")).withColumn("is_repeat", F.lit(True))
+            seen = self.seen.read(version - 1, partitions_in(touches, "month")).withColumn("is_repeat", F.lit(True))
             # A repeated touch adds nothing to the count, but its spelling of the name may still win the tie.
             changes = touches.join(seen, list(self.seen.key), "left").select(
                 "lead_sk",
@@ -72,7 +73,8 @@ class FirstContacts(UpsertJob):
     """Each recent enrolment's first contact, whichever side arrives first.
 
     A stream-to-stream join would pair all enrolments and touches that share a key, such as a missing e-mail.
-    Instead each key's earliest touch is kept, and what is new on one side is looked up in the other.
+    Instead each key's earliest touch is kept. A batch matches its own enrolments, and those stored under a key
+    whose earliest touch it changes; unless the batch is large, the stored rows are only scanned for its keys.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: date):
@@ -91,9 +93,9 @@ class FirstContacts(UpsertJob):
         self.table = UpsertTable(
             spark,
             f"{self.root}/matches",
-            f"{_ENROLMENT_SCHEMA}, first_contact_ts timestamp_ltz, hours_lead_to_inscricao double",
+            f"{_ENROLMENT_SCHEMA}, first_contact_ts timestamp_ltz, {HOURS} double",
             ENROLMENT,
-            {"first_contact_ts": F.min("first_contact_ts"), "hours_lead_to_inscricao": F.max("hours_lead_to_inscricao")},
+            {"first_contact_ts": F.min("first_contact_ts"), HOURS: F.max(HOURS)},
         )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
@@ -102,10 +104,26 @@ class FirstContacts(UpsertJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with cached(batch.groupBy(*ENROLMENT, *CONTACT_KEY).agg(F.min("dt_lead").alias("dt_lead"))) as fresh:
-            keys = fresh.where(F.isnull("dt_lead")).drop("dt_lead")
-            touches = fresh.where(F.isnotnull("dt_lead")).drop(*ENROLMENT)
-            self.touches.upsert(version, touches)
-            of_new_keys = first_contact.match_keys(keys, self.touches.read(version))
-            of_new_touches = first_contact.match_keys(self.keys.read(version - 1), touches)
-            matches = first_contact.matched_with_hours(of_new_keys.unionByName(of_new_touches))
-            in_parallel(self.spark, lambda: self.keys.upsert(version, keys), lambda: self.table.upsert(version, matches))
+            mentioned = fresh.select(*CONTACT_KEY).distinct()
+            is_small = version > 1 and fits_broadcast(mentioned)
+
+            def stored(table: UpsertTable, under: DataFrame) -> DataFrame:
+                return lookup_join(table.read(version - 1), under, CONTACT_KEY, "left_semi", broadcast=is_small)
+
+            new_keys = fresh.where(F.isnull("dt_lead")).drop("dt_lead")
+            known_touches = stored(self.touches, mentioned).withColumn("known", F.col("dt_lead"))
+            earliest = (
+                fresh.dropna(subset="dt_lead")
+                .unionByName(known_touches, allowMissingColumns=True)
+                .groupBy(*CONTACT_KEY)
+                .agg(F.min("dt_lead").alias("dt_lead"), F.min("known").alias("known"))
+            )
+            with cached(earliest):
+                changed = earliest.where(~F.col("dt_lead").eqNullSafe(F.col("known")))
+                keys = new_keys.unionByName(stored(self.keys, changed.select(*CONTACT_KEY)))
+                self.table.upsert(version, first_contact.matched_with_hours(first_contact.match_keys(keys, earliest)))
+                in_parallel(
+                    self.spark,
+                    lambda: self.keys.upsert(version, new_keys),
+                    lambda: self.touches.upsert(version, changed),
+                )

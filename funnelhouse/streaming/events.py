@@ -18,8 +18,10 @@ class EventsLoad(StreamJob):
 
     def sinks(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         events = flatten_events(raw).writeStream.partitionBy("event_date")
-        writers = {"events": events, "quarantine": rejected_events(raw).writeStream}
-        return {name: writer.format("parquet").option("path", f"{self.root}/{name}") for name, writer in writers.items()}
+        return {
+            name: writer.format("parquet").option("path", f"{self.root}/{name}")
+            for name, writer in {"events": events, "quarantine": rejected_events(raw).writeStream}.items()
+        }
 
     def read(self) -> DataFrame:
         return PartitionedTable(self.spark, f"{self.root}/events", schemas.EVENTS, "event_date").read()

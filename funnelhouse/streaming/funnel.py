@@ -7,7 +7,7 @@ from funnelhouse import schemas
 from funnelhouse.cleaning.events import flatten_events
 from funnelhouse.functions.events import SESSION_START, VISITOR, is_named, is_order
 from funnelhouse.session import cached
-from funnelhouse.sources.tables import dates_in
+from funnelhouse.sources.tables import partitions_in
 from funnelhouse.sources.upserts import UpsertTable
 from funnelhouse.streaming.job import UpsertJob
 from funnelhouse.web.funnel import MEMBER_KEY, MEMBERS_SCHEMA, funnel_from_members, funnel_members
@@ -37,7 +37,7 @@ class ChannelFunnel(UpsertJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with cached(funnel_members(batch)) as members:
-            touched = dates_in(members, "event_dt")
+            touched = partitions_in(members, "event_dt")
             self.members.upsert(version, members)
         # A date's null channel has one row for its sessions and another for its purchases.
         is_unknown_traffic = F.isnull("channel") & (F.col("sessions") > 0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.cleaning.events import flatten_events
 from funnelhouse.functions.events import VISITOR, has_visitor, is_order
-from funnelhouse.functions.times import utc_date
+from funnelhouse.functions.times import utc_day
 from funnelhouse.operators.intervals import merge_intervals, slots
 from funnelhouse.session import cached
 from funnelhouse.sources.upserts import UpsertTable
@@ -16,7 +16,7 @@ from funnelhouse.web.visitors import SESSION_GAP
 
 SESSIONS_SCHEMA = """
     user_pseudo_id string, start_ts timestamp_ltz, end_ts timestamp_ltz, events bigint, purchases bigint,
-    end_date date
+    end_day int
 """
 
 _COUNTS = {"events": F.sum, "purchases": F.sum}
@@ -33,7 +33,7 @@ class WebSessions(UpsertJob):
         super().__init__(spark, root)
         self.gap = gap
         self.table = UpsertTable(
-            spark, f"{self.root}/sessions", SESSIONS_SCHEMA, [VISITOR, "end_date", "end_ts"], date_column="end_date"
+            spark, f"{self.root}/sessions", SESSIONS_SCHEMA, [VISITOR, "end_day", "end_ts"], partition_column="end_day"
         )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
@@ -43,14 +43,14 @@ class WebSessions(UpsertJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         with cached(slots(batch, [VISITOR], "event_ts", self.gap, _COUNTS)) as fresh:
             reopened = self._within_reach(fresh, version - 1)
-            sessions = merge_intervals(fresh.unionByName(reopened.drop("end_date")), [VISITOR], self.gap, _COUNTS)
-            self.table.upsert(version, sessions.withColumn("end_date", utc_date("end_ts")), replacing=reopened)
+            sessions = merge_intervals(fresh.unionByName(reopened.drop("end_day")), [VISITOR], self.gap, _COUNTS)
+            self.table.upsert(version, sessions.withColumn("end_day", utc_day("end_ts")), replacing=reopened)
 
     def _within_reach(self, fresh: DataFrame, version: int) -> DataFrame:
-        stored_dates = self.table.dates(version)
-        reach = fresh.agg(utc_date(F.min("start_ts") - self.gap)).first()[0] if stored_dates else None
-        recent = self.table.read(version, [day for day in stored_dates if reach and day >= reach])
+        stored_days = self.table.partitions(version)
+        reach = fresh.agg(utc_day(F.min("start_ts") - self.gap)).first()[0] if stored_days else None
+        recent = self.table.read(version, [day for day in stored_days if reach is not None and int(day) >= reach])
         return recent.join(fresh.select(VISITOR).distinct(), VISITOR, "left_semi")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("end_date")
+        return self.table.read().drop("end_day")

@@ -15,8 +15,9 @@ UTM_CLASSES = ("untagged", "incomplete", "agreeing", "case_only", "conflicting")
 
 
 def _sessions_and_orders(events: DataFrame) -> DataFrame:
-    relevant = events.where(has_visitor() & (is_named(SESSION_START) | is_order()))
-    return relevant.select(channel().alias("channel"), VISITOR, "event_date", is_named(SESSION_START).alias("is_session"))
+    is_session = is_named(SESSION_START)
+    relevant = events.where(has_visitor() & (is_session | is_order()))
+    return relevant.select(channel().alias("channel"), VISITOR, "event_date", is_session.alias("is_session"))
 
 
 def campaign_figures(events: DataFrame) -> DataFrame:

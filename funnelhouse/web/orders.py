@@ -46,7 +46,9 @@ def ledger(events: DataFrame) -> DataFrame:
 def revenue_rollup(orders: DataFrame) -> DataFrame:
     """Revenue per currency, month and channel, with subtotals. Currencies are never added together."""
     grain = (
-        F.when(F.grouping("order_month") == 1, "currency").when(F.grouping("channel") == 1, "month").otherwise("channel")
+        F.when(F.grouping("order_month") == 1, "currency")
+        .when(F.grouping("channel") == 1, "month")
+        .otherwise("channel")
     )
     levels = ["currency", "order_month", "channel"]
     figures = {

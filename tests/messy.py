@@ -47,9 +47,11 @@ def _moment(random: Random, days_back: list[int]) -> datetime:
 def _event(random: Random) -> dict:
     pick, time = random.choice, _moment(random, WEB_DAYS)
     day = time - timedelta(hours=pick([0, 3]))
+    delivered = day + timedelta(days=pick([0] * 8 + [-1, 1, 4, 5]))
     pools = {
         "source": SOURCES, "medium": MEDIUMS, "utm_source": SOURCES, "utm_medium": MEDIUMS, "campaign": [None, "c"],
         "transaction_id": ORDER_IDS, "value": AMOUNTS, "currency": [None, "BRL", "brl", "USD"],
+        "page_location": [None, "", "/a", "/a?b#c", "/b#c?d"],
     }
     entries = [parameter(key, pick(pool)) for key, pool in pools.items() for _ in range(pick([0, 1, 1, 1, 2, 3]))]
     entries += pick([[], [], [None], [parameter(None, "x"), None], [parameter("Source", "🎓")]])
@@ -59,7 +61,7 @@ def _event(random: Random) -> dict:
         pick(EVENT_NAMES),
         time,
         pick(VISITORS),
-        table_suffix=pick([*[""] * 18, "intraday_", "old_"]) + f"{day + timedelta(pick([0] * 8 + [-1, 1, 4, 5])):%Y%m%d}",
+        table_suffix=pick([*[""] * 18, "intraday_", "old_"]) + f"{delivered:%Y%m%d}",
         event_date=pick([*[f"{day:%Y%m%d}"] * 30, f"{day.year}-{day.month}-{day.day}", None, "20250230", "2025"]),
         user_id=pick([*[None] * 150, "", "v1", *[f"u{n}" for n in range(10)]]),
         traffic_source=pick([*[origin] * 8, None, {}]),
@@ -91,7 +93,8 @@ def _enrolment(random: Random) -> dict:
 def tables(seed: int) -> dict[str, list[dict]]:
     """Today's three tables, and yesterday's, which share most of their rows."""
     random, built = Random(seed), {}
-    for name, make, size in (("ga_events", _event, 1500), ("crm_leads", _lead, 300), ("crm_enrolments", _enrolment, 200)):
+    makers = {"ga_events": (_event, 1500), "crm_leads": (_lead, 300), "crm_enrolments": (_enrolment, 200)}
+    for name, (make, size) in makers.items():
         rows = [make(random) for _ in range(size)]
         for day in ("", "_prev"):
             built[name + day] = random.sample(rows, size * 9 // 10) + random.choices(rows, k=size // 10)

@@ -24,7 +24,8 @@ def brute_force_effects(journeys: list[dict]) -> list[tuple]:
     states = ["start", *containing, "converted", "lost"]
     steps = np.zeros((len(states), len(states)))
     for journey in journeys:
-        for origin, target in pairwise(["start", *journey["channels"], "converted" if journey["converted"] else "lost"]):
+        outcome = "converted" if journey["converted"] else "lost"
+        for origin, target in pairwise(["start", *journey["channels"], outcome]):
             steps[states.index(origin), states.index(target)] += 1
 
     def chance(without=None) -> float:
@@ -51,7 +52,8 @@ def test_without_conversions_there_is_no_effect(spark, tmp_path):
 def test_a_dead_end_has_an_effect_of_exactly_zero(spark, tmp_path):
     visits = [event("session_start", "2025-03-01", channel, channel) for channel in ("good/x", "dead/x")]
     folder = write_inputs(tmp_path, ga_events=[*visits, event("purchase", "2025-03-01", "good/x", order="1")])
-    assert dict(removal_effects(spark, folder).select("channel", "removal_effect").collect()) == {"good/x": 1, "dead/x": 0}
+    effects = removal_effects(spark, folder).select("channel", "removal_effect")
+    assert dict(effects.collect()) == {"good/x": 1, "dead/x": 0}
 
 
 def test_the_look_back_includes_both_ends_and_weights_halve_weekly(spark, tmp_path):

@@ -1,9 +1,12 @@
+from datetime import date
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
 from funnelhouse.catalog import all_queries
 from funnelhouse.cli import main
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.rows import enrolment, event, lead, write_inputs
 
 
@@ -33,8 +36,15 @@ def test_a_query_takes_parameters(folder, tmp_path):
 
 def test_loads_feed_the_views_that_sql_reads(folder, tmp_path):
     warehouse = ["--warehouse", f"{tmp_path}/warehouse"]
-    main(["daily", *warehouse, "--input", folder, "--run-date", "2025-06-01"])
+    main(["daily", *warehouse, "--input", folder, "--run-date", "2025-06-01", "--store-views"])
+    assert_rows(pq.read_table(tmp_path / "warehouse/delivery/top_channels_view"), [("google/cpc", 1, 0, "0.00%")])
     main(["catch-up", *warehouse, "--export", f"{folder}/ga_events.parquet", "--first=2025-05-02", "--last=2025-05-02"])
     statement = "SELECT *, (SELECT count(*) FROM events) AS events FROM lead_to_enrolment_time_view"
     main(["sql", statement, *warehouse, "--as-of", "2025-06-01", "--output", f"{tmp_path}/out"])
     assert_rows(pq.read_table(tmp_path / "out"), [("Alfa", 1, 2.0, 2.0, 2), ("Others", 1, 2.0, 2.0, 2)])
+
+
+def test_a_report_reads_the_same_from_a_warehouse(spark, folder, tmp_path):
+    main(["backfill", "--warehouse", f"{tmp_path}/warehouse", "--input", folder])
+    report = partial(all_queries()["marketing_funnel_daily"], spark, as_of=date(2025, 6, 1))
+    assert_rows(report(f"{tmp_path}/warehouse"), rows_of(report(folder)))

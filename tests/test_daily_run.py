@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from funnelhouse.periods import Period
 from funnelhouse.plans import control, daily, drill, loads, views
 from funnelhouse.plans.warehouse import INGESTION_TS, Warehouse, unstamped
 from tests.compare import assert_rows, rows_of
@@ -43,7 +44,8 @@ def warehouse(empty, inputs):
 
 
 def marks(table, column: str) -> list[tuple[int, str]]:
-    return sorted((day.day, mark) for day, mark in table.read().select(table.partition_column, column).distinct().collect())
+    rows = table.read().select(table.partition_column, column).distinct().collect()
+    return sorted((day.day, mark) for day, mark in rows)
 
 
 def contents(warehouse) -> dict:
@@ -87,11 +89,23 @@ def test_catching_up_resumes_at_the_date_that_failed(empty, inputs, monkeypatch)
     monkeypatch.setattr(loads, "load_events", load_events)
     arguments = (empty, inputs.path("ga_events"), date(2025, 3, 29), RUN_DATE)
     with pytest.raises(OSError):
-        daily.catch_up(*arguments, retry_delay=AT_ONCE)
-    daily.catch_up(*arguments, retry_delay=AT_ONCE)
+        daily.catch_up(*arguments, retry_delay=AT_ONCE, runs_per_pass=1)
+    daily.catch_up(*arguments, retry_delay=AT_ONCE, runs_per_pass=1)
     assert [call.args[-1].day for call in load_events.call_args_list] == [29, 30, 30, 30, 31]
 
 
+def test_merged_passes_leave_what_single_runs_leave(spark, empty, messy_folder, tmp_path):
+    export, run_dates = f"{messy_folder}/ga_events.parquet", Period.ending(RUN_DATE, 5)
+    for run_date in run_dates:
+        loads.load_events(empty, export, run_date)
+        loads.load_purchases(empty, run_date)
+        loads.load_channel_funnel(empty, run_date)
+    merged = Warehouse(spark, str(tmp_path / "merged"))
+    daily.catch_up(merged, export, run_dates.first, run_dates.last, runs_per_pass=3)
+    assert contents(merged) == contents(empty)
+    assert merged.rejected_events.read().count() == empty.rejected_events.read().count() > 0
+
+
 def test_a_step_is_retried_once_after_ten_minutes(empty, monkeypatch):
     monkeypatch.setattr(control, "time", clock := Mock())
     step = Mock(side_effect=[OSError, None])

@@ -29,7 +29,7 @@ def larger_folder():
 
 
 def test_logistic_regression_recovers_known_odds(spark):
-    rows = spark.range(80_000).select((F.col("id") % 2 == 1).alias("flag"), (F.col("id") % 8).isin(0, 1, 3, 5).alias("won"))
+    rows = spark.range(80_000).selectExpr("id % 2 = 1 AS flag", "id % 8 IN (0, 1, 3, 5) AS won")
     model = LogisticModel.fit(rows, {"flag": F.col("flag"), "constant": F.lit(0)}, F.col("won"))
     assert (model.intercept, model.weights["flag"]) == pytest.approx((np.log(1 / 3), np.log(9)), abs=0.01)
 
@@ -42,7 +42,8 @@ def test_one_outcome_gives_a_constant_score(spark):
 
 def test_lead_scores_rank_held_out_leads(spark, larger_folder):
     scored = queries.lead_conversion_score(spark, larger_folder).toPandas()
-    leads = defined(larger_folder, "lead_conversions").to_pandas().query("'2025-02-01' <= first_touch_ts < '2025-03-01'")
+    leads = defined(larger_folder, "lead_conversions").to_pandas()
+    leads = leads.query("'2025-02-01' <= first_touch_ts < '2025-03-01'")
     assert len(scored) == scored.email_hash.nunique() == len(leads)
     assert scored.converted_30d.sum() == (leads.converted_ts - leads.first_touch_ts <= timedelta(days=30)).sum()
     assert area_under_roc(scored.converted_30d, scored.score) >= 0.68
@@ -146,9 +147,11 @@ def test_linkage_finds_disguised_people_and_leaves_strangers_and_relatives_alone
         ]
         applications.append(enrolment(key, "2025-02-01", *((email, phone, name) if key < 400 else disguises[key % 5])))
         if key < 30:
-            applications.append(enrolment(1000 + key, "2025-02-01", f"{other}@mail.example", f"55{phone}", f"{other} {last}"))
+            relative = (f"{other}@mail.example", f"55{phone}", f"{other} {last}")
+            applications.append(enrolment(1000 + key, "2025-02-01", *relative))
+    applications.append(enrolment(None, "2025-02-01"))
 
-    inputs = inputs_of(spark, tmp_path, crm_leads=touches * 2, crm_enrolments=[*applications, enrolment(None, "2025-02-01")])
+    inputs = inputs_of(spark, tmp_path, crm_leads=touches * 2, crm_enrolments=applications)
     lead_of = dict(inputs.leads().select("phone_digits", "lead_sk").collect())
     expected = [(str(key), lead_of[touches[key]["celular"]], 1) for key in range(400, 600)]
     links = linkage.link_records(inputs.enrolments(), inputs.leads())

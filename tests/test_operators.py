@@ -25,7 +25,8 @@ LOOKUP = {"hot": 1, None: 2, "a": 3, "b": 4, "unused": 5}
 def skewed(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_PART", 10)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
-    return spark.createDataFrame(SKEWED, "key string, n long"), spark.createDataFrame(LOOKUP.items(), "key string, v long")
+    rows = spark.createDataFrame(SKEWED, "key string, n long")
+    return rows, spark.createDataFrame(LOOKUP.items(), "key string, v long")
 
 
 @pytest.mark.parametrize("broadcast", [False, True])
@@ -66,8 +67,8 @@ def test_a_broadcast_is_refused_by_bytes_and_not_by_rows(spark):
 
 @pytest.fixture(scope="module")
 def points():
-    random = Random(3)
-    return [(random.choice([None, "a", "a"]), random.randint(-30, 30), random.choice([None, 1, 2, 5])) for _ in range(200)]
+    pick = Random(3).choice
+    return [(pick([None, "a", "a"]), pick(range(-30, 31)), pick([None, 1, 2, 5])) for _ in range(200)]
 
 
 def test_running_aggregates_cross_slices(spark, points):

@@ -8,6 +8,7 @@ from io import StringIO
 import pytest
 
 from funnelhouse.catalog import all_queries
+from funnelhouse.cleaning.events import flatten_rows
 from funnelhouse.inputs import Inputs
 from funnelhouse.plans.loads import web_window
 from funnelhouse.web.funnel import channel_funnel
@@ -57,5 +58,5 @@ def test_the_funnel_scans_once_and_only_the_nested_fields_it_needs(spark, sample
 
 
 def test_a_daily_load_pushes_its_shards_down_to_the_scan(spark, sample_folder):
-    events = Inputs(spark, sample_folder).events(web_window(date(2025, 3, 31)))
+    events = flatten_rows(Inputs(spark, sample_folder).export(web_window(date(2025, 3, 31))))
     assert re.search(r"PushedFilters: .*In\(table_suffix, \[20250327,", plan(events))

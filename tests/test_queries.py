@@ -6,6 +6,7 @@ import pytest
 
 from funnelhouse.catalog import all_queries
 from funnelhouse.definitions import has_definition
+from funnelhouse.operators import skew
 from tests.compare import assert_same_table, defined
 
 QUERIES = all_queries()
@@ -32,6 +33,26 @@ def test_matches_its_definition(results, name, tables):
     assert_same_table(*results.pop((name, tables)).result())
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "first_contact_per_enrolment",
+        "crm_snapshot_diff",
+        "web_step_funnel",
+        "lead_cohort_conversion",
+        "unconverted_lead_audience",
+        "multi_touch_attribution",
+        "conversion_paths",
+        "golden_contact_records",
+        "visitor_identity_stitching",
+    ],
+)
+def test_salting_every_key_and_broadcasting_nothing_changes_nothing(spark, messy_folder, monkeypatch, name):
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 2)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    assert_same_table(QUERIES[name](spark, messy_folder).toArrow(), defined(messy_folder, name))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
 def test_estimates_of_nothing_are_empty(spark, empty_folder, name):
     assert QUERIES[name](spark, empty_folder).isEmpty()

@@ -19,7 +19,8 @@ def folder(request):
 def events(folder):
     frame = defined(folder, "channel_events").to_pandas().dropna(subset="user_pseudo_id")
     days = pd.to_datetime(frame.event_date)
-    return frame.assign(week=days.dt.to_period("W").dt.start_time.dt.date, month=days.dt.to_period("M").dt.start_time.dt.date)
+    week, month = (days.dt.to_period(length).dt.start_time.dt.date for length in "WM")
+    return frame.assign(week=week, month=month)
 
 
 def test_reach(spark, folder, events):

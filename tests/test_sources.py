@@ -48,7 +48,7 @@ def test_an_empty_source_replaces_the_snapshot_and_keeps_the_schema(spark, tmp_p
     assert spark.read.parquet(str(tmp_path / "landing")).columns == ["nome", "email", "celular", "dt_lead"]
 
 
-@pytest.mark.parametrize("extent, connections", [((1, 900, 250), "3"), ((1, 900, 10**9), "16"), ((None, None, 0), None)])
+@pytest.mark.parametrize("extent, connections", [((1, 9, 250), "3"), ((1, 9, 10**9), "16"), ((None, None, 0), None)])
 def test_jdbc_reads_are_chunked_and_split_by_range(extent, connections):
     session = MagicMock()
     session.read.load.return_value.first.return_value = extent
@@ -129,7 +129,8 @@ def test_a_failed_version_is_never_read(spark, tmp_path):
 
 
 def test_upserts_and_deletions_follow_a_dictionary(spark, tmp_path):
-    upserts = UpsertTable(spark, str(tmp_path), "day date, key string, value long", ["day", "key"], date_column="day")
+    schema = "day date, key string, value long"
+    upserts = UpsertTable(spark, str(tmp_path), schema, ["day", "key"], partition_column="day")
     random, state = Random(5), {}
     keys = [(day, key) for day in DAYS[:2] for key in (None, "a", "b")]
 
@@ -143,7 +144,8 @@ def test_upserts_and_deletions_follow_a_dictionary(spark, tmp_path):
         upserts.upsert(version, frame(fresh), replacing=frame(replaced))
         assert_rows(upserts.read(), [(*key, value) for key, value in state.items()])
 
-    assert_rows(upserts.read(dates=DAYS[:1]), [(*key, value) for key, value in state.items() if key[0] == DAYS[0]])
+    first_day = [(*key, value) for key, value in state.items() if key[0] == DAYS[0]]
+    assert_rows(upserts.read(partitions=DAYS[:1]), first_day)
     assert {Path(file).parents[1].name for file in upserts.read().inputFiles()} == {"4", "6", "7"}
     assert [Path(folder).name for folder in upserts.live_folders()] == ["4", "6", "7"]
 

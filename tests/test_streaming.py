@@ -1,5 +1,7 @@
 """Each job must reach its SQL definition however the rows are cut into batches, and wherever it is stopped."""
 
+import os
+from datetime import timedelta
 from functools import partial
 from random import Random
 
@@ -115,3 +117,29 @@ def test_an_alert_waits_until_it_is_due_and_a_late_purchase_withdraws_it(spark,
     assert alerts_after(event("begin_checkout", "2025-03-01 10:00"), event("scroll", "2025-03-02 10:00", None)) == 0
     assert alerts_after(event("scroll", "2025-03-09", None)) == 1
     assert alerts_after(event("purchase", "2025-03-02 10:00")) == 0
+
+
+@pytest.mark.parametrize("make_job, rows", [(WebSessions, 2), (AbandonedCheckouts, 1)])
+def test_an_absurd_time_does_not_stop_a_stream(spark, tmp_path, inbox, make_job, rows):
+    checkout = event("begin_checkout", "2025-03-01")
+    inbox.deliver("ga_events", [checkout | {"event_timestamp": checkout["event_timestamp"] * 1000}])
+    inbox.deliver("ga_events", [checkout])
+    assert make_job(spark, str(tmp_path / "job")).catch_up(inbox.inputs.export_stream(1)).count() == rows
+
+
+def test_a_running_job_takes_up_a_file_with_an_old_time_stamp(spark, tmp_path, inbox):
+    job = OrderLedger(spark, str(tmp_path / "job"))
+    inbox.deliver("ga_events", [event("purchase", "2025-03-02", "later", order="1")])
+    (query,) = job.start(inbox.inputs.export_stream(), every=timedelta(milliseconds=200))
+    try:
+        query.processAllAvailable()
+        restored = tmp_path / "restored.parquet"
+        write_file(restored, "ga_events", [event("purchase", "2025-03-01", "earlier", order="1")])
+        os.utime(restored, (1, 1))
+        restored.rename(inbox.folder / "ga_events.parquet" / restored.name)
+        # The first call may return for a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read().select("user_pseudo_id", "reports"), [("earlier", 2)])

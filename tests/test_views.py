@@ -19,7 +19,11 @@ def test_the_unknown_channel_keeps_sessions_and_purchases_apart(spark, tmp_path)
     ]
     assert_rows(
         channel_funnel(inputs_of(spark, tmp_path, ga_events=rows).events()),
-        [(AS_OF, "a/b", 2, 1, 1, 1, 1.0, 0.5), (AS_OF, None, 2, 1, 0, 0, 0.0, 0.0), (AS_OF, None, 0, 0, 1, 1, None, None)],
+        [
+            (AS_OF, "a/b", 2, 1, 1, 1, 1.0, 0.5),
+            (AS_OF, None, 2, 1, 0, 0, 0.0, 0.0),
+            (AS_OF, None, 0, 0, 1, 1, None, None),
+        ],
     )
 
 
