@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,7 +91,7 @@ def _transitions(moves: DataFrame) -> DataFrame:
 def _expected_visits(chain: DataFrame, core: list[str]) -> np.ndarray:
     """N for a chain within ``core``, which bounds what is collected."""
     index = {state: position for position, state in enumerate(core)}
-    entries = chain.toPandas()
+    entries = chain.toArrow().to_pydict()
     one_step = np.zeros((len(core), len(core)))
     one_step[[index[s] for s in entries["origin"]], [index[s] for s in entries["target"]]] = entries["p"]
 
@@ -103,7 +104,7 @@ def _expected_visits(chain: DataFrame, core: list[str]) -> np.ndarray:
 
 def _via_core(steps: DataFrame, visits: np.ndarray, core: list[str]) -> DataFrame:
     via = visits[core.index(START)] / visits.diagonal() * visits[:, core.index(CONVERTED)]
-    channels = pd.DataFrame({"channel": core, "via": via})
+    channels = pa.table({"channel": core, "via": via})
     return steps.sparkSession.createDataFrame(channels).where(~F.col("channel").isin(START, CONVERTED))
 
 

@@ -41,7 +41,10 @@ def run_query(options: Namespace) -> None:
         name, _, text = setting.partition("=")
         if name not in types:
             raise SystemExit(f"{options.name} has no parameter {name}; it has: {', '.join(types) or 'none'}")
-        arguments[name] = _READERS[types[name]](text)
+        try:
+            arguments[name] = _READERS[types[name]](text)
+        except ValueError as error:
+            raise SystemExit(f"cannot read {name}: {error}") from None
     _deliver(query(build_session(), options.input, **arguments), options)
 
 
@@ -82,6 +85,8 @@ def catch_up(options: Namespace) -> None:
 def run_sql(options: Namespace) -> None:
     """Answer Spark SQL over the five tables and the three dashboard views."""
     warehouse = _warehouse(options)
+    if not warehouse.exists():
+        raise SystemExit(f"there is no warehouse at {warehouse.root}")
     warehouse.register_tables()
     views.publish_web_views(warehouse, options.as_of)
     views.publish_crm_view(warehouse, options.as_of)

@@ -53,14 +53,13 @@ def _comparable_fields(domains: list[str]) -> list[Column]:
 
     Where the @ was left out, the mailbox ends before one of the known ``domains``.
     """
-    mailbox = F.regexp_replace("email_normalized", "|".join(["(?s)@.*", *[f"{re.escape(x)}$" for x in domains]]), "")
-    words = F.trim(_folded(F.col("name_clean"), "a-z "))
-    outer_words = F.concat_ws(" ", F.substring_index(words, " ", 1), F.substring_index(words, " ", -1))
-    digits = F.col("phone_digits")
+    address, known_ending = F.col("email_normalized"), f"({'|'.join(map(re.escape, domains))})$"
+    mailbox = F.when(address.contains("@"), F.substring_index(address, "@", 1))
+    lone_word_or_middle_names = r"^\S*$|(?<= ).* "
     return [
-        F.when(words.contains(" "), outer_words).otherwise("").alias("name"),
-        _folded(mailbox, "a-z0-9").alias("email"),
-        F.regexp_extract(digits, f"[0-9]{{{SUBSCRIBER_DIGITS}}}$", 0).alias("phone"),
+        F.regexp_replace(F.trim(_folded(F.col("name_clean"), "a-z ")), lone_word_or_middle_names, "").alias("name"),
+        _folded(mailbox.otherwise(F.regexp_replace(address, known_ending, "")), "a-z0-9").alias("email"),
+        F.regexp_extract("phone_digits", f"[0-9]{{{SUBSCRIBER_DIGITS}}}$", 0).alias("phone"),
     ]
 
 

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.skew import lookup_join
+from funnelhouse.operators.skew import fits_broadcast, lookup_join
 from funnelhouse.session import materialise
 
 # Once contraction has left at most this many edges, one task finishes them faster than more passes would.
@@ -35,11 +35,7 @@ def connected_components(edges: DataFrame, final_task_edges: int = FINAL_TASK_ED
 
     components = materialise(_finish(edges), "components") if remaining else passes.pop()
     while passes:
-        later = components.toDF("component", "final")
-        components = lookup_join(passes.pop(), later, ["component"], "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-        components = materialise(components, "components")
+        components = materialise(_renamed(passes.pop(), ["component"], components), "components")
     return components
 
 
@@ -53,20 +49,24 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(lowest.alias("component"))
 
 
+def _renamed(rows: DataFrame, columns: list[str], merges: DataFrame) -> DataFrame:
+    """Replace the nodes in ``columns`` by what they have merged into, if anything."""
+    few = fits_broadcast(merges)
+    for column in columns:
+        joined = lookup_join(rows, merges.toDF(column, "_merged"), [column], "left", broadcast=few)
+        rows = joined.withColumn(f"_new_{column}", F.coalesce("_merged", column)).drop("_merged")
+    return rows.drop(*columns).withColumnsRenamed({f"_new_{column}": column for column in columns})
+
+
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The distinct edges between merged nodes."""
-    ends = edges.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
-    return (
-        lookup_join(ends, merges, ["node"])
-        .groupBy("a", "b")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where(F.col("low") != F.col("high"))
-        .select(F.col("low").alias("a"), F.col("high").alias("b"))
-        .distinct()
-    )
+    between_merged = _renamed(edges, ["a", "b"], merges).where(F.col("a") != F.col("b"))
+    return between_merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _finish(edges: DataFrame) -> DataFrame:
+    """Union-find in one task, for edges that have been counted and found few."""
+
     def label(frame: pd.DataFrame) -> pd.DataFrame:
         nodes, ends = np.unique(np.concatenate([frame["a"], frame["b"]]), return_inverse=True)
         ends = ends.reshape(2, -1)

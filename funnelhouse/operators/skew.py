@@ -17,7 +17,8 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Measure, rather than estimate, whether a table is small enough to send to every executor."""
-    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    cells = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) + 8 for name in stored.columns]
+    (size,) = stored.agg(F.sum(sum(cells))).first()
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 

@@ -95,6 +95,8 @@ def catch_up(
 
     Called again with the same dates, it carries on where it stopped; ``resume=False`` starts over.
     """
+    if first_run_date > last_run_date:
+        raise ValueError(f"the first run date, {first_run_date}, is after the last, {last_run_date}")
     with only_active_run(warehouse):
         run = Run(warehouse, f"catch-up/{first_run_date}_{last_run_date}", resume, retry_delay)
         for run_dates in Period(first_run_date, last_run_date).split(runs_per_pass):
@@ -111,7 +113,7 @@ def _load_crm_table(
 
 
 def _load_web_tables(run: Run, warehouse: Warehouse, export: str, run_date: date, since: date | None = None) -> None:
-    runs = f"{since or run_date}_{run_date}"
+    runs = f"{since}_to_{run_date}" if since else str(run_date)
     run.step(f"events_{runs}", loads.load_events, warehouse, export, run_date, since)
     run.step(f"purchases_{runs}", loads.load_purchases, warehouse, run_date, since)
     run.step(f"channel_funnel_{runs}", loads.load_channel_funnel, warehouse, run_date, since)

@@ -91,8 +91,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 
-    All actions run to their end; then the first failure, if any, is raised.
+    All actions run to their end; then the first failure, if any, is raised with a note on each further one.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    failures = [action.exception() for action in running if action.exception()]
+    for further in failures[1:]:
+        failures[0].add_note(f"Also failed: {type(further).__name__}: {further}")
     return [action.result() for action in running]

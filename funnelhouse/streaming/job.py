@@ -9,12 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from funnelhouse.session import default_settings
 from funnelhouse.sources.upserts import UpsertTable
 
-# State that never expires belongs on disk, and a batch should upload only its changes to it.
-STATE_STORE_SETTINGS = {
+STREAM_SETTINGS = {
+    # State that never expires belongs on disk, and a batch should upload only its changes to it.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A small batch is then cached in a few partitions, rather than in as many as the largest needs.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -36,7 +38,7 @@ class StreamJob(ABC):
     def start(self, raw: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
         """Look for new ``raw`` rows at an interval; without one, stop once those at hand are done."""
         trigger = {"processingTime": f"{every.total_seconds():f} seconds"} if every else {"availableNow": True}
-        with default_settings(self.spark, STATE_STORE_SETTINGS):
+        with default_settings(self.spark, STREAM_SETTINGS):
             return [
                 sink.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress/{name}")
                 for name, sink in self.sinks(raw).items()

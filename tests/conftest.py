@@ -10,7 +10,8 @@ from tests.rows import write_inputs
 def spark():
     # A zone far from UTC, so that anything which leans on the session's zone fails.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Pacific/Chatham"}
-    session = build_session("local[*]", settings | {"spark.driver.memory": "6g"})
+    # A task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings | {"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -48,3 +48,13 @@ def test_a_report_reads_the_same_from_a_warehouse(spark, folder, tmp_path):
     main(["backfill", "--warehouse", f"{tmp_path}/warehouse", "--input", folder])
     report = partial(all_queries()["marketing_funnel_daily"], spark, as_of=date(2025, 6, 1))
     assert_rows(report(f"{tmp_path}/warehouse"), rows_of(report(folder)))
+
+
+def test_slips_are_refused_and_not_answered_with_nothing(folder, tmp_path):
+    warehouse = ["--warehouse", f"{tmp_path}/mistyped"]
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["sql", "SELECT count(*) FROM events", *warehouse])
+    with pytest.raises(ValueError, match="after the last"):
+        main(["catch-up", *warehouse, "--export", folder, "--first=2025-05-02", "--last=2025-05-01"])
+    with pytest.raises(SystemExit, match="cannot read as_of"):
+        main(["query", "top_channels_view", "--input", folder, "--set", "as_of=yesterday"])

@@ -30,6 +30,6 @@ def test_defaults_yield_to_the_owner_and_last_until_the_outermost_block_ends(spa
 
 def test_parallel_actions_all_finish_before_a_failure_is_raised(spark):
     finished = []
-    with pytest.raises(ZeroDivisionError):
-        in_parallel(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
+    with pytest.raises(ZeroDivisionError, match="Also failed: IndexError"):
+        in_parallel(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()), [].pop)
     assert finished == [3]

@@ -5,12 +5,14 @@ from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from funnelhouse import schemas
 from funnelhouse.operators.reload import replace_period
 from funnelhouse.periods import Period
+from funnelhouse.session import materialise
 from funnelhouse.sources import snapshots
 from funnelhouse.sources.tables import PartitionedTable, VersionedTable
 from funnelhouse.sources.upserts import UpsertTable
@@ -119,6 +121,17 @@ def test_a_failed_replacement_changes_nothing(spark, table):
     assert_rows(table.read(), before)
 
 
+def test_tasks_that_die_midway_leave_no_copies(spark, table):
+    def die_once(batches):
+        yield from batches
+        assert TaskContext.get().attemptNumber() > 0, "a failure made up for the test"
+
+    rows = spark.range(50_000).select(F.lit(DAYS[1]).alias("day"), F.col("id").cast("string").alias("value"))
+    unreliable = rows.mapInArrow(die_once, rows.schema)
+    table.replace(unreliable, DAYS[1:2])
+    assert table.read(DAYS[1:2]).count() == materialise(unreliable, "test").count() == 50_000
+
+
 def test_a_failed_version_is_never_read(spark, tmp_path):
     versions = VersionedTable(spark, str(tmp_path), "id long")
     versions.write(spark.range(2))
