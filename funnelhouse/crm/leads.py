@@ -103,17 +103,18 @@ def touches_before(enrolments: DataFrame, leads: DataFrame, recent: timedelta =
         leads.select("email_hash", "phone_hash", "dt_lead")
         .distinct()
         .select(keys, F.unix_micros("dt_lead").alias("at"), F.lit(1).alias("seen"), "dt_lead")
-        .where(F.col("key").isNotNull())
     )
     now = F.unix_micros("inscricao_ts")
     moments = F.stack(F.lit(2), now, F.lit(True), now - micros(recent) - 1, F.lit(False)).alias("at", "is_now")
-    readings = enrolments.select(*enrolment).distinct().select("*", keys).select("*", moments)
+    applications = enrolments.select(*enrolment).distinct()
+    readings = applications.select("*", keys).select("*", moments)
 
-    timeline = touches.unionByName(readings, allowMissingColumns=True)
+    timeline = touches.unionByName(readings, allowMissingColumns=True).where(F.col("key").isNotNull())
     counted = running(timeline, ["kind", "key"], "at", {"seen": F.sum, "dt_lead": F.max})
     seen = F.when(F.col("kind") == "both", -F.col("seen")).otherwise(F.col("seen"))
     return (
         counted.where(F.col("is_now").isNotNull())
+        .unionByName(applications, allowMissingColumns=True)
         .groupBy(*enrolment)
         .agg(
             total(F.when(F.col("is_now"), seen)).alias("touches"),

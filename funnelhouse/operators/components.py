@@ -52,6 +52,7 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
 def _renamed(rows: DataFrame, columns: list[str], merges: DataFrame) -> DataFrame:
     """Replace the nodes in ``columns`` by what they have merged into, if anything."""
     few = fits_broadcast(merges)
+    # The old names stay until the end; they keep the rows distinct, which salting relies on.
     for column in columns:
         joined = lookup_join(rows, merges.toDF(column, "_merged"), [column], "left", broadcast=few)
         rows = joined.withColumn(f"_new_{column}", F.coalesce("_merged", column)).drop("_merged")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +44,11 @@ class Period:
     def contains(self, column: str) -> Column:
         return F.col(column).between(self.first, self.last)
 
+    def contains_instant(self, column: str) -> Column:
+        """By UTC date, as a plain range that Parquet statistics can answer."""
+        start = datetime.combine(self.first, time.min, UTC)
+        return (F.col(column) >= start) & (F.col(column) < start + timedelta(days=len(self)))
+
     def __len__(self) -> int:
         return max((self.last - self.first).days + 1, 0)
 

@@ -17,6 +17,7 @@ from funnelhouse.sources.snapshots import (
     ParquetConnection,
     extract_snapshot,
     load_raw_table,
+    read_raw_table,
 )
 
 
@@ -109,7 +110,7 @@ def _load_crm_table(
     spark, landing, raw = warehouse.spark, warehouse.landing_path(name), warehouse.raw_path(name)
     run.step(f"{name}_snapshot", extract_snapshot, spark, source.connection, source.query, landing, source.chunk_rows)
     run.step(f"{name}_raw", load_raw_table, spark, landing, raw, schema)
-    run.step(f"{name}_clean", lambda: load(warehouse, spark.read.schema(schema).parquet(raw), run_date))
+    run.step(f"{name}_clean", lambda: load(warehouse, read_raw_table(spark, raw, schema), run_date))
 
 
 def _load_web_tables(run: Run, warehouse: Warehouse, export: str, run_date: date, since: date | None = None) -> None:

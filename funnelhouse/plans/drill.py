@@ -2,6 +2,7 @@
 
 import copy
 from contextlib import suppress
+from dataclasses import fields
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ def stop_during_events_load(warehouse: Warehouse, sources: Sources, run_date: da
     """Do a daily run whose events load, and its retry, leave some dates new and the others stale."""
     events = warehouse.events
     failing = copy.copy(warehouse)
-    failing.events = _FailingTable(events.spark, events.path, events.schema, events.partition_column)
+    failing.events = _FailingTable(*(getattr(events, field.name) for field in fields(events)))
     with suppress(Outage):
         run_daily(failing, sources, run_date, retry_delay=timedelta(0))
         raise RuntimeError("the drill's outage did not stop the run")

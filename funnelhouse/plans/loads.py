@@ -81,7 +81,8 @@ def backfill_leads(warehouse: Warehouse, raw: DataFrame) -> None:
 
 def load_leads(warehouse: Warehouse, raw: DataFrame, run_date: date) -> None:
     """Reload the window from a full snapshot."""
-    warehouse.leads.replace(stamped(clean_leads(raw)), crm_window(run_date))
+    window = crm_window(run_date)
+    warehouse.leads.replace(stamped(clean_leads(raw.where(window.contains_instant("dt_lead")))), window)
 
 
 def backfill_events(warehouse: Warehouse, export_path: str) -> None:

@@ -33,16 +33,16 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.enrolments = self._clean("enrolments", schemas.ENROLMENTS, "inscricao_dt")
         self.leads = self._clean("leads", schemas.LEADS, "dt_lead_dt")
-        self.events = self._clean("events", schemas.EVENTS, "event_date")
+        self.events = self._clean("events", schemas.EVENTS, "event_date", "event_name")
         self.purchases = self._clean("purchases", schemas.EVENTS, "event_date")
         self.channel_funnel = self._clean("channel_funnel", schemas.CHANNEL_FUNNEL, "event_dt")
         self.rejected_enrolments_path = f"{self.root}/quarantine/enrolments"
         self.rejected_events = PartitionedTable(spark, f"{self.root}/quarantine/events", schemas.REJECTED_EVENTS, SHARD)
         self.runs_path = f"{self.root}/runs"
 
-    def _clean(self, name: str, schema: str, date_column: str) -> PartitionedTable:
+    def _clean(self, name: str, schema: str, date_column: str, *sort_columns: str) -> PartitionedTable:
         with_stamp = f"{schema}, {INGESTION_TS} timestamp_ltz"
-        return PartitionedTable(self.spark, f"{self.root}/clean/{name}", with_stamp, date_column)
+        return PartitionedTable(self.spark, f"{self.root}/clean/{name}", with_stamp, date_column, sort_columns)
 
     def exists(self) -> bool:
         return Folder(self.spark, self.root).exists("clean")

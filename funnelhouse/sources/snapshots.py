@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from funnelhouse.sources.tables import write_table
+from funnelhouse.sources.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -93,11 +93,21 @@ def extract_snapshot(
     return extracted
 
 
+def _raw_table(spark: SparkSession, path: str, schema: str) -> PartitionedTable:
+    """A raw table has a single partition, because Spark keeps a partition until its replacement is written."""
+    return PartitionedTable(spark, path, f"{schema}, snapshot string", "snapshot", rebalance=False)
+
+
+def read_raw_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).drop("snapshot")
+
+
 def load_raw_table(spark: SparkSession, landing_path: str, raw_path: str, schema: str) -> DataFrame:
     """Replace the raw table with the landed snapshot, and return the table.
 
     Columns are matched by name and extra ones are ignored. A snapshot that does not fit ``schema`` raises
-    `SchemaMismatch` before anything is written; Spark alone would read a missing column as nulls.
+    `SchemaMismatch` before anything is written; Spark alone would read a missing column as nulls. A load
+    that fails later, say on a damaged file, keeps the old table too.
     """
     landed = dict(spark.read.parquet(landing_path).dtypes)
     declared = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
@@ -108,19 +118,25 @@ def load_raw_table(spark: SparkSession, landing_path: str, raw_path: str, schema
     ]
     if problems:
         raise SchemaMismatch(f"refusing the snapshot at {landing_path}: {'; '.join(problems)}")
-    return write_table(spark.read.schema(schema).parquet(landing_path), raw_path)
+    rows = spark.read.schema(schema).parquet(landing_path).withColumn("snapshot", F.lit("latest"))
+    _raw_table(spark, raw_path, schema).replace(rows, ["latest"])
+    return read_raw_table(spark, raw_path, schema)
 
 
 def column_report(table: DataFrame, table_name: str) -> DataFrame:
     """One row per column, even of an empty table: its rows, nulls and distinct values, from one scan."""
-    figures = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+    # As text, two instants could look alike in a time zone that sets its clocks back.
+    cells = {name: F.unix_micros(name) if kind == "timestamp" else F.col(name) for name, kind in table.dtypes}
+    # One weightless row of nulls makes every column appear.
+    weightless = table.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
+    return (
+        table.withColumns({name: cell.cast("string") for name, cell in cells.items()} | {"rows": F.lit(1)})
+        .unionByName(weightless, allowMissingColumns=True)
+        .unpivot("rows", table.columns, "column_name", "value")
+        .groupBy(F.lit(table_name).alias("table_name"), "column_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(F.isnull("value"), F.col("rows"))).alias("null_count"),
+            F.count_distinct("value").alias("distinct_count"),
         )
-        for name in table.columns
-    ]
-    return table.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+    )

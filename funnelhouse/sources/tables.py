@@ -40,13 +40,17 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 class PartitionedTable:
     """A table with one ``column=value`` folder per partition; values are dates, numbers or plain words.
 
-    Rows are matched to ``schema`` (Spark DDL) by column name, never by position.
+    Rows are matched to ``schema`` (Spark DDL) by column name, never by position. Files are sorted by
+    ``sort_columns``, so that filters on those skip most of a file. Turn off ``rebalance`` where rows already
+    come in tasks of a good size that each write to few partitions.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_column: str
+    sort_columns: tuple[str, ...] = ()
+    rebalance: bool = True
 
     @cached_property
     def _fields(self) -> StructType:
@@ -107,10 +111,13 @@ class PartitionedTable:
         return next((f"{subfolder}/{name}" for name in data_files), None)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gives a small partition one file and splits a huge one over many tasks. Opening files
-        # is what a small write spends its time on, so it too is kept spread over the cores.
-        balanced = rows.select(*self._fields.names).hint("rebalance", self.partition_column)
-        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        rows = rows.select(*self._fields.names)
+        if self.rebalance:
+            # This gives a small partition one file and splits a huge one over many tasks.
+            rows = rows.hint("rebalance", self.partition_column)
+        rows = rows.sortWithinPartitions(self.partition_column, *self.sort_columns)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        # Opening files is what a small write spends its time on, so it too is kept spread over the cores.
         with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
             writer.partitionBy(self.partition_column).parquet(self.path)
 

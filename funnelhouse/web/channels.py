@@ -140,8 +140,11 @@ def traffic_anomalies(
         .when(F.col("baseline") > F.col("sessions") * factor + margin, "drop")
         .otherwise("normal")
     )
+    # Each channel fans out to all dates after the shuffle, so small partitions must not be merged.
+    tasks = funnel.sparkSession.sparkContext.defaultParallelism
     return (
         funnel.where(history.contains("event_dt") & F.col("channel").isNotNull() & (F.col("sessions") > 0))
+        .repartition(tasks, "channel")
         .groupBy("channel")
         .agg(by_offset.alias("by_offset"), F.max("event_dt").alias("last_active"))
         .where(F.col("last_active") >= period.first)

@@ -156,3 +156,23 @@ def test_linkage_finds_disguised_people_and_leaves_strangers_and_relatives_alone
     expected = [(str(key), lead_of[touches[key]["celular"]], 1) for key in range(400, 600)]
     links = linkage.link_records(inputs.enrolments(), inputs.leads())
     assert_rows(links.select("business_key", "lead_sk", "tied_leads"), expected)
+
+
+def test_linkage_recovers_exact_matches_that_were_hidden_from_it(spark, sample_folder):
+    inputs = Inputs(spark, sample_folder)
+    is_hidden = F.col("email_is_valid") & (F.col("email_hash") < "5")
+    # The address moves to the hash column, where it matches nothing and comes back with the link.
+    disguise = {"email_hash": F.col("email_normalized"), "email_normalized": F.lit(""), "phone_hash": F.lit("hidden")}
+    enrolments = inputs.enrolments().withColumns(
+        {name: F.when(is_hidden, value).otherwise(F.col(name)) for name, value in disguise.items()}
+    )
+    links = linkage.link_records(enrolments, inputs.leads()).where("phone_hash = 'hidden'")
+
+    person = defined(sample_folder, "contact_identity_clusters").to_pandas().set_index("contact_key").cluster_id
+    leads = defined(sample_folder, "keyed_contacts").to_pandas().dropna(subset="lead_sk")
+    person_of_lead = dict(zip(leads.lead_sk, leads.email_key.map(person).fillna(leads.phone_key.map(person))))
+    hidden = {f"e:{row.email_hash}" for row in enrolments.where("phone_hash = 'hidden'").collect()}
+    findable = hidden & set(leads.email_key) & set(person.index)
+    linked = {f"e:{row.email_hash}": person_of_lead[row.lead_sk] for row in links.collect()}
+    right = {key for key, found in linked.items() if found == person.get(key)}
+    assert len(right) >= 0.9 * len(linked) and len(right & findable) >= 0.85 * len(findable) > 50

@@ -10,7 +10,7 @@ import pytest
 from funnelhouse.catalog import all_queries
 from funnelhouse.cleaning.events import flatten_rows
 from funnelhouse.inputs import Inputs
-from funnelhouse.plans.loads import web_window
+from funnelhouse.plans.loads import crm_window, web_window
 from funnelhouse.web.funnel import channel_funnel
 
 
@@ -60,3 +60,10 @@ def test_the_funnel_scans_once_and_only_the_nested_fields_it_needs(spark, sample
 def test_a_daily_load_pushes_its_shards_down_to_the_scan(spark, sample_folder):
     events = flatten_rows(Inputs(spark, sample_folder).export(web_window(date(2025, 3, 31))))
     assert re.search(r"PushedFilters: .*In\(table_suffix, \[20250327,", plan(events))
+
+
+def test_a_range_of_touch_times_reaches_the_scan(spark, sample_folder):
+    inputs, window = Inputs(spark, sample_folder), crm_window(date(2025, 3, 31))
+    touches = inputs.raw_leads().where(window.contains_instant("dt_lead"))
+    assert "GreaterThanOrEqual(dt_lead," in plan(touches)
+    assert touches.count() == inputs.leads().where(window.contains("dt_lead_dt")).count() > 0

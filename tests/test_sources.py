@@ -74,7 +74,22 @@ def test_a_snapshot_that_does_not_fit_leaves_the_raw_table_alone(spark, tmp_path
     snapshots.load_raw_table(spark, good, raw, schemas.RAW_LEADS)
     with pytest.raises(snapshots.SchemaMismatch, match="dt_lead"):
         snapshots.load_raw_table(spark, bad, raw, schemas.RAW_LEADS)
-    assert_rows(spark.read.parquet(raw), rows_of(source))
+    assert_rows(snapshots.read_raw_table(spark, raw, schemas.RAW_LEADS), rows_of(source))
+
+
+def test_a_damaged_snapshot_keeps_the_raw_table_and_an_empty_one_empties_it(spark, tmp_path):
+    def load(landing: str):
+        return snapshots.load_raw_table(spark, str(tmp_path / landing), str(tmp_path / "raw"), schemas.RAW_LEADS)
+
+    write_file(tmp_path / "landing" / "a.parquet", "crm_leads", [lead("2025-03-01")])
+    before = rows_of(load("landing"))
+    (tmp_path / "landing" / "b.parquet").write_text("damage made up for the test")
+    with pytest.raises(Exception, match="b.parquet"):
+        load("landing")
+    assert_rows(snapshots.read_raw_table(spark, str(tmp_path / "raw"), schemas.RAW_LEADS), before)
+
+    write_file(tmp_path / "empty" / "a.parquet", "crm_leads", [])
+    assert load("empty").isEmpty()
 
 
 @pytest.mark.parametrize("folder", ["events_{}", "table_suffix={}"])
