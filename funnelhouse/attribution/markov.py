@@ -21,7 +21,8 @@ from funnelhouse.functions.events import VISITOR
 from funnelhouse.functions.numbers import ratio
 from funnelhouse.session import materialise
 
-MAX_CORE_CHANNELS = 1000
+# Bounds the dense matrix, which is collected and broadcast, to 128 MB.
+MAX_CORE_CHANNELS = 4000
 
 # Chances below this no longer change a double that is near 1.
 NEGLIGIBLE = 1e-18
@@ -89,16 +90,19 @@ def _transitions(moves: DataFrame) -> DataFrame:
 
 
 def _expected_visits(chain: DataFrame, core: list[str]) -> np.ndarray:
-    """N for a chain within ``core``, which bounds what is collected."""
-    index = {state: position for position, state in enumerate(core)}
-    entries = chain.toArrow().to_pydict()
+    """N for a chain within ``core``, which bounds what is collected. States travel as their positions."""
+    positions = F.broadcast(chain.sparkSession.createDataFrame(pa.table({"state": core, "at": range(len(core))})))
+    entries = chain.join(positions.toDF("origin", "row"), "origin").join(positions.toDF("target", "column"), "target")
+    origins, targets, chances = (column.to_numpy() for column in entries.select("row", "column", "p").toArrow())
     one_step = np.zeros((len(core), len(core)))
-    one_step[[index[s] for s in entries["origin"]], [index[s] for s in entries["target"]]] = entries["p"]
-
-    # I + P + P^2 + ..., doubling the terms each time. Nothing is subtracted, so "never" stays exactly 0.
-    visits, power = np.eye(len(core)), one_step
-    while power.max() > NEGLIGIBLE:
-        visits, power = visits + power @ visits, power @ power
+    one_step[origins, targets] = chances
+    visits = np.linalg.inv(np.eye(len(core)) - one_step)
+
+    # Rounding must not lend a dead end a tiny chance to convert.
+    can_convert = np.arange(len(core)) == core.index(CONVERTED)
+    while (found := origins[can_convert[targets] & ~can_convert[origins]]).size:
+        can_convert[found] = True
+    visits[~can_convert, core.index(CONVERTED)] = 0
     return visits
 
 

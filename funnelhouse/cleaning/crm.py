@@ -8,6 +8,7 @@ from funnelhouse import schemas
 from funnelhouse.functions import contacts
 from funnelhouse.functions.text import empty_if_null, sha256_hex
 from funnelhouse.functions.times import parse_timestamp, utc_date
+from funnelhouse.operators.parsing import where_parsed
 
 # A lead's surrogate key is the hash of these cleaned details, joined by the separator.
 LEAD_KEY_PARTS = ("name_clean", "email_normalized", "phone_digits")
@@ -24,7 +25,7 @@ def _with_clean_contact(raw: DataFrame) -> DataFrame:
 
 def clean_enrolments(raw: DataFrame) -> DataFrame:
     """The enrolments whose time is readable, with standardised and hashed contact details."""
-    dated = raw.withColumn("inscricao_ts", parse_timestamp(F.col("datainscricao"))).dropna(subset="inscricao_ts")
+    dated = where_parsed(raw, "inscricao_ts", parse_timestamp(F.col("datainscricao")))
     derived = {
         "business_key": F.col("businesskey").cast("string"),
         "cpf_hash": sha256_hex(F.col("cpf")),

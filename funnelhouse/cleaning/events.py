@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from funnelhouse import schemas
 from funnelhouse.functions.events import is_order, parameter
 from funnelhouse.functions.times import parse_date
+from funnelhouse.operators.parsing import where_parsed
 from funnelhouse.sources.web_export import is_final
 
 # Column -> its field in traffic_source. Where that is null, the parameter named like the column is used.
@@ -23,10 +24,9 @@ def flatten_rows(export: DataFrame, keep: Sequence[Column | str] = ()) -> DataFr
     flat = {name: parameter(name) for name in TEXT_PARAMETERS}
     flat |= {name: F.coalesce(f"traffic_source.{field}", parameter(name)) for name, field in ORIGIN_FIELDS.items()}
     flat["value"] = F.coalesce(parameter("value", "double_value"), parameter("value", "int_value").cast("double"))
-    flat["event_date"] = parse_date(F.col("event_date"))
     flat["event_ts"] = F.timestamp_micros("event_timestamp")
     columns = [flat[name].alias(name) if name in flat else name for name in StructType.fromDDL(schemas.EVENTS).names]
-    return export.select(*columns, *keep).where(F.col("event_date").isNotNull())
+    return where_parsed(export.select(*columns, *keep), "event_date", parse_date(F.col("event_date")))
 
 
 def flatten_events(export: DataFrame) -> DataFrame:

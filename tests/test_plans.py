@@ -47,7 +47,13 @@ def test_matching_needs_neither_all_pairs_nor_python(spark, sample_folder, name)
 def test_cleaning_does_not_shuffle(spark, sample_folder):
     inputs = Inputs(spark, sample_folder)
     for rows in (inputs.events(), inputs.leads(), inputs.enrolments()):
-        assert set(operators(rows)) <= {"Scan", "ColumnarToRow", "Filter", "Project"}
+        assert set(operators(rows)) <= {"Scan", "ColumnarToRow", "Filter", "Project", "Generate"}
+
+
+def test_a_filter_on_the_date_does_not_parse_it_again(spark, sample_folder):
+    inputs, window = Inputs(spark, sample_folder), crm_window(date(2025, 3, 31))
+    for rows, date_column in ((inputs.events(), "event_date"), (inputs.enrolments(), "inscricao_dt")):
+        assert plan(rows.where(window.contains(date_column))).count("RLIKE") == plan(rows).count("RLIKE") > 0
 
 
 def test_the_funnel_scans_once_and_only_the_nested_fields_it_needs(spark, sample_folder):
