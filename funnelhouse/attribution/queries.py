@@ -14,20 +14,32 @@ def _touches_and_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def first_last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's first, last and last non-direct channel in the 30 days before it."""
+    """Each order's first, last and last non-direct channel in the 30 days before it.
+
+    The first tells which channels find applicants, and the last which ones close.
+    """
     return credit.first_and_last_touch(*_touches_and_orders(spark, data_dir))
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per channel when each is shared among its touches, evenly and by recency."""
+    """Orders per channel when each is shared among its touches, evenly and by recency.
+
+    Each kind of credit adds up to the number of orders; those without touches go to the null channel.
+    """
     return credit.shared_credit(*_touches_and_orders(spark, data_dir))
 
 
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel sequences that lead to a first order, and how well each converts."""
+    """The channel sequences that lead to a first order, and how well each converts.
+
+    One row per path that somebody converted on, such as ``google/cpc > newsletter/email``.
+    """
     return paths.converting_paths(journey_steps(*_touches_and_orders(spark, data_dir)))
 
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the chance of conversion falls when each channel is removed."""
+    """How much the chance of conversion falls when each channel is removed.
+
+    Unlike rules about the first or last touch, this learns from the journeys that did not convert as well.
+    """
     return markov.removal_effects(journey_steps(*_touches_and_orders(spark, data_dir)))

@@ -14,13 +14,19 @@ def clean_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lead's e-mail address, normalised, validated and hashed."""
+    """Every lead's e-mail address, normalised, validated and hashed.
+
+    The hash is what leads and enrolments are matched on, so invalid addresses get one too.
+    """
     leads = Inputs(spark, data_dir).raw_leads()
     return leads.select("email").withColumns(contacts.email_columns(F.col("email")))
 
 
 def clean_phones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lead's phone number as digits, in international form and hashed."""
+    """Every lead's phone number as digits, in international form and hashed.
+
+    Numbers are taken to be Brazilian; one of any other length has no international form.
+    """
     leads = Inputs(spark, data_dir).raw_leads()
     return leads.select("celular").withColumns(contacts.phone_columns(F.col("celular")))
 

@@ -18,12 +18,18 @@ def _enrolments_and_leads(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 
 def first_contact_per_enrolment(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Each recent enrolment's earliest earlier touch with the same e-mail or phone."""
+    """Each recent enrolment's earliest earlier touch with the same e-mail or phone.
+
+    These are the rows behind the lead-time dashboard. Enrolments without such a touch are left out.
+    """
     return first_contact.first_contacts(*_enrolments_and_leads(spark, data_dir), as_of)
 
 
 def lead_time_distribution(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Match rate and exact percentiles of the time from first contact to enrolment, per brand."""
+    """Match rate and exact percentiles of the time from first contact to enrolment, per brand.
+
+    Unlike on the dashboard, a missing e-mail or phone matches nothing here.
+    """
     return first_contact.lead_time_distribution(*_enrolments_and_leads(spark, data_dir), as_of)
 
 
@@ -33,30 +39,45 @@ def lead_time_bias(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN
 
 
 def touches_before_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of touches that led up to each enrolment, and the last of them."""
+    """The number of touches that led up to each enrolment, and the last of them.
+
+    It tells how much nurturing an enrolment takes. A touch that matches by e-mail and by phone counts once.
+    """
     return leads.touches_before(*_enrolments_and_leads(spark, data_dir))
 
 
 def lead_cohort_conversion(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The share of each month's new leads who enrol within 7, 30 and 90 days."""
+    """The share of each month's new leads who enrol within 7, 30 and 90 days.
+
+    A lead is a valid e-mail address. Young cohorts have not had their full time; see `lead_survival_curve`.
+    """
     return leads.cohort_conversion(leads.conversions(*_enrolments_and_leads(spark, data_dir), as_of))
 
 
 def lead_survival_curve(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The share of leads still not enrolled after each number of days."""
+    """The share of leads still not enrolled after each number of days.
+
+    Where the curve flattens, following a lead up no longer pays. Young leads count for the days they have had.
+    """
     return leads.survival_curve(leads.conversions(*_enrolments_and_leads(spark, data_dir), as_of), as_of)
 
 
 def unconverted_lead_audience(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, export_path: str | None = None
 ) -> DataFrame:
-    """Export a hashed remarketing list of recent leads who have not enrolled, replacing the previous list."""
+    """Export a hashed remarketing list of recent leads who have not enrolled, replacing the previous list.
+
+    It is meant to leave the company, so it holds no readable name, address or number.
+    """
     audience = leads.unconverted_audience(*_enrolments_and_leads(spark, data_dir), as_of)
     return write_table(audience, export_path or scratch_folder(spark, "audience"))
 
 
 def enrolments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the enrolment register from yesterday's snapshot, merge today's, and return it."""
+    """Start the enrolment register from yesterday's snapshot, merge today's, and return it.
+
+    One row per business key with its last change. Unlike the daily load, it sees edits and deletions of any age.
+    """
     today = Inputs(spark, data_dir)
     table = register.register_table(spark, scratch_folder(spark, "register"))
     for day in (today.previous, today):
@@ -65,35 +86,53 @@ def enrolments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrolments_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrolment counts by intake, brand, study mode and state, with subtotals."""
+    """Enrolment counts by intake, brand, study mode and state, with subtotals.
+
+    ``depth`` tells the levels apart. Enrolments and applicants are counted afresh at each, not added up.
+    """
     return enrolments.rollup(Inputs(spark, data_dir).enrolments())
 
 
 def intake_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each brand's enrolments build up within an intake period."""
+    """How each brand's enrolments build up within an intake period.
+
+    One row per intake, brand and date, to compare an intake under way with earlier ones.
+    """
     return enrolments.pacing(Inputs(spark, data_dir).enrolments())
 
 
 def cross_brand_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many applicants each pair of brands has in common."""
+    """How many applicants each pair of brands has in common.
+
+    Applicants are told apart by tax number. A large overlap means that two brands compete for the same people.
+    """
     return enrolments.brand_overlap(Inputs(spark, data_dir).raw_enrolments())
 
 
 def web_crm_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders seen on the site against enrolments recorded in the CRM."""
+    """Orders seen on the site against enrolments recorded in the CRM.
+
+    One row per order id. Those known to one side only are lost tracking or applications that never arrived.
+    """
     inputs = Inputs(spark, data_dir)
     return across_sources.reconciliation(ledger(inputs.events()), inputs.enrolments())
 
 
 def brand_channel_enrolments(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Which web channels bring each brand's enrolments."""
+    """Which web channels bring each brand's enrolments.
+
+    One row per brand and channel. Enrolments without an order on the site count as ``(untracked)``.
+    """
     inputs = Inputs(spark, data_dir)
     period = Period(REPORTING_START, as_of)
     return across_sources.channels_per_brand(ledger(inputs.events()), inputs.enrolments(), period)
 
 
 def marketing_funnel_daily(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """One daily overview across the site and the CRM."""
+    """One daily overview across the site and the CRM.
+
+    Every date gets its sessions, touches, new leads, orders and enrolments, and the enrolments per new lead.
+    """
     inputs = Inputs(spark, data_dir)
     period = Period(REPORTING_START, as_of)
     return across_sources.daily_overview(inputs.events(), inputs.enrolments(), inputs.leads(), period)

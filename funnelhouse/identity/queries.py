@@ -9,24 +9,36 @@ from funnelhouse.sources.tables import write_table
 
 
 def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """E-mail addresses and phone numbers grouped into people."""
+    """E-mail addresses and phone numbers grouped into people.
+
+    One row per address or number. Placeholders are left out, since they would join strangers into one person.
+    """
     inputs = Inputs(spark, data_dir)
     return people.clusters(people.contact_rows(inputs.enrolments(), inputs.leads()))
 
 
 def golden_contact_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the master contacts table: one record per person."""
+    """Write and return the master contacts table: one record per person.
+
+    It has the name that the person gave most often, their latest address and number, and their activity.
+    """
     inputs = Inputs(spark, data_dir)
     records = people.golden_records(people.contact_rows(inputs.enrolments(), inputs.leads()))
     return write_table(records, scratch_folder(spark, "master-contacts"))
 
 
 def email_typo_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unmatched enrolment e-mails paired with the lead e-mails one edit away."""
+    """Unmatched enrolment e-mails paired with the lead e-mails one edit away.
+
+    These are the leads that exact matching loses to a slip of the finger. An address may have several.
+    """
     inputs = Inputs(spark, data_dir)
     return people.email_typos(inputs.enrolments(), inputs.leads())
 
 
 def visitor_identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Browsers joined into cross-device identities."""
+    """Browsers joined into cross-device identities.
+
+    One row per browser. Browsers belong together if a chain of signed-in accounts connects them.
+    """
     return browsers.stitch_browsers(Inputs(spark, data_dir).events())

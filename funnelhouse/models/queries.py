@@ -26,14 +26,20 @@ def lead_conversion_score(spark: SparkSession, data_dir: str, as_of: date = DEFA
 def visitor_purchase_propensity(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_RUN_DATE - propensity.HORIZON
 ) -> DataFrame:
-    """The chance of each recent visitor without a purchase to buy in the two weeks after ``cutoff``."""
+    """The chance of each recent visitor without a purchase to buy in the two weeks after ``cutoff``.
+
+    It ranks visitors for remarketing. Only events up to the cutoff go into a score.
+    """
     return propensity.score_visitors(Inputs(spark, data_dir).events(), cutoff)
 
 
 def enrolment_forecast(
     spark: SparkSession, data_dir: str, last_known: date = DEFAULT_RUN_DATE - timedelta(days=22)
 ) -> DataFrame:
-    """Each brand's daily enrolments in the two weeks after ``last_known``, forecast and actual."""
+    """Each brand's daily enrolments in the two weeks after ``last_known``, forecast and actual.
+
+    The mean of the four weeks before is shown too, as the baseline that the forecast has to beat.
+    """
     return forecast.forecast_enrolments(Inputs(spark, data_dir).enrolments(), last_known)
 
 

@@ -40,7 +40,10 @@ def enrolments_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leads_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lead-touch table for all dates."""
+    """The lead-touch table for all dates.
+
+    One row per form filled in. Touches without a time are left out, and repeated rows are kept.
+    """
     inputs, warehouse = _open(spark, data_dir)
     loads.backfill_leads(warehouse, inputs.raw_leads())
     return unstamped(warehouse.leads.read())
@@ -54,21 +57,30 @@ def ga_events_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ga_purchases_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchases table for all dates."""
+    """The purchases table for all dates.
+
+    One row per purchase event that names its order, so an order reported twice is there twice.
+    """
     inputs, warehouse = _open(spark, data_dir)
     loads.backfill_purchases(warehouse, inputs.events())
     return unstamped(warehouse.purchases.read())
 
 
 def channel_funnel_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel funnel table for all dates."""
+    """The channel funnel table for all dates.
+
+    Sessions, users, purchasers, orders and two conversion rates per date and ``source/medium``.
+    """
     inputs, warehouse = _open(spark, data_dir)
     loads.backfill_channel_funnel(warehouse, inputs.events())
     return unstamped(warehouse.channel_funnel.read())
 
 
 def enrolments_daily_load(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The enrolments table after its last four dates were reloaded."""
+    """The enrolments table after its last four dates were reloaded.
+
+    The overlap with earlier runs picks up late and corrected rows. Older dates stay as they were loaded.
+    """
     inputs, warehouse = _open(spark, data_dir)
     loads.backfill_enrolments(warehouse, inputs.previous.raw_enrolments())
     loads.load_enrolments(warehouse, inputs.raw_enrolments(), run_date)
@@ -76,7 +88,10 @@ def enrolments_daily_load(spark: SparkSession, data_dir: str, run_date: date = D
 
 
 def leads_daily_load(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The lead-touch table after its last four dates were reloaded."""
+    """The lead-touch table after its last four dates were reloaded.
+
+    A date whose touches the source has withdrawn ends up empty.
+    """
     inputs, warehouse = _open(spark, data_dir)
     loads.backfill_leads(warehouse, inputs.previous.raw_leads())
     loads.load_leads(warehouse, inputs.raw_leads(), run_date)
@@ -84,7 +99,10 @@ def leads_daily_load(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
 
 
 def ga_events_daily_load(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The events table after its last five dates were reloaded."""
+    """The events table after its last five dates were reloaded.
+
+    Only those dates' own shards are read, so an event that is delivered over four days late is never loaded.
+    """
     inputs, warehouse = _open(spark, data_dir)
     loads.backfill_events(warehouse, inputs.previous.path(EXPORT))
     loads.load_events(warehouse, inputs.path(EXPORT), run_date)
@@ -117,18 +135,27 @@ def channel_funnel_daily_load(spark: SparkSession, data_dir: str, run_date: date
 
 
 def paid_channel_conversion_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and rolling 30-day conversion rates of busy paid channels."""
+    """Daily and rolling 30-day conversion rates of busy paid channels.
+
+    One row per date and channel with over 200 sessions; on quieter days a rate is mostly noise.
+    """
     events = Inputs(spark, data_dir).events()
     return views.create_paid_channels_view(events, purchases(events))
 
 
 def top_channels_view(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The twenty channels ranked first by user conversion rate over the last 31 dates."""
+    """The twenty channels ranked first by user conversion rate over the last 31 dates.
+
+    The rate is text and is ranked as text, as the dashboard has always shown it.
+    """
     return views.create_top_channels_view(channel_funnel(Inputs(spark, data_dir).events()), as_of)
 
 
 def lead_to_enrolment_time_view(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Mean and median hours from first contact to enrolment, per brand and overall."""
+    """Mean and median hours from first contact to enrolment, per brand and overall.
+
+    It covers the last 90 days' enrolments, and tells how long before an intake campaigns have to start.
+    """
     inputs = Inputs(spark, data_dir)
     return views.create_lead_time_view(inputs.enrolments(), inputs.leads(), as_of)
 
@@ -158,7 +185,10 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_D
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Stop the daily run inside its events load and restart it; return the rows per table and date."""
+    """Stop the daily run inside its events load and restart it; return the rows per table and date.
+
+    This rehearses recovery: the counts must be those that an uninterrupted run leaves.
+    """
     sources, warehouse = _as_of_yesterday(spark, data_dir)
     drill.rehearse_restart(warehouse, sources, run_date)
     dates = [
@@ -171,7 +201,10 @@ def daily_run_restart(spark: SparkSession, data_dir: str, run_date: date = DEFAU
 def daily_runs_catch_up(
     spark: SparkSession, data_dir: str, run_dates: Period = Period.ending(DEFAULT_RUN_DATE, 5)
 ) -> DataFrame:
-    """Do the web loads of several run dates on empty tables; return the funnel table."""
+    """Do the web loads of several run dates on empty tables; return the funnel table.
+
+    Unlike a backfill, this leaves out the events that came too late for any of those runs.
+    """
     inputs, warehouse = _open(spark, data_dir)
     daily.catch_up(warehouse, inputs.path(EXPORT), run_dates.first, run_dates.last)
     return unstamped(warehouse.channel_funnel.read())

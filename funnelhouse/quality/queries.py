@@ -16,13 +16,19 @@ from funnelhouse.web.funnel import channel_funnel
 
 
 def crm_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enrolments inserted, deleted or edited since yesterday's snapshot."""
+    """The enrolments inserted, deleted or edited since yesterday's snapshot.
+
+    One row per business key that changed, with the rows it lost and gained and the columns that differ.
+    """
     today = Inputs(spark, data_dir)
     return changes.snapshot_diff(today.previous.raw_enrolments(), today.raw_enrolments(), "businesskey")
 
 
 def reload_window_drift(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The dates of the CRM tables that today's load leaves out of step with the source."""
+    """The dates of the CRM tables that today's load leaves out of step with the source.
+
+    Changes older than the reload window are never loaded. Growing counts here mean that a backfill is due.
+    """
     today = Inputs(spark, data_dir)
 
     def drift(name: str, stored: DataFrame, source: DataFrame, date_column: str) -> DataFrame:
@@ -34,7 +40,10 @@ def reload_window_drift(spark: SparkSession, data_dir: str, run_date: date = DEF
 
 
 def funnel_restatement(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The published channel figures that today's load changes. Only its window has to be compared."""
+    """The published channel figures that today's load changes. Only its window has to be compared.
+
+    One row per date and channel, before and after, to explain why yesterday's dashboard showed other numbers.
+    """
     today, window = Inputs(spark, data_dir), web_window(run_date)
     before = channel_funnel(today.previous.events().where(window.contains("event_date")))
     after = channel_funnel(flatten_events(today.export(window)).where(window.contains("event_date")))
@@ -42,7 +51,10 @@ def funnel_restatement(spark: SparkSession, data_dir: str, run_date: date = DEFA
 
 
 def ga_shard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bad dates, repeats and late rows per export shard."""
+    """Bad dates, repeats and late rows per export shard.
+
+    It shows a faulty delivery on the day it happens. Intraday shards are audited too.
+    """
     return export.shard_audit(Inputs(spark, data_dir).export())
 
 
@@ -52,22 +64,34 @@ def reload_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ga_param_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which parameters each event sends, with which types, and how often twice."""
+    """Which parameters each event sends, with which types, and how often twice.
+
+    Flattening reads one field of the first entry of a key, so this shows what a change of tagging would lose.
+    """
     return export.parameter_profile(Inputs(spark, data_dir).export())
 
 
 def dropped_purchases_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase events and amounts that the purchases load loses, by day and reason."""
+    """The purchase events and amounts that the purchases load loses, by day and reason.
+
+    A purchase is lost if its name is in the wrong case, or its order id is missing or sent as a number.
+    """
     return export.dropped_purchases(Inputs(spark, data_dir).export())
 
 
 def contact_quality_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly scorecard of missing and invalid contact details per brand."""
+    """Monthly scorecard of missing and invalid contact details per brand.
+
+    It points to the forms that let applicants through who can then be neither reached nor matched.
+    """
     return contacts.contact_quality(Inputs(spark, data_dir).enrolments())
 
 
 def shared_contact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty and placeholder contact hashes, and the false matches that they cause."""
+    """Empty and placeholder contact hashes, and the false matches that they cause.
+
+    One row per e-mail or phone hash that was given under at least five names.
+    """
     inputs = Inputs(spark, data_dir)
     return contacts.shared_keys(inputs.enrolments(), inputs.leads())
 

@@ -15,15 +15,24 @@ def approx_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visitors that each pair of the ten biggest channels has in common."""
+    """The visitors that each pair of the ten biggest channels has in common.
+
+    The more two channels share, the less the second adds to the reach of the first.
+    """
     return audiences.overlap(Inputs(spark, data_dir).events())
 
 
 def approx_time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of the time from first visit to first purchase, per acquiring channel."""
+    """Percentiles of the time from first visit to first purchase, per acquiring channel.
+
+    They tell how long to wait before judging a channel's campaign.
+    """
     return behaviour.time_to_purchase(Inputs(spark, data_dir).events())
 
 
 def approx_frequent_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bots and hard-coded browser ids: visitors with over 1% of a month's events."""
+    """Bots and hard-coded browser ids: visitors with over 1% of a month's events.
+
+    One row per month and such visitor, who would otherwise distort every figure per user.
+    """
     return behaviour.frequent_visitors(Inputs(spark, data_dir).events())

@@ -11,7 +11,10 @@ from funnelhouse.sources import snapshots
 
 
 def crm_snapshot_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land yesterday's enrolments and then today's at one path; return what the path holds."""
+    """Land yesterday's enrolments and then today's at one path; return what the path holds.
+
+    The CRM marks neither edits nor deletions, so it is copied whole and nothing of the earlier copy may remain.
+    """
     today = Inputs(spark, data_dir)
     landing = scratch_folder(spark, "landing")
     for day in (today.previous, today):
@@ -21,7 +24,10 @@ def crm_snapshot_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crm_landing_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load today's landed snapshots over yesterday's raw tables; report on each column that arrived."""
+    """Load today's landed snapshots over yesterday's raw tables; report on each column that arrived.
+
+    One row per table and column. A jump in nulls or a drop in distinct values shows a broken extract early.
+    """
     today = Inputs(spark, data_dir)
     raw = scratch_folder(spark, "raw")
 

@@ -20,6 +20,7 @@ from funnelhouse.sources.storage import Folder
 from funnelhouse.sources.tables import PartitionedTable, Partitions, no_rows
 
 _VERSION, _DELETED = "_version", "_deleted"
+_COMPLETE = "_COMPLETE"
 
 
 def _folders_of(version: int) -> list[int]:
@@ -43,9 +44,8 @@ class UpsertTable:
     partition_column: str | None = None
 
     def latest_version(self) -> int:
-        folder = Folder(self.spark, self.path)
-        written = sorted((int(name) for name in folder.names() if name.isdigit()), reverse=True)
-        return next((version for version in written if folder.exists(f"{version}/_COMPLETE")), 0)
+        written = [int(name) for name in Folder(self.spark, self.path).names() if name.isdigit()]
+        return next(filter(self._is_complete, sorted(written, reverse=True)), 0)
 
     def live_folders(self) -> list[str]:
         """What readers and a repeat of the last batch need. Retention rules may expire all older folders."""
@@ -68,11 +68,24 @@ class UpsertTable:
     def upsert(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Make ``version`` from the one before: merge in ``rows``, and delete the other keys of ``replacing``.
 
-        Only earlier folders are read, so doing this again after a failure writes the same folder again.
-        ``replacing`` is for tables without ``folds``.
+        This can be repeated after a failure: an incomplete version is written again, and a complete one is left
+        to its readers. ``replacing`` is for tables without ``folds``.
         """
         if replacing is not None and self.folds:
             raise ValueError("rows of a table with folds cannot be replaced")
+        if self._is_complete(version + 1):
+            raise RuntimeError(f"{self.path} is past version {version}; was its stream's checkpoint lost?")
+        if self._is_complete(version):
+            # A stateful stream saves its state only when its batch is computed.
+            rows.write.format("noop").mode("overwrite").save()
+        else:
+            self._write(version, self._changes(version, rows, replacing))
+
+    def _is_complete(self, version: int) -> bool:
+        return Folder(self.spark, self.path).exists(f"{version}/{_COMPLETE}")
+
+    def _changes(self, version: int, rows: DataFrame, replacing: DataFrame | None) -> DataFrame:
+        """The content of the version's folder. Deletions are kept only while an older folder may hold their keys."""
         absorbed = set(_folders_of(version - 1)) - set(_folders_of(version))
         parts = [self._read_folder(number) for number in sorted(absorbed)]
         columns = StructType.fromDDL(self.schema).names
@@ -81,13 +94,14 @@ class UpsertTable:
         parts.append(rows.select(*columns, F.lit(False).alias(_DELETED), F.lit(version + 1).alias(_VERSION)))
 
         merged = self._merge(parts)
-        if _folders_of(version) == [version]:
-            merged = merged.where(~F.col(_DELETED))
+        return merged.where(~F.col(_DELETED)) if _folders_of(version) == [version] else merged
+
+    def _write(self, version: int, changes: DataFrame) -> None:
         if self.partition_column:
-            self._partitioned(version).overwrite(merged)
+            self._partitioned(version).overwrite(changes)
         else:
-            merged.write.mode("overwrite").parquet(f"{self.path}/{version}")
-        Folder(self.spark, self.path).write_text(f"{version}/_COMPLETE", "")
+            changes.write.mode("overwrite").parquet(f"{self.path}/{version}")
+        Folder(self.spark, self.path).write_text(f"{version}/{_COMPLETE}", "")
 
     @property
     def _stored_schema(self) -> str:

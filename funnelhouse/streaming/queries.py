@@ -45,12 +45,18 @@ def stream_web_sessions(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def stream_sliding_traffic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Sessions, checkouts and purchases per channel over a sliding hour."""
+    """Sessions, checkouts and purchases per channel over a sliding hour.
+
+    One row per quarter hour and channel with any, to watch a campaign launch or an outage as it happens.
+    """
     return _over_export(SlidingTraffic, spark, data_dir, root)
 
 
 def stream_abandoned_checkouts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The checkouts that no purchase followed within 24 hours."""
+    """The checkouts that no purchase followed within 24 hours.
+
+    They feed recovery campaigns, so a purchase that arrives late withdraws its visitor's alerts.
+    """
     return _over_export(AbandonedCheckouts, spark, data_dir, root)
 
 

@@ -1,7 +1,7 @@
 """Reports per channel and campaign.
 
 Distinct visitors are counted by grouping on the visitor first, which spreads a dominant channel over all
-tasks. Windows only ever see rows that are already one per channel, campaign or date.
+tasks. Windows only ever see one row per date.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.events import LEAD_FORM, SESSION_START, VISITOR, channel, has_visitor, is_named, is_order
 from funnelhouse.functions.numbers import ratio, total
+from funnelhouse.operators.ranking import with_rank
 from funnelhouse.periods import Period
 
 UTM_CLASSES = ("untagged", "incomplete", "agreeing", "case_only", "conflicting")
@@ -30,7 +31,7 @@ def campaign_figures(events: DataFrame) -> DataFrame:
 
     roles = F.when(is_order(), F.lit(["purchaser", "order"])).otherwise(F.array(step))
     member = F.when(F.col("role") == "order", F.col("transaction_id")).when(F.col("role").isNotNull(), F.col(VISITOR))
-    return (
+    figures = (
         events.withColumn("role", F.explode(roles))
         .groupBy(*campaign, "role", member.alias("member"))
         .agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"), F.count("*").alias("events"))
@@ -45,8 +46,8 @@ def campaign_figures(events: DataFrame) -> DataFrame:
             F.count_if(F.col("role") == "order").alias("orders"),
         )
         .withColumn("conv_rate_users", ratio("purchasers", "users"))
-        .withColumn("rank_in_channel", F.rank().over(Window.partitionBy("source", "medium").orderBy(F.desc("orders"))))
     )
+    return with_rank(figures, ["source", "medium"], "orders", "rank_in_channel")
 
 
 def utm_agreement(events: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def utm_agreement(events: DataFrame) -> DataFrame:
 
 def true_conversion(events: DataFrame, period: Period) -> DataFrame:
     """Channels ranked by the share of their users who bought through them, each counted once in ``period``."""
-    return (
+    rates = (
         _sessions_and_orders(events.where(period.contains("event_date")))
         .distinct()
         .groupBy("channel", VISITOR)
@@ -86,8 +87,8 @@ def true_conversion(events: DataFrame, period: Period) -> DataFrame:
         .groupBy("channel")
         .agg(F.count("*").alias("users"), F.sum("days").alias("user_days"), F.count_if("bought").alias("purchasers"))
         .withColumn("conv_rate", ratio("purchasers", "users"))
-        .withColumn("rate_rank", F.rank().over(Window.orderBy(F.desc("conv_rate"))))
     )
+    return with_rank(rates, [], "conv_rate", "rate_rank")
 
 
 def rolling_reach(events: DataFrame, frame_days: int = 30) -> DataFrame:

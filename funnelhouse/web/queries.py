@@ -14,57 +14,87 @@ from funnelhouse.web.funnel import channel_funnel
 
 
 def ga_events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return an events table without the copies that the export delivered twice."""
+    """Write and return an events table without the copies that the export delivered twice.
+
+    One row per event, with the first shard that delivered it and its number of copies.
+    """
     table = variants.deduplicated_table(spark, scratch_folder(spark, "events-deduplicated"))
     table.overwrite(variants.deduplicate_events(Inputs(spark, data_dir).export()))
     return table.read()
 
 
 def ga_intraday_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write an events table that uses intraday shards where final ones are missing; return its summary."""
+    """Write an events table that uses intraday shards where final ones are missing; return its summary.
+
+    This trades accuracy for freshness, so the summary tells per date and event name how much is provisional.
+    """
     table = variants.merged_table(spark, scratch_folder(spark, "events-merged"))
     variants.merge_intraday(Inputs(spark, data_dir).export(), table)
     return variants.provisional_summary(table.read())
 
 
 def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the orders table: one row per order id."""
+    """Write and return the orders table: one row per order id.
+
+    A reloaded receipt page reports its order again, so revenue and attribution are counted from this table.
+    """
     return write_table(orders.ledger(Inputs(spark, data_dir).events()), scratch_folder(spark, "orders"))
 
 
 def channel_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and average order value per currency, month and channel, with subtotals."""
+    """Revenue and average order value per currency, month and channel, with subtotals.
+
+    ``grain`` tells the three levels apart. Each order counts once, and currencies are never added together.
+    """
     return orders.revenue_rollup(orders.ledger(Inputs(spark, data_dir).events()))
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions, lead forms, orders and conversion per campaign."""
+    """Sessions, lead forms, orders and conversion per campaign.
+
+    Campaigns are ranked by orders within their channel, which is where they compete for budget.
+    """
     return channels.campaign_figures(Inputs(spark, data_dir).events())
 
 
 def utm_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the UTM tags of each channel's sessions agree with it."""
+    """Whether the UTM tags of each channel's sessions agree with it.
+
+    One row per channel. Its most frequent conflicting tag usually leads to the link that was tagged wrongly.
+    """
     return channels.utm_agreement(Inputs(spark, data_dir).events())
 
 
 def channel_true_conversion(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Channels ranked by conversion over the last 31 dates, counting each visitor once."""
+    """Channels ranked by conversion over the last 31 dates, counting each visitor once.
+
+    The dashboard's ranking adds up daily users, which understates channels whose visitors come back.
+    """
     return channels.true_conversion(Inputs(spark, data_dir).events(), ranking_period(as_of))
 
 
 def channel_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact distinct users and purchasers per channel over a rolling 30 days."""
+    """Exact distinct users and purchasers per channel over a rolling 30 days.
+
+    One row per date and channel with a session. Unlike a sum of daily figures, it counts a visitor once.
+    """
     return channels.rolling_reach(Inputs(spark, data_dir).events())
 
 
 def channel_traffic_anomalies(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The days on which a channel's sessions spike or collapse."""
+    """The days on which a channel's sessions spike or collapse.
+
+    Every date of every active channel gets a row and a flag, so that broken tracking shows as a drop.
+    """
     funnel = channel_funnel(Inputs(spark, data_dir).events())
     return channels.traffic_anomalies(funnel, Period(REPORTING_START, as_of))
 
 
 def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits, cut at 30 minutes of inactivity."""
+    """Visits, cut at 30 minutes of inactivity.
+
+    One row per visit, with its depth, entry channel and outcome. Midnight and session events do not cut it.
+    """
     return visitors.sessions(Inputs(spark, data_dir).events())
 
 
@@ -74,10 +104,16 @@ def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def web_step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered funnel from session to purchase, by the channel that first brought each visitor."""
+    """The ordered funnel from session to purchase, by the channel that first brought each visitor.
+
+    It shows at which step each channel's visitors give up. A step counts only after the one before it.
+    """
     return visitors.step_funnel(Inputs(spark, data_dir).events())
 
 
 def visitor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly return rates of visitors, by the week in which they were first seen."""
+    """Weekly return rates of visitors, by the week in which they were first seen.
+
+    One row per cohort and later week in which any of it was active. Weeks start on Monday.
+    """
     return visitors.cohort_retention(Inputs(spark, data_dir).events())

@@ -7,15 +7,17 @@ from itertools import product
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from funnelhouse.operators import skew
 from funnelhouse.operators.components import connected_components
 from funnelhouse.operators.intervals import sessionise
 from funnelhouse.operators.percentiles import exact_percentiles
+from funnelhouse.operators.ranking import with_rank
 from funnelhouse.operators.timeline import running, with_previous
 from funnelhouse.operators.typos import one_edit_pairs
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 SKEWED = [("hot" if n % 3 else [None, "a", "b", "only here"][n % 4], n) for n in range(600)]
 LOOKUP = {"hot": 1, None: 2, "a": 3, "b": 4, "unused": 5}
@@ -100,6 +102,12 @@ def test_exact_percentiles(spark, points):
     assert_rows(exact_percentiles(table, ["key"], "value", (1, 50, 100), slice_width=7), expected)
 
 
+def test_ranks_equal_those_of_a_window(spark, points):
+    rows = spark.createDataFrame(points, "key string, at long, value long")
+    by_window = rows.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy(F.desc("at"))))
+    assert_rows(with_rank(rows, ["key"], "at", "rank"), rows_of(by_window))
+
+
 def test_a_session_ends_only_after_more_than_the_gap(spark):
     gap, start = timedelta(minutes=30), datetime(1969, 12, 31, 23, 20, tzinfo=UTC)
     times = [start, start, start + gap, start + 2 * gap, start + 3 * gap + timedelta(microseconds=1)]

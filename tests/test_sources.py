@@ -186,3 +186,7 @@ def test_a_repeated_or_failed_batch_is_not_folded_twice(spark, tmp_path):
     with pytest.raises(PySparkException):
         sums.upsert(3, failing(batch))
     assert_rows(sums.read(), [("a", 6)])
+    sums.upsert(3, batch)
+    assert_rows(sums.read(), [("a", 9)])
+    with pytest.raises(RuntimeError, match="checkpoint lost"):
+        sums.upsert(1, batch)
