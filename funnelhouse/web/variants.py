@@ -32,7 +32,9 @@ def deduplicate_events(export: DataFrame) -> DataFrame:
 
 
 def merged_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, f"{schemas.EVENTS}, is_provisional boolean, shard_day string", "shard_day")
+    """Its partitions are the export's shards, so rows are written where they are read, without a shuffle."""
+    schema = f"{schemas.EVENTS}, is_provisional boolean, shard_day string"
+    return PartitionedTable(spark, path, schema, "shard_day", rebalance=False)
 
 
 def merge_intraday(export: DataFrame, table: PartitionedTable, period: Period | None = None) -> None:

@@ -4,12 +4,14 @@ import os
 from datetime import timedelta
 from functools import partial
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from funnelhouse.inputs import Inputs
 from funnelhouse.periods import DEFAULT_RUN_DATE
+from funnelhouse.sources.storage import Folder
 from funnelhouse.streaming.checkouts import AbandonedCheckouts
 from funnelhouse.streaming.crm import FirstContacts, LeadProfiles, both_sources
 from funnelhouse.streaming.events import EventsLoad
@@ -59,7 +61,7 @@ def inbox(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_batches_and_a_crash_change_nothing(spark, tmp_path, inbox, name):
+def test_shuffled_batches_and_crashes_change_nothing(spark, tmp_path, inbox, name):
     make_job, source = JOBS[name]
     inbox.deliver_messy_part(0)
     inbox.deliver_messy_part(1)
@@ -77,6 +79,17 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, tmp_path, inbox, nam
 
     inbox.deliver_messy_part(2)
     inbox.deliver_messy_part(3)
+    write_text = Folder.write_text
+
+    def crash_before_publishing(folder, file, content):
+        assert not folder.exists(f"{crashing.table.path}/3"), "a crash between writing files and publishing them"
+        write_text(folder, file, content)
+
+    with patch.object(Folder, "write_text", crash_before_publishing):
+        with pytest.raises(StreamingQueryException, match="publishing"):
+            make_job(spark, str(tmp_path / "job")).catch_up(source(inbox.inputs, 1))
+    assert crashing.table.latest_version() == 2
+
     table = make_job(spark, str(tmp_path / "job")).catch_up(source(inbox.inputs, 1))
     assert crashing.table.latest_version() == 4
     assert_same_table(table.toArrow(), defined(str(inbox.folder), name))
