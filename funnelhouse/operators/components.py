@@ -1,81 +1,53 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into whichever of itself and its neighbours has the smallest hash. That
-shrinks any graph by a constant factor on average, so even a long chain needs only a logarithmic number of
-passes. A pass is aggregations and lookups; no node's neighbours are ever gathered.
+In each pass every node points at its neighbour with the smallest hash, and merges into that neighbour or the
+node it points at in turn, whichever hashes lower. A star collapses at once, and any graph shrinks by a constant
+factor on average, so even a long chain needs only a logarithmic number of passes. A pass is aggregations and
+lookups; no node's neighbours are ever gathered, and graphs of every size take the same way.
 """
 
-from itertools import count
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.skew import fits_broadcast, lookup_join
-from funnelhouse.session import materialise
-
-# Once contraction has left at most this many edges, one task finishes them faster than more passes would.
-FINAL_TASK_EDGES = 250_000
+from funnelhouse.operators.skew import adaptive_join
+from funnelhouse.session import materialise, materialise_measured
 
 
-def connected_components(edges: DataFrame, final_task_edges: int = FINAL_TASK_EDGES) -> DataFrame:
-    """For undirected edges between non-null text ids ``a`` and ``b``: each ``node`` and its ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For undirected edges between non-null ids ``a`` and ``b``: each ``node`` and its ``component``.
 
     A component is named after an arbitrary one of its nodes.
     """
-    passes = []
-    for seed in count():
-        merges = materialise(_choose_merges(edges, seed), "merges")
+    passes: list[DataFrame] = []
+    remaining = None
+    while remaining != 0:
+        merges = materialise(_choose_merges(edges, seed=len(passes)), "merges")
+        edges, remaining = materialise_measured(_contract(edges, merges), "edges", F.count("*"))
         passes.append(merges)
-        edges = materialise(_contract(edges, merges), "edges")
-        remaining = edges.count()
-        if remaining <= final_task_edges:
-            break
 
-    components = materialise(_finish(edges), "components") if remaining else passes.pop()
+    components = passes.pop()
     while passes:
-        components = materialise(_renamed(passes.pop(), ["component"], components), "components")
-    return components
+        components = _renamed(passes.pop(), "component", components)
+    return materialise(components, "components")
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    first_is_lower = F.struct(F.xxhash64(F.lit(seed), "a"), F.col("a").alias("id")) < F.struct(
-        F.xxhash64(F.lit(seed), "b"), F.col("b").alias("id")
-    )
-    lower_end = F.when(first_is_lower, F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "offer"), "offer"))["offer"]
-    return offers.groupBy("node").agg(lowest.alias("component"))
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("id"))
 
+    ends = [F.struct(F.col(one).alias("node"), F.col(other).alias("neighbour")) for one, other in ("ab", "ba")]
+    pointers = edges.select(F.inline(F.array(*ends))).groupBy("node").agg(F.min(ranked("neighbour"))["id"].alias("next"))
+    two_steps = adaptive_join(pointers, pointers.toDF("next", "after_next"), ["next"])
+    return two_steps.select("node", F.least(ranked("next"), ranked("after_next"))["id"].alias("component"))
 
-def _renamed(rows: DataFrame, columns: list[str], merges: DataFrame) -> DataFrame:
-    """Replace the nodes in ``columns`` by what they have merged into, if anything."""
-    few = fits_broadcast(merges)
-    # The old names stay until the end; they keep the rows distinct, which salting relies on.
-    for column in columns:
-        joined = lookup_join(rows, merges.toDF(column, "_merged"), [column], "left", broadcast=few)
-        rows = joined.withColumn(f"_new_{column}", F.coalesce("_merged", column)).drop("_merged")
-    return rows.drop(*columns).withColumnsRenamed({f"_new_{column}": column for column in columns})
+
+def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by what they have merged into, if anything."""
+    joined = adaptive_join(rows, merges.toDF(column, "_merged"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The distinct edges between merged nodes."""
-    between_merged = _renamed(edges, ["a", "b"], merges).where(F.col("a") != F.col("b"))
+    between_merged = _renamed(_renamed(edges, "a", merges), "b", merges).where(F.col("a") != F.col("b"))
     return between_merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find in one task, for edges that have been counted and found few."""
-
-    def label(frame: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(np.concatenate([frame["a"], frame["b"]]), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return edges.groupBy().applyInPandas(label, "node string, component string")

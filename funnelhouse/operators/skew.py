@@ -22,14 +22,23 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
+def adaptive_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has few rows per key, and leave the plan to measured sizes. Null equals null.
+
+    Adaptive execution broadcasts a lookup that turns out small, and otherwise splits the partitions of hot keys.
+    It can only split where both sides have an exchange of their own, which the null-safe keys see to even if
+    the lookup has just been aggregated by them. Unlike `lookup_join`, this reads ``rows`` once.
+    """
+    return _join(rows, lookup, on, how).drop(*map(_twin, on))
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", broadcast: bool = False
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has one row per key. Null equals null.
 
-    The heaviest keys of ``rows`` are counted and salted, and only their lookup rows are replicated.
-    Adaptive execution cannot do this for us: it does not split a join that is fed by, or feeds, an
-    aggregation on the same key, which is how lookups are made and used here.
+    The heaviest keys of ``rows`` are counted and salted, and only their lookup rows are replicated. That
+    costs a pass over ``rows``, and in return spreads a hot key even if a single task produced all of it.
 
     The salt is a hash of the row, so a retried task sends every row where it went before. Exact copies
     share a salt: group them first. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -80,6 +80,13 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialise_measured(rows: DataFrame, purpose: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like `materialise`, and also the value of ``aggregate`` over the rows, taken while they are written."""
+    observation = Observation()
+    stored = materialise(rows.observe(observation, aggregate.alias("value")), purpose)
+    return stored, observation.get["value"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within the block. What a lost executor held is computed again."""

@@ -116,12 +116,11 @@ def test_a_session_ends_only_after_more_than_the_gap(spark):
     assert_rows(sessions.select("session_number", "events"), [(1, 4), (2, 1)])
 
 
-@pytest.mark.parametrize("final_task_edges", [0, 1000])
-def test_components_of_a_chain_a_star_and_a_loop(spark, final_task_edges):
+def test_components_of_a_chain_a_star_and_a_loop(spark):
     chain = [(f"chain {n}", f"chain {n + 1}") for n in range(60)]
     star = [("star", f"star {n}") for n in range(200)]
     edges = spark.createDataFrame([*chain, *star, *star, ("loop", "loop"), ("pair 1", "pair 2")], "a string, b string")
-    members = connected_components(edges, final_task_edges).collect()
+    members = connected_components(edges).collect()
     assert sorted(Counter(component for _, component in members).values()) == [1, 2, 61, 201]
     assert all(node.split()[0] == component.split()[0] for node, component in members)
 
