@@ -1,18 +1,22 @@
 """Words and hashes of Arrow string arrays, for the operators that work on batches inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Tasks work on about this much text at a time, whatever Spark's batch size. A longer document is a slice of its own.
 SLICE_BYTES = 2 * 2**20
 
+_OUTPUT_ROWS = 2048
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,6 +49,19 @@ def text_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_
     return F.arrow_udf(apply, result_type)
 
 
+def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Stream each partition's rows, in order and as tuples, through ``transform``, which makes short rows of them."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        made = iter(transform(given))
+        while chunk := list(islice(made, _OUTPUT_ROWS)):
+            yield pa.record_batch(list(zip(*chunk)), schema=layout)
+
+    return rows.mapInArrow(apply, schema)
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 

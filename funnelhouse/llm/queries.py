@@ -5,15 +5,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.llm import pieces
+from funnelhouse.llm import main_text, pieces, toxicity
 from funnelhouse.llm.decontamination import contamination
 from funnelhouse.llm.frames import store
+from funnelhouse.llm.jaccard_join import near_duplicate_groups
 from funnelhouse.llm.line_dedup import dedup_lines
 from funnelhouse.llm.quality_rules import apply_policy, ledger
+from funnelhouse.llm.substring_dedup import dedup_substrings
 from funnelhouse.llm.token_counts import length_histogram
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
+# A document is predicted to be toxic from this score on.
+TOXIC_SCORE = 0.3
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -24,6 +29,21 @@ def piece_model(path: str | None = None) -> pieces.PieceModel:
     return pieces.load_model(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fixed quarter of the ids are ``held_out`` to measure the model."""
+    docs = read_table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = toxicity.fit(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to runs of 35 words that occur twice, and a digest of what it keeps."""
+    deduplicated = dedup_substrings(read_table(spark, folder, "documents"))
+    return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "spans")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measurements, the rules that it fails, and whether the current policy keeps it."""
     verdicts = apply_policy(store(ledger(read_table(spark, folder, "documents")), "quality-ledger"))
@@ -31,6 +51,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.select(*leading, *verdicts.drop(*leading).columns)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by a Jaccard similarity of 0.8 over five-word shingles."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, with weights learned from the pages that mark their article."""
+    pages = read_table(spark, folder, "pages")
+    extracted = main_text.extract(pages, main_text.fit(main_text.label_by_markup(pages)))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the multi-line chunks that came earlier in the corpus."""
     return dedup_lines(read_table(spark, folder, "documents"))
