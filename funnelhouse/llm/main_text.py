@@ -37,7 +37,7 @@ TAG_COST = 3.25
 
 # What is assumed of a token counts as much as this many labelled ones, and decides for kinds that were never seen.
 _PRIOR_TOKENS = 20
-_ZONE_PRIORS = {ARTICLE: 0.98, BESIDE: 0.05, FURNITURE: 0.01}
+_ZONE_PRIORS = {ARTICLE: 0.98, BESIDE: 0.05, FURNITURE: 1e-6}
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> DataFrame:
