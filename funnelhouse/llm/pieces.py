@@ -9,6 +9,7 @@ is linear in the text. The `sentencepiece` package only reads the model file.
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from math import inf
 from typing import NamedTuple
 
@@ -88,10 +89,13 @@ def decoded(ids: Column | str, model: PieceModel) -> Column:
     def texts(lists: pa.Array) -> Iterator[str]:
         tokens, offsets = _flattened(lists)
         spelt, ends = _bytes_and_offsets(surfaces.take(tokens))
-        for start, stop in zip(ends[offsets[:-1]], ends[offsets[1:]]):
+        controls = ends[1:][np.diff(ends) == 0]
+        for start, stop in pairwise(ends[offsets]):
             # The mark of the first piece was added by the encoder and is not part of the text.
-            skipped = start < stop and is_marked[tokens[np.searchsorted(ends, start, side="right") - 1]]
-            yield _readable(spelt[start + skipped : stop].tobytes())
+            start += start < stop and is_marked[tokens[np.searchsorted(ends, start, side="right") - 1]]
+            # Bytes on either side of a control id do not make one character.
+            cuts = [start, *controls[np.searchsorted(controls, start) : np.searchsorted(controls, stop)], stop]
+            yield "".join(_readable(spelt[first:beyond].tobytes()) for first, beyond in pairwise(cuts))
 
     def decode(lists: pa.Array) -> pa.Array:
         parts = slices(np.diff(_flattened(lists)[1]), SLICE_BYTES // 4)
@@ -105,7 +109,7 @@ def packed(ids: Column | str) -> Column:
 
     def pack(lists: pa.Array) -> pa.Array:
         tokens, offsets = _flattened(lists)
-        rows = (tokens[start:stop].astype("<u4").tobytes() for start, stop in zip(offsets, offsets[1:]))
+        rows = (tokens[start:stop].astype("<u4").tobytes() for start, stop in pairwise(offsets))
         return pa.array(rows, pa.binary(), size=len(lists))
 
     return F.arrow_udf(pack, "binary")(ids)
@@ -206,7 +210,7 @@ class Encoder:
         if token not in self._histories:
             parts, steps = list(self._pieces[token]), []
             while True:
-                scores = [self._model.scores.get(left + right, -inf) for left, right in zip(parts, parts[1:])]
+                scores = [self._model.scores.get(left + right, -inf) for left, right in pairwise(parts)]
                 best = max(scores, default=-inf)
                 steps.append((parts[0], parts[-1], best))
                 if best == -inf:
