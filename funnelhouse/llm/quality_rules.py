@@ -4,6 +4,7 @@ The texts are read once. Policies are masks over the bits, so a new policy, or t
 costs, is answered from the stored ledger alone. Everything is a built-in function, and no text is shuffled.
 """
 
+from collections.abc import Callable
 from enum import IntFlag
 from functools import reduce
 
@@ -49,6 +50,8 @@ _FAILS_WHEN = {
 
 _REPEAT_WINDOW = 3
 
+_Mapping = Callable[[Column], Column]
+
 
 def ledger(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id``, the measurements, and ``failed_rules``, the bits of the rules it fails.
@@ -117,7 +120,7 @@ def _measurements(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": F.when(F.size(words) > _REPEAT_WINDOW, _repeated_words(words)).otherwise(0),
             "n_lines": F.size(lines),
-            "n_letterless_words": F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}"))),
+            "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s[^\s\p{L}]++(?!\S)")),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"\A\s*+[-*•‣◦]\s"))),
             "n_ellipsis_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(4)).rlike(r"(\.{3}|…)\s?\z"))),
@@ -130,18 +133,40 @@ def _measurements(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting a text's windows puts equal ones side by side; their words are then counted once each."""
-    n_windows = F.size(words) - (_REPEAT_WINDOW - 1)
-    windows = F.arrays_zip(*(F.slice(words, shift + 1, n_windows) for shift in range(_REPEAT_WINDOW)))
-    placed = F.arrays_zip(windows.alias("window"), F.sequence(F.lit(1), n_windows).alias("start"))
-
-    def count_covered(ordered: Column) -> Column:
-        def positions(index: Column) -> Column:
-            return F.sequence(ordered[index]["start"], ordered[index]["start"] + (_REPEAT_WINDOW - 1))
+    """Windows are nominated by a hash, and the few nominees compared by their words.
 
-        later = F.sequence(F.lit(1), n_windows - 1)
-        repeats = F.filter(later, lambda index: ordered[index]["window"] == ordered[index - 1]["window"])
-        covered = F.transform(repeats, lambda index: F.concat(positions(index - 1), positions(index)))
-        return F.size(F.array_distinct(F.flatten(covered)))
+    Each key packs a window with its start into one number or text. Structs would cost many times as much here,
+    where expressions are interpreted.
+    """
 
-    return let(F.sort_array(placed), count_covered)
+    def window(start: Column) -> list[Column]:
+        return [words[start + shift] for shift in range(_REPEAT_WINDOW)]
+
+    nominated = _repeated_starts(
+        F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW),
+        key=lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start,
+        window_of=lambda key: F.shiftright(key, 32),
+        start_of=lambda key: key.bitwiseAND(2**31 - 1),
+    )
+    repeated = _repeated_starts(
+        nominated,
+        key=lambda start: F.concat_ws(" ", *window(start), start.cast("string")),
+        window_of=lambda key: F.substring_index(key, " ", _REPEAT_WINDOW),
+        start_of=lambda key: F.substring_index(key, " ", -1),
+    )
+    covered = F.transform(repeated, lambda start: F.array(*(start + shift for shift in range(_REPEAT_WINDOW))))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _repeated_starts(starts: Column, key: _Mapping, window_of: _Mapping, start_of: _Mapping) -> Column:
+    """Those ``starts`` whose key has the same window as another's. Sorting puts such keys side by side."""
+
+    def among(ordered: Column) -> Column:
+        def both_starts(index: Column) -> Column:
+            return F.array(start_of(ordered[index - 1]).cast("int"), start_of(ordered[index]).cast("int"))
+
+        later = F.slice(F.sequence(F.lit(1), F.size(ordered)), 1, F.greatest(F.size(ordered) - 1, F.lit(0)))
+        repeats = F.filter(later, lambda index: window_of(ordered[index]) == window_of(ordered[index - 1]))
+        return F.array_distinct(F.flatten(F.transform(repeats, both_starts)))
+
+    return let(F.sort_array(F.transform(starts, key)), among)
