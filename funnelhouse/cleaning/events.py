@@ -10,7 +10,7 @@ from funnelhouse import schemas
 from funnelhouse.functions.events import is_order, parameter
 from funnelhouse.functions.times import parse_date
 from funnelhouse.operators.parsing import where_parsed
-from funnelhouse.sources.web_export import is_final
+from funnelhouse.sources.web_export import SHARD, is_final
 
 # Column -> its field in traffic_source. Where that is null, the parameter named like the column is used.
 ORIGIN_FIELDS = {"source": "source", "medium": "medium", "campaign": "name"}
@@ -19,14 +19,18 @@ ORIGIN_FIELDS = {"source": "source", "medium": "medium", "campaign": "name"}
 TEXT_PARAMETERS = ("utm_source", "utm_medium", "utm_campaign", "transaction_id", "currency")
 
 
-def flatten_rows(export: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """Flatten the rows whose date is readable, whatever their shard; ``keep`` adds further columns."""
+def _flat_columns() -> list[Column | str]:
+    """The columns of the events table, the date still as text."""
     flat = {name: parameter(name) for name in TEXT_PARAMETERS}
     flat |= {name: F.coalesce(f"traffic_source.{field}", parameter(name)) for name, field in ORIGIN_FIELDS.items()}
     flat["value"] = F.coalesce(parameter("value", "double_value"), parameter("value", "int_value").cast("double"))
     flat["event_ts"] = F.timestamp_micros("event_timestamp")
-    columns = [flat[name].alias(name) if name in flat else name for name in StructType.fromDDL(schemas.EVENTS).names]
-    return where_parsed(export.select(*columns, *keep), "event_date", parse_date(F.col("event_date")))
+    return [flat[name].alias(name) if name in flat else name for name in StructType.fromDDL(schemas.EVENTS).names]
+
+
+def flatten_rows(export: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """Flatten the rows whose date is readable, whatever their shard; ``keep`` adds further columns."""
+    return where_parsed(export.select(*_flat_columns(), *keep), "event_date", parse_date(F.col("event_date")))
 
 
 def flatten_events(export: DataFrame) -> DataFrame:
@@ -34,11 +38,24 @@ def flatten_events(export: DataFrame) -> DataFrame:
     return flatten_rows(export.where(is_final()))
 
 
-def rejected_events(export: DataFrame) -> DataFrame:
-    """The raw rows of final shards that `flatten_events` leaves out, each with its ``reason``."""
-    day = F.col("event_date")
-    reason = F.when(day.isNull(), "missing_date").otherwise("unreadable_date")
-    return export.where(parse_date(day).isNull() & is_final()).withColumn("reason", reason)
+def sift_events(export: DataFrame) -> DataFrame:
+    """All rows of final shards, flattened, for one pass that feeds both the events table and the quarantine.
+
+    A row without a readable date has a null ``event_date``, and carries its raw form and the reason as ``rejected``.
+    """
+    reason = F.when(F.isnull("event_date"), "missing_date").otherwise("unreadable_date").alias("reason")
+    raw = F.struct(*StructType.fromDDL(schemas.WEB_EXPORT).names, reason)
+    dated = export.where(is_final()).withColumn("_date", parse_date(F.col("event_date")))
+    flat = dated.select(*_flat_columns(), SHARD, "_date", F.when(F.isnull("_date"), raw).alias("rejected"))
+    return flat.withColumn("event_date", F.col("_date")).drop("_date")
+
+
+def accepted_events(sifted: DataFrame) -> DataFrame:
+    return sifted.where(F.isnotnull("event_date")).drop("rejected")
+
+
+def rejected_events(sifted: DataFrame) -> DataFrame:
+    return sifted.where(F.isnull("event_date")).select("rejected.*")
 
 
 def purchases(events: DataFrame) -> DataFrame:

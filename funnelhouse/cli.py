@@ -10,16 +10,18 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from funnelhouse import catalog
+from funnelhouse import catalog, schemas
+from funnelhouse.identity import erasure
 from funnelhouse.inputs import EXPORT, Inputs
 from funnelhouse.plans import daily, loads, views
 from funnelhouse.plans.control import RETRY_DELAY
 from funnelhouse.plans.warehouse import Warehouse
 from funnelhouse.session import build_session
+from funnelhouse.sources.deliveries import read_checked
 from funnelhouse.sources.snapshots import CHUNK_ROWS, JdbcConnection, extract_snapshot
 
 # How the optional parameters of a query are read from text, by their type.
-_READERS = {date: date.fromisoformat, str | None: str}
+_READERS = {date: date.fromisoformat, date | None: date.fromisoformat, str | None: str, int: int}
 
 
 def list_queries(_: Namespace) -> None:
@@ -72,24 +74,27 @@ def run_daily(options: Namespace) -> None:
     warehouse = _warehouse(options)
     daily.run_daily(warehouse, sources, options.run_date, options.resume, options.retry_delay)
     if options.store_views:
-        views.store_views(warehouse)
+        views.store_views(warehouse, options.run_date)
 
 
 def catch_up(options: Namespace) -> None:
-    """Do the web loads of a range of run dates, resuming an earlier attempt at the same range."""
+    """Do the web loads of those run dates of a range that have not been finished yet."""
     daily.catch_up(
         _warehouse(options), options.export, options.first, options.last, not options.start_over, options.retry_delay
     )
 
 
+def erase(options: Namespace) -> None:
+    """Carry out erasure requests in all tables of a warehouse, and report what was erased."""
+    warehouse = _existing_warehouse(options)
+    requests = read_checked(warehouse.spark, options.requests, schemas.ERASURE_REQUESTS)
+    _deliver(erasure.erase(warehouse, requests, options.run_date, options.also, not options.start_over), options)
+
+
 def run_sql(options: Namespace) -> None:
     """Answer Spark SQL over the five tables and the three dashboard views."""
-    warehouse = _warehouse(options)
-    if not warehouse.exists():
-        raise SystemExit(f"there is no warehouse at {warehouse.root}")
-    warehouse.register_tables()
-    views.publish_web_views(warehouse, options.as_of)
-    views.publish_crm_view(warehouse, options.as_of)
+    warehouse = _existing_warehouse(options)
+    views.open_all(warehouse, options.as_of)
     _deliver(warehouse.spark.sql(options.statement), options)
 
 
@@ -99,7 +104,14 @@ def _parameters(query: catalog.Query) -> dict[str, type]:
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse)
+    return Warehouse(build_session(), options.warehouse, options.views_in)
+
+
+def _existing_warehouse(options: Namespace) -> Warehouse:
+    warehouse = _warehouse(options)
+    if not warehouse.exists():
+        raise SystemExit(f"there is no warehouse at {warehouse.root}")
+    return warehouse
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -126,6 +138,7 @@ def build_parser() -> ArgumentParser:
 
     stored, retried, shown = (ArgumentParser(add_help=False) for _ in range(3))
     stored.add_argument("--warehouse", required=True, help="root folder of the tables")
+    stored.add_argument("--views-in", metavar="DATABASE", help="catalog database in which the views are published")
     retried.add_argument("--retry-minutes", dest="retry_delay", type=_minutes, default=RETRY_DELAY, metavar="N")
     shown.add_argument("--output", help="new folder for the whole result as Parquet")
     shown.add_argument("--rows", type=int, default=20, help="rows to print when there is no --output")
@@ -169,6 +182,12 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--last", required=True, **day)
     command.add_argument("--start-over", action="store_true")
 
+    command = add("erase", erase, stored, shown)
+    command.add_argument("--requests", required=True, help="Parquet table of erasure requests")
+    command.add_argument("--run-date", default=today, help="default: today in UTC", **day)
+    command.add_argument("--also", action="append", default=[], metavar="TABLE", help="a table outside the warehouse")
+    command.add_argument("--start-over", action="store_true")
+
     command = add("sql", run_sql, stored, shown)
     command.add_argument("statement")
     command.add_argument("--as-of", default=today, help="default: today in UTC", **day)

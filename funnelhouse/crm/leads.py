@@ -19,11 +19,6 @@ def addressable_touches(leads: DataFrame, as_of: date) -> DataFrame:
     return leads.where((F.col("dt_lead_dt") <= as_of) & F.col("email_is_valid"))
 
 
-def common_domains(rows: DataFrame, top: int = 30) -> list[str]:
-    """The most frequent values of the column ``domain``."""
-    return [domain for domain, _ in rows.groupBy("domain").count().orderBy(F.desc("count"), "domain").take(top)]
-
-
 def conversions(enrolments: DataFrame, leads: DataFrame, as_of: date) -> DataFrame:
     """Per lead: ``first_touch_ts``, and ``converted_ts`` of its address's first enrolment from then on."""
     first_touches = (

@@ -8,7 +8,7 @@ from funnelhouse.crm import across_sources, enrolments, first_contact, leads, re
 from funnelhouse.inputs import Inputs
 from funnelhouse.periods import DEFAULT_RUN_DATE, REPORTING_START, Period
 from funnelhouse.session import scratch_folder
-from funnelhouse.sources.tables import write_table
+from funnelhouse.sources.tables import has_table, write_table
 from funnelhouse.web.orders import ledger
 
 
@@ -73,16 +73,15 @@ def unconverted_lead_audience(
     return write_table(audience, export_path or scratch_folder(spark, "audience"))
 
 
-def enrolments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the enrolment register from yesterday's snapshot, merge today's, and return it.
+def enrolments_upsert(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge today's snapshot into the enrolment register, and return it. A new one starts from yesterday's.
 
     One row per business key with its last change. Unlike the daily load, it sees edits and deletions of any age.
     """
-    today = Inputs(spark, data_dir)
-    table = register.register_table(spark, scratch_folder(spark, "register"))
-    for day in (today.previous, today):
-        register.merge_snapshot(table, day.enrolments())
-    return table.read()
+    today, path = Inputs(spark, data_dir), table_path or scratch_folder(spark, "register")
+    if not has_table(spark, path):
+        register.merge_snapshot(path, today.previous.enrolments())
+    return register.merge_snapshot(path, today.enrolments())
 
 
 def enrolments_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

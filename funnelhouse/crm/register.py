@@ -3,26 +3,17 @@
 The daily load only sees its last four dates. This catches edits and deletions of any age.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.ordering import latest
-from funnelhouse.sources.tables import VersionedTable
+from funnelhouse.sources.tables import has_table, read_table, write_table
 
 TRACKED = ("inscricao_ts", "email_hash", "phone_hash", "brand_name")
 
-REGISTER_SCHEMA = """
-    business_key string, inscricao_ts timestamp_ltz, email_hash string, phone_hash string, brand_name string,
-    last_change string
-"""
-
-
-def register_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, REGISTER_SCHEMA)
-
 
-def merge_snapshot(register: VersionedTable, enrolments: DataFrame) -> None:
-    """Merge a cleaned full snapshot into the register; the first one starts it.
+def merge_snapshot(path: str, enrolments: DataFrame) -> DataFrame:
+    """Merge a cleaned full snapshot into the register at ``path`` and return that; the first one starts it.
 
     A key takes the values of its latest application. ``last_change`` becomes ``inserted``, ``updated`` or
     ``deleted``; a deleted key keeps its row, and counts as inserted if it comes back. Merging the same
@@ -30,7 +21,7 @@ def merge_snapshot(register: VersionedTable, enrolments: DataFrame) -> None:
     """
     current = enrolments.dropna(subset="business_key").groupBy("business_key").agg(latest(*TRACKED).alias("new"))
     new = F.struct(*[F.col(f"new.{name}") for name in TRACKED])
-    if not register.exists():
+    if not has_table(enrolments.sparkSession, path):
         merged = current.withColumns({"kept": new, "last_change": F.lit("initial")})
     else:
         stored = F.struct(*TRACKED)
@@ -40,6 +31,6 @@ def merge_snapshot(register: VersionedTable, enrolments: DataFrame) -> None:
             .when(new != stored, "updated")
             .otherwise(F.col("last_change"))
         )
-        merged = register.read().join(current, "business_key", "full")
+        merged = read_table(enrolments.sparkSession, path).join(current, "business_key", "full")
         merged = merged.withColumns({"kept": F.when(F.isnull("new"), stored).otherwise(new), "last_change": change})
-    register.write(merged.select("business_key", "kept.*", "last_change"))
+    return write_table(merged.select("business_key", "kept.*", "last_change"), path)

@@ -29,11 +29,15 @@ def contact_rows(enrolments: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
+def placeholder_keys(links: DataFrame, max_partners: int) -> DataFrame:
+    """Each ``key`` of distinct ``links`` whose ``count`` of partners is above ``max_partners``."""
+    partners = links.select(F.explode(F.array(*KEYS)).alias("key")).groupBy("key").count()
+    return materialise(partners.where(F.col("count") > max_partners), "placeholders")
+
+
 def without_placeholders(contacts: DataFrame, max_partners: int) -> DataFrame:
     """Stored, distinct ``contacts`` with null for each key that is linked to more than ``max_partners`` others."""
-    links = contacts.select(*KEYS).dropna().distinct()
-    partners = links.select(F.explode(F.array(*KEYS)).alias("key")).groupBy("key").count()
-    placeholders = materialise(partners.where(F.col("count") > max_partners), "placeholders")
+    placeholders = placeholder_keys(contacts.select(*KEYS).dropna().distinct(), max_partners)
     few = fits_broadcast(placeholders)
     for key in KEYS:
         marked = lookup_join(contacts, placeholders.toDF(key, "partners"), [key], "left", broadcast=few)

@@ -1,10 +1,15 @@
 """Ready-made identity resolution over an input folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.identity import browsers, people
-from funnelhouse.inputs import Inputs
-from funnelhouse.session import scratch_folder
+from funnelhouse.identity import browsers, erasure, people
+from funnelhouse.inputs import ENROLMENTS, EXPORT, LEADS, Inputs
+from funnelhouse.periods import DEFAULT_RUN_DATE
+from funnelhouse.plans.loads import backfill_all
+from funnelhouse.plans.warehouse import Warehouse
+from funnelhouse.session import in_parallel, scratch_folder
 from funnelhouse.sources.tables import write_table
 
 
@@ -17,14 +22,14 @@ def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.clusters(people.contact_rows(inputs.enrolments(), inputs.leads()))
 
 
-def golden_contact_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def golden_contact_records(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Write and return the master contacts table: one record per person.
 
     It has the name that the person gave most often, their latest address and number, and their activity.
     """
     inputs = Inputs(spark, data_dir)
     records = people.golden_records(people.contact_rows(inputs.enrolments(), inputs.leads()))
-    return write_table(records, scratch_folder(spark, "master-contacts"))
+    return write_table(records, table_path or scratch_folder(spark, "master-contacts"))
 
 
 def email_typo_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +47,19 @@ def visitor_identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per browser. Browsers belong together if a chain of signed-in accounts connects them.
     """
     return browsers.stitch_browsers(Inputs(spark, data_dir).events())
+
+
+def contact_erasure(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Carry out the due erasure requests on a trial warehouse; return the rows erased and left per table and date.
+
+    The input folder is not changed. The ``erase`` command does the same to a real warehouse.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse"))
+    enrolments, leads = inputs.raw_enrolments(), inputs.raw_leads()
+    in_parallel(
+        spark,
+        lambda: backfill_all(warehouse, enrolments, leads, inputs.path(EXPORT)),
+        lambda: write_table(enrolments, warehouse.raw_path(ENROLMENTS)),
+        lambda: write_table(leads, warehouse.raw_path(LEADS)),
+    )
+    return erasure.erase(warehouse, inputs.erasure_requests(), run_date)

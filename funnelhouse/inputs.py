@@ -13,6 +13,7 @@ from funnelhouse.cleaning.events import flatten_events
 from funnelhouse.periods import Period
 from funnelhouse.plans.warehouse import Warehouse, unstamped
 from funnelhouse.sources.arrivals import read_arrivals
+from funnelhouse.sources.deliveries import read_checked
 from funnelhouse.sources.web_export import read_export, stream_export
 
 ENROLMENTS = "crm_enrolments"
@@ -25,6 +26,8 @@ class Inputs:
     """A folder with ``crm_enrolments.parquet``, ``crm_leads.parquet`` and ``ga_events.parquet``.
 
     Each may be a file or a folder, and may have a ``_prev`` twin that holds the same source a day earlier.
+    Some queries also read ``ad_spend.parquet`` or ``erasure_requests.parquet``. A table that lacks a declared
+    field is refused.
 
     The folder may instead be the root of a `Warehouse`. Cleaned rows then come from its tables, which spares
     a report the cleaning and lets it skip dates.
@@ -42,32 +45,38 @@ class Inputs:
         return f"{self.folder}/{table}{self.suffix}.parquet"
 
     def raw_enrolments(self) -> DataFrame:
-        return self.spark.read.schema(schemas.RAW_ENROLMENTS).parquet(self.path(ENROLMENTS))
+        return read_checked(self.spark, self.path(ENROLMENTS), schemas.RAW_ENROLMENTS)
 
     def raw_leads(self) -> DataFrame:
-        return self.spark.read.schema(schemas.RAW_LEADS).parquet(self.path(LEADS))
+        return read_checked(self.spark, self.path(LEADS), schemas.RAW_LEADS)
+
+    def ad_spend(self) -> DataFrame:
+        return read_checked(self.spark, self.path("ad_spend"), schemas.AD_SPEND)
+
+    def erasure_requests(self) -> DataFrame:
+        return read_checked(self.spark, self.path("erasure_requests"), schemas.ERASURE_REQUESTS)
 
     def export(self, shards: Period | None = None) -> DataFrame:
         return read_export(self.spark, self.path(EXPORT), shards)
 
     @cached_property
-    def _warehouse(self) -> Warehouse | None:
+    def warehouse(self) -> Warehouse | None:
         warehouse = Warehouse(self.spark, self.folder)
         return warehouse if not self.suffix and warehouse.exists() else None
 
     def enrolments(self) -> DataFrame:
-        if self._warehouse:
-            return unstamped(self._warehouse.enrolments.read())
+        if self.warehouse:
+            return unstamped(self.warehouse.enrolments.read())
         return clean_enrolments(self.raw_enrolments())
 
     def leads(self) -> DataFrame:
-        if self._warehouse:
-            return unstamped(self._warehouse.leads.read())
+        if self.warehouse:
+            return unstamped(self.warehouse.leads.read())
         return clean_leads(self.raw_leads())
 
     def events(self) -> DataFrame:
-        if self._warehouse:
-            return unstamped(self._warehouse.events.read())
+        if self.warehouse:
+            return unstamped(self.warehouse.events.read())
         return flatten_events(self.export())
 
     def enrolments_stream(self, files_per_batch: int | None = None) -> DataFrame:

@@ -22,10 +22,14 @@ PASSES = 200
 
 @dataclass(frozen=True)
 class MatchWeights:
-    """``prior`` plus a pair's weights, ``by_field[field][level]``, is the binary log of its odds to be a match."""
+    """``prior`` plus a pair's weights, ``by_field[field][level]``, is the binary log of its odds to be a match.
+
+    ``by_chance[field][level]`` is how often strangers agree at that level.
+    """
 
     prior: float
     by_field: list[list[float]]
+    by_chance: list[list[float]]
 
     @classmethod
     def fit(cls, pairs: np.ndarray) -> MatchWeights:
@@ -35,12 +39,12 @@ class MatchWeights:
         for _ in range(PASSES):
             by_chance = pairs - matches
             prior = np.log2((matches.sum() + 1) / (by_chance.sum() + 1))
-            weights = [_field_weights(matches, by_chance, field) for field in range(pairs.ndim)]
+            weights, chances = zip(*(_field_weights(matches, by_chance, field) for field in range(pairs.ndim)))
             matches = pairs / (1 + np.exp2(-prior - reduce(np.add.outer, weights)))
-        return cls(round(float(prior), 6), np.round(weights, 6).tolist())
+        return cls(round(float(prior), 6), np.round(weights, 6).tolist(), np.array(chances).tolist())
 
 
-def _field_weights(matches: np.ndarray, by_chance: np.ndarray, field: int) -> np.ndarray:
+def _field_weights(matches: np.ndarray, by_chance: np.ndarray, field: int) -> tuple[np.ndarray, np.ndarray]:
     """A missing value weighs nothing, and no level weighs less than being different."""
     known = np.arange(len(LEVELS)) != MISSING
 
@@ -49,8 +53,9 @@ def _field_weights(matches: np.ndarray, by_chance: np.ndarray, field: int) -> np
         return counts / counts.sum()
 
     expected = EXPECTED_OF_MATCHES[known]
-    weights = np.zeros(len(LEVELS))
-    weights[known] = np.log2(shares(matches, expected) / shares(by_chance, expected[::-1]))
+    weights, chances = np.zeros(len(LEVELS)), np.ones(len(LEVELS))
+    chances[known] = shares(by_chance, expected[::-1])
+    weights[known] = np.log2(shares(matches, expected) / chances[known])
     weights[CLOSE] = weights[CLOSE:].min()
     weights[DIFFERENT] = weights.min()
-    return weights
+    return weights, chances

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.contacts import brand_label
 from funnelhouse.functions.numbers import total
-from funnelhouse.periods import Period
 from funnelhouse.session import materialise
 
-HISTORY_WEEKS = 12
 BASELINE_WEEKS = 4
 
-# In the level, each week weighs this much of the week after it.
+# All earlier dates count. In the level and in the weekday shares, a week weighs this much of the week after it.
 LEVEL_DECAY = 0.6
+WEEKDAY_DECAY = 0.9
 
 # The share of the recent weekly growth that is expected to go on.
 TREND_DAMPING = 0.5
@@ -28,21 +27,26 @@ PRIOR_ENROLMENTS = 100
 
 
 def _counts_per_brand(enrolments: DataFrame, last_known: date, horizon_days: int) -> DataFrame:
-    """Arrays of counts: ``weeks`` back from ``last_known``, ``weekdays`` in those weeks, and the days ``ahead``."""
+    """The weekly ``level``, and arrays of counts: recent ``weeks``, faded ``weekdays``, and the days ``ahead``."""
     age = F.datediff(F.lit(last_known), "inscricao_dt")
+    week = F.when(age >= 0, F.floor(age / 7))
 
-    def counts(position: Column, length: int) -> Column:
-        return F.array(*[total(F.when(position == index, F.col("count"))) for index in range(length)])
+    def counts(position: Column, length: int, weight: Column | int = 1) -> Column:
+        return F.array(*[total(F.when(position == index, F.col("count") * weight)) for index in range(length)])
+
+    def faded(decay: float) -> Column:
+        # Decimals add up to the same sum in any order.
+        return F.pow(F.lit(decay), week).cast("decimal(13, 12)")
 
-    dates = Period.ending(last_known + timedelta(days=horizon_days), HISTORY_WEEKS * 7 + horizon_days)
     return (
-        enrolments.where(dates.contains("inscricao_dt"))
+        enrolments.where(F.col("inscricao_dt") <= last_known + timedelta(days=horizon_days))
         .groupBy(brand_label(), "inscricao_dt")
         .count()
         .groupBy("brand_name")
         .agg(
-            counts(F.floor(age / 7), HISTORY_WEEKS).alias("weeks"),
-            counts(F.when(age >= 0, F.weekday("inscricao_dt")), 7).alias("weekdays"),
+            (total(F.col("count") * faded(LEVEL_DECAY)) * (1 - LEVEL_DECAY)).alias("level"),
+            counts(week, BASELINE_WEEKS).alias("weeks"),
+            counts(F.weekday("inscricao_dt"), 7, faded(WEEKDAY_DECAY)).cast("array<double>").alias("weekdays"),
             counts(-age - 1, horizon_days).alias("ahead"),
         )
     )
@@ -67,9 +71,7 @@ def forecast_enrolments(enrolments: DataFrame, last_known: date, horizon_days: i
         ],
     ).first()
 
-    weights = [LEVEL_DECAY**week for week in range(HISTORY_WEEKS)]
-    level = sum(F.col("weeks")[week] * weight for week, weight in enumerate(weights)) / sum(weights)
-    level_age = sum((week + 0.5) * weight for week, weight in enumerate(weights)) / sum(weights)
+    level, level_age = F.col("level"), 0.5 + LEVEL_DECAY / (1 - LEVEL_DECAY)
     weekly_growth = (last_fortnight / fortnight_before) ** (TREND_DAMPING / 2)
     trend = F.pow(F.lit(weekly_growth), level_age + F.col("day") / 7)
     weekday, weekday_prior = F.weekday("forecast_date"), PRIOR_ENROLMENTS * 7

@@ -1,21 +1,24 @@
 """How likely a new lead is to enrol within 30 days, judged by its first form alone."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.crm.leads import addressable_touches, common_domains, converted_within, with_conversions
+from funnelhouse.crm.leads import addressable_touches, converted_within, with_conversions
 from funnelhouse.functions.contacts import email_domain
 from funnelhouse.functions.ordering import earliest
 from funnelhouse.functions.times import DAY, HOUR, utc_date
-from funnelhouse.models.logistic import Features, LogisticModel
+from funnelhouse.models.logistic import WEIGHT_DECIMALS, Features, LogisticModel
+from funnelhouse.operators.skew import adaptive_join
 from funnelhouse.periods import Period
-from funnelhouse.session import in_parallel, materialise
+from funnelhouse.session import materialise
 
 HOURS_PER_BAND = 3
 
+# A domain's rate is shrunk as if it had this many more conversions, all as expected from the forms.
+PRIOR_CONVERSIONS = 2
+
 
 def first_forms(enrolments: DataFrame, leads: DataFrame, as_of: date) -> DataFrame:
     """Per lead: what its first touch shows, and whether it ``converted_30d``. Ties go to the fuller form."""
@@ -40,31 +43,30 @@ def first_forms(enrolments: DataFrame, leads: DataFrame, as_of: date) -> DataFra
     )
 
 
-def form_features(domains: Sequence[str]) -> Features:
-    """Each of ``domains`` gets a weight of its own; all others share the intercept."""
+def form_features() -> Features:
     band = F.floor(F.pmod(F.unix_micros("first_touch_ts"), F.lit(DAY)) / (HOURS_PER_BAND * HOUR))
     return {
         "lacks_phone": F.col("lacks_phone"),
         "lacks_surname": F.col("lacks_surname"),
         "weekend": F.weekday("first_date") >= 5,
         **{f"from {n * HOURS_PER_BAND}:00 UTC": band == n for n in range(24 // HOURS_PER_BAND)},
-        **{f"@{domain}": F.col("domain") == domain for domain in domains},
     }
 
 
-def score_leads(enrolments: DataFrame, leads: DataFrame, train_before: date, scored: Period, as_of: date) -> DataFrame:
-    """Learn from the leads first seen before ``train_before``, and score those first seen in ``scored``.
+def score_leads(enrolments: DataFrame, leads: DataFrame, training: Period, scored: Period, as_of: date) -> DataFrame:
+    """Learn from the leads first seen in ``training``, and score those first seen in ``scored``.
 
-    Touches reach further back than enrolments. Leads older than the first one known to have converted
-    would all look like failures, so training starts there.
+    Begin ``training`` no earlier than the enrolments do, or the leads before them will all look like failures.
+    A regression weighs the form, and every e-mail domain then shifts the odds by its own smoothed rate.
     """
-    forms = materialise(first_forms(enrolments, leads, as_of), "first-forms")
-    earlier = forms.where(F.col("first_date") < train_before)
-    first_success = earlier.where("converted_30d").agg(F.min("first_date"))
-    domains, (history_starts,) = in_parallel(forms.sparkSession, lambda: common_domains(earlier), first_success.first)
-    features = form_features(domains)
-    examples = earlier.where(F.col("first_date") >= history_starts) if history_starts else earlier
+    forms, features = materialise(first_forms(enrolments, leads, as_of), "first-forms"), form_features()
+    examples = forms.where(training.contains("first_date"))
     model = LogisticModel.fit(examples, features, F.col("converted_30d"))
-    return forms.where(scored.contains("first_date")).select(
-        "email_hash", "first_touch_ts", "converted_30d", model.probability(features).alias("score")
+    observed, expected = F.count_if("converted_30d"), F.sum(model.probability(features))
+    shift = F.round(F.log((observed + PRIOR_CONVERSIONS) / (expected + PRIOR_CONVERSIONS)), WEIGHT_DECIMALS)
+    domains = examples.groupBy("domain").agg(shift.alias("shift"))
+    return adaptive_join(forms.where(scored.contains("first_date")), domains, ["domain"], "left").select(
+        "email_hash", "first_touch_ts", "converted_30d", model.probability(
+            features, F.zeroifnull("shift")
+        ).alias("score")
     )

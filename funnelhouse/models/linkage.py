@@ -1,163 +1,125 @@
 """Linking enrolments to leads with which they share no exact key.
 
 Every enrolment is weighed against every lead, yet no pair is formed, because a pair's weight depends only
-on how its fields agree. Leads are counted under each subset of their fields (a cube). An enrolment then asks,
-for each way of agreeing with it, how many leads do so. That takes the place of blocking: nothing is missed,
-and a common name costs no more than a rare one.
+on how its fields agree. Leads are counted under each way of describing them, a field by its full value, by its
+core or not at all (a cube). An enrolment then asks, for each way of agreeing with it, how many leads and people
+do so. That takes the place of blocking: nothing is missed, and a common name costs no more than a rare one.
 """
 
-import re
-import unicodedata
-from itertools import product
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.crm.leads import common_domains
-from funnelhouse.functions.contacts import email_domain
-from funnelhouse.functions.text import empty_if_null
+from funnelhouse.functions.text import fingerprint
 from funnelhouse.models.agreement import CLOSE, DIFFERENT, LEVELS, MISSING, SAME, MatchWeights
-from funnelhouse.operators.skew import lookup_join
+from funnelhouse.models.records import ENROLMENT, FIELDS, HASHES, PLACEHOLDER_NAMES, comparable_records
+from funnelhouse.operators.skew import adaptive_join
 from funnelhouse.operators.typos import one_edit_pairs
-from funnelhouse.session import in_parallel, materialise
+from funnelhouse.session import materialise
 
-HASHES = ("email_hash", "phone_hash")
-ENROLMENT = ("business_key", "inscricao_ts", *HASHES)
-FIELDS = ("name", "email", "phone")
+_CORES = [f"{field}_core" for field in FIELDS]
 _LEVEL_COLUMNS = [f"{field}_level" for field in FIELDS]
 
-# These count as close when one edit apart. Phone numbers are too dense for that to mean anything.
-TEXT_FIELDS = ("name", "email")
-
-# Stands for any value of a field; folding removes it from real ones.
-ANYTHING = "*"
-
-# A mailbox or phone number given under more names than this is a placeholder, and counts as missing.
-PLACEHOLDER_NAMES = 20
-
-# The digits that remain whether or not the country code, area code and mobile prefix were typed.
-SUBSCRIBER_DIGITS = 8
-
-ACCENTED_LETTERS = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
-
-
-def _folded(text: Column, kept: str) -> Column:
-    plain_letters = "".join(unicodedata.normalize("NFD", letter)[0] for letter in ACCENTED_LETTERS)
-    unaccented = F.translate(F.lower(empty_if_null(text)), ACCENTED_LETTERS, plain_letters)
-    return F.regexp_replace(unaccented, f"[^{kept}]", "")
+# These are close also when one edit apart. Phone numbers are too dense for that to mean anything.
+_TEXT_CORES = ("name_core", "email_core")
 
+# A description of a field is one of these marks, the first two followed by the value.
+_FULL, _CORE, _ANYTHING = "=", "~", "*"
 
-def _comparable_fields(domains: list[str]) -> list[Column]:
-    """First and last name, mailbox and subscriber number of a cleaned row; empty text where unusable.
 
-    Where the @ was left out, the mailbox ends before one of the known ``domains``.
-    """
-    address, known_ending = F.col("email_normalized"), f"({'|'.join(map(re.escape, domains))})$"
-    mailbox = F.when(address.contains("@"), F.substring_index(address, "@", 1))
-    lone_word_or_middle_names = r"^\S*$|(?<= ).* "
-    return [
-        F.regexp_replace(F.trim(_folded(F.col("name_clean"), "a-z ")), lone_word_or_middle_names, "").alias("name"),
-        _folded(mailbox.otherwise(F.regexp_replace(address, known_ending, "")), "a-z0-9").alias("email"),
-        F.regexp_extract("phone_digits", f"[0-9]{{{SUBSCRIBER_DIGITS}}}$", 0).alias("phone"),
-    ]
-
-
-def link_records(enrolments: DataFrame, leads: DataFrame, min_probability: float = 0.5) -> DataFrame:
+def link_records(
+    enrolments: DataFrame, leads: DataFrame, min_probability: float = 0.5, placeholder_names: int = PLACEHOLDER_NAMES
+) -> DataFrame:
     """The likeliest lead of each enrolment whose e-mail and phone hashes no lead has, placeholders aside.
 
-    Each link shows how the three fields agree, its ``match_weight`` and ``match_probability``, and how many
-    leads fit equally well (``tied_leads``); of those, ``lead_sk`` is the smallest.
+    Each link shows how the three fields agree: ``same`` in full, or ``close`` in their cores. Its ``match_weight``
+    falls with the number of people who share an agreeing value, and its ``match_probability`` also with every other
+    person who fits. Of the ``tied_leads`` that fit equally well, ``lead_sk`` is the smallest.
     """
-    fields = _comparable_fields(common_domains(leads.where("email_is_valid").select(email_domain())))
-    applicants, known = in_parallel(
-        enrolments.sparkSession,
-        lambda: materialise(enrolments.select(*ENROLMENT, *fields).distinct(), "applicants"),
-        lambda: materialise(leads.select("lead_sk", *HASHES, *fields).distinct(), "known-leads"),
-    )
-    applicants = applicants.withColumn("applicant", F.xxhash64(*ENROLMENT))
-    described = materialise(_describe(applicants, _remarks(applicants, known)), "described-applicants")
+    records = comparable_records(enrolments, leads, placeholder_names)
+    known = records.dropna(subset="lead_sk")
+    applicants = records.where(F.isnull("lead_sk")).withColumn("applicant", fingerprint(*ENROLMENT))
+    described = materialise(_describe(applicants, _options(records)), "described-applicants")
     answers = materialise(agreeing_leads(described, known), "link-answers")
-    links = _best_links(answers.where(~F.col("has_exact_key")), MatchWeights.fit(count_pairs(answers)), min_probability)
-    return applicants.select("applicant", *ENROLMENT).distinct().join(links, "applicant").drop("applicant")
+    weight = _weight(weights := MatchWeights.fit(count_pairs(answers)), known.select("person").distinct().count())
+    links = _best_links(answers.where(~F.col("has_exact_key")).withColumn("match_weight", weight), weights.prior)
+    likely = links.where(F.col("match_probability") > min_probability)
+    return applicants.select("applicant", *ENROLMENT).distinct().join(likely, "applicant").drop("applicant")
 
 
-def _remarks(applicants: DataFrame, known: DataFrame) -> DataFrame:
-    """Per ``field`` and ``value`` of the applicants: ``is_placeholder``, ``in_leads``, and its ``neighbours`` there."""
+def _option(level: Column | int, sought: Column, people: Column | int = 0) -> Column:
+    """One way of agreeing in a field: the description ``sought`` among the leads, and how many ``people`` fit it."""
+    return F.struct(F.lit(level).alias("level"), sought.alias("sought"), F.lit(people).cast("bigint").alias("people"))
 
-    def cells(records: DataFrame, is_lead: bool) -> DataFrame:
-        marked = records.withColumns({"holder": F.xxhash64("name"), "is_lead": F.lit(is_lead)})
-        return marked.unpivot(["holder", "is_lead"], [*FIELDS, *HASHES], "field", "value")
 
-    holders = F.count_distinct(F.when(F.col("field").isin("email", "phone"), F.col("holder")))
+def _options(records: DataFrame) -> DataFrame:
+    """Per ``field`` and ``value`` of the applicants, the ``options`` of agreeing with it that some lead takes."""
     values = (
-        cells(applicants, False)
-        .unionByName(cells(known, True))
+        records.unpivot("person", [*FIELDS, *_CORES, *HASHES], "field", "value")
+        .where(F.col("value") != "")
+        .distinct()
         .groupBy("field", "value")
-        .agg(
-            ((F.col("value") == "") | (holders > PLACEHOLDER_NAMES)).alias("is_placeholder"),
-            F.bool_or(~F.col("is_lead")).alias("in_enrolments"),
-            F.bool_or("is_lead").alias("in_leads"),
-        )
-        .where(F.col("in_enrolments") | F.col("field").isin(*TEXT_FIELDS))
+        .agg(F.count("person").alias("people"), F.bool_or(F.isnull("person")).alias("is_sought"))
     )
-    values = materialise(values, "link-values")
-    texts = values.where(~F.col("is_placeholder") & F.col("field").isin(*TEXT_FIELDS))
-    sought = texts.where("in_enrolments").select("field", "value")
-    offered = texts.where("in_leads").select(F.col("field").alias("lead_field"), F.col("value").alias("neighbour"))
-    # A folded text has at most some seventy neighbours per character.
-    neighbours = (
-        one_edit_pairs(sought, "value", offered, "neighbour")
-        .where(F.col("field") == F.col("lead_field"))
-        .groupBy("field", "value")
-        .agg(F.collect_list("neighbour").alias("neighbours"))
-    )
-    return values.where("in_enrolments").join(neighbours, ["field", "value"], "left")
+    values = materialise(values.where(F.col("is_sought") | F.col("field").isin(*_TEXT_CORES)), "link-values")
+    texts = values.where(F.col("field").isin(*_TEXT_CORES))
+    offered = texts.where("people > 0").selectExpr("field AS lead_field", "value AS found", "people")
+    neighbours = one_edit_pairs(texts.where("is_sought").select("field", "value"), "value", offered, "found")
+    equals = values.where("is_sought AND people > 0").selectExpr("field", "value", "value AS found", "people")
 
+    is_core = F.col("field").isin(_CORES)
+    sought = F.concat(F.when(is_core, _CORE).otherwise(_FULL), "found")
+    option = _option(F.when(is_core, CLOSE).otherwise(SAME), sought, F.col("people"))
+    found = equals.unionByName(neighbours.where("field = lead_field").select(equals.columns))
+    # A text has no more neighbours than twice its length times the size of the alphabet.
+    return found.groupBy("field", "value").agg(F.collect_list(option).alias("options"))
 
-def _describe(applicants: DataFrame, remarks: DataFrame) -> DataFrame:
-    """Per applicant: ``has_exact_key``, and each field as its value followed by its neighbours, null if missing."""
+
+def _describe(applicants: DataFrame, options: DataFrame) -> DataFrame:
+    """Per applicant and spelling of their name: ``has_exact_key``, and per field all options of agreeing with it."""
 
     def cell(field: str, value: Column) -> Column:
-        return F.max(F.when(F.col("field") == field, value))
+        return F.first(F.when(F.col("field") == field, value), ignorenulls=True)
 
-    is_given = ~F.col("is_placeholder")
-    spellings = F.when(is_given, F.concat(F.array("value"), F.coalesce(F.sort_array("neighbours"), F.array())))
-    by_email, by_phone = (cell(key, is_given) & cell(f"{key}_hash", F.col("in_leads")) for key in ("email", "phone"))
-    cells = applicants.withColumn("spelling", F.xxhash64("name")).unpivot(
-        ["applicant", "spelling"], [*FIELDS, *HASHES], "field", "value"
-    )
+    def all_options(field: str) -> Column:
+        agreeing = [F.coalesce(cell(name, F.col("options")), F.array()) for name in (field, f"{field}_core")]
+        unknown = F.when(cell(field, is_given), _FULL).otherwise(_ANYTHING)
+        return F.concat(F.array(_option(DIFFERENT, F.lit(_ANYTHING)), _option(MISSING, unknown)), *agreeing)
+
+    is_given, is_known = F.col("value") != "", F.isnotnull("options")
+    by_email, by_phone = (cell(key, is_given) & cell(f"{key}_hash", is_known) for key in ("email", "phone"))
+    spellings = applicants.withColumn("spelling", F.col("name"))
+    cells = spellings.unpivot(["applicant", "spelling"], [*FIELDS, *_CORES, *HASHES], "field", "value")
     return (
-        lookup_join(cells, remarks, ["field", "value"])
+        adaptive_join(cells, options, ["field", "value"], "left")
         .groupBy("applicant", "spelling")
-        .agg((by_email | by_phone).alias("has_exact_key"), *[cell(field, spellings).alias(field) for field in FIELDS])
+        .agg((by_email | by_phone).alias("has_exact_key"), *(all_options(field).alias(field) for field in FIELDS))
         .drop("spelling")
     )
 
 
 def agreeing_leads(applicants: DataFrame, known: DataFrame) -> DataFrame:
-    """Per applicant and combination of ``<field>_level``: how many ``leads`` agree so, and the smallest ``lead_sk``.
+    """Per applicant and combination of ``<field>_level``: the ``leads`` and ``people`` that agree so, and the first.
 
-    At the level "different" the field is left open, so those counts include the leads that do agree in it.
+    The levels are nested. "Different" leaves a field open and so takes in all leads, and "close" takes in "same".
     """
-    anything = F.lit(ANYTHING)
-    level = F.coalesce(F.get(F.lit([DIFFERENT, MISSING, SAME]), F.col("pos")), F.lit(CLOSE))
     for field in FIELDS:
-        sought = F.coalesce(F.concat(F.array(anything, F.lit("")), field), F.array(anything, anything))
-        applicants = (
-            applicants.select("*", F.posexplode(sought))
-            .withColumns({field: F.col("col"), f"{field}_level": level})
-            .drop("pos", "col")
-        )
-    questions = applicants.withColumn("question", F.xxhash64(*FIELDS)).drop(*FIELDS)
-
-    subsets = product(*[(F.col(field), anything) for field in FIELDS])
+        options = F.inline(field).alias(f"{field}_level", field, f"{field}_people")
+        applicants = applicants.select(*applicants.drop(field).columns, options)
+        core = F.when(F.col(f"{field}_core") != "", F.concat(F.lit(_CORE), f"{field}_core"))
+        known = known.withColumn(field, F.explode(F.array(F.concat(F.lit(_FULL), field), core, F.lit(_ANYTHING))))
+        known = known.dropna(subset=field)
     counted = (
-        known.select("lead_sk", F.explode(F.array(*[F.xxhash64(*subset) for subset in subsets])).alias("question"))
-        .groupBy("question")
+        known.groupBy(*FIELDS, "person")
         .agg(F.count("*").alias("leads"), F.min(F.unhex("lead_sk")).alias("lead_sk"))
+        .groupBy(*FIELDS)
+        .agg(
+            F.sum("leads").alias("leads"),
+            F.count("*").alias("people"),
+            F.min(F.struct("lead_sk", "person")).alias("first"),
+        )
     )
-    return lookup_join(questions, counted, ["question"]).drop("question")
+    return adaptive_join(applicants, counted.hint("merge"), FIELDS).drop(*FIELDS)
 
 
 def count_pairs(answers: DataFrame) -> np.ndarray:
@@ -167,26 +129,41 @@ def count_pairs(answers: DataFrame) -> np.ndarray:
         pairs[tuple(levels)] = count
     for axis in range(pairs.ndim):
         by_level = np.moveaxis(pairs, axis, 0)
-        by_level[DIFFERENT] -= by_level[[MISSING, CLOSE, SAME]].sum(axis=0)
+        by_level[DIFFERENT] -= by_level[MISSING] + by_level[CLOSE]
+        by_level[CLOSE] -= by_level[SAME]
     return pairs.clip(min=0)
 
 
-def _best_links(answers: DataFrame, weights: MatchWeights, min_probability: float) -> DataFrame:
-    """In an enrolment's heaviest answer the open fields do differ, or another answer would be heavier still."""
-    weight = sum(F.get(F.lit(by_level), level) for by_level, level in zip(weights.by_field, _LEVEL_COLUMNS))
+def _weight(weights: MatchWeights, n_people: int) -> Column:
+    """Each further person who has a value adds their share of all people to the chance of agreeing on it by luck."""
+
+    def of_field(field: str, by_level: list[float], chances: list[float]) -> Column:
+        level, others = F.col(f"{field}_level"), F.greatest(F.col(f"{field}_people") - 1, F.lit(0))
+        commonness = F.log2(1 + others / (max(n_people, 1) * F.get(F.lit(chances), level)))
+        # Agreeing on however common a value still beats not agreeing.
+        return F.greatest(F.get(F.lit(by_level), level) - commonness, by_level[DIFFERENT] + level * 1e-6)
+
+    return sum(map(of_field, FIELDS, weights.by_field, weights.by_chance))
+
+
+def _best_links(answers: DataFrame, prior: float) -> DataFrame:
+    """In a lead's heaviest answer the open fields do differ, or another answer would be heavier still."""
     details = [
-        F.lower(F.hex("lead_sk")).alias("lead_sk"),
+        (-F.col("match_weight")).alias("rank"),
+        (-sum(map(F.col, _LEVEL_COLUMNS))).alias("vagueness"),
+        F.lower(F.hex("first.lead_sk")).alias("lead_sk"),
         *[F.get(F.lit(list(LEVELS)), f"{field}_level").alias(f"{field}_agreement") for field in FIELDS],
         "match_weight",
-        "match_probability",
         F.col("leads").alias("tied_leads"),
+        F.col("people").alias("tied_people"),
     ]
+    odds = F.pow(F.lit(2.0), F.col("best.match_weight") + prior)
     return (
-        answers.withColumn("match_weight", weight)
-        .withColumn("match_probability", 1 / (1 + F.pow(F.lit(2.0), -F.col("match_weight") - weights.prior)))
-        .where((F.col("match_probability") >= min_probability) & (F.greatest(*_LEVEL_COLUMNS) >= CLOSE))
+        answers.where(F.greatest(*_LEVEL_COLUMNS) >= CLOSE)
+        .groupBy("applicant", "first.person")
+        .agg(F.min(F.struct(*details)).alias("best"))
         .groupBy("applicant")
-        .agg(F.min(F.struct((-F.col("match_weight")).alias("rank"), *details)).alias("best"))
-        .select("applicant", "best.*")
-        .drop("rank")
+        .agg(F.min("best").alias("best"), F.sum(odds * F.col("best.tied_people")).alias("all_odds"))
+        .select("applicant", "best.*", (odds / (1 + F.col("all_odds"))).alias("match_probability"))
+        .drop("rank", "vagueness")
     )

@@ -48,7 +48,7 @@ class LogisticModel:
         weights = [round(float(weight), WEIGHT_DECIMALS) for weight in fitted.coefficients.toArray()]
         return cls(round(fitted.intercept, WEIGHT_DECIMALS), dict(zip(features, weights)))
 
-    def probability(self, features: Features) -> Column:
-        """The score as a plain expression, which works on streams as well."""
+    def probability(self, features: Features, offset: Column | float = 0.0) -> Column:
+        """The score as a plain expression, which works on streams as well. ``offset`` is added to its log odds."""
         terms = (_as_number(features[name]) * weight for name, weight in self.weights.items())
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept) + offset)))

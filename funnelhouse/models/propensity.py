@@ -67,9 +67,12 @@ def activity_features() -> Features:
     }
 
 
-def score_visitors(events: DataFrame, cutoff: date) -> DataFrame:
-    """Score the `prospects` of ``cutoff``, learning from earlier cutoffs whose outcome was known by then."""
-    cutoffs = [cutoff - HORIZON * earlier for earlier in range(TRAINING_CUTOFFS + 1)]
+def score_visitors(events: DataFrame, cutoff: date, training_cutoffs: int = TRAINING_CUTOFFS) -> DataFrame:
+    """Score the `prospects` of ``cutoff``, learning from earlier cutoffs whose outcome was known by then.
+
+    There are ``training_cutoffs`` of those, a fortnight apart. More give more examples, but of an older season.
+    """
+    cutoffs = [cutoff - HORIZON * earlier for earlier in range(training_cutoffs + 1)]
     rows, features = materialise(prospects(events, cutoffs), "prospects"), activity_features()
     model = LogisticModel.fit(rows.where(F.col("cutoff") < cutoff), features, F.col("purchased_14d"), penalty=0.25)
     return rows.where(F.col("cutoff") == cutoff).select(

@@ -9,28 +9,38 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.inputs import Inputs
-from funnelhouse.models import forecast, lead_score, linkage, propensity, segments
-from funnelhouse.periods import DEFAULT_RUN_DATE, Period
+from funnelhouse.models import forecast, lead_score, linkage, media_mix, propensity, segments
+from funnelhouse.periods import DEFAULT_RUN_DATE, REPORTING_START, Period
 
+# The CRM has kept enrolments since this date; its lead touches go further back.
+ENROLMENTS_KEPT_SINCE = date(2024, 4, 1)
 
-def lead_conversion_score(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+
+def lead_conversion_score(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, train_from: date = ENROLMENTS_KEPT_SINCE
+) -> DataFrame:
     """The chance of each of last month's new leads to enrol within 30 days.
 
-    Training stops a month before that month, which is the time that its leads need to show their outcome.
+    Training starts at ``train_from``, since older leads' enrolments are not on record. It stops a month before the
+    scored month, which is the time that its leads need to show their outcome.
     """
     inputs, scored = Inputs(spark, data_dir), Period.month_before(as_of)
-    train_before = Period.month_before(scored.first).first
-    return lead_score.score_leads(inputs.enrolments(), inputs.leads(), train_before, scored, as_of)
+    training = Period(train_from, Period.month_before(scored.first).first - timedelta(days=1))
+    return lead_score.score_leads(inputs.enrolments(), inputs.leads(), training, scored, as_of)
 
 
 def visitor_purchase_propensity(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_RUN_DATE - propensity.HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = DEFAULT_RUN_DATE - propensity.HORIZON,
+    training_cutoffs: int = propensity.TRAINING_CUTOFFS,
 ) -> DataFrame:
     """The chance of each recent visitor without a purchase to buy in the two weeks after ``cutoff``.
 
-    It ranks visitors for remarketing. Only events up to the cutoff go into a score.
+    It ranks visitors for remarketing. Only events up to the cutoff go into a score, which is learned from the
+    visitors of ``training_cutoffs`` earlier fortnights.
     """
-    return propensity.score_visitors(Inputs(spark, data_dir).events(), cutoff)
+    return propensity.score_visitors(Inputs(spark, data_dir).events(), cutoff, training_cutoffs)
 
 
 def enrolment_forecast(
@@ -52,3 +62,12 @@ def learned_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest lead of each enrolment that exact matching misses, by learned match weights."""
     inputs = Inputs(spark, data_dir)
     return linkage.link_records(inputs.enrolments(), inputs.leads())
+
+
+def media_mix_model(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """How many of each day's enrolments the calendar and each channel's spend explain.
+
+    Unlike attribution, this sees the enrolments that the site never tracked. The last two weeks are held out.
+    """
+    inputs, period = Inputs(spark, data_dir), Period(REPORTING_START, as_of)
+    return media_mix.explain_enrolments(inputs.ad_spend(), inputs.enrolments(), period, as_of - timedelta(days=14))

@@ -2,9 +2,13 @@
 
 Visitors with the same counts are one weighted point, which shrinks billions of them to a small table.
 MLlib's k-means ignores weights when it picks its first centres, and so spends them on rare bots; it cannot
-be given others from Python. Here the commonest points propose centres, and passes over all points refine them.
+be given others from Python. Here every step of k-means++ and of Lloyd's method is one aggregation over all
+points, which serves several independent attempts at once.
 """
 
+import json
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,61 +34,69 @@ COUNTS = {
     "purchases": PURCHASE,
 }
 
-PROPOSING_POINTS = 2000
-PROPOSALS = 10
-MAX_PASSES = 20
+ATTEMPTS = 4
+MAX_PASSES = 100
 
-# Refinement stops once no centre moves further than this along any axis.
+# An attempt has settled once no centre moves further than this along any axis.
 SETTLED = 0.01
 
+Centres = list[list[float]]
+
 
-def segment_visitors(events: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
+def segment_visitors(events: DataFrame, segments: int = 6, seed: int = 0, max_passes: int = MAX_PASSES) -> DataFrame:
     """Each visitor's event counts and ``segment``. Segments are numbered from the least active."""
     counts = [F.count_if(is_named(event)).alias(name) for name, event in COUNTS.items()]
     visitors = materialise(events.where(has_visitor()).groupBy(VISITOR).agg(*counts), "visitor-counts")
-    points = materialise(visitors.groupBy(*COUNTS).count(), "visitor-points")
-
-    commonest = np.array(points.orderBy(F.desc("count"), *COUNTS).take(PROPOSING_POINTS), dtype=float)
-    if not len(commonest):
-        return visitors.withColumn("segment", F.lit(0))
-    centres = _propose_centres(np.log1p(commonest[:, :-1]), commonest[:, -1], segments, np.random.default_rng(seed))
-    for _ in range(MAX_PASSES):
-        centres, before = _move_centres(points, centres), centres
-        if centres.shape == before.shape and np.allclose(centres, before, rtol=0, atol=SETTLED):
-            break
-    return visitors.withColumn("segment", _nearest(centres[centres.sum(axis=1).argsort()]))
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> Column:
-        """The squared distance less the point's own squared length, which is the same for every centre."""
-        return float(centre @ centre) - 2 * sum(F.log1p(name) * x for name, x in zip(COUNTS, centre.tolist()))
-
-    distances = F.array(*map(distance, centres))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _move_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """One of Lloyd's steps over all points. A centre that attracts none is given up."""
-    means = [F.sum(F.log1p(name) * F.col("count")) / F.sum("count") for name in COUNTS]
-    moved = points.groupBy(_nearest(centres).alias("segment")).agg(*means).collect()
-    return np.array(sorted(moved))[:, 1:].round(9)
-
-
-def _propose_centres(points: np.ndarray, weights: np.ndarray, wanted: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ runs over a bounded set of weighted points."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def propose() -> np.ndarray:
-        centres, chances = points[:0], weights
-        while len(centres) < min(wanted, len(points)):
-            centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
-            chances = weights * distances(centres).min(axis=1)
-        for _ in range(MAX_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            centres = np.array([np.average(points[nearest == n], 0, weights[nearest == n]) for n in np.unique(nearest)])
-        return centres
-
-    return min((propose() for _ in range(PROPOSALS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    located = visitors.withColumn("point", F.array(*map(F.log1p, COUNTS)))
+    points = materialise(located.groupBy("point").count(), "visitor-points")
+    centres = sorted(fit_centres(points, segments, seed, max_passes), key=sum)
+    return _with_nearest(located, [centres]).select(*visitors.columns, "segment")
+
+
+def fit_centres(points: DataFrame, wanted: int, seed: int = 0, max_passes: int = MAX_PASSES) -> Centres:
+    """The centres of the best attempt, for distinct ``point``s with a ``count``. Warns if they have not settled."""
+    attempts = _seeds(points, wanted, seed)
+    if not attempts[0]:
+        return []
+    axes = range(len(attempts[0][0]))
+    mean = F.array(*(F.round(F.sum(F.col("point")[axis] * F.col("count")) / F.sum("count"), 9) for axis in axes))
+    spread = F.round(F.sum(F.col("distance") * F.col("count")), 6)
+    for _ in range(max_passes):
+        before, attempts, spreads = attempts, [[] for _ in attempts], np.zeros(ATTEMPTS)
+        moved = _with_nearest(points, before).groupBy("attempt", "segment").agg(mean, spread)
+        # A centre that attracts no point is given up.
+        for attempt, _, centre, own_spread in sorted(moved.collect()):
+            attempts[attempt].append(centre)
+            spreads[attempt] += own_spread
+        new, old = attempts[spreads.argmin()], before[spreads.argmin()]
+        if len(new) == len(old) and np.allclose(new, old, rtol=0, atol=SETTLED):
+            return new
+    warnings.warn(f"the segments had not settled after {max_passes} passes", RuntimeWarning, stacklevel=2)
+    return new
+
+
+def _seeds(points: DataFrame, wanted: int, seed: int) -> list[Centres]:
+    """Each centre is drawn from all points, by weight times squared distance, as the winner of an exponential race."""
+    attempts: list[Centres] = [[] for _ in range(ATTEMPTS)]
+    for step in range(wanted):
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(step), "attempt", "point"), F.lit(2**52)) + 1) / 2**52
+        rate = F.col("count") * F.coalesce("distance", F.lit(1.0))
+        contenders = _with_nearest(points, attempts).where(rate > 0)
+        for attempt, point in contenders.groupBy("attempt").agg(F.min_by("point", -F.log(uniform) / rate)).collect():
+            attempts[attempt].append(point)
+    return attempts
+
+
+def _with_nearest(points: DataFrame, attempts: list[Centres]) -> DataFrame:
+    """A row per point and ``attempt``, with the nearest centre as ``segment`` and the squared ``distance`` to it."""
+
+    def squared_distance(centre: Column) -> Column:
+        gaps = F.zip_with("point", centre, lambda one, other: one - other)
+        return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
+
+    all_centres = F.from_json(F.lit(json.dumps(attempts)), "array<array<array<double>>>")
+    distances = F.transform(all_centres, lambda centres: F.transform(centres, squared_distance))
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return points.select("*", F.posexplode(distances).alias("attempt", "distances")).withColumns(
+        {"segment": nearest.cast("int"), "distance": F.array_min("distances")}
+    )

@@ -36,7 +36,8 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("id"))
 
     ends = [F.struct(F.col(one).alias("node"), F.col(other).alias("neighbour")) for one, other in ("ab", "ba")]
-    pointers = edges.select(F.inline(F.array(*ends))).groupBy("node").agg(F.min(ranked("neighbour"))["id"].alias("next"))
+    both_ways = edges.select(F.inline(F.array(*ends)))
+    pointers = both_ways.groupBy("node").agg(F.min(ranked("neighbour"))["id"].alias("next"))
     two_steps = adaptive_join(pointers, pointers.toDF("next", "after_next"), ["next"])
     return two_steps.select("node", F.least(ranked("next"), ranked("after_next"))["id"].alias("component"))
 

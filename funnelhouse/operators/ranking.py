@@ -2,21 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.skew import lookup_join
+from funnelhouse.operators.skew import adaptive_join
 from funnelhouse.session import materialise
 
+# Ranges are even in the square root, so that rates up to 1 have this many and the small ones the narrowest.
+_RANGES_PER_ROOT = 10_000
+
 
 def with_rank(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of the key's rows with a greater ``column``.
 
-    A ranking window would sort a key's whole long tail in one task. Here it sees one row per distinct value,
-    and counts have few of those: n things can be shared out in at most sqrt(2n) different amounts.
+    A ranking window would sort a key's whole long tail in one task. Here equal values are counted first, and one
+    window sees the values of one narrow range, and another a row per range. ``column`` must not be negative.
     """
     rows = materialise(rows, "unranked")
-    greater = Window.partitionBy(*keys).orderBy(F.desc(column)).rowsBetween(Window.unboundedPreceding, -1)
-    rank = (F.zeroifnull(F.sum("count").over(greater)) + 1).cast("int")
-    ranks = rows.groupBy(*keys, column).count().select(*keys, column, rank.alias(name))
-    return lookup_join(rows, ranks, [*keys, column])
+    value_range = F.floor(F.sqrt(column) * _RANGES_PER_ROOT).alias("_range")
+    counts = rows.groupBy(*keys, column).count().select("*", value_range)
+
+    def rows_above(partition: Sequence[str], order: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*partition).orderBy(F.desc(order))) - F.col("count")
+
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("count").alias("count"))
+    ranges = ranges.select(*keys, "_range", rows_above(keys, "_range").alias("_above"))
+    rank = (F.col("_above") + rows_above([*keys, "_range"], column) + 1).cast("int")
+    ranks = adaptive_join(counts, ranges, [*keys, "_range"]).select(*keys, column, rank.alias(name))
+    return adaptive_join(rows, ranks, [*keys, column])

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
+from itertools import groupby
 
 from funnelhouse import schemas
 from funnelhouse.inputs import ENROLMENTS, EXPORT, LEADS, Inputs
@@ -19,6 +20,7 @@ from funnelhouse.sources.snapshots import (
     load_raw_table,
     read_raw_table,
 )
+from funnelhouse.sources.storage import Folder
 
 
 @dataclass(frozen=True)
@@ -71,13 +73,9 @@ def run_daily(
                 lambda: load(ENROLMENTS, sources.enrolments, schemas.RAW_ENROLMENTS, loads.load_enrolments),
                 lambda: load(LEADS, sources.leads, schemas.RAW_LEADS, loads.load_leads),
             )
-            run.attempt("crm_view", views.publish_crm_view, warehouse, run_date)
 
-        def web_side() -> None:
-            _load_web_tables(run, warehouse, sources.export_path, run_date)
-            run.attempt("web_views", views.publish_web_views, warehouse, run_date)
-
-        in_parallel(warehouse.spark, web_side, crm_side)
+        in_parallel(warehouse.spark, lambda: _load_web_tables(run, warehouse, sources.export_path, run_date), crm_side)
+        run.attempt("views", views.publish, warehouse, run_date)
 
 
 def catch_up(
@@ -92,16 +90,33 @@ def catch_up(
     """Do the web loads of each run date in order, as if each had run on time.
 
     Consecutive runs overwrite most of each other's dates, so up to ``runs_per_pass`` are done as one pass
-    that reads each shard and writes each date once. Each finished load is recorded.
+    that reads each shard and writes each date once.
 
-    Called again with the same dates, it carries on where it stopped; ``resume=False`` starts over.
+    The warehouse records each finished run date, of daily runs too. Those are not done again, whatever range they
+    were part of, and what they loaded is not overwritten by the runs before them. ``resume=False`` does all anew.
     """
     if first_run_date > last_run_date:
         raise ValueError(f"the first run date, {first_run_date}, is after the last, {last_run_date}")
     with only_active_run(warehouse):
-        run = Run(warehouse, f"catch-up/{first_run_date}_{last_run_date}", resume, retry_delay)
-        for run_dates in Period(first_run_date, last_run_date).split(runs_per_pass):
-            _load_web_tables(run, warehouse, export_path, run_dates.last, since=run_dates.first)
+        asked, finished = Period(first_run_date, last_run_date), finished_run_dates(warehouse)
+        if not resume:
+            finished -= set(asked)
+        for is_finished, stretch in groupby(asked, key=finished.__contains__):
+            dates = list(stretch)
+            for run_dates in [] if is_finished else Period(dates[0], dates[-1]).split(runs_per_pass):
+                owned_by_later = [loads.web_window(later).first for later in finished if later > run_dates.last]
+                through = min([run_dates.last, *(first - timedelta(days=1) for first in owned_by_later)])
+                run = Run(warehouse, f"catch-up/{run_dates.first}_{run_dates.last}", resume, retry_delay)
+                _load_web_tables(run, warehouse, export_path, run_dates.last, run_dates.first, through)
+
+
+def finished_run_dates(warehouse: Warehouse) -> set[date]:
+    """The run dates whose three web loads have all been done."""
+    return {date.fromisoformat(name) for name in _finished_runs(warehouse).names() if name[0].isdigit()}
+
+
+def _finished_runs(warehouse: Warehouse) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.runs_path}/finished")
 
 
 def _load_crm_table(
@@ -113,8 +128,11 @@ def _load_crm_table(
     run.step(f"{name}_clean", lambda: load(warehouse, read_raw_table(spark, raw, schema), run_date))
 
 
-def _load_web_tables(run: Run, warehouse: Warehouse, export: str, run_date: date, since: date | None = None) -> None:
-    runs = f"{since}_to_{run_date}" if since else str(run_date)
-    run.step(f"events_{runs}", loads.load_events, warehouse, export, run_date, since)
-    run.step(f"purchases_{runs}", loads.load_purchases, warehouse, run_date, since)
-    run.step(f"channel_funnel_{runs}", loads.load_channel_funnel, warehouse, run_date, since)
+def _load_web_tables(
+    run: Run, warehouse: Warehouse, export: str, run_date: date, since: date | None = None, through: date | None = None
+) -> None:
+    run.step("events", partial(loads.load_events, through=through), warehouse, export, run_date, since)
+    run.step("purchases", partial(loads.load_purchases, through=through), warehouse, run_date, since)
+    run.step("channel_funnel", partial(loads.load_channel_funnel, through=through), warehouse, run_date, since)
+    for finished in Period(since or run_date, run_date):
+        _finished_runs(warehouse).write_text(str(finished), "")

@@ -3,7 +3,8 @@
 A backfill rebuilds a table for all dates. A daily load replaces only the last few dates, which picks up
 rows that arrived late or were corrected, and leaves older dates alone. Both can be repeated safely.
 
-Given ``since``, a web load leaves in one pass what the runs from that date on would have left in turn.
+Given ``since``, a web load leaves in one pass what the runs from that date on would have left in turn. Given
+``through``, it spares the dates after that one, which a later run has replaced already.
 """
 
 import logging
@@ -14,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.cleaning.crm import clean_enrolments, clean_leads, rejected_enrolments
-from funnelhouse.cleaning.events import flatten_events, flatten_rows, purchases, rejected_events
+from funnelhouse.cleaning.events import accepted_events, purchases, rejected_events, sift_events
 from funnelhouse.functions.times import parse_compact_date
 from funnelhouse.periods import Period
 from funnelhouse.plans.warehouse import Warehouse, stamped
-from funnelhouse.session import in_parallel
+from funnelhouse.session import cached, in_parallel
 from funnelhouse.sources.tables import write_table
 from funnelhouse.sources.web_export import SHARD, read_export, shard_names
 from funnelhouse.web.funnel import channel_funnel, funnel_input
@@ -36,9 +37,9 @@ def crm_window(run_date: date) -> Period:
     return Period.ending(run_date, CRM_RELOAD_DATES)
 
 
-def web_window(run_date: date, since: date | None = None) -> Period:
+def web_window(run_date: date, since: date | None = None, through: date | None = None) -> Period:
     """The dates that the run of ``run_date`` replaces, together with the runs from ``since`` on."""
-    return Period(since or run_date, run_date).extended_back(WEB_RELOAD_DATES - 1)
+    return Period(since or run_date, through or run_date).extended_back(WEB_RELOAD_DATES - 1)
 
 
 def _read_by_last_run(run_date: date) -> Column:
@@ -86,35 +87,32 @@ def load_leads(warehouse: Warehouse, raw: DataFrame, run_date: date) -> None:
 
 
 def backfill_events(warehouse: Warehouse, export_path: str) -> None:
-    export = read_export(warehouse.spark, export_path)
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.events.overwrite(stamped(flatten_events(export))),
-        lambda: warehouse.rejected_events.overwrite(rejected_events(export)),
-    )
+    with cached(sift_events(read_export(warehouse.spark, export_path))) as sifted:
+        warehouse.events.overwrite(stamped(accepted_events(sifted)))
+        warehouse.rejected_events.overwrite(rejected_events(sifted))
 
 
-def load_events(warehouse: Warehouse, export_path: str, run_date: date, since: date | None = None) -> int:
-    """Reload the window from the window's shards; return how many of their rows have no readable date."""
-    window = web_window(run_date, since)
-    export = read_export(warehouse.spark, export_path, window)
-    events = flatten_rows(export, keep=[SHARD]).where(_read_by_last_run(run_date)) if since else flatten_rows(export)
-
-    def quarantine() -> int:
-        warehouse.rejected_events.replace(rejected_events(export), shard_names(window))
-        return _reported(warehouse.rejected_events.read(shard_names(window)), "events")
-
-    _, rejected = in_parallel(warehouse.spark, lambda: warehouse.events.replace(stamped(events), window), quarantine)
-    return rejected
+def load_events(
+    warehouse: Warehouse, export_path: str, run_date: date, since: date | None = None, through: date | None = None
+) -> int:
+    """Reload the window from the window's shards, which are read once; return how many rows have no readable date."""
+    shards = web_window(run_date, since)
+    with cached(sift_events(read_export(warehouse.spark, export_path, shards))) as sifted:
+        events = accepted_events(sifted).where(_read_by_last_run(run_date) if since else F.lit(True))
+        warehouse.events.replace(stamped(events), web_window(run_date, since, through))
+        warehouse.rejected_events.replace(rejected_events(sifted), shard_names(shards))
+    return _reported(warehouse.rejected_events.read(shard_names(shards)), "events")
 
 
 def backfill_purchases(warehouse: Warehouse, events: DataFrame) -> None:
     warehouse.purchases.overwrite(stamped(purchases(events)))
 
 
-def load_purchases(warehouse: Warehouse, run_date: date, since: date | None = None) -> None:
+def load_purchases(
+    warehouse: Warehouse, run_date: date, since: date | None = None, through: date | None = None
+) -> None:
     """Reload the window from the events table."""
-    window = web_window(run_date, since)
+    window = web_window(run_date, since, through)
     warehouse.purchases.replace(stamped(purchases(warehouse.events.read(window))), window)
 
 
@@ -122,9 +120,11 @@ def backfill_channel_funnel(warehouse: Warehouse, events: DataFrame) -> None:
     warehouse.channel_funnel.overwrite(stamped(channel_funnel(events)))
 
 
-def load_channel_funnel(warehouse: Warehouse, run_date: date, since: date | None = None) -> None:
+def load_channel_funnel(
+    warehouse: Warehouse, run_date: date, since: date | None = None, through: date | None = None
+) -> None:
     """Recompute the window from the events and purchases tables."""
-    window = web_window(run_date, since)
+    window = web_window(run_date, since, through)
     counted = funnel_input(warehouse.events.read(window), warehouse.purchases.read(window))
     warehouse.channel_funnel.replace(stamped(channel_funnel(counted)), window)
 

@@ -1,24 +1,30 @@
 """Ready-made runs of the warehouse jobs over an input folder.
 
 Each builds a warehouse of its own in the shared scratch space and returns what it holds afterwards. The
-daily jobs start from tables backfilled from the previous day's inputs.
+daily jobs start from tables backfilled from the previous day's inputs. Given a warehouse in place of an input
+folder, a view reads that warehouse's tables and builds nothing.
 """
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.cleaning.events import purchases
 from funnelhouse.functions.events import VISITOR
 from funnelhouse.functions.numbers import total
 from funnelhouse.inputs import EXPORT, Inputs
 from funnelhouse.periods import DEFAULT_RUN_DATE, Period
-from funnelhouse.plans import daily, drill, loads, views
+from funnelhouse.plans import daily, drill, loads, refresh_drill, views
 from funnelhouse.plans.warehouse import Warehouse, unstamped
 from funnelhouse.session import in_parallel, scratch_folder
-from funnelhouse.web.funnel import channel_funnel
+
+# A label, a date, a volume and a figure of each view.
+_MAIN_FIGURES = {
+    views.PAID_CHANNELS_VIEW: ("channel", "event_dt", "sessions", "conv_rate_users_30d"),
+    views.TOP_CHANNELS_VIEW: ("channel", "NULL", "users", "double(replace(conv_rate_users_pct, '%'))"),
+    views.LEAD_TIME_VIEW: ("brand_name", "NULL", "converted_leads", "avg_hours_lead_to_inscricao"),
+}
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:
@@ -139,8 +145,11 @@ def paid_channel_conversion_view(spark: SparkSession, data_dir: str) -> DataFram
 
     One row per date and channel with over 200 sessions; on quieter days a rate is mostly noise.
     """
-    events = Inputs(spark, data_dir).events()
-    return views.create_paid_channels_view(events, purchases(events))
+    inputs, warehouse = _open(spark, data_dir)
+    if not inputs.warehouse:
+        loads.backfill_events(warehouse, inputs.path(EXPORT))
+        loads.backfill_purchases(warehouse, warehouse.events.read())
+    return views.open_view(inputs.warehouse or warehouse, views.PAID_CHANNELS_VIEW, DEFAULT_RUN_DATE)
 
 
 def top_channels_view(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -148,7 +157,10 @@ def top_channels_view(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
 
     The rate is text and is ranked as text, as the dashboard has always shown it.
     """
-    return views.create_top_channels_view(channel_funnel(Inputs(spark, data_dir).events()), as_of)
+    inputs, warehouse = _open(spark, data_dir)
+    if not inputs.warehouse:
+        loads.backfill_channel_funnel(warehouse, inputs.events())
+    return views.open_view(inputs.warehouse or warehouse, views.TOP_CHANNELS_VIEW, as_of)
 
 
 def lead_to_enrolment_time_view(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -156,8 +168,57 @@ def lead_to_enrolment_time_view(spark: SparkSession, data_dir: str, as_of: date
 
     It covers the last 90 days' enrolments, and tells how long before an intake campaigns have to start.
     """
-    inputs = Inputs(spark, data_dir)
-    return views.create_lead_time_view(inputs.enrolments(), inputs.leads(), as_of)
+    inputs, warehouse = _open(spark, data_dir)
+    if not inputs.warehouse:
+        in_parallel(
+            spark,
+            lambda: loads.backfill_enrolments(warehouse, inputs.raw_enrolments()),
+            lambda: loads.backfill_leads(warehouse, inputs.raw_leads()),
+        )
+    return views.open_view(inputs.warehouse or warehouse, views.LEAD_TIME_VIEW, as_of)
+
+
+def live_dashboard_views(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Publish the views once; return their main figures before the daily loads, and from another session after them.
+
+    This shows that a dashboard follows the loads and the as-of date without anything being published again.
+    """
+    sources, warehouse = _as_of_yesterday(spark, data_dir)
+    today = Inputs(spark, data_dir)
+
+    def reading(reader: SparkSession, phase: str) -> DataFrame:
+        parts = [
+            reader.table(views.published_name(warehouse, view)).selectExpr(f"'{phase}'", f"'{view}'", *figures)
+            for view, figures in _MAIN_FIGURES.items()
+        ]
+        return reduce(DataFrame.union, parts).toDF("phase", "view_name", "label", "event_dt", "volume", "figure")
+
+    def load_web_tables() -> None:
+        loads.load_events(warehouse, sources.export_path, run_date)
+        loads.load_purchases(warehouse, run_date)
+        loads.load_channel_funnel(warehouse, run_date)
+
+    readings = scratch_folder(spark, "view-readings")
+    views.publish(warehouse, run_date - timedelta(days=1))
+    reading(spark, "before").write.parquet(readings)
+    in_parallel(
+        spark,
+        load_web_tables,
+        lambda: loads.load_enrolments(warehouse, today.raw_enrolments(), run_date),
+        lambda: loads.load_leads(warehouse, today.raw_leads(), run_date),
+    )
+    views.set_as_of(warehouse, run_date)
+    reading(spark.newSession(), "after").write.mode("append").parquet(readings)
+    return spark.read.parquet(readings)
+
+
+def guarded_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the extract and three backfills renamed, incomplete, interrupted and reordered deliveries.
+
+    One row per attempt, with its outcome and what the target held afterwards. Only the last may change a target.
+    """
+    inputs, warehouse = _open(spark, data_dir)
+    return refresh_drill.rehearse_bad_deliveries(warehouse, inputs)
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -167,7 +228,7 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_D
 
     def check(name: str, control: Column) -> DataFrame:
         table = warehouse.clean_tables().get(name)
-        rows = table.read() if table else spark.table(name)
+        rows = table.read() if table else spark.table(views.published_name(warehouse, name))
         return rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"), control.alias("check_total"))
 
     checks = [

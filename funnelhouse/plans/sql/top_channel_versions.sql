@@ -3,7 +3,7 @@ WITH totals AS (
     SELECT version, channel, sum(users)::BIGINT AS users, sum(purchasers)::BIGINT AS purchasers,
            ((20000 * sum(purchasers) + sum(users)) // nullif(2 * sum(users), 0))::BIGINT AS basis_points
     FROM funnel_versions
-    WHERE event_dt BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'
+    WHERE event_dt + (version = 'yesterday')::INT BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'
     GROUP BY version, channel
 )
 SELECT version, channel, users, purchasers,

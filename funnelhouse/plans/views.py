@@ -1,16 +1,22 @@
-"""The three dashboard views. Each ``create_`` function creates or replaces its view and returns it."""
+"""The three dashboard views, as SQL over the stored tables.
+
+A view names its tables by their folders. Spark resolves those afresh for every query and prunes their dates, so
+each reader sees every finished load, also one made by another application. A catalog table would not do: each
+session keeps its own list of such a table's files until that very session refreshes it.
+"""
 
 from datetime import date
+from string import Template
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from funnelhouse.crm.first_contact import enrolment_period, first_contacts, touch_period, waiting_seconds
-from funnelhouse.functions.numbers import hundredths, percent_text, ratio
+from funnelhouse.crm.first_contact import ENROLMENT_LOOK_BACK_DAYS, TOUCH_LOOK_BACK_DAYS
+from funnelhouse.functions.contacts import EMPTY_HASH, UNKNOWN_BRAND
+from funnelhouse.functions.events import SESSION_START
 from funnelhouse.periods import REPORTING_START, Period
 from funnelhouse.plans.warehouse import Warehouse
 from funnelhouse.sources.tables import write_table
-from funnelhouse.web.funnel import channel_funnel, funnel_input
 
 PAID_CHANNELS_VIEW = "paid_channel_conversion_view"
 TOP_CHANNELS_VIEW = "top_channels_view"
@@ -22,89 +28,153 @@ PAID_PLATFORMS = "facebook|fb|meta|instagram|tiktok|google|gads"
 # The label of the row that totals all brands.
 ALL_BRANDS = "Others"
 
-
-def _as_view(rows: DataFrame, name: str) -> DataFrame:
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+RANKING_LOOK_BACK_DAYS = 30
 
 
-def create_paid_channels_view(
-    events: DataFrame,
-    purchases: DataFrame,
-    since: date = REPORTING_START,
-    sessions_above: int = 200,
-    platforms: str = PAID_PLATFORMS,
-) -> DataFrame:
-    """Daily and rolling 30-day conversion of paid channels on their busy days.
+def ranking_period(as_of: date) -> Period:
+    return Period(as_of, as_of).extended_back(RANKING_LOOK_BACK_DAYS)
 
-    Quiet days are dropped first, so they add nothing to the rolling rates either.
-    """
-    is_paid = F.lower("channel").rlike(platforms)
-    last_30_days = Window.partitionBy("channel").orderBy(F.unix_date("event_dt")).rangeBetween(-29, 0)
 
-    def rolling(part: str, whole: str) -> Column:
-        return ratio(F.sum(part).over(last_30_days), F.sum(whole).over(last_30_days))
+def _recent(day: str, look_back_days: int) -> str:
+    return f"{day} >= date_sub($as_of, {look_back_days}) AND {day} <= $as_of"
 
-    funnel = channel_funnel(funnel_input(events, purchases).where(F.col("event_date") >= since))
-    rates = funnel.where(is_paid & (F.col("sessions") > sessions_above)).select(
-        "*",
-        rolling("purchasers", "users").alias("conv_rate_users_30d"),
-        rolling("orders", "sessions").alias("conv_rate_sessions_30d"),
-    )
-    return _as_view(rates, PAID_CHANNELS_VIEW)
 
+def _hundredths(dividend: str, divisor: str) -> str:
+    """A quotient of integers in hundredths, halves rounded up, where no binary fraction can tip them."""
+    return f"((CAST({dividend} AS DECIMAL(30, 0)) * 200 + {divisor}) DIV (nullif({divisor}, 0) * 2))"
 
-def ranking_period(as_of: date) -> Period:
-    return Period(as_of, as_of).extended_back(30)
 
+def paid_channels_sql(since: date = REPORTING_START, sessions_above: int = 200, platforms: str = PAID_PLATFORMS) -> str:
+    """Daily and rolling 30-day conversion of paid channels on their busy days.
 
-def create_top_channels_view(funnel: DataFrame, as_of: date, top: int = 20, numeric_order: bool = False) -> DataFrame:
+    Quiet days are dropped first, so they add nothing to the rolling rates either. Members are part of the first
+    grouping's key, which spreads a dominant channel over all tasks.
+    """
+    return f"""
+        WITH members AS (
+            SELECT event_date AS event_dt, source || '/' || medium AS channel, role, member, count(*) AS n
+            FROM (
+                SELECT event_date, source, medium, 'user' AS role, user_pseudo_id AS member
+                FROM $events WHERE event_name = '{SESSION_START}'
+                UNION ALL
+                SELECT event_date, source, medium, stack(2, 'purchaser', user_pseudo_id, 'order', transaction_id)
+                FROM $purchases)
+            WHERE event_date >= DATE '{since}' AND lower(source || '/' || medium) RLIKE r'{platforms}'
+            GROUP BY ALL
+        ), days AS (
+            SELECT event_dt, channel, sum(if(role = 'user', n, 0)) AS sessions,
+                   count(member) FILTER (WHERE role = 'user') AS users,
+                   count(member) FILTER (WHERE role = 'purchaser') AS purchasers,
+                   count(member) FILTER (WHERE role = 'order') AS orders
+            FROM members GROUP BY ALL
+        )
+        SELECT *, try_divide(purchasers, users) AS conv_rate_users, try_divide(orders, sessions) AS conv_rate_sessions,
+               try_divide(sum(purchasers) OVER recent, sum(users) OVER recent) AS conv_rate_users_30d,
+               try_divide(sum(orders) OVER recent, sum(sessions) OVER recent) AS conv_rate_sessions_30d
+        FROM days WHERE sessions > {sessions_above}
+        WINDOW recent AS (PARTITION BY channel ORDER BY unix_date(event_dt) RANGE 29 PRECEDING)"""
+
+
+def top_channels_sql(top: int = 20, numeric_order: bool = False) -> str:
     """The channels ranked first by user conversion over 31 dates; a visitor counts once per day.
 
     The dashboard ranks by the rate's text, which puts ``9.50%`` above ``10.00%``. Pass ``numeric_order``
     to rank by its value.
     """
-    rate = ratio("purchasers", "users") if numeric_order else F.col("conv_rate_users_pct")
-    ranked = (
-        funnel.where(ranking_period(as_of).contains("event_dt"))
-        .groupBy("channel")
-        .agg(F.sum("users").alias("users"), F.sum("purchasers").alias("purchasers"))
-        .withColumn("conv_rate_users_pct", percent_text(F.col("purchasers"), F.col("users")))
-        .orderBy(rate.desc_nulls_last(), F.desc("purchasers"), F.asc_nulls_last("channel"))
-    )
-    return _as_view(ranked.limit(top), TOP_CHANNELS_VIEW)
-
-
-def create_lead_time_view(
-    enrolments: DataFrame, leads: DataFrame, as_of: date, match_missing: bool = True
-) -> DataFrame:
-    """Mean and approximate median hours from first contact to enrolment, per brand and over all brands.
-
-    The median comes from a sketch of bounded size and is always one of the waits.
-    """
-    waits = first_contacts(enrolments, leads, as_of, match_missing).withColumn("wait", waiting_seconds())
-    mean = hundredths(F.sum(F.col("wait").cast("decimal(18,0)")), F.count("*") * 3600)
-    median = hundredths(F.percentile_approx("wait", 0.5), F.lit(3600))
-    figures = [
-        F.count("*").alias("converted_leads"),
-        (mean / 100).alias("avg_hours_lead_to_inscricao"),
-        (median / 100).alias("median_hours_lead_to_inscricao"),
-    ]
-    overall = waits.agg(F.lit(ALL_BRANDS).alias("brand_name"), *figures)
-    return _as_view(waits.groupBy("brand_name").agg(*figures).unionByName(overall), LEAD_TIME_VIEW)
-
+    rate = "try_divide(purchasers, users)" if numeric_order else "conv_rate_users_pct"
+    percent = f"CAST({_hundredths('purchasers * 100', 'users')} * 0.01 AS STRING) || '%'"
+    return f"""
+        SELECT *, {percent} AS conv_rate_users_pct
+        FROM (
+            SELECT channel, sum(users) AS users, sum(purchasers) AS purchasers
+            FROM $channel_funnel WHERE {_recent("event_dt", RANKING_LOOK_BACK_DAYS)} GROUP BY ALL)
+        ORDER BY {rate} DESC NULLS LAST, purchasers DESC, channel NULLS LAST LIMIT {top}"""
 
-def publish_web_views(warehouse: Warehouse, as_of: date) -> None:
-    create_paid_channels_view(warehouse.events.read(), warehouse.purchases.read())
-    create_top_channels_view(warehouse.channel_funnel.read(ranking_period(as_of)), as_of)
-
-
-def publish_crm_view(warehouse: Warehouse, as_of: date) -> None:
-    enrolments = warehouse.enrolments.read(enrolment_period(as_of))
-    create_lead_time_view(enrolments, warehouse.leads.read(touch_period(as_of)), as_of)
 
+def lead_time_sql(match_missing: bool = True) -> str:
+    """Mean and approximate median hours from first contact to enrolment, per brand and over all brands.
 
-def store_views(warehouse: Warehouse) -> None:
-    """Write out the published views, which end with their session, for tools that read Parquet."""
-    for name in (PAID_CHANNELS_VIEW, TOP_CHANNELS_VIEW, LEAD_TIME_VIEW):
-        write_table(warehouse.spark.table(name), warehouse.delivery_path(name))
+    First contacts are found as in `funnelhouse.crm.first_contact`, with a null-safe join whose hot keys adaptive
+    execution can split. The median comes from a sketch of bounded size and is always one of the waits.
+    """
+    figures = f"""
+        count(*) AS converted_leads,
+        {_hundredths("sum(CAST(wait AS DECIMAL(18, 0)))", "count(*) * 3600")} / 100 AS avg_hours_lead_to_inscricao,
+        {_hundredths("percentile_approx(wait, 0.5)", "3600")} / 100 AS median_hours_lead_to_inscricao"""
+    both_keys = "LATERAL VIEW posexplode(array(email_hash, phone_hash)) keys AS kind, contact"
+    return f"""
+        WITH first_touches AS (
+            SELECT kind, contact, min(dt_lead) AS dt_lead FROM $leads {both_keys}
+            WHERE {_recent("dt_lead_dt", ENROLMENT_LOOK_BACK_DAYS + TOUCH_LOOK_BACK_DAYS)}
+              AND ({match_missing} OR contact != '{EMPTY_HASH}')
+            GROUP BY ALL
+        ), applications AS (
+            SELECT business_key, nvl(brand_name, '{UNKNOWN_BRAND}') AS brand_name, inscricao_ts, kind, contact
+            FROM $enrolments {both_keys} WHERE {_recent("inscricao_dt", ENROLMENT_LOOK_BACK_DAYS)}
+        ), waits AS (
+            SELECT brand_name, (unix_micros(inscricao_ts) - unix_micros(min(dt_lead))) DIV 1000000 AS wait
+            FROM applications a JOIN first_touches t ON a.kind = t.kind AND a.contact <=> t.contact
+            WHERE dt_lead <= inscricao_ts
+            GROUP BY business_key, brand_name, inscricao_ts
+        )
+        SELECT brand_name, {figures} FROM waits GROUP BY brand_name
+        UNION ALL SELECT '{ALL_BRANDS}', {figures} FROM waits"""
+
+
+DEFINITIONS = {
+    PAID_CHANNELS_VIEW: paid_channels_sql(),
+    TOP_CHANNELS_VIEW: top_channels_sql(),
+    LEAD_TIME_VIEW: lead_time_sql(),
+}
+
+
+def publish(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Store the views in the warehouse's catalog database. They last as long as the catalog does."""
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.database}` LOCATION r'{warehouse.root}/catalog'")
+    set_as_of(warehouse, as_of)
+    for name, definition in DEFINITIONS.items():
+        query = _over(warehouse, definition, f"(SELECT as_of FROM `{warehouse.database}`.reporting_date)")
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {published_name(warehouse, name)} AS {query}")
+
+
+def published_name(warehouse: Warehouse, view: str) -> str:
+    return f"`{warehouse.database}`.{view}"
+
+
+def set_as_of(warehouse: Warehouse, as_of: date | None) -> None:
+    """Set the date on which the published views' ranges end from now on. None is the UTC date of each reading."""
+    day = f"DATE '{as_of}'" if as_of else "date_from_unix_date(CAST(unix_seconds(now()) DIV 86400 AS INT))"
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{warehouse.database}`.reporting_date AS SELECT {day} AS as_of")
+
+
+def open_view(warehouse: Warehouse, name: str, as_of: date, definition: str | None = None) -> DataFrame:
+    """Create or replace a view of this session alone, with its own as-of date or ``definition``, and return it."""
+    query = _over(warehouse, definition or DEFINITIONS[name], f"DATE '{as_of}'")
+    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    return warehouse.spark.table(name)
+
+
+def open_all(warehouse: Warehouse, as_of: date) -> None:
+    """Make the five tables and the three views available to this session's SQL under their plain names."""
+    for table in warehouse.clean_tables():
+        open_view(warehouse, table, as_of, f"SELECT * FROM ${table}")
+    for view in DEFINITIONS:
+        open_view(warehouse, view, as_of)
+
+
+def store_views(warehouse: Warehouse, as_of: date) -> None:
+    """Write out the views' rows for tools that read Parquet."""
+    for name in DEFINITIONS:
+        write_table(open_view(warehouse, name, as_of), warehouse.delivery_path(name))
+
+
+def _over(warehouse: Warehouse, definition: str, as_of: str) -> str:
+    """Fill in a definition's ``$as_of`` and the ``$names`` of its tables."""
+    template, filled = Template(definition), {"as_of": as_of}
+    for name, table in warehouse.clean_tables().items():
+        if name in template.get_identifiers():
+            table.keep_schema(date(1970, 1, 1))
+            day = table.partition_column
+            columns = (f"date({day}) AS {day}" if own == day else own for own in StructType.fromDDL(table.schema).names)
+            filled[name] = f"(SELECT {', '.join(columns)} FROM parquet.`{table.path}`)"
+    return template.safe_substitute(filled)

@@ -1,5 +1,7 @@
 """Where the tables live."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,14 @@ class Warehouse:
 
     ``landing/`` and ``raw/`` hold the latest CRM snapshots, ``clean/`` five tables partitioned by date,
     ``quarantine/`` the rows that could not be dated, ``delivery/`` stored copies of the dashboard views,
-    and ``runs/`` the progress of runs.
+    ``derived/`` any further tables that users keep there, and ``runs/`` the progress of runs. The views are
+    published in the catalog's ``database``, by default one that is named after the root.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database or f"funnelhouse_{sha256(self.root.encode()).hexdigest()[:12]}"
         self.enrolments = self._clean("enrolments", schemas.ENROLMENTS, "inscricao_dt")
         self.leads = self._clean("leads", schemas.LEADS, "dt_lead_dt")
         self.events = self._clean("events", schemas.EVENTS, "event_date", "event_name")
@@ -56,11 +60,6 @@ class Warehouse:
             "channel_funnel": self.channel_funnel,
         }
 
-    def register_tables(self) -> None:
-        """Make the clean tables available to ``spark.sql`` under their names."""
-        for name, table in self.clean_tables().items():
-            table.read().createOrReplaceTempView(name)
-
     def landing_path(self, snapshot: str) -> str:
         return f"{self.root}/landing/{snapshot}"
 

@@ -17,6 +17,10 @@ WEB_EXPORT = """
         value: struct<string_value: string, int_value: bigint, float_value: double, double_value: double>>>
 """
 
+AD_SPEND = "ad_id bigint, spend_date date, source string, medium string, campaign string, cost double, currency string"
+
+ERASURE_REQUESTS = "request_id bigint, email string, celular string, requested_at timestamp_ltz"
+
 REJECTED_EVENTS = f"{WEB_EXPORT}, reason string"
 
 ENROLMENTS = """

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_PARALLEL_ACTIONS = 16
+
 # No result depends on these; they only make jobs faster and their output easier to read.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -101,7 +103,7 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All actions run to their end; then the first failure, if any, is raised with a note on each further one.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     failures = [action.exception() for action in running if action.exception()]
     for further in failures[1:]:

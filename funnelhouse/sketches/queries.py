@@ -7,9 +7,9 @@ from funnelhouse.session import scratch_folder
 from funnelhouse.sketches import audiences, behaviour
 
 
-def approx_channel_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_channel_reach(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Store a small summary per date and channel, and from those estimate visitors by week, month and overall."""
-    summaries = audiences.summary_table(spark, scratch_folder(spark, "reach-summaries"))
+    summaries = audiences.summary_table(spark, table_path or scratch_folder(spark, "reach-summaries"))
     summaries.overwrite(audiences.daily_summaries(Inputs(spark, data_dir).events()))
     return audiences.reach(summaries.read())
 

@@ -8,6 +8,7 @@ from funnelhouse import schemas
 from funnelhouse.inputs import ENROLMENTS, LEADS, Inputs
 from funnelhouse.session import in_parallel, scratch_folder
 from funnelhouse.sources import snapshots
+from funnelhouse.sources.tables import read_table
 
 
 def crm_snapshot_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def crm_snapshot_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in (today.previous, today):
         connection = snapshots.ParquetConnection({ENROLMENTS: day.path(ENROLMENTS)})
         snapshots.extract_snapshot(spark, connection, f"SELECT * FROM {ENROLMENTS}", landing)
-    return spark.read.parquet(landing)
+    return read_table(spark, landing)
 
 
 def crm_landing_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,17 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, TimestampType
 
-from funnelhouse.sources.tables import PartitionedTable
+from funnelhouse.sources.deliveries import read_checked
+from funnelhouse.sources.tables import latest_snapshot, write_table
 
 log = logging.getLogger(__name__)
 
 CHUNK_ROWS = 100_000
 
+_SPLITTABLE_TYPES = (IntegralType, DateType, TimestampType)
+
 
 class Connection(Protocol):
     """A relational source that can answer a query."""
@@ -29,9 +32,9 @@ class Connection(Protocol):
 class JdbcConnection:
     """A database reached over JDBC; its JDBC jar must be on Spark's class path.
 
-    Rows are fetched through a cursor, one chunk at a time. Name a numeric, date or timestamp column of the
-    query as ``split_column`` to read ranges of it over up to ``max_connections`` connections at once.
-    Those do not share a transaction, so point them at a replica or a quiet hour.
+    Rows are fetched through a cursor, one chunk at a time, in ranges of ``split_column`` over up to
+    ``max_connections`` connections at once. By default that is the query's first integer, date or timestamp column.
+    The connections do not share a transaction, so point them at a replica or a quiet hour, or allow only one.
     """
 
     url: str = field(repr=False)
@@ -46,9 +49,18 @@ class JdbcConnection:
         settings = {**self.properties, "url": self.url, "dbtable": f"({query}) extracted", **options}
         return spark.read.load(format="jdbc", **settings)
 
+    def _splittable_column(self, spark: SparkSession, query: str) -> str | None:
+        """Only a plain lower-case name qualifies, since databases differ in how they quote any other."""
+        fields = self._read(spark, query).schema
+        ordered = (column.name for column in fields if isinstance(column.dataType, _SPLITTABLE_TYPES))
+        return next((name for name in ordered if name.isidentifier() and name.islower()), None)
+
     def _ranges(self, spark: SparkSession, query: str, chunk_rows: int) -> dict[str, str]:
-        column = self.split_column
+        if self.max_connections == 1:
+            return {}
+        column = self.split_column or self._splittable_column(spark, query)
         if column is None:
+            log.warning("the query has no column to split by, so all of it is read over a single connection")
             return {}
         extent = f"SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT(*) AS n FROM ({query}) measured"
         low, high, rows = self._read(spark, extent).first()
@@ -73,54 +85,31 @@ class ParquetConnection:
         return spark.sql(f"WITH {names} SELECT * FROM ({query})")
 
 
-class SchemaMismatch(ValueError):
-    """A landed snapshot lacks declared columns, or holds them in another type."""
-
-
 def extract_snapshot(
     spark: SparkSession, connection: Connection, query: str, landing_path: str, chunk_rows: int = CHUNK_ROWS
 ) -> int:
     """Replace the snapshot at ``landing_path`` with the result of ``query``; return its number of rows.
 
-    Executors write Snappy Parquet straight to the landing folder, at most one chunk per file. An empty
-    result leaves an empty snapshot that still has its schema.
+    Executors write Snappy Parquet, at most one chunk per file. The last snapshot stays until the new one is
+    complete. An empty result leaves an empty snapshot that still has its schema.
     """
     rows = connection.fetch(spark, query.strip().removesuffix(";"), chunk_rows)
-    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", chunk_rows)
-    writer.parquet(landing_path, compression="snappy")
-    extracted = spark.read.schema(rows.schema).parquet(landing_path).count()
+    extracted = write_table(rows, landing_path, maxRecordsPerFile=chunk_rows, compression="snappy").count()
     log.info("extracted %d rows to %s", extracted, landing_path)
     return extracted
 
 
-def _raw_table(spark: SparkSession, path: str, schema: str) -> PartitionedTable:
-    """A raw table has a single partition, because Spark keeps a partition until its replacement is written."""
-    return PartitionedTable(spark, path, f"{schema}, snapshot string", "snapshot", rebalance=False)
-
-
 def read_raw_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).drop("snapshot")
+    return spark.read.schema(schema).parquet(latest_snapshot(path))
 
 
 def load_raw_table(spark: SparkSession, landing_path: str, raw_path: str, schema: str) -> DataFrame:
     """Replace the raw table with the landed snapshot, and return the table.
 
-    Columns are matched by name and extra ones are ignored. A snapshot that does not fit ``schema`` raises
-    `SchemaMismatch` before anything is written; Spark alone would read a missing column as nulls. A load
-    that fails later, say on a damaged file, keeps the old table too.
+    A snapshot that does not fit ``schema`` is refused before anything is written. A load that fails later, say on
+    a damaged file, keeps the old table too.
     """
-    landed = dict(spark.read.parquet(landing_path).dtypes)
-    declared = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
-    problems = [
-        f"{name} should be {expected} but is {landed.get(name, 'missing')}"
-        for name, expected in declared.items()
-        if landed.get(name) != expected
-    ]
-    if problems:
-        raise SchemaMismatch(f"refusing the snapshot at {landing_path}: {'; '.join(problems)}")
-    rows = spark.read.schema(schema).parquet(landing_path).withColumn("snapshot", F.lit("latest"))
-    _raw_table(spark, raw_path, schema).replace(rows, ["latest"])
-    return read_raw_table(spark, raw_path, schema)
+    return write_table(read_checked(spark, landing_path, schema), raw_path)
 
 
 def column_report(table: DataFrame, table_name: str) -> DataFrame:

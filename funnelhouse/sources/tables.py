@@ -1,9 +1,14 @@
-"""Tables as plain Parquet folders, replaced whole or a few partitions at a time."""
+"""Tables as plain Parquet folders, replaced whole or a few partitions at a time.
+
+New files are always written out of sight and swapped in once all of them are complete, so a write that fails leaves
+the old rows readable, and a table can be rewritten from its own content. Spark does that per partition, which is why
+even a table that is only ever replaced whole has one, ``snapshot=latest``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 
@@ -16,12 +21,12 @@ from funnelhouse.sources.storage import Folder
 
 Partitions = Iterable[date | int | str]
 
-_COMPLETE = ".complete"
+SNAPSHOT, LATEST = "snapshot", "latest"
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table. The optimiser knows that it is empty, and drops the joins and unions that it is in."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in StructType.fromDDL(schema)]
     return spark.range(0).limit(0).select(*nulls)
 
 
@@ -30,10 +35,28 @@ def partitions_in(rows: DataFrame, column: str) -> list[str]:
     return [name for (name,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the unpartitioned table at ``path`` with ``rows``, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_table(rows: DataFrame, path: str, **options: str | int) -> DataFrame:
+    """Replace the whole table at ``path`` with ``rows``, and return it as stored. ``options`` go to the writer."""
+    if SNAPSHOT in map(str.lower, rows.columns):
+        raise ValueError(f"rename the column {SNAPSHOT}; the folder of the table at {path} has that name")
+    spark, schema = rows.sparkSession, rows.schema.toNullable().toDDL()
+    table = PartitionedTable(spark, path, f"{schema}, {SNAPSHOT} string", SNAPSHOT, rebalance=False, options=options)
+    table.replace(rows.withColumn(SNAPSHOT, F.lit(LATEST)), [LATEST])
+    table.keep_schema(LATEST)
+    return spark.read.schema(schema).parquet(latest_snapshot(path))
+
+
+def latest_snapshot(path: str) -> str:
+    """The plain Parquet folder that holds the rows of a table made by `write_table`."""
+    return f"{path}/{SNAPSHOT}={LATEST}"
+
+
+def has_table(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, latest_snapshot(path)).exists()
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(latest_snapshot(path))
 
 
 @dataclass(frozen=True)
@@ -51,6 +74,16 @@ class PartitionedTable:
     partition_column: str
     sort_columns: tuple[str, ...] = ()
     rebalance: bool = True
+    options: Mapping[str, str | int] = field(default_factory=dict)
+
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str) -> PartitionedTable | None:
+        """Whatever table is stored at ``path``, with its partition column as text."""
+        partition = min((name for name in Folder(spark, path).names() if "=" in name), default=None)
+        if partition is None:
+            return None
+        column, schema = partition.partition("=")[0], spark.read.parquet(f"{path}/{partition}").schema.toDDL()
+        return cls(spark, path, f"{schema}, {column} string", column, rebalance=column != SNAPSHOT)
 
     @cached_property
     def _fields(self) -> StructType:
@@ -87,64 +120,50 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "static")
+        self._swap_in(rows, self.stored_partitions())
 
     def replace(self, rows: DataFrame, partitions: Partitions) -> None:
-        """Make ``partitions`` hold their share of ``rows`` and nothing else; leave all others alone.
-
-        Spark stages the new files out of sight and swaps each partition when the job commits. It does not
-        touch a partition that gets no rows, so those are emptied afterwards: they are the ones in which an
-        old file has survived. Wherever this is interrupted, doing it again gives the right table.
-        """
+        """Make ``partitions`` hold their share of ``rows`` and nothing else; leave all others alone."""
         names = sorted(set(map(str, partitions)))
-        old_files = {name: self._any_file(name) for name in self.stored_partitions(names)}
         wanted = rows.where(F.col(self.partition_column).cast("string").isin(names))
-        self._write(wanted, "dynamic")
+        self._swap_in(wanted, self.stored_partitions(names))
+
+    def keep_schema(self, partition: date | str) -> None:
+        """Give a table without files an empty ``partition``, from which any Parquet reader can tell its columns."""
+        if not self.stored_partitions():
+            self._empty(str(partition))
+
+    def _swap_in(self, rows: DataFrame, replaced: list[str]) -> None:
+        """Spark does not touch a partition that gets no rows, so those are emptied afterwards.
+
+        They are the ones in which an old file has survived. Wherever this is interrupted, doing it again gives the
+        right table.
+        """
+        old_files = {name: self._any_file(name) for name in replaced}
+        self._write(rows)
         for name, old_file in old_files.items():
             if old_file and self._folder.exists(old_file):
-                nothing = no_rows(self.spark, self.schema).drop(self.partition_column)
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{self._subfolder(name)}")
+                self._empty(name)
+
+    def _empty(self, partition: str) -> None:
+        nothing = no_rows(self.spark, self.schema).drop(self.partition_column)
+        nothing.write.mode("overwrite").parquet(f"{self.path}/{self._subfolder(partition)}")
 
     def _any_file(self, partition: str) -> str | None:
         subfolder = self._subfolder(partition)
         data_files = (name for name in self._folder.names(subfolder) if not name.startswith(("_", ".")))
         return next((f"{subfolder}/{name}" for name in data_files), None)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        rows = rows.select(*self._fields.names)
+    def _in_writing_order(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select([f"`{name}`" for name in self._fields.names])
         if self.rebalance:
             # This gives a small partition one file and splits a huge one over many tasks.
             rows = rows.hint("rebalance", self.partition_column)
-        rows = rows.sortWithinPartitions(self.partition_column, *self.sort_columns)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        return rows.sortWithinPartitions(self.partition_column, *self.sort_columns)
+
+    def _write(self, rows: DataFrame) -> None:
+        rows = self._in_writing_order(rows)
+        writer = rows.write.mode("overwrite").options(**self.options, partitionOverwriteMode="dynamic")
         # Opening files is what a small write spends its time on, so it too is kept spread over the cores.
         with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
             writer.partitionBy(self.partition_column).parquet(self.path)
-
-
-@dataclass(frozen=True)
-class VersionedTable:
-    """A table that is rewritten from its own content, and so cannot be overwritten in place.
-
-    Each write makes a new numbered folder, which readers take up only once it is complete. A write that
-    fails leaves the table as it was. Expiring old versions is left to the storage's retention rules.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def _version(self) -> int:
-        markers = [name for name in Folder(self.spark, self.path).names() if name.endswith(_COMPLETE)]
-        return max((int(name.removesuffix(_COMPLETE)) for name in markers), default=0)
-
-    def exists(self) -> bool:
-        return self._version() > 0
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{self._version()}")
-
-    def write(self, rows: DataFrame) -> None:
-        version = self._version() + 1
-        rows.write.mode("overwrite").parquet(f"{self.path}/{version}")
-        Folder(self.spark, self.path).write_text(f"{version}{_COMPLETE}", "")

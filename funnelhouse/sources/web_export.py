@@ -3,19 +3,27 @@
 A shard is named ``YYYYMMDD`` once it is final and ``intraday_YYYYMMDD`` until then.
 """
 
+import re
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelhouse import schemas
 from funnelhouse.functions.text import is_eight_digits
 from funnelhouse.periods import Period
+from funnelhouse.session import in_parallel
 from funnelhouse.sources.arrivals import read_arrivals
+from funnelhouse.sources.deliveries import read_checked, require_fields
 from funnelhouse.sources.storage import Folder
 
 SHARD = "table_suffix"
-SHARD_FOLDER_PREFIX = "events_"
+SHARD_PREFIX = "events_"
 INTRADAY_PREFIX = "intraday_"
 
+_SHARD_ENTRY = rf"(?:{SHARD_PREFIX}|{SHARD}=)((?:[a-z]+_)?[0-9]{{8}})(?:\.parquet)?"
+
 
 def shard_names(period: Period) -> list[str]:
     return [f"{day:%Y%m%d}" for day in period]
@@ -37,31 +45,40 @@ def shard_day() -> Column:
 def read_export(spark: SparkSession, path: str, period: Period | None = None) -> DataFrame:
     """All shards under ``path``, or only the final shards of ``period``; a missing shard is no error.
 
-    Three layouts are understood, and in each the other shards are skipped rather than read: one
-    ``events_<name>`` folder per shard, one ``table_suffix=<name>`` folder per shard, or files with a
-    ``table_suffix`` column.
+    A shard may be a folder or file named ``events_<name>``, with or without ``.parquet``, a folder named
+    ``table_suffix=<name>``, or rows with a ``table_suffix`` column. In each layout the other shards are skipped
+    rather than read. Any other layout, and any wanted shard that lacks a declared field, raises `SchemaMismatch`.
     """
-    reader = spark.read.schema(schemas.WEB_EXPORT)
-    folders = _shard_folders(spark, path)
-    if folders:
-        wanted = folders if period is None else folders & {SHARD_FOLDER_PREFIX + name for name in shard_names(period)}
-        return reader.parquet(*[f"{path}/{name}" for name in sorted(wanted)]).withColumn(SHARD, _folder_suffix())
-    shards = reader.parquet(path)
-    return shards if period is None else shards.where(F.col(SHARD).isin(shard_names(period)))
+    entries = _shard_entries(spark, path)
+    if not entries:
+        shards = read_checked(spark, path, schemas.WEB_EXPORT)
+        return shards if period is None else shards.where(F.col(SHARD).isin(shard_names(period)))
+
+    wanted = [f"{path}/{entry}" for entry, name in entries.items() if period is None or name in shard_names(period)]
+    declared = StructType([field for field in StructType.fromDDL(schemas.WEB_EXPORT) if field.name != SHARD])
+
+    def check(shard: str) -> None:
+        if spark.read.schema(declared).parquet(shard).inputFiles():
+            require_fields(spark.read.parquet(shard).schema, declared, shard)
+
+    in_parallel(spark, *(partial(check, shard) for shard in wanted))
+    return spark.read.schema(schemas.WEB_EXPORT).parquet(*wanted).withColumn(SHARD, _name_in_path())
 
 
 def stream_export(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The shards under ``path`` as they arrive. The first must be there, to tell the layout."""
-    if _shard_folders(spark, path):
-        shards = read_arrivals(spark, f"{path}/{SHARD_FOLDER_PREFIX}*", schemas.WEB_EXPORT, files_per_batch)
-        return shards.withColumn(SHARD, _folder_suffix())
+    if any(entry.startswith(SHARD_PREFIX) for entry in _shard_entries(spark, path)):
+        shards = read_arrivals(spark, f"{path}/{SHARD_PREFIX}*", schemas.WEB_EXPORT, files_per_batch)
+        return shards.withColumn(SHARD, _name_in_path())
     return read_arrivals(spark, path, schemas.WEB_EXPORT, files_per_batch)
 
 
-def _shard_folders(spark: SparkSession, path: str) -> set[str]:
-    names = Folder(spark, path).names()
-    return {name for name in names if name.startswith(SHARD_FOLDER_PREFIX) and name[-8:].isdigit()}
+def _shard_entries(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files and folders under ``path`` that are named after a shard, with that shard's name."""
+    folder = Folder(spark, path)
+    matches = (re.fullmatch(_SHARD_ENTRY, entry) for entry in ([] if folder.is_file() else sorted(folder.names())))
+    return {match[0]: match[1] for match in matches if match}
 
 
-def _folder_suffix() -> Column:
-    return F.regexp_extract("_metadata.file_path", f"/{SHARD_FOLDER_PREFIX}([^/]+)/[^/]+$", 1)
+def _name_in_path() -> Column:
+    return F.regexp_extract("_metadata.file_path", f"/{_SHARD_ENTRY}(?:/[^/]+)?$", 1)

@@ -9,11 +9,12 @@ from funnelhouse.cleaning.crm import clean_enrolments, clean_leads
 from funnelhouse.crm import first_contact
 from funnelhouse.crm.first_contact import CONTACT_KEY, ENROLMENT, HOURS
 from funnelhouse.functions.ordering import latest
-from funnelhouse.operators.skew import fits_broadcast, lookup_join
-from funnelhouse.session import cached, in_parallel
+from funnelhouse.functions.times import utc_date
+from funnelhouse.operators.skew import adaptive_join
+from funnelhouse.session import cached
 from funnelhouse.sources.tables import partitions_in
 from funnelhouse.sources.upserts import UpsertTable
-from funnelhouse.streaming.job import UpsertJob
+from funnelhouse.streaming.job import BATCH_TIME, UpsertJob, is_new, with_batch_time
 
 PROFILES_SCHEMA = """
     lead_sk string, first_touch_ts timestamp_ltz, last_touch_ts timestamp_ltz, touches bigint,
@@ -28,40 +29,25 @@ _KEY_SCHEMA = "key_kind string, key_hash string"
 
 
 class LeadProfiles(UpsertJob):
-    """One row per lead. A touch counts once, so a batch is checked against the touches seen in its months."""
+    """One row per lead. Spark's state store remembers each touch by key, so that it counts once."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.seen = UpsertTable(
-            spark,
-            f"{self.root}/seen",
-            "month date, lead_sk string, dt_lead timestamp_ltz",
-            ["month", "lead_sk", "dt_lead"],
-            partition_column="month",
-        )
         newest = latest("last_touch_ts", *PROFILE_DETAILS)
         folds = {name: newest[name] for name in ("last_touch_ts", *PROFILE_DETAILS)}
         folds |= {"first_touch_ts": F.min("first_touch_ts"), "touches": F.sum("touches")}
         self.table = UpsertTable(spark, f"{self.root}/profiles", PROFILES_SCHEMA, ["lead_sk"], folds)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        touches = clean_leads(raw).withColumn("month", F.trunc("dt_lead_dt", "month"))
-        return touches.select(*self.seen.key, *PROFILE_DETAILS)
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        with cached(batch.groupBy(*self.seen.key).agg(latest("dt_lead", *PROFILE_DETAILS).alias("touch"))) as touches:
-            seen = self.seen.read(version - 1, partitions_in(touches, "month")).withColumn("is_repeat", F.lit(True))
-            # A repeated touch adds nothing to the count, but its spelling of the name may still win the tie.
-            changes = touches.join(seen, list(self.seen.key), "left").select(
-                "lead_sk",
-                F.col("dt_lead").alias("first_touch_ts"),
-                F.col("dt_lead").alias("last_touch_ts"),
-                F.isnull("is_repeat").cast("bigint").alias("touches"),
-                *[f"touch.{name}" for name in PROFILE_DETAILS],
-            )
-            in_parallel(
-                self.spark, lambda: self.seen.upsert(version, touches), lambda: self.table.upsert(version, changes)
-            )
+        touches = with_batch_time(clean_leads(raw)).groupBy("lead_sk", "dt_lead")
+        # A repeated touch adds nothing to the count, but its spelling of the name may still win the tie.
+        return touches.agg(latest("dt_lead", *PROFILE_DETAILS).alias("touch"), is_new().alias("is_new")).select(
+            "lead_sk",
+            F.col("dt_lead").alias("first_touch_ts"),
+            F.col("dt_lead").alias("last_touch_ts"),
+            F.col("is_new").cast("bigint").alias("touches"),
+            *[f"touch.{name}" for name in PROFILE_DETAILS],
+        )
 
 
 def both_sources(raw_enrolments: DataFrame, raw_leads: DataFrame) -> DataFrame:
@@ -73,22 +59,20 @@ class FirstContacts(UpsertJob):
     """Each recent enrolment's first contact, whichever side arrives first.
 
     A stream-to-stream join would pair all enrolments and touches that share a key, such as a missing e-mail.
-    Instead each key's earliest touch is kept. A batch matches its own enrolments, and those stored under a key
-    whose earliest touch it changes; unless the batch is large, the stored rows are only scanned for its keys.
+    Instead Spark's state store holds, per key, the earliest touch and the days on which the key has enrolled. A
+    batch matches its own enrolments against that. Stored ones are read only if it brings an earlier touch for a key
+    that has some, and then only those of that key's days.
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: date):
         super().__init__(spark, root)
         self.as_of = as_of
         self.keys = UpsertTable(
-            spark, f"{self.root}/enrolment_keys", f"{_ENROLMENT_SCHEMA}, {_KEY_SCHEMA}", [*ENROLMENT, *CONTACT_KEY]
-        )
-        self.touches = UpsertTable(
             spark,
-            f"{self.root}/first_touches",
-            f"{_KEY_SCHEMA}, dt_lead timestamp_ltz",
-            CONTACT_KEY,
-            {"dt_lead": F.min("dt_lead")},
+            f"{self.root}/enrolment_keys",
+            f"{_ENROLMENT_SCHEMA}, {_KEY_SCHEMA}, day date",
+            [*ENROLMENT, *CONTACT_KEY, "day"],
+            partition_column="day",
         )
         self.table = UpsertTable(
             spark,
@@ -99,31 +83,25 @@ class FirstContacts(UpsertJob):
         )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
+        """The batch's enrolments, and the state of each key that it mentions, which has no ``inscricao_ts``."""
         keys = first_contact.enrolment_keys(clean_enrolments(raw), self.as_of)
-        return keys.unionByName(first_contact.touch_keys(clean_leads(raw), self.as_of), allowMissingColumns=True)
+        keys = keys.withColumn("day", utc_date("inscricao_ts"))
+        mentions = keys.unionByName(first_contact.touch_keys(clean_leads(raw), self.as_of), allowMissingColumns=True)
+        earliest = F.min(F.when(F.isnotnull("dt_lead"), F.struct("dt_lead", BATCH_TIME))).alias("earliest")
+        # The look-back period bounds a key's days.
+        states = with_batch_time(mentions).groupBy(*CONTACT_KEY)
+        states = states.agg(earliest, F.collect_set("day").alias("days"), is_new().alias("is_new"))
+        has_changed = (F.col(f"earliest.{BATCH_TIME}") == F.current_timestamp()) & ~F.col("is_new")
+        stale_days = F.when(has_changed, F.filter("days", lambda day: day >= utc_date("earliest.dt_lead")))
+        states = states.select(*CONTACT_KEY, "earliest.dt_lead", stale_days.alias("stale_days"))
+        return keys.unionByName(states, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        with cached(batch.groupBy(*ENROLMENT, *CONTACT_KEY).agg(F.min("dt_lead").alias("dt_lead"))) as fresh:
-            mentioned = fresh.select(*CONTACT_KEY).distinct()
-            is_small = version > 1 and fits_broadcast(mentioned)
-
-            def stored(table: UpsertTable, under: DataFrame) -> DataFrame:
-                return lookup_join(table.read(version - 1), under, CONTACT_KEY, "left_semi", broadcast=is_small)
-
-            new_keys = fresh.where(F.isnull("dt_lead")).drop("dt_lead")
-            known_touches = stored(self.touches, mentioned).withColumn("known", F.col("dt_lead"))
-            earliest = (
-                fresh.dropna(subset="dt_lead")
-                .unionByName(known_touches, allowMissingColumns=True)
-                .groupBy(*CONTACT_KEY)
-                .agg(F.min("dt_lead").alias("dt_lead"), F.min("known").alias("known"))
-            )
-            with cached(earliest):
-                changed = earliest.where(~F.col("dt_lead").eqNullSafe(F.col("known")))
-                keys = new_keys.unionByName(stored(self.keys, changed.select(*CONTACT_KEY)))
-                self.table.upsert(version, first_contact.matched_with_hours(first_contact.match_keys(keys, earliest)))
-                in_parallel(
-                    self.spark,
-                    lambda: self.keys.upsert(version, new_keys),
-                    lambda: self.touches.upsert(version, changed),
-                )
+        with cached(batch):
+            new_keys = batch.dropna(subset="inscricao_ts").select(*self.keys.key).distinct()
+            touches = batch.dropna(subset="dt_lead").select(*CONTACT_KEY, "dt_lead")
+            stale = batch.select(*CONTACT_KEY, F.explode("stale_days").alias("day"))
+            stored = self.keys.read(version - 1, partitions_in(stale, "day"))
+            keys = new_keys.unionByName(adaptive_join(stored, stale, stale.columns, "left_semi"))
+            self.table.upsert(version, first_contact.matched_with_hours(first_contact.match_keys(keys, touches)))
+            self.keys.upsert(version, new_keys)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from funnelhouse import schemas
-from funnelhouse.cleaning.events import flatten_events, rejected_events
+from funnelhouse.cleaning.events import accepted_events, rejected_events, sift_events
 from funnelhouse.sources.tables import PartitionedTable
+from funnelhouse.sources.web_export import SHARD
 from funnelhouse.streaming.job import StreamJob
 
 
@@ -13,18 +14,20 @@ class EventsLoad(StreamJob):
     """Appends each row to its own date, however old, and quarantines those without a readable one.
 
     Nothing is shuffled, since a shard holds few dates. Spark logs the files of each batch beside the table
-    and reads only those, so the files of a failed attempt are never seen.
+    and reads only those, so the files of a failed attempt are never seen. The quarantine is the partition of
+    the null date, so one read of the export feeds both.
     """
 
     def sinks(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        events = flatten_events(raw).writeStream.partitionBy("event_date")
-        return {
-            name: writer.format("parquet").option("path", f"{self.root}/{name}")
-            for name, writer in {"events": events, "quarantine": rejected_events(raw).writeStream}.items()
-        }
+        writer = sift_events(raw).drop(SHARD).writeStream.partitionBy("event_date")
+        return {"events": writer.format("parquet").option("path", f"{self.root}/events")}
 
     def read(self) -> DataFrame:
-        return PartitionedTable(self.spark, f"{self.root}/events", schemas.EVENTS, "event_date").read()
+        return accepted_events(self._sifted())
 
     def rejected(self) -> DataFrame:
-        return self.spark.read.schema(schemas.REJECTED_EVENTS).parquet(f"{self.root}/quarantine")
+        return rejected_events(self._sifted())
+
+    def _sifted(self) -> DataFrame:
+        schema = f"{schemas.EVENTS}, rejected struct<{schemas.REJECTED_EVENTS}>"
+        return PartitionedTable(self.spark, f"{self.root}/events", schema, "event_date").read()

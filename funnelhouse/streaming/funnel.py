@@ -3,46 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse import schemas
 from funnelhouse.cleaning.events import flatten_events
-from funnelhouse.functions.events import SESSION_START, VISITOR, is_named, is_order
-from funnelhouse.session import cached
-from funnelhouse.sources.tables import partitions_in
+from funnelhouse.functions.events import SESSION_START, VISITOR, channel, is_named, is_order
+from funnelhouse.functions.numbers import total
 from funnelhouse.sources.upserts import UpsertTable
-from funnelhouse.streaming.job import UpsertJob
-from funnelhouse.web.funnel import MEMBER_KEY, MEMBERS_SCHEMA, funnel_from_members, funnel_members
+from funnelhouse.streaming.job import UpsertJob, is_new, with_batch_time
+from funnelhouse.web.funnel import with_rates
+
+_DISTINCT_COUNTS = ("users", "purchasers", "orders")
+_SCHEMA = """
+    event_dt date, channel string, is_unknown_traffic boolean,
+    sessions bigint, users bigint, purchasers bigint, orders bigint
+"""
 
 
 class ChannelFunnel(UpsertJob):
-    """Remembers each date's users, purchasers and orders, and recounts only the dates that a batch touches.
+    """Adds the users, purchasers and orders that a batch is the first to bring to the stored counts.
 
-    They grow with the traffic, so they are kept in a table by date, where old dates cost only storage.
+    Spark's state store remembers each of them by key, so a batch costs what it holds, however old its dates are.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.members = UpsertTable(
-            spark, f"{self.root}/members", MEMBERS_SCHEMA, MEMBER_KEY, {"events": F.sum("events")}, "event_dt"
-        )
-        self.table = UpsertTable(
-            spark,
-            f"{self.root}/funnel",
-            f"{schemas.CHANNEL_FUNNEL}, is_unknown_traffic boolean",
-            ["event_dt", "channel", "is_unknown_traffic"],
-        )
+        # Sessions arrive as running totals, and the others as increments.
+        folds = {"sessions": F.max("sessions")} | {figure: F.sum(figure) for figure in _DISTINCT_COUNTS}
+        key = ["event_dt", "channel", "is_unknown_traffic"]
+        self.table = UpsertTable(spark, f"{self.root}/funnel", _SCHEMA, key, folds)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        counted = flatten_events(raw).where(is_named(SESSION_START) | is_order())
-        return counted.select("event_date", "event_name", "source", "medium", VISITOR, "transaction_id")
+        figures = F.when(
+            is_named(SESSION_START), F.lit(["sessions", "users"])
+        ).otherwise(F.lit(["purchasers", "orders"]))
+        figure = F.col("figure")
+        member = F.when(figure == "orders", F.col("transaction_id")).when(figure != "sessions", F.col(VISITOR))
+        return (
+            with_batch_time(flatten_events(raw).where(is_named(SESSION_START) | is_order()))
+            .withColumn("figure", F.explode(figures))
+            .groupBy(F.col("event_date").alias("event_dt"), channel().alias("channel"), figure, member.alias("member"))
+            .agg(F.count("*").alias("events"), is_new().alias("is_new"))
+        )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        with cached(funnel_members(batch)) as members:
-            touched = partitions_in(members, "event_dt")
-            self.members.upsert(version, members)
+        figure, adds_one = F.col("figure"), F.col("is_new") & F.isnotnull("member")
         # A date's null channel has one row for its sessions and another for its purchases.
-        is_unknown_traffic = F.isnull("channel") & (F.col("sessions") > 0)
-        recounted = funnel_from_members(self.members.read(version, touched))
-        self.table.upsert(version, recounted.withColumn("is_unknown_traffic", is_unknown_traffic))
+        is_unknown_traffic = F.isnull("channel") & figure.isin("sessions", "users")
+        changes = batch.groupBy("event_dt", "channel", is_unknown_traffic.alias("is_unknown_traffic")).agg(
+            total(F.when(figure == "sessions", F.col("events"))).alias("sessions"),
+            *(F.count_if((figure == name) & adds_one).alias(name) for name in _DISTINCT_COUNTS),
+        )
+        self.table.upsert(version, changes)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("is_unknown_traffic")
+        return with_rates(self.table.read().drop("is_unknown_traffic"))

@@ -3,7 +3,8 @@
 from abc import ABC, abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from funnelhouse.session import default_settings
@@ -19,6 +20,18 @@ STREAM_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+BATCH_TIME = "_batch_time"
+
+
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Mark rows with their batch's start. Spark logs that time, so it is the same when a batch is repeated."""
+    return rows.withColumn(BATCH_TIME, F.current_timestamp())
+
+
+def is_new() -> Column:
+    """Streaming aggregate over `with_batch_time`: whether the batch that updates a group is the first to hold it."""
+    return F.min(BATCH_TIME) == F.max(BATCH_TIME)
+
 
 class StreamJob(ABC):
     """Stores its tables and progress under ``root``. Started again there, it carries on where it stopped."""

@@ -10,6 +10,7 @@ from funnelhouse.functions.events import VISITOR, has_visitor, is_order
 from funnelhouse.functions.times import utc_day
 from funnelhouse.operators.intervals import merge_intervals, slots
 from funnelhouse.session import cached
+from funnelhouse.sources.tables import partitions_in
 from funnelhouse.sources.upserts import UpsertTable
 from funnelhouse.streaming.job import UpsertJob
 from funnelhouse.web.visitors import SESSION_GAP
@@ -19,6 +20,9 @@ SESSIONS_SCHEMA = """
     end_day int
 """
 
+# The partition of the rare sessions that span more than one midnight, whatever day they end on.
+_LONG_SESSIONS = -(2**31)
+
 _COUNTS = {"events": F.sum, "purchases": F.sum}
 
 
@@ -26,7 +30,7 @@ class WebSessions(UpsertJob):
     """One row per session, open ones included.
 
     Spark's session windows publish a session only once a watermark has closed it for good. Here the table
-    is the state instead: a batch reopens its visitors' sessions that end late enough to be affected.
+    is the state instead: a batch reopens its visitors' sessions on the days that it reaches, and reads no others.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = SESSION_GAP):
@@ -44,13 +48,15 @@ class WebSessions(UpsertJob):
         with cached(slots(batch, [VISITOR], "event_ts", self.gap, _COUNTS)) as fresh:
             reopened = self._within_reach(fresh, version - 1)
             sessions = merge_intervals(fresh.unionByName(reopened.drop("end_day")), [VISITOR], self.gap, _COUNTS)
-            self.table.upsert(version, sessions.withColumn("end_day", utc_day("end_ts")), replacing=reopened)
+            is_long = utc_day("end_ts") - utc_day("start_ts") > 1
+            end_day = F.when(is_long, _LONG_SESSIONS).otherwise(utc_day("end_ts"))
+            self.table.upsert(version, sessions.withColumn("end_day", end_day), replacing=reopened)
 
     def _within_reach(self, fresh: DataFrame, version: int) -> DataFrame:
-        stored_days = self.table.partitions(version)
-        reach = fresh.agg(utc_day(F.min("start_ts") - self.gap)).first()[0] if stored_days else None
-        recent = self.table.read(version, [day for day in stored_days if reach is not None and int(day) >= reach])
-        return recent.join(fresh.select(VISITOR).distinct(), VISITOR, "left_semi")
+        days = F.sequence(utc_day(F.col("start_ts") - self.gap), utc_day(F.col("end_ts") + self.gap) + 1)
+        reached = partitions_in(fresh.select(F.explode(days).alias("day")), "day") if version else []
+        nearby = self.table.read(version, [*reached, _LONG_SESSIONS])
+        return nearby.join(fresh.select(VISITOR).distinct(), VISITOR, "left_semi")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("end_day")

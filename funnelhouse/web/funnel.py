@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.events import SESSION_START, VISITOR, channel, is_named, is_order
 from funnelhouse.functions.numbers import ratio, total
 
-MEMBERS_SCHEMA = "event_dt date, channel string, role string, member string, events bigint"
-MEMBER_KEY = ("event_dt", "channel", "role", "member")
-
 
 def funnel_input(events: DataFrame, purchases: DataFrame) -> DataFrame:
     """The sessions of the events table together with the rows of the purchases table."""
@@ -39,7 +36,7 @@ def funnel_from_members(members: DataFrame) -> DataFrame:
     relation to each other: each gets a row of its own.
     """
     is_user = F.col("role") == "user"
-    return (
+    return with_rates(
         members.groupBy("event_dt", "channel", (F.col("channel").isNull() & is_user).alias("_apart"))
         .agg(
             total(F.when(is_user, F.col("events"))).alias("sessions"),
@@ -48,11 +45,14 @@ def funnel_from_members(members: DataFrame) -> DataFrame:
             F.count_if(F.col("role") == "order").alias("orders"),
         )
         .drop("_apart")
-        .withColumn("conv_rate_users", ratio("purchasers", "users"))
-        .withColumn("conv_rate_sessions", ratio("orders", "sessions"))
     )
 
 
+def with_rates(counts: DataFrame) -> DataFrame:
+    rates = {"conv_rate_users": ratio("purchasers", "users"), "conv_rate_sessions": ratio("orders", "sessions")}
+    return counts.withColumns(rates)
+
+
 def channel_funnel(events: DataFrame) -> DataFrame:
     """The funnel of all given events. A purchase needs no session, so a rate can exceed 1."""
     return funnel_from_members(funnel_members(events))

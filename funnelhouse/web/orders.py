@@ -16,23 +16,25 @@ LEDGER_SCHEMA = """
 ORDER_DETAILS = ("order_date", VISITOR, "channel", "currency", "value")
 
 
-def merge_orders(entries: DataFrame) -> DataFrame:
+def merge_orders(entries: DataFrame, *further: str) -> DataFrame:
     """Reduce ledger rows that may repeat an order to one row per order."""
+    details = ("order_ts", *ORDER_DETAILS, *further)
     return (
         entries.groupBy("transaction_id")
         .agg(
-            earliest("order_ts", *ORDER_DETAILS).alias("first"),
+            earliest(*details).alias("first"),
             F.sum("reports").alias("reports"),
             F.max("last_report_ts").alias("last_report_ts"),
         )
-        .select(
-            "transaction_id", *[f"first.{name}" for name in ("order_ts", *ORDER_DETAILS)], "reports", "last_report_ts"
-        )
+        .select("transaction_id", *[f"first.{name}" for name in details], "reports", "last_report_ts")
     )
 
 
-def ledger(events: DataFrame) -> DataFrame:
-    """One row per order id. A reloaded receipt page reports an order again; its earliest report counts."""
+def ledger(events: DataFrame, *further: str) -> DataFrame:
+    """One row per order id. A reloaded receipt page reports an order again; its earliest report counts.
+
+    ``further`` names more columns to take from that report.
+    """
     as_entry = {
         "order_ts": F.col("event_ts"),
         "order_date": F.col("event_date"),
@@ -40,7 +42,7 @@ def ledger(events: DataFrame) -> DataFrame:
         "reports": F.lit(1),
         "last_report_ts": F.col("event_ts"),
     }
-    return merge_orders(events.where(is_order()).withColumns(as_entry))
+    return merge_orders(events.where(is_order()).withColumns(as_entry), *further)
 
 
 def revenue_rollup(orders: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Ready-made web reports over an input folder."""
+"""Ready-made web reports over an input folder. Those that write a table keep it at ``table_path``, if given."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,36 +10,47 @@ from funnelhouse.periods import DEFAULT_RUN_DATE, REPORTING_START, Period
 from funnelhouse.plans.views import ranking_period
 from funnelhouse.session import scratch_folder
 from funnelhouse.sources.tables import write_table
-from funnelhouse.web import channels, orders, pages, variants, visitors
+from funnelhouse.web import channels, orders, pages, spend, variants, visitors
 from funnelhouse.web.funnel import channel_funnel
 
 
-def ga_events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def ga_events_dedup(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Write and return an events table without the copies that the export delivered twice.
 
     One row per event, with the first shard that delivered it and its number of copies.
     """
-    table = variants.deduplicated_table(spark, scratch_folder(spark, "events-deduplicated"))
+    table = variants.deduplicated_table(spark, table_path or scratch_folder(spark, "events-deduplicated"))
     table.overwrite(variants.deduplicate_events(Inputs(spark, data_dir).export()))
     return table.read()
 
 
-def ga_intraday_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def ga_intraday_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Write an events table that uses intraday shards where final ones are missing; return its summary.
 
     This trades accuracy for freshness, so the summary tells per date and event name how much is provisional.
     """
-    table = variants.merged_table(spark, scratch_folder(spark, "events-merged"))
+    table = variants.merged_table(spark, table_path or scratch_folder(spark, "events-merged"))
     variants.merge_intraday(Inputs(spark, data_dir).export(), table)
     return variants.provisional_summary(table.read())
 
 
-def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_ledger(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Write and return the orders table: one row per order id.
 
     A reloaded receipt page reports its order again, so revenue and attribution are counted from this table.
     """
-    return write_table(orders.ledger(Inputs(spark, data_dir).events()), scratch_folder(spark, "orders"))
+    return write_table(orders.ledger(Inputs(spark, data_dir).events()), table_path or scratch_folder(spark, "orders"))
+
+
+def channel_cost_per_enrolment(
+    spark: SparkSession, data_dir: str, rates: Mapping[str, float] = spend.EXCHANGE_RATES
+) -> DataFrame:
+    """Cost per lead and per enrolment, and return on spend, per channel and campaign.
+
+    Money is converted to reais at ``rates``. Charges and orders that cannot be priced add none, and are counted.
+    """
+    inputs = Inputs(spark, data_dir)
+    return spend.acquisition_costs(inputs.ad_spend(), inputs.events(), inputs.enrolments(), rates)
 
 
 def channel_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from funnelhouse.definitions import definition
 
 TABLES = [f"{table}{day}" for table in ("crm_enrolments", "crm_leads", "ga_events") for day in ("", "_prev")]
+TABLES += ["ad_spend", "erasure_requests"]
 
 
 def data_folder(scale: str) -> str:

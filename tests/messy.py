@@ -7,7 +7,7 @@ nulls are the rule. One visitor and one address hold about a third of the rows.
 from datetime import datetime, timedelta
 from random import Random
 
-from tests.rows import enrolment, event, lead, parameter
+from tests.rows import charge, enrolment, erasure_request, event, lead, parameter
 
 NAMES = [
     None, "", "  ", "ana", " ANA  lima ", "Ana\tLima", "ana lima\n", "ÉLA-LU D'ORV", "José (filho) 🎓",
@@ -90,12 +90,26 @@ def _enrolment(random: Random) -> dict:
     )
 
 
+def _charge(random: Random) -> dict:
+    pick = random.choice
+    cost = pick([None, 0.0, -20.25, 0.1, 0.2, -0.3, 99.99, 1000.0, float("nan"), float("-inf")])
+    labels = {"source": pick([*SOURCES, "billboard"]), "medium": pick(MEDIUMS), "campaign": pick([None, "", "summer"])}
+    day = pick([None, *[_moment(random, WEB_DAYS).date()] * 9])
+    return charge(day, None, cost, pick([None, "BRL", "brl", "USD", "EUR"]), **labels)
+
+
+def _request(random: Random) -> dict:
+    time = random.choice([None, "2025-03-20", "2025-03-31 23:59:59", "2025-04-01"])
+    return erasure_request(time, random.choice(EMAILS), random.choice(PHONES))
+
+
 def tables(seed: int) -> dict[str, list[dict]]:
-    """Today's three tables, and yesterday's, which share most of their rows."""
+    """Today's three tables, and yesterday's, which share most of their rows; then spend and requests."""
     random, built = Random(seed), {}
     makers = {"ga_events": (_event, 1500), "crm_leads": (_lead, 300), "crm_enrolments": (_enrolment, 200)}
     for name, (make, size) in makers.items():
         rows = [make(random) for _ in range(size)]
         for day in ("", "_prev"):
             built[name + day] = random.sample(rows, size * 9 // 10) + random.choices(rows, k=size // 10)
-    return built
+    charges = [_charge(random) for _ in range(200)]
+    return built | {"ad_spend": charges + charges[:20], "erasure_requests": [_request(random) for _ in range(6)] * 2}

@@ -1,6 +1,6 @@
 """Building raw rows and input folders. All people, addresses and numbers in the tests are made up."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,6 +32,17 @@ SCHEMAS = {
     ),
 }
 
+# The tables that have no twin from the day before.
+SINGLE_SCHEMAS = {
+    "ad_spend": pa.schema(
+        {"ad_id": pa.int64(), "spend_date": pa.date32(), "cost": pa.float64()}
+        | dict.fromkeys(("source", "medium", "campaign", "currency"), _TEXT)
+    ),
+    "erasure_requests": pa.schema(
+        {"request_id": pa.int64(), "email": _TEXT, "celular": _TEXT, "requested_at": pa.timestamp("us", "UTC")}
+    ),
+}
+
 
 def at(text: str | datetime) -> datetime:
     """An instant as results show it: naive UTC."""
@@ -66,14 +77,23 @@ def enrolment(key: int | None, time: str | None, email=None, phone=None, name="A
     return {"businesskey": key, "dsmarca": brand, "datainscricao": time} | contact | raw
 
 
+def charge(day: date | None, channel: str | None, cost: float | None, currency: str | None = "BRL", **raw) -> dict:
+    source, medium = channel.split("/") if channel else (None, None)
+    return {"ad_id": 1, "spend_date": day, "source": source, "medium": medium, "cost": cost, "currency": currency} | raw
+
+
+def erasure_request(time: str | datetime | None, email=None, phone=None) -> dict:
+    return {"request_id": 1, "email": email, "celular": phone, "requested_at": time and at(time).replace(tzinfo=UTC)}
+
+
 def write_file(path: Path, table: str, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[table.removesuffix("_prev")]), path)
+    pq.write_table(pa.Table.from_pylist(rows, (SCHEMAS | SINGLE_SCHEMAS)[table.removesuffix("_prev")]), path)
 
 
 def write_inputs(folder: Path, **rows: list[dict]) -> str:
-    """An input folder with all six tables; those not named are empty."""
-    for table in (f"{name}{day}" for name in SCHEMAS for day in ("", "_prev")):
+    """An input folder with all tables; those not named are empty."""
+    for table in (*SCHEMAS, *(f"{name}_prev" for name in SCHEMAS), *SINGLE_SCHEMAS):
         write_file(folder / f"{table}.parquet", table, rows.get(table, []))
     return str(folder)
 

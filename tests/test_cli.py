@@ -37,7 +37,8 @@ def test_a_query_takes_parameters(folder, tmp_path):
 def test_loads_feed_the_views_that_sql_reads(folder, tmp_path):
     warehouse = ["--warehouse", f"{tmp_path}/warehouse"]
     main(["daily", *warehouse, "--input", folder, "--run-date", "2025-06-01", "--store-views"])
-    assert_rows(pq.read_table(tmp_path / "warehouse/delivery/top_channels_view"), [("google/cpc", 1, 0, "0.00%")])
+    stored = pq.read_table(tmp_path / "warehouse/delivery/top_channels_view/snapshot=latest", partitioning=None)
+    assert_rows(stored, [("google/cpc", 1, 0, "0.00%")])
     main(["catch-up", *warehouse, "--export", f"{folder}/ga_events.parquet", "--first=2025-05-02", "--last=2025-05-02"])
     statement = "SELECT *, (SELECT count(*) FROM events) AS events FROM lead_to_enrolment_time_view"
     main(["sql", statement, *warehouse, "--as-of", "2025-06-01", "--output", f"{tmp_path}/out"])

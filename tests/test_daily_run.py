@@ -3,13 +3,16 @@ from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from funnelhouse.periods import Period
-from funnelhouse.plans import control, daily, drill, loads, views
+from funnelhouse.plans import control, daily, drill, loads, refresh_drill, views
 from funnelhouse.plans.warehouse import INGESTION_TS, Warehouse, unstamped
+from funnelhouse.sources.deliveries import SchemaMismatch
 from tests.compare import assert_rows, rows_of
-from tests.rows import enrolment, event, inputs_of, lead
+from tests.rows import enrolment, event, inputs_of, lead, write_file
 
 RUN_DATE = date(2025, 3, 31)
 AT_ONCE = timedelta(0)
@@ -65,7 +68,9 @@ def test_a_run_reloads_its_windows_and_can_be_repeated(spark, warehouse, inputs)
         assert stamps[26] < stamps[30] == stamps[31]
     assert_rows(warehouse.rejected_events.read().select("table_suffix", "reason"), [("20250331", "missing_date")])
     assert spark.read.parquet(warehouse.rejected_enrolments_path).count() == 1
-    assert_rows(spark.table(views.TOP_CHANNELS_VIEW), [("google/cpc", 4, 4, "100.00%")])
+    assert_rows(
+        spark.table(views.published_name(warehouse, views.TOP_CHANNELS_VIEW)), [("google/cpc", 4, 4, "100.00%")]
+    )
 
     once = contents(warehouse)
     daily.run_daily(warehouse, sources, RUN_DATE)
@@ -106,6 +111,74 @@ def test_merged_passes_leave_what_single_runs_leave(spark, empty, messy_folder,
     assert merged.rejected_events.read().count() == empty.rejected_events.read().count() > 0
 
 
+def test_a_longer_range_after_a_stop_redoes_no_finished_date(spark, empty, messy_folder, tmp_path, monkeypatch):
+    export, first, load_funnel = f"{messy_folder}/ga_events.parquet", date(2025, 3, 21), loads.load_channel_funnel
+    uninterrupted = Warehouse(spark, str(tmp_path / "uninterrupted"))
+    daily.catch_up(uninterrupted, export, first, RUN_DATE)
+
+    def stop_in_second_pass(warehouse, run_date, since, through):
+        assert since == first, "a stop made up for the test"
+        load_funnel(warehouse, run_date, since, through)
+
+    with monkeypatch.context() as patch, pytest.raises(AssertionError, match="a stop"):
+        patch.setattr(loads, "load_channel_funnel", stop_in_second_pass)
+        daily.catch_up(empty, export, first, date(2025, 3, 30), retry_delay=AT_ONCE)
+    monkeypatch.setattr(loads, "load_events", load_events := Mock(wraps=loads.load_events))
+    daily.catch_up(empty, export, first, RUN_DATE)
+    assert [call.args[2:] for call in load_events.call_args_list] == [(RUN_DATE, date(2025, 3, 28))]
+    assert contents(empty) == contents(uninterrupted)
+
+
+def test_filling_a_gap_leaves_what_later_runs_loaded(spark, empty, messy_folder, tmp_path):
+    export, first = f"{messy_folder}/ga_events.parquet", date(2025, 3, 27)
+    in_order = Warehouse(spark, str(tmp_path / "in-order"))
+    daily.catch_up(in_order, export, first, RUN_DATE)
+    daily.catch_up(empty, export, RUN_DATE, RUN_DATE)
+    daily.catch_up(empty, export, first, RUN_DATE)
+    assert contents(empty) == contents(in_order)
+
+
+@pytest.mark.parametrize(
+    "file, dropped",
+    [("daily-2025-03-31.parquet", "table_suffix"), ("events_20250331.parquet", "event_date"), ("z.parquet", "user_id")],
+)
+def test_an_export_of_unknown_layout_or_schema_is_refused(warehouse, tmp_path, file, dropped):
+    export, before = tmp_path / "export", rows_of(warehouse.events.read())
+    sound_neighbour = "events_20250330.parquet" if file.startswith("events_") else "part.parquet"
+    for name in (sound_neighbour, file):
+        write_file(export / name, "ga_events", [event("scroll", "2025-03-31")])
+    pq.write_table(pq.read_table(export / file).drop_columns(dropped), export / file)
+    for load in (
+        lambda: loads.load_events(warehouse, str(export), RUN_DATE),
+        lambda: loads.backfill_events(warehouse, str(export)),
+    ):
+        with pytest.raises(SchemaMismatch, match=f"{dropped} is missing"):
+            load()
+    assert rows_of(warehouse.events.read()) == before
+
+
+def test_a_renamed_column_or_a_backfill_that_dies_leaves_the_old_rows(warehouse, inputs):
+    before = contents(warehouse)
+    sources = inputs.raw_enrolments(), inputs.raw_leads(), inputs.path("ga_events")
+    with pytest.raises(Exception, match=refresh_drill.OUTAGE):
+        loads.backfill_all(refresh_drill.interrupted(warehouse), *sources)
+    touches = pq.read_table(inputs.path("crm_leads"))
+    pq.write_table(touches.rename_columns({"dt_lead": "touched_at"}), inputs.path("crm_leads"))
+    with pytest.raises(SchemaMismatch, match="dt_lead is missing"):
+        loads.backfill_leads(warehouse, inputs.raw_leads())
+    assert contents(warehouse) == before
+
+
+@pytest.mark.parametrize("load", [loads.backfill_events, lambda *given: loads.load_events(*given, RUN_DATE)])
+def test_events_and_quarantine_share_one_scan_of_the_export(spark, empty, inputs, monkeypatch, load):
+    export, scanned = inputs.export(), spark.sparkContext.accumulator(0)
+    count_row = F.udf(lambda: scanned.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(loads, "read_export", lambda *_: export.where(count_row()))
+    load(empty, inputs.path("ga_events"))
+    assert scanned.value == export.count()
+    assert empty.rejected_events.read().count() == 1 < empty.events.read().count()
+
+
 def test_a_step_is_retried_once_after_ten_minutes(empty, monkeypatch):
     monkeypatch.setattr(control, "time", clock := Mock())
     step = Mock(side_effect=[OSError, None])

@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelhouse.inputs import Inputs
-from funnelhouse.models import agreement, forecast, lead_score, linkage, propensity, queries
+from funnelhouse.models import agreement, forecast, lead_score, linkage, media_mix, propensity, queries, segments
 from funnelhouse.models.logistic import LogisticModel
 from funnelhouse.periods import DEFAULT_RUN_DATE, Period
 from tests.compare import assert_rows, data_folder, defined, rows_of
-from tests.rows import enrolment, event, inputs_of, lead, write_inputs
+from tests.rows import charge, enrolment, event, inputs_of, lead, write_inputs
 
 
 def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -54,7 +54,9 @@ def test_lead_scores_ignore_what_happens_after_the_first_touch(spark, sample_fol
     inputs, february = Inputs(spark, sample_folder), Period.month_before(DEFAULT_RUN_DATE)
 
     def scores(enrolments, leads):
-        scored = lead_score.score_leads(enrolments, leads, date(2025, 1, 1), february, DEFAULT_RUN_DATE)
+        scored = lead_score.score_leads(
+            enrolments, leads, Period.ending(date(2024, 12, 31), 365), february, DEFAULT_RUN_DATE
+        )
         return scored.select("email_hash", "score")
 
     later = inputs.leads().withColumns({"dt_lead": F.col("dt_lead") + timedelta(seconds=1), "phone_e164": F.lit("+1")})
@@ -62,6 +64,17 @@ def test_lead_scores_ignore_what_happens_after_the_first_touch(spark, sample_fol
     assert rows_of(scores(unaware, inputs.leads().union(later))) == rows_of(scores(inputs.enrolments(), inputs.leads()))
 
 
+def test_every_domain_moves_the_score_however_rare(spark, tmp_path):
+    addresses = [f"p{n}@d{domain}.example" for domain in range(50) for n in range(12)]
+    rare = [f"p{n}@rare.example" for n in range(6)]
+    touches = [lead("2024-10-01", address) for address in addresses + rare]
+    touches += [lead("2025-02-04", f"new@{domain}.example") for domain in ("rare", "unseen", "d1")]
+    applications = [enrolment(1, "2024-10-02", address) for address in addresses[::50] + rare]
+    folder = write_inputs(tmp_path, crm_leads=touches, crm_enrolments=applications)
+    scores = queries.lead_conversion_score(spark, folder).join(Inputs(spark, folder).leads(), "email_hash")
+    assert [row.email_normalized[4:-8] for row in scores.orderBy("score").collect()] == ["d1", "unseen", "rare"]
+
+
 def test_propensity_ranks_held_out_visitors(spark, larger_folder):
     scored = queries.visitor_purchase_propensity(spark, larger_folder).toPandas()
     events = defined(larger_folder, "channel_events").to_pandas().dropna(subset="user_pseudo_id")
@@ -121,6 +134,14 @@ def test_equal_visitors_share_one_segment(spark, tmp_path):
     assert_rows(queries.visitor_segments(spark, folder).select("user_pseudo_id", "segment"), [("a", 0), ("", 0)])
 
 
+def test_rare_heavy_visitors_among_many_points_get_a_segment(spark):
+    crowd = spark.range(2500).selectExpr("array(id % 50 / 50, id DIV 50 / 50) AS point", "2 AS count")
+    points = crowd.union(spark.range(3).selectExpr("array(double(500 + id), 500D)", "1"))
+    assert max(segments.fit_centres(points, 3)) == [501, 500]
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        segments.fit_centres(crowd, 3, max_passes=1)
+
+
 def test_match_weights_are_recovered_from_a_known_mixture():
     of_matches, by_chance = np.array([0.1, 0, 0.1, 0.8]), np.array([0.997, 0, 0.002, 0.001])
     pairs = 1e5 * reduce(np.multiply.outer, [of_matches] * 3) + 1e9 * reduce(np.multiply.outer, [by_chance] * 3)
@@ -176,3 +197,93 @@ def test_linkage_recovers_exact_matches_that_were_hidden_from_it(spark, sample_f
     linked = {f"e:{row.email_hash}": person_of_lead[row.lead_sk] for row in links.collect()}
     right = {key for key, found in linked.items() if found == person.get(key)}
     assert len(right) >= 0.9 * len(linked) and len(right & findable) >= 0.85 * len(findable) > 50
+
+
+@pytest.fixture(scope="module")
+def hard_links(spark, tmp_path_factory):
+    # The people are made up for the test. The first 300 teach the model what matches look like.
+    random, touches, applications = Random(8), [], []
+
+    def person(key: int, email: str, name: str, applies_as: tuple | None) -> None:
+        touches.append(lead("2025-01-01", email, f"119{key:08}", name))
+        if applies_as:
+            applications.append(enrolment(key, "2025-02-01", *applies_as))
+
+    def word() -> str:
+        return "".join(random.choices(ascii_lowercase, k=8))
+
+    for key in range(300):
+        email, name = f"{word()}@d{key % 40}.example", f"{word()} {word()}"
+        person(key, email, name, (email, f"119{key:08}", name))
+    for key in range(400, 425):
+        person(key, f"maria@m{key}.example", name := f"maria {word()}", (f"maria@m{key}.example", None, name))
+    for key in range(500, 560):
+        person(
+            key, f"{word()}@d0.example", "joao silva", (None, f"55119{key:08}", "João Silva") if key == 500 else None
+        )
+    for key, name in {600: "ulisses quimera", 601: "Иван Петров", 602: "李明"}.items():
+        person(key, f"{word()}@d0.example", name, (None, f"55119{key:08}", name.upper()))
+    person(700, "slip@rare.example", "rita rara", ("sliprare.example", None, "rita rara"))
+    for key in (800, 801):
+        person(
+            key, f"twin@d{key}.example", "tomas twin", ("twin@d0.example", None, "tomas twin") if key == 800 else None
+        )
+    touches.append(lead("2025-01-02", "second@d1.example", "11900000600", "ulisses quimera"))
+
+    inputs = inputs_of(spark, tmp_path_factory.mktemp("linkage"), crm_leads=touches, crm_enrolments=applications)
+    links = linkage.link_records(inputs.enrolments(), inputs.leads(), min_probability=0.01)
+    return {int(link.business_key): link for link in links.collect()}
+
+
+def test_an_exact_address_is_an_exact_key_however_common_its_mailbox(hard_links):
+    assert set(hard_links) == {500, 600, 601, 602, 700, 800}
+
+
+def test_a_common_name_weighs_less_than_a_rare_one(hard_links):
+    assert hard_links[500].match_weight < hard_links[601].match_weight - 3
+
+
+def test_names_in_other_scripts_and_slips_on_rare_domains_compare(hard_links):
+    assert hard_links[601].name_agreement == hard_links[602].name_agreement == hard_links[700].email_agreement == "same"
+
+
+def test_only_ties_between_different_people_halve_the_probability(hard_links):
+    assert (hard_links[800].tied_leads, hard_links[800].tied_people) == (2, 2)
+    assert hard_links[800].match_probability <= 0.5
+    assert (hard_links[600].tied_leads, hard_links[600].tied_people) == (2, 1)
+    assert hard_links[600].match_probability > 0.9
+
+
+def test_the_media_mix_beats_weekday_means_on_held_out_days(spark, larger_folder):
+    rows = queries.media_mix_model(spark, larger_folder).toPandas()
+    days = rows.groupby("funnel_date").agg(actual=("actual", "first"), predicted=("contribution", "sum"))
+    overview = defined(larger_folder, "marketing_funnel_daily").to_pandas().set_index("funnel_date")
+    assert days.actual.to_dict() == overview.enrolments.to_dict()
+    known, later = days[:-14], days[-14:]
+    weekday_means = later.index.map(date.weekday).map(known.actual.groupby(date.weekday).mean())
+    assert (later.predicted - later.actual).abs().sum() <= 0.8 * (later.actual - weekday_means).abs().sum()
+
+    spend = defined(larger_folder, "priced_spend").to_pandas()
+    assert len(rows) == 90 * (1 + spend.channel.nunique(dropna=False)) and (rows.contribution >= 0).all()
+    assert rows.cost_brl.sum() == pytest.approx(spend[spend.spend_date.isin(days.index)].cost_brl.sum())
+
+
+def test_the_media_mix_finds_one_channel_among_many_and_ignores_later_enrolments(spark, tmp_path):
+    random, period = Random(9), Period.ending(DEFAULT_RUN_DATE, 90)
+    on_air = random.sample(list(period), 30)
+    spend = [charge(day, "radio/audio", 100.0) for day in on_air] + [charge(None, None, 5.0)]
+    spend += [charge(day, f"noise{n}/cpc", 10.0) for n in range(300) for day in random.sample(list(period), 20)]
+    times = [f"{day} 12:00:00" for day in period for _ in range(12 if day in on_air else 2)]
+    inputs = inputs_of(spark, tmp_path, ad_spend=spend, crm_enrolments=[enrolment(*row) for row in enumerate(times)])
+    past = inputs.enrolments().where("inscricao_dt <= '2025-03-17'")
+    rows = media_mix.explain_enrolments(inputs.ad_spend(), past, period, date(2025, 3, 17)).drop("actual")
+    assert_rows(queries.media_mix_model(spark, inputs.folder).drop("actual"), rows_of(rows))
+    credited = rows.groupBy("component", "channel").agg(F.round(F.sum("contribution")).alias("n")).where("n > 0")
+    assert_rows(credited, [("baseline", None, 180.0), ("spend", "radio/audio", 300.0)])
+
+
+@pytest.mark.parametrize("tables", ["empty_folder", "messy_folder"])
+def test_the_media_mix_always_has_a_baseline_and_finite_contributions(spark, request, tables):
+    rows = queries.media_mix_model(spark, request.getfixturevalue(tables)).toPandas()
+    assert (rows.component == "baseline").sum() == 90 and rows.contribution.between(0, 1e6).all()
+    assert not rows.duplicated(["funnel_date", "component", "channel"]).any()

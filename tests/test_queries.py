@@ -45,14 +45,17 @@ def test_matches_its_definition(results, name, tables):
         "conversion_paths",
         "golden_contact_records",
         "visitor_identity_stitching",
+        "channel_true_conversion",
     ],
 )
 def test_salting_every_key_and_broadcasting_nothing_changes_nothing(spark, messy_folder, monkeypatch, name):
     monkeypatch.setattr(skew, "ROWS_PER_PART", 2)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
-    assert_same_table(QUERIES[name](spark, messy_folder).toArrow(), defined(messy_folder, name))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_same_table(QUERIES[name](session, messy_folder).toArrow(), defined(messy_folder, name))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in (*DEFINED, "media_mix_model")])
 def test_estimates_of_nothing_are_empty(spark, empty_folder, name):
     assert QUERIES[name](spark, empty_folder).isEmpty()

@@ -8,13 +8,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelhouse import schemas
 from funnelhouse.operators.reload import replace_period
 from funnelhouse.periods import Period
 from funnelhouse.session import materialise
 from funnelhouse.sources import snapshots
-from funnelhouse.sources.tables import PartitionedTable, VersionedTable
+from funnelhouse.sources.deliveries import SchemaMismatch
+from funnelhouse.sources.tables import PartitionedTable, read_table, write_table
 from funnelhouse.sources.upserts import UpsertTable
 from funnelhouse.sources.web_export import read_export, stream_export
 from funnelhouse.streaming.events import EventsLoad
@@ -38,16 +40,16 @@ def extract(spark, tmp_path, rows, **options) -> int:
 def test_a_snapshot_is_landed_unchanged_in_snappy_chunks(spark, tmp_path):
     rows = [lead("2025-03-01", "", None, " É\t")] * 4 + [lead(None)]
     assert extract(spark, tmp_path, rows, chunk_rows=2) == 5
-    files = [pq.read_metadata(file) for file in (tmp_path / "landing").glob("*.parquet")]
+    files = [pq.read_metadata(file) for file in (tmp_path / "landing").rglob("*.parquet")]
     assert sorted(file.num_rows for file in files) == [1, 2, 2]
     assert {file.row_group(0).column(0).compression for file in files} == {"SNAPPY"}
-    assert_rows(spark.read.parquet(str(tmp_path / "landing")), rows_of(pq.read_table(tmp_path / "source-5.parquet")))
+    assert_rows(read_table(spark, str(tmp_path / "landing")), rows_of(pq.read_table(tmp_path / "source-5.parquet")))
 
 
 def test_an_empty_source_replaces_the_snapshot_and_keeps_the_schema(spark, tmp_path):
     extract(spark, tmp_path, [lead("2025-03-01")])
     assert extract(spark, tmp_path, []) == 0
-    assert spark.read.parquet(str(tmp_path / "landing")).columns == ["nome", "email", "celular", "dt_lead"]
+    assert read_table(spark, str(tmp_path / "landing")).columns == ["nome", "email", "celular", "dt_lead"]
 
 
 @pytest.mark.parametrize("extent, connections", [((1, 9, 250), "3"), ((1, 9, 10**9), "16"), ((None, None, 0), None)])
@@ -63,6 +65,16 @@ def test_jdbc_reads_are_chunked_and_split_by_range(extent, connections):
     assert options["password"] == "made-up" and "made-up" not in repr(database)
 
 
+@pytest.mark.parametrize("columns, chosen", [("name string, Id long, seen date, n int", "seen"), ("name string", None)])
+def test_jdbc_picks_a_split_column_or_warns(spark, caplog, columns, chosen):
+    session = MagicMock()
+    session.read.load.return_value.schema = StructType.fromDDL(columns)
+    session.read.load.return_value.first.return_value = (DAYS[0], DAYS[4], 250)
+    snapshots.JdbcConnection("jdbc:postgresql://crm.example/crm").fetch(session, "SELECT * FROM touches", 100)
+    assert session.read.load.call_args.kwargs.get("partitionColumn") == chosen
+    assert ("single connection" in caplog.text) == (chosen is None)
+
+
 @pytest.mark.parametrize("columns", [["nome", "email", "celular"], ["nome", "email", "celular", "'soon' AS dt_lead"]])
 def test_a_snapshot_that_does_not_fit_leaves_the_raw_table_alone(spark, tmp_path, columns):
     good, bad, raw = (str(tmp_path / name) for name in ("good", "bad", "raw"))
@@ -72,7 +84,7 @@ def test_a_snapshot_that_does_not_fit_leaves_the_raw_table_alone(spark, tmp_path
     source.selectExpr(*columns).write.parquet(bad)
 
     snapshots.load_raw_table(spark, good, raw, schemas.RAW_LEADS)
-    with pytest.raises(snapshots.SchemaMismatch, match="dt_lead"):
+    with pytest.raises(SchemaMismatch, match="dt_lead"):
         snapshots.load_raw_table(spark, bad, raw, schemas.RAW_LEADS)
     assert_rows(snapshots.read_raw_table(spark, raw, schemas.RAW_LEADS), rows_of(source))
 
@@ -92,11 +104,11 @@ def test_a_damaged_snapshot_keeps_the_raw_table_and_an_empty_one_empties_it(spar
     assert load("empty").isEmpty()
 
 
-@pytest.mark.parametrize("folder", ["events_{}", "table_suffix={}"])
-def test_shard_folders_are_pruned_and_streamed(spark, tmp_path, folder):
+@pytest.mark.parametrize("layout", ["events_{}/part.parquet", "table_suffix={}/part.parquet", "events_{}.parquet"])
+def test_named_shards_are_pruned_and_streamed(spark, tmp_path, layout):
     export = tmp_path / "export"
     for shard in ("20250228", "20250301", "20250303", "intraday_20250304"):
-        file = export / folder.format(shard) / "part.parquet"
+        file = export / layout.format(shard)
         write_file(file, "ga_events", [event("scroll", "2025-03-01")])
         pq.write_table(pq.ParquetFile(file).read().drop_columns("table_suffix"), file)
 
@@ -104,7 +116,7 @@ def test_shard_folders_are_pruned_and_streamed(spark, tmp_path, folder):
     assert EventsLoad(spark, str(tmp_path / "job")).catch_up(stream_export(spark, str(export))).count() == 3
     assert read_export(spark, str(export), Period(DAYS[3], DAYS[4])).isEmpty()
 
-    (export / folder.format("20250228") / "part.parquet").write_text("made up for the test: not to be opened")
+    (export / layout.format("20250228")).write_text("made up for the test: not to be opened")
     window = read_export(spark, str(export), Period(DAYS[0], DAYS[4]))
     assert_rows(window.select("table_suffix", "event_name"), [("20250301", "scroll"), ("20250303", "scroll")])
 
@@ -147,13 +159,17 @@ def test_tasks_that_die_midway_leave_no_copies(spark, table):
     assert table.read(DAYS[1:2]).count() == materialise(unreliable, "test").count() == 50_000
 
 
-def test_a_failed_version_is_never_read(spark, tmp_path):
-    versions = VersionedTable(spark, str(tmp_path), "id long")
-    versions.write(spark.range(2))
+def test_a_failed_write_is_never_read_and_a_table_can_be_rewritten_from_itself(spark, tmp_path):
+    write_table(spark.range(2), str(tmp_path))
     with pytest.raises(PySparkException):
-        versions.write(failing(spark.range(5)))
-    versions.write(versions.read().union(spark.range(7, 8)))
-    assert_rows(versions.read(), [(0,), (1,), (7,)])
+        write_table(spark.range(5).union(failing(spark.range(5))), str(tmp_path))
+    rewritten = write_table(read_table(spark, str(tmp_path)).union(spark.range(7, 8)), str(tmp_path))
+    assert_rows(rewritten, [(0,), (1,), (7,)])
+
+
+def test_overwriting_leaves_nothing_of_the_old_partitions(spark, table):
+    table.overwrite(spark.createDataFrame([(DAYS[1], "new"), (DAYS[3], "new")], table.schema))
+    assert_rows(table.read(), [(DAYS[1], "new"), (DAYS[3], "new")])
 
 
 def test_upserts_and_deletions_follow_a_dictionary(spark, tmp_path):

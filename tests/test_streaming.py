@@ -20,7 +20,7 @@ from funnelhouse.streaming.sessions import WebSessions
 from funnelhouse.streaming.totals import OrderLedger, SlidingTraffic
 from tests import messy
 from tests.compare import assert_rows, assert_same_table, defined, run_sql
-from tests.rows import SCHEMAS, at, event, write_file
+from tests.rows import SCHEMAS, SINGLE_SCHEMAS, at, enrolment, event, lead, write_file
 
 JOBS = {
     "stream_channel_funnel": (ChannelFunnel, Inputs.export_stream),
@@ -41,8 +41,8 @@ class Inbox:
 
     def __init__(self, spark, folder):
         self.inputs, self.folder, self.files = Inputs(spark, str(folder)), folder, 0
-        for table in SCHEMAS:
-            write_file(folder / f"{table}_prev.parquet", table, [])
+        for table in (*(f"{name}_prev" for name in SCHEMAS), *SINGLE_SCHEMAS):
+            write_file(folder / f"{table}.parquet", table, [])
 
     def deliver(self, table: str, rows: list[dict]) -> None:
         self.files += 1
@@ -95,6 +95,44 @@ def test_shuffled_batches_and_crashes_change_nothing(spark, tmp_path, inbox, nam
     assert_same_table(table.toArrow(), defined(str(inbox.folder), name))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_channel_funnel", "stream_web_sessions", "stream_lead_profiles", "stream_first_contact"]
+)
+def test_a_batch_with_one_very_old_row_does_not_read_the_history_in_between(spark, tmp_path, inbox, name):
+    def deliver(times: list[str], touched: str) -> None:
+        inbox.deliver("ga_events", [event("session_start", time) for time in times])
+        inbox.deliver("crm_leads", [lead(f"{time[:10]} {touched}", f"{time[:10]}@mail.example", "1") for time in times])
+        inbox.deliver("crm_enrolments", [enrolment(1, time, f"{time[:10]}@mail.example") for time in times])
+
+    make_job, source = JOBS[name]
+    job = make_job(spark, str(tmp_path / "job"))
+    deliver(["2025-01-05 12:00:00", "2025-02-10 12:00:00"], touched="10:00")
+    deliver(["2025-02-10 13:00:00", "2025-03-30 12:00:00"], touched="10:00")
+    job.catch_up(source(inbox.inputs, 1))
+
+    # Every stored file is damaged for the test, except those in the partitions of the two days that come again.
+    days = {"day=2025-01-05", "day=2025-03-30", "end_day=20093", "end_day=20177"}
+    history = {
+        file: file.read_bytes() for file in (tmp_path / "job").rglob("*.parquet") if file.parent.name not in days
+    }
+    for file in history:
+        file.write_text("not to be opened")
+    deliver(["2025-01-05 12:10:00", "2025-03-30 12:10:00"], touched="09:00")
+    job.catch_up(source(inbox.inputs, 1))
+    for file, content in history.items():
+        file.write_bytes(content)
+    assert history and job.table.latest_version() == 3
+    assert_same_table(job.read().toArrow(), defined(str(inbox.folder), name))
+
+
+def test_a_late_event_finds_a_session_that_ends_days_later(spark, tmp_path, inbox):
+    job = WebSessions(spark, str(tmp_path / "job"))
+    times = [at("2025-03-01") + timedelta(minutes=30 * n) for n in range(200)]
+    inbox.deliver("ga_events", [event("scroll", time) for time in times[1:]])
+    inbox.deliver("ga_events", [event("scroll", times[0])])
+    assert_rows(job.catch_up(inbox.inputs.export_stream(files_per_batch=1)), [("v", times[0], times[-1], 200, 0)])
+
+
 def test_events_are_appended_once_across_a_replayed_batch(spark, tmp_path, inbox):
     job = EventsLoad(spark, str(tmp_path / "job"))
     inbox.deliver_messy_part(0, parts=2)

@@ -1,9 +1,10 @@
 """The rules of the dashboard views that are easy to get wrong, with results worked out by hand."""
 
+import re
 from datetime import date
 
-from funnelhouse.cleaning.events import purchases
-from funnelhouse.plans import views
+from funnelhouse.plans import daily, loads, views
+from funnelhouse.plans.warehouse import Warehouse
 from funnelhouse.web.funnel import channel_funnel
 from tests.compare import assert_rows
 from tests.rows import enrolment, event, inputs_of, lead
@@ -11,6 +12,12 @@ from tests.rows import enrolment, event, inputs_of, lead
 AS_OF = date(2025, 3, 31)
 
 
+def warehouse_of(spark, folder, **rows) -> Warehouse:
+    inputs, warehouse = inputs_of(spark, folder / "input", **rows), Warehouse(spark, str(folder / "warehouse"))
+    loads.backfill_all(warehouse, inputs.raw_enrolments(), inputs.raw_leads(), inputs.path("ga_events"))
+    return warehouse
+
+
 def test_the_unknown_channel_keeps_sessions_and_purchases_apart(spark, tmp_path):
     rows = [
         event(name, "2025-03-31", channel=channel, order="1")
@@ -40,20 +47,22 @@ def test_rolling_rates_span_calendar_days_and_skip_quiet_ones(spark, tmp_path):
         *day("2025-01-31", 250, 25),
         *day("2025-01-31", 250, 25, "newsletter/email"),
     ]
-    events = inputs_of(spark, tmp_path, ga_events=rows).events()
-    views.create_paid_channels_view(events, purchases(events))
+    views.open_view(warehouse_of(spark, tmp_path, ga_events=rows), views.PAID_CHANNELS_VIEW, AS_OF)
     assert_rows(
         spark.sql(f"SELECT day(event_dt), conv_rate_users, conv_rate_users_30d FROM {views.PAID_CHANNELS_VIEW}"),
         [(1, 0.2, 0.2), (30, 0.0, 0.1), (31, 0.1, 0.05)],
     )
 
 
-def test_channels_are_ranked_by_the_text_of_their_rate_unless_asked_otherwise(spark):
+def test_channels_are_ranked_by_the_text_of_their_rate_unless_asked_otherwise(spark, tmp_path):
     rows = [(AS_OF, "ten", 100, 10), (AS_OF, "nine", 200, 19), (AS_OF, None, 0, 3), (date(2025, 2, 28), "old", 1, 9)]
     funnel = spark.createDataFrame(rows, "event_dt date, channel string, users long, purchasers long")
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.channel_funnel.overwrite(funnel.unionByName(warehouse.channel_funnel.read(), allowMissingColumns=True))
 
     def ranking(**options):
-        return [row.channel for row in views.create_top_channels_view(funnel, AS_OF, **options).collect()]
+        view = views.open_view(warehouse, views.TOP_CHANNELS_VIEW, AS_OF, views.top_channels_sql(**options))
+        return [row.channel for row in view.collect()]
 
     assert ranking() == ["nine", "ten", None]
     assert ranking(numeric_order=True, top=1) == ["ten"]
@@ -72,11 +81,53 @@ def test_lead_time_matches_either_key_and_missing_keys_unless_asked_otherwise(sp
         enrolment(2, "2025-03-01 02:00:00", "", "9", brand=None),
         enrolment(3, "2025-03-01 02:00:00", "late@mail.example", "4"),
     ]
-    inputs = inputs_of(spark, tmp_path, crm_leads=touches, crm_enrolments=applications)
+    warehouse = warehouse_of(spark, tmp_path, crm_leads=touches, crm_enrolments=applications)
     own_row = ("Others", 1, 3.01, 3.01)
     assert_rows(
-        views.create_lead_time_view(inputs.enrolments(), inputs.leads(), AS_OF),
+        views.open_view(warehouse, views.LEAD_TIME_VIEW, AS_OF),
         [own_row, ("Unknown", 1, 1.0, 1.0), ("Others", 2, 2.0, 1.0)],
     )
-    strict = views.create_lead_time_view(inputs.enrolments(), inputs.leads(), AS_OF, match_missing=False)
+    strict = views.open_view(warehouse, views.LEAD_TIME_VIEW, AS_OF, views.lead_time_sql(match_missing=False))
     assert_rows(strict, [own_row, own_row])
+
+
+def test_views_published_once_show_later_loads_and_dates_to_another_session(spark, tmp_path):
+    def day(sessions: int, touched: str) -> dict:
+        return {
+            "ga_events": [event("session_start", "2025-03-31", f"v{n}") for n in range(sessions)],
+            "crm_leads": [lead(f"2025-03-31 {touched}", "a@mail.example")],
+            "crm_enrolments": [enrolment(1, "2025-03-31 12:00:00", "a@mail.example")],
+        }
+
+    def figures() -> list[list]:
+        published = (reader.table(views.published_name(warehouse, view)) for view in views.DEFINITIONS)
+        columns = zip(published, ("sessions", "users", "avg_hours_lead_to_inscricao"))
+        return [[row[name] for row in view.collect()] for view, name in columns]
+
+    warehouse, reader = warehouse_of(spark, tmp_path, **day(201, "11:00")), spark.newSession()
+    views.publish(warehouse, AS_OF)
+    assert figures() == [[201], [201], [1.0, 1.0]]
+
+    later = inputs_of(spark, tmp_path / "later", **day(300, "09:00"))
+    daily.catch_up(warehouse, later.path("ga_events"), AS_OF, AS_OF)
+    loads.load_leads(warehouse, later.raw_leads(), AS_OF)
+    assert figures() == [[300], [300], [3.0, 3.0]]
+    for other_date in (date(2025, 3, 30), None):
+        views.set_as_of(warehouse, other_date)
+        assert figures() == [[300], [], [None]]
+
+
+def test_published_views_read_only_their_dates(spark, tmp_path):
+    times = ["2023-06-01 00:00:00", "2025-03-20 00:00:00"]
+    events = [event(name, time, order="1") for name in ("session_start", "purchase") for time in times]
+    crm = {"crm_leads": [lead(time) for time in times], "crm_enrolments": [enrolment(1, time) for time in times]}
+    warehouse = warehouse_of(spark, tmp_path, ga_events=events, **crm)
+    views.publish(warehouse, AS_OF)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    for view in views.DEFINITIONS:
+        rows = session.table(views.published_name(warehouse, view))
+        rows.collect()
+        leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+        scans = [leaves.apply(n) for n in range(leaves.size()) if re.match("Scan parquet", leaves.apply(n).nodeName())]
+        assert {scan.metrics().apply("numPartitions").value() for scan in scans} == {1}
