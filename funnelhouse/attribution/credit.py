@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.events import VISITOR
+from funnelhouse.functions.events import VISITOR, has_visitor
 from funnelhouse.functions.numbers import ratio, round_down
 from funnelhouse.functions.times import micros
 from funnelhouse.operators.skew import lookup_join
@@ -38,7 +38,9 @@ def _timeline(touches: DataFrame, orders: DataFrame, look_back: timedelta) -> Da
         orders.select(VISITOR, "transaction_id", F.lit("order").alias("kind"), F.unix_micros("order_ts").alias("at")),
         allowMissingColumns=True,
     )
-    return materialise(rows.withColumn("frame", round_down(F.col("at"), span)), "timeline")
+    # An order without a visitor has no touches. A frame of its own keeps such orders from sharing one key.
+    frame = F.when(has_visitor(), round_down(F.col("at"), span)).otherwise(F.hash("transaction_id"))
+    return materialise(rows.withColumn("frame", frame), "timeline")
 
 
 def _over_touches(timeline: DataFrame, measures: dict[str, tuple[Fold, Column]]) -> DataFrame:

@@ -3,58 +3,42 @@
 Let N[i, j] be the expected number of visits to state j on a walk from state i, so N = (I - P)^-1. The
 chance to convert by way of channel c is the chance to reach it, N[start, c] / N[c, c], times the chance
 N[c, converted] to convert from there. Removing the channel loses exactly that, so one inverse serves all.
-
-The busiest channels form a core of bounded size that is inverted as a dense matrix. Any further channels,
-such as a long tail of referrers, are eliminated from the chain exactly with sparse joins (a Schur
-complement), and their own entries of N are recovered from the core's.
+Since the chain is counted from whole journeys, N[start, c] is simply the steps into c per journey.
 """
 
-from dataclasses import dataclass
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.events import VISITOR
-from funnelhouse.functions.numbers import ratio
+from funnelhouse.functions.numbers import ratio, total
+from funnelhouse.operators.chains import BLOCK_STATES, expected_visits
+from funnelhouse.operators.skew import adaptive_join
 from funnelhouse.session import materialise
 
-# Bounds the dense matrix, which is collected and broadcast, to 128 MB.
-MAX_CORE_CHANNELS = 4000
-
-# Chances below this no longer change a double that is near 1.
-NEGLIGIBLE = 1e-18
+# Every channel's name holds a slash, so this cannot be mistaken for one.
+CONVERTED = "converted"
 
-# Every channel's name holds a slash, so these two cannot be mistaken for one.
-START, CONVERTED = "start", "converted"
 
-
-def removal_effects(steps: DataFrame, max_core_channels: int = MAX_CORE_CHANNELS) -> DataFrame:
+def removal_effects(steps: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """Per channel: the chance to convert without it, the share that is lost, and the conversions credited."""
     moves = materialise(_count_moves(steps), "moves")
-    channels = moves.groupBy("channel").agg(F.sum("journeys").alias("journeys"))
-    busiest = [name for name, _ in channels.orderBy(F.desc("journeys"), "channel").take(max_core_channels + 1)]
-    core = [START, CONVERTED, *busiest[:max_core_channels]]
-
-    chain = _transitions(moves)
-    if len(busiest) > max_core_channels:
-        tail = _Tail.of(materialise(chain, "chain"), core)
-        visits = _expected_visits(tail.core_chain, core)
-        via = _via_core(steps, visits, core).unionByName(tail.via(visits, core))
-    else:
-        visits = _expected_visits(chain, core)
-        via = _via_core(steps, visits, core)
-
-    base = float(visits[core.index(START), core.index(CONVERTED)])
-    conversions = moves.where(F.col("converted") & F.isnull("previous")).agg(F.sum("steps")).scalar()
-    return channels.join(via, "channel", "left").fillna(0.0, "via").select(
+    converting = F.when(F.col("converted"), F.col("steps"))
+    n_journeys, conversions = moves.where(F.isnull("previous")).agg(total("steps"), total(converting)).first()
+    channels = moves.groupBy("channel").agg(F.sum("journeys").alias("journeys"), F.sum("steps").alias("steps"))
+    visits = expected_visits(materialise(_transitions(moves, channels), "transitions"), CONVERTED, block_states)
+
+    def visits_to(state: Column) -> Column:
+        return total(F.when(F.col("target") == state, F.col("p")))
+
+    per_step = ratio(visits_to(F.lit(CONVERTED)), visits_to(F.col("origin"))).alias("per_step")
+    lost = channels.join(visits.groupBy(F.col("origin").alias("channel")).agg(per_step), "channel")
+    lost = lost.withColumn("lost", F.least(F.col("steps") * F.col("per_step"), F.lit(conversions)))
+    return lost.select(
         "channel",
         "journeys",
-        F.greatest(base - F.col("via"), F.lit(0.0)).alias("p_without"),
-        ratio(F.least("via", F.lit(base)), F.lit(base)).alias("removal_effect"),
-        (ratio("via", via.agg(F.sum("via")).scalar()) * conversions).alias("attributed_conversions"),
+        ratio(conversions - F.col("lost"), F.lit(n_journeys)).alias("p_without"),
+        ratio("lost", F.lit(conversions)).alias("removal_effect"),
+        (ratio("lost", lost.agg(F.sum("lost")).scalar()) * conversions).alias("attributed_conversions"),
     )
 
 
@@ -70,99 +54,23 @@ def _count_moves(steps: DataFrame) -> DataFrame:
     )
 
 
-def _transitions(moves: DataFrame) -> DataFrame:
+def _transitions(moves: DataFrame, channels: DataFrame) -> DataFrame:
     """The chance ``p`` to go from ``origin`` to ``target``. Being lost is whatever remains.
 
     Every step into a channel is followed by one out of it. So a channel's steps to conversion are the
-    converting steps into it less the converting steps on to another channel.
+    converting steps into it less the converting steps on to another channel. Zeros ask for the wanted values of N.
     """
-    moves = moves.where(F.col("steps") > 0).withColumn("previous", F.coalesce("previous", F.lit(START)))
-    converting, first = moves.where("converted"), F.col("previous") == START
+    converting = moves.where("converted")
     flows = (
         moves.select("previous", "channel", "steps")
         .union(converting.select("channel", F.lit(CONVERTED), "steps"))
-        .union(converting.where(~first).select("previous", F.lit(CONVERTED), -F.col("steps")))
-        .toDF("origin", "target", "p")
+        .union(converting.select("previous", F.lit(CONVERTED), -F.col("steps")))
+        .toDF("channel", "target", "flow")
+        .dropna()
+        .groupBy("channel", "target")
+        .agg(F.sum("flow").alias("flow"))
     )
-    departures = moves.select("channel", "steps").union(moves.where(first).select("previous", "steps"))
-    departures = departures.groupBy(F.col("channel").alias("origin")).agg(F.sum("steps").alias("departures"))
-    return _added(flows).join(departures, "origin").select("origin", "target", ratio("p", "departures").alias("p"))
-
-
-def _expected_visits(chain: DataFrame, core: list[str]) -> np.ndarray:
-    """N for a chain within ``core``, which bounds what is collected. States travel as their positions."""
-    positions = F.broadcast(chain.sparkSession.createDataFrame(pa.table({"state": core, "at": range(len(core))})))
-    entries = chain.join(positions.toDF("origin", "row"), "origin").join(positions.toDF("target", "column"), "target")
-    origins, targets, chances = (column.to_numpy() for column in entries.select("row", "column", "p").toArrow())
-    one_step = np.zeros((len(core), len(core)))
-    one_step[origins, targets] = chances
-    visits = np.linalg.inv(np.eye(len(core)) - one_step)
-
-    # Rounding must not lend a dead end a tiny chance to convert.
-    can_convert = np.arange(len(core)) == core.index(CONVERTED)
-    while (found := origins[can_convert[targets] & ~can_convert[origins]]).size:
-        can_convert[found] = True
-    visits[~can_convert, core.index(CONVERTED)] = 0
-    return visits
-
-
-def _via_core(steps: DataFrame, visits: np.ndarray, core: list[str]) -> DataFrame:
-    via = visits[core.index(START)] / visits.diagonal() * visits[:, core.index(CONVERTED)]
-    channels = pa.table({"channel": core, "via": via})
-    return steps.sparkSession.createDataFrame(channels).where(~F.col("channel").isin(START, CONVERTED))
-
-
-def _added(entries: DataFrame) -> DataFrame:
-    """A sparse matrix from entries that may repeat."""
-    return entries.groupBy("origin", "target").agg(F.sum("p").alias("p")).where(F.col("p") > NEGLIGIBLE)
-
-
-def _product(left: DataFrame, right: DataFrame) -> DataFrame:
-    terms = left.toDF("origin", "middle", "p").join(right.toDF("middle", "target", "q"), "middle")
-    return _added(terms.select("origin", "target", (F.col("p") * F.col("q")).alias("p")))
-
-
-@dataclass(frozen=True)
-class _Tail:
-    """Walks through the channels outside the core, as sparse matrices."""
-
-    within: DataFrame  # tail to tail: expected visits before the walk leaves the tail
-    entering: DataFrame  # core to tail: expected visits before the walk is back in the core
-    leaving: DataFrame  # tail to core: the chance that the walk comes back at that state
-    core_chain: DataFrame  # core to core: directly, or by a detour through the tail
-
-    @classmethod
-    def of(cls, chain: DataFrame, core: list[str]) -> "_Tail":
-        from_core, to_core = F.col("origin").isin(core), F.col("target").isin(core)
-        within = chain.where(~to_core).select("target", "target", F.lit(1.0)).toDF(*chain.columns).distinct()
-        power = chain.where(~from_core & ~to_core)
-        while not power.isEmpty():
-            within = materialise(_added(within.union(_product(power, within))), "tail-visits")
-            power = materialise(_product(power, power), "tail-power")
-        entering = materialise(_product(chain.where(from_core & ~to_core), within), "tail-entering")
-        exits = chain.where(~from_core & to_core)
-        core_chain = _added(chain.where(from_core & to_core).union(_product(entering, exits)))
-        return cls(within, entering, _product(within, exits), core_chain)
-
-    def via(self, visits: np.ndarray, core: list[str]) -> DataFrame:
-        """The chance to convert by way of each tail channel. Each has at most one link per core state."""
-        index = {state: position for position, state in enumerate(core)}
-        start, converted = index[START], index[CONVERTED]
-        shared = self.within.sparkSession.sparkContext.broadcast(visits)
-
-        def chance(loops: float, ins: list[dict], outs: list[dict]) -> float:
-            entries, p_in = [index[link["origin"]] for link in ins], np.array([link["p"] for link in ins])
-            exits, p_out = [index[link["target"]] for link in outs], np.array([link["p"] for link in outs])
-            n = shared.value
-            returns = loops + p_out @ n[np.ix_(exits, entries)] @ p_in
-            return (n[start, entries] @ p_in) / returns * (p_out @ n[exits, converted])
-
-        @F.pandas_udf("double")
-        def chances(loops: pd.Series, ins: pd.Series, outs: pd.Series) -> pd.Series:
-            return pd.Series(map(chance, loops, ins, outs), dtype=float)
-
-        loops = self.within.where("origin = target").select(F.col("origin").alias("channel"), "p")
-        ins = self.entering.groupBy("target").agg(F.collect_list(F.struct("origin", "p"))).toDF("channel", "ins")
-        outs = self.leaving.groupBy("origin").agg(F.collect_list(F.struct("target", "p"))).toDF("channel", "outs")
-        linked = loops.join(ins, "channel").join(outs, "channel")
-        return materialise(linked.select("channel", chances("p", "ins", "outs").alias("via")), "tail-chances")
+    chances = adaptive_join(flows.where("flow > 0"), channels, ["channel"])
+    states = channels.select("channel").union(moves.sparkSession.range(1).select(F.lit(CONVERTED)))
+    asked = states.select(F.explode(F.array_distinct(F.array("channel", F.lit(CONVERTED)))), "channel", F.lit(0.0))
+    return chances.select("channel", "target", ratio("flow", "steps")).union(asked).toDF("origin", "target", "p")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.events import VISITOR
 from funnelhouse.functions.numbers import ratio, round_down
 from funnelhouse.functions.times import HOUR
-from funnelhouse.operators.skew import lookup_join
+from funnelhouse.operators.skew import adaptive_join
 from funnelhouse.session import materialise
 
 SEPARATOR = " > "
@@ -30,7 +30,7 @@ def converting_paths(steps: DataFrame) -> DataFrame:
     longest_converting = lengths.where("converted").agg(F.zeroifnull(F.max("length"))).scalar()
     too_long = lengths.where(F.col("length") > longest_converting).select(VISITOR)
     return (
-        lookup_join(pieces, too_long, [VISITOR], "left_anti")
+        adaptive_join(pieces, too_long, [VISITOR], "left_anti")
         .groupBy(VISITOR, "converted")
         .agg(_joined_in_order("hour", "piece").alias("path"))
         .groupBy("path")

@@ -37,11 +37,23 @@ def brute_force_effects(journeys: list[dict]) -> list[tuple]:
     return [(name, containing[name], chance(name), effect, effect * per_effect) for name, effect in effects.items()]
 
 
-@pytest.mark.parametrize("tables, core", [("sample_folder", markov.MAX_CORE_CHANNELS), ("messy_folder", 8)])
-def test_removal_effects_equal_brute_force(spark, request, tables, core):
+@pytest.mark.parametrize("tables, block_states", [("sample_folder", markov.BLOCK_STATES), ("messy_folder", 12)])
+def test_removal_effects_equal_brute_force(spark, request, tables, block_states):
     folder = request.getfixturevalue(tables)
     expected = brute_force_effects(defined(folder, "visitor_journeys").to_pylist())
-    assert_rows(removal_effects(spark, folder, max_core_channels=core), expected)
+    assert_rows(removal_effects(spark, folder, block_states=block_states), expected)
+
+
+def test_a_long_tail_with_an_almost_endless_cycle_equals_brute_force(spark, tmp_path):
+    journeys = {"bot": [f"ring{n % 40}/x" for n in range(4000)]}
+    journeys |= {f"v{n}": ["hub/x", f"tail{n}/x", f"tail{(n * 7) % 90}/x", "hub/x", f"ring{n}/x"] for n in range(90)}
+    rows = [event("purchase", "2025-03-20", visitor, order=visitor) for visitor in list(journeys)[::3]]
+    for visitor, channels in journeys.items():
+        times = (at("2025-03-10") + timedelta(minutes=step) for step in range(len(channels)))
+        rows += [event("session_start", time, visitor, channel) for time, channel in zip(times, channels)]
+    folder = write_inputs(tmp_path, ga_events=rows)
+    expected = brute_force_effects(defined(folder, "visitor_journeys").to_pylist())
+    assert_rows(removal_effects(spark, folder, block_states=70), expected)
 
 
 def test_without_conversions_there_is_no_effect(spark, tmp_path):
