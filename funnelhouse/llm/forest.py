@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from funnelhouse.session import scratch_folder
 
 
-def fit_forest(examples: DataFrame, features: Sequence[str], label: str, n_trees: int = 32, depth: int = 8) -> list[str]:
+def fit_forest(
+    examples: DataFrame, features: Sequence[str], label: str, n_trees: int = 32, depth: int = 8
+) -> list[str]:
     """One SQL expression per tree, over the numeric columns ``features``: the share of true labels in the row's leaf.
 
     The caller bounds ``examples``. They are put in one fixed order, so the same rows grow the same forest. With

@@ -25,8 +25,9 @@ DICTIONARY_WORDS = 100_000
 CONTEXT_CHARS = 48
 
 _SHORTEST_WORD, _LONGEST_WORD = 4, 12
-_VALUE = r"""[^\s"'`,;<>(){}\[\]@&]"""
-_CANDIDATE = rf"""(?<![\w+/-])(?:[\w+/-]{{20,}}+(?:\.[\w-]{{16,}}+){{0,2}}+={{0,2}}+|(?<=[=:] ?["'`]?)(?!//){_VALUE}{{8,}}+)"""
+_LONG_TOKEN = r"[\w+/-]{20,}+(?:\.[\w-]{16,}+){0,2}+={0,2}+"
+_ASSIGNED_VALUE = r"""(?<=[=:] ?["'`]?)(?!//)[^\s"'`,;<>(){}\[\]@&]{8,}+"""
+_CANDIDATE = rf"(?<![\w+/-])(?:{_LONG_TOKEN}|{_ASSIGNED_VALUE})"
 
 # Words that are common in code and configuration, whatever the language of the corpus.
 _CODE_WORDS = """
@@ -38,7 +39,7 @@ _CODE_WORDS = """
 
 # Signs in the text before a candidate, on both sides of it, and in the document's path.
 _SIGNS_BEFORE = {
-    "after_credential_word": r"(auth|bearer|credential|key|pass(wd|word)?|pwd|secret|token)[a-z_]{0,12}\W{0,8}(is\W+)?\z",
+    "after_credential_word": r"(auth|bearer|credential|key|pass|pwd|secret|token)[a-z_]{0,12}\W{0,8}(is\W+)?\z",
     "after_digest_word": r"(checksum|commit|digest|etag|hash|integrity|md5|sha\d*|uuid|version|[\W_]id)\W{0,8}\z",
     "is_assigned": r"[=:]\W{0,3}\z",
     "is_in_address": r"://\S*\z",

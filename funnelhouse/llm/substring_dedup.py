@@ -39,7 +39,9 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _KEY = "doc_id bigint, text_hash bigint"
 _PASSAGES = f"{_KEY}, anchor bigint, start bigint, n_windows bigint, occurrences bigint"
 _FACTORS = f"{_KEY}, start bigint, end bigint, words string"
-_RESULT = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, text string"
+_RESULT = """
+    doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, text string
+"""
 
 
 def dedup_substrings(docs: DataFrame, window: int = WINDOW, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
@@ -169,7 +171,9 @@ def _factored(passages: DataFrame, window: int) -> DataFrame:
                     yield *source.row_key, source.start + origin, source.start + origin + window, " ".join(words)
 
     ordered = passages.repartition("block", "part").sortWithinPartitions("block", "part")
-    return map_rows(ordered.select("block", "part", "is_split", *ROW_KEY, "start", "end", "words"), factor_blocks, _FACTORS)
+    return map_rows(
+        ordered.select("block", "part", "is_split", *ROW_KEY, "start", "end", "words"), factor_blocks, _FACTORS
+    )
 
 
 def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
