@@ -188,7 +188,7 @@ def live_dashboard_views(spark: SparkSession, data_dir: str, run_date: date = DE
 
     def reading(reader: SparkSession, phase: str) -> DataFrame:
         parts = [
-            reader.table(views.published_name(warehouse, view)).selectExpr(f"'{phase}'", f"'{view}'", *figures)
+            views.read_published(reader, warehouse, view).selectExpr(f"'{phase}'", f"'{view}'", *figures)
             for view, figures in _MAIN_FIGURES.items()
         ]
         return reduce(DataFrame.union, parts).toDF("phase", "view_name", "label", "event_dt", "volume", "figure")
@@ -228,7 +228,7 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_D
 
     def check(name: str, control: Column) -> DataFrame:
         table = warehouse.clean_tables().get(name)
-        rows = table.read() if table else spark.table(views.published_name(warehouse, name))
+        rows = table.read() if table else views.read_published(spark, warehouse, name)
         return rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"), control.alias("check_total"))
 
     checks = [

@@ -8,7 +8,7 @@ session keeps its own list of such a table's files until that very session refre
 from datetime import date
 from string import Template
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from funnelhouse.crm.first_contact import ENROLMENT_LOOK_BACK_DAYS, TOUCH_LOOK_BACK_DAYS
@@ -16,7 +16,8 @@ from funnelhouse.functions.contacts import EMPTY_HASH, UNKNOWN_BRAND
 from funnelhouse.functions.events import SESSION_START
 from funnelhouse.periods import REPORTING_START, Period
 from funnelhouse.plans.warehouse import Warehouse
-from funnelhouse.sources.tables import write_table
+from funnelhouse.sources.storage import Folder
+from funnelhouse.sources.tables import few_listing_tasks, write_table
 
 PAID_CHANNELS_VIEW = "paid_channel_conversion_view"
 TOP_CHANNELS_VIEW = "top_channels_view"
@@ -130,17 +131,24 @@ DEFINITIONS = {
 
 def publish(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Store the views in the warehouse's catalog database. They last as long as the catalog does."""
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.database}` LOCATION r'{warehouse.root}/catalog'")
+    location = Folder(warehouse.spark, f"{warehouse.root}/catalog").full_path()
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{warehouse.database}` LOCATION r'{location}'")
     set_as_of(warehouse, as_of)
     for name, definition in DEFINITIONS.items():
         query = _over(warehouse, definition, f"(SELECT as_of FROM `{warehouse.database}`.reporting_date)")
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {published_name(warehouse, name)} AS {query}")
+        with few_listing_tasks(warehouse.spark):
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {published_name(warehouse, name)} AS {query}")
 
 
 def published_name(warehouse: Warehouse, view: str) -> str:
     return f"`{warehouse.database}`.{view}"
 
 
+def read_published(reader: SparkSession, warehouse: Warehouse, view: str) -> DataFrame:
+    with few_listing_tasks(reader):
+        return reader.table(published_name(warehouse, view))
+
+
 def set_as_of(warehouse: Warehouse, as_of: date | None) -> None:
     """Set the date on which the published views' ranges end from now on. None is the UTC date of each reading."""
     day = f"DATE '{as_of}'" if as_of else "date_from_unix_date(CAST(unix_seconds(now()) DIV 86400 AS INT))"
@@ -150,8 +158,9 @@ def set_as_of(warehouse: Warehouse, as_of: date | None) -> None:
 def open_view(warehouse: Warehouse, name: str, as_of: date, definition: str | None = None) -> DataFrame:
     """Create or replace a view of this session alone, with its own as-of date or ``definition``, and return it."""
     query = _over(warehouse, definition or DEFINITIONS[name], f"DATE '{as_of}'")
-    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
-    return warehouse.spark.table(name)
+    with few_listing_tasks(warehouse.spark):
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+        return warehouse.spark.table(name)
 
 
 def open_all(warehouse: Warehouse, as_of: date) -> None:
@@ -176,5 +185,5 @@ def _over(warehouse: Warehouse, definition: str, as_of: str) -> str:
             table.keep_schema(date(1970, 1, 1))
             day = table.partition_column
             columns = (f"date({day}) AS {day}" if own == day else own for own in StructType.fromDDL(table.schema).names)
-            filled[name] = f"(SELECT {', '.join(columns)} FROM parquet.`{table.path}`)"
+            filled[name] = f"(SELECT {', '.join(columns)} FROM parquet.`{Folder(table.spark, table.path).full_path()}`)"
     return template.safe_substitute(filled)

@@ -21,6 +21,10 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
+    def full_path(self) -> str:
+        """The path with its file system, as a process with another working folder would have to name it."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self, name: str = ".") -> bool:
         return self._files.exists(self._child(name))
 

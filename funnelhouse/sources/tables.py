@@ -8,6 +8,7 @@ even a table that is only ever replaced whole has one, ``snapshot=latest``.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
@@ -30,6 +31,12 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).limit(0).select(*nulls)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block a table is listed by one task per core, where Spark would start one per folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def partitions_in(rows: DataFrame, column: str) -> list[str]:
     """The distinct values, as text, of a column of days or months. The calendar bounds what is collected."""
     return [name for (name,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
@@ -110,11 +117,7 @@ class PartitionedTable:
             paths = [f"{self.path}/{self._subfolder(name)}" for name in self.stored_partitions(partitions)]
         if not paths:
             return no_rows(self.spark, self.schema)
-        # Spark would otherwise start one listing task per folder.
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(
-            self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-        ):
+        with few_listing_tasks(self.spark):
             rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
         return rows.select(*self._fields.names)
 
