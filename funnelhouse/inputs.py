@@ -12,7 +12,7 @@ from funnelhouse.cleaning.crm import clean_enrolments, clean_leads
 from funnelhouse.cleaning.events import flatten_events
 from funnelhouse.periods import Period
 from funnelhouse.plans.warehouse import Warehouse, unstamped
-from funnelhouse.sources.arrivals import read_arrivals
+from funnelhouse.sources.arrivals import read_checked_arrivals
 from funnelhouse.sources.deliveries import read_checked
 from funnelhouse.sources.web_export import read_export, stream_export
 
@@ -80,10 +80,10 @@ class Inputs:
         return flatten_events(self.export())
 
     def enrolments_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        return read_arrivals(self.spark, self.path(ENROLMENTS), schemas.RAW_ENROLMENTS, files_per_batch)
+        return read_checked_arrivals(self.spark, self.path(ENROLMENTS), schemas.RAW_ENROLMENTS, files_per_batch)
 
     def leads_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        return read_arrivals(self.spark, self.path(LEADS), schemas.RAW_LEADS, files_per_batch)
+        return read_checked_arrivals(self.spark, self.path(LEADS), schemas.RAW_LEADS, files_per_batch)
 
     def export_stream(self, files_per_batch: int | None = None) -> DataFrame:
         return stream_export(self.spark, self.path(EXPORT), files_per_batch)

@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelhouse.sources.deliveries import read_checked
 from funnelhouse.sources.storage import Folder
 
 # A backlog is worked off in batches of this size, so that a failure loses only one.
 BYTES_PER_BATCH = 2**40
 
 
+def read_checked_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Like `read_arrivals`, but refuses to start on files that lack a declared field, and so to mark them as done."""
+    if spark.read.schema(schema).parquet(path).inputFiles():
+        read_checked(spark, path, schema)
+    return read_arrivals(spark, path, schema, files_per_batch)
+
+
 def read_arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that appear under a folder or glob; ``path`` may also be a single file."""
     # By default Spark passes over a file whose time stamp is a week older than the newest it has seen.

@@ -66,7 +66,11 @@ def read_export(spark: SparkSession, path: str, period: Period | None = None) ->
 
 
 def stream_export(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The shards under ``path`` as they arrive. The first must be there, to tell the layout."""
+    """The shards under ``path`` as they arrive. The first must be there, to tell the layout.
+
+    Those that are there are checked as in `read_export`, so that a stream does not start on a changed export.
+    """
+    read_export(spark, path)
     if any(entry.startswith(SHARD_PREFIX) for entry in _shard_entries(spark, path)):
         shards = read_arrivals(spark, f"{path}/{SHARD_PREFIX}*", schemas.WEB_EXPORT, files_per_batch)
         return shards.withColumn(SHARD, _name_in_path())

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from funnelhouse.inputs import Inputs
 from funnelhouse.periods import DEFAULT_RUN_DATE
+from funnelhouse.sources.deliveries import SchemaMismatch
 from funnelhouse.sources.storage import Folder
 from funnelhouse.streaming.checkouts import AbandonedCheckouts
 from funnelhouse.streaming.crm import FirstContacts, LeadProfiles, both_sources
@@ -148,6 +149,13 @@ def test_events_are_appended_once_across_a_replayed_batch(spark, tmp_path, inbox
     assert job.rejected().count() == final_rows - table.num_rows > 0
 
 
+@pytest.mark.parametrize("table, stream", [("ga_events", Inputs.export_stream), ("crm_leads", Inputs.leads_stream)])
+def test_a_stream_does_not_start_on_files_of_another_schema(inbox, table, stream):
+    write_file(inbox.folder / f"{table}.parquet" / "1.parquet", "ad_spend", [])
+    with pytest.raises(SchemaMismatch):
+        stream(inbox.inputs)
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path, inbox):
     job = WebSessions(spark, str(tmp_path / "job"))
     inbox.deliver("ga_events", [event("scroll", "2025-03-01 23:40"), event("scroll", "2025-03-02 00:40")])
