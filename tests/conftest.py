@@ -1,3 +1,5 @@
+import sys
+
 import pytest
 
 from funnelhouse.session import build_session
@@ -5,13 +7,22 @@ from tests import messy
 from tests.compare import data_folder
 from tests.rows import write_inputs
 
+# The tests are thousands of tiny jobs, which gain nothing from the optimising compiler and start many processes.
+SMALL_JOBS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        + (" -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "")
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
     # A zone far from UTC, so that anything which leans on the session's zone fails.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Pacific/Chatham"}
     # A task gets a second attempt, as on a cluster.
-    session = build_session("local[*,2]", settings | {"spark.driver.memory": "6g"})
+    session = build_session("local[*,2]", settings | SMALL_JOBS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

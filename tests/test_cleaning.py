@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelhouse.cleaning.crm import rejected_enrolments
-from funnelhouse.cleaning.events import purchases, rejected_events
+from funnelhouse.cleaning.events import purchases, rejected_events, sift_events
 from funnelhouse.functions import contacts, numbers, text, times
 from tests.compare import assert_rows
 from tests.rows import at, enrolment, event, inputs_of, lead, parameter
@@ -160,4 +160,6 @@ def test_only_final_shards_are_loaded_or_quarantined(spark, tmp_path):
     ]
     inputs = inputs_of(spark, tmp_path, ga_events=rows)
     assert inputs.events().count() == 1
-    assert_rows(rejected_events(inputs.export()).select("reason"), [("missing_date",), ("unreadable_date",)])
+    assert_rows(
+        rejected_events(sift_events(inputs.export())).select("reason"), [("missing_date",), ("unreadable_date",)]
+    )
