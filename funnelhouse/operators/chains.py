@@ -27,6 +27,7 @@ def expected_visits(chain: DataFrame, final_state: str, block_states: int = BLOC
     """N[b, a] for every entry from a to b of ``chain``. An entry of 0 asks for a value without changing the chain.
 
     Every state needs an entry to itself. The walk must end for certain, and does so at once at ``final_state``.
+    Values of 0 may be left out of the result.
     """
     blocks = materialise(_choose_blocks(chain, final_state, block_states), "chain-blocks")
     for end in _CELL:
@@ -42,17 +43,16 @@ def expected_visits(chain: DataFrame, final_state: str, block_states: int = BLOC
     within = chain.where(from_block & to_block).groupBy("origin_block")
     within = materialise(within.applyInPandas(_inverter(), inner.schema), "block-visits")
     leaving = materialise(_product(within, exiting), "block-exits")
+    direct = within.join(_transposed(inner), _CELL, "left_semi")
     if n_outer == 1:
-        outer_visits = outer.withColumn("p", F.lit(1.0))
-    else:
-        reduced = materialise(_added(outer.union(_product(entering, leaving))), "reduced-chain")
-        outer_visits = expected_visits(reduced, final_state, block_states)
+        return materialise(direct.union(leaving).union(outer.withColumn("p", F.lit(1.0))), "visits")
+    reduced = materialise(_added(outer.union(_product(entering, leaving))), "reduced-chain")
+    outer_visits = expected_visits(reduced, final_state, block_states)
 
     # Transposed: how often a walk from an outer state enters a block at each state, and how often it visits each.
     entries = _product_at(leaving, _transposed(entering), _transposed(outer_visits))
     inward = _transposed(materialise(_product_at(leaving, _transposed(within), entries), "inward-visits"))
     outward = _product_at(_transposed(entering), leaving, outer_visits)
-    direct = within.join(_transposed(inner), _CELL, "left_semi")
     inner_visits = _added(direct.union(_product_at(_transposed(inner), leaving, inward)))
     return materialise(inner_visits.union(inward).union(outward).union(outer_visits), "visits")
 
