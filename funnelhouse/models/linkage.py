@@ -41,7 +41,8 @@ def link_records(
     applicants = records.where(F.isnull("lead_sk")).withColumn("applicant", fingerprint(*ENROLMENT))
     described = materialise(_describe(applicants, _options(records)), "described-applicants")
     answers = materialise(agreeing_leads(described, known), "link-answers")
-    weight = _weight(weights := MatchWeights.fit(count_pairs(answers)), known.select("person").distinct().count())
+    weights = MatchWeights.fit(count_pairs(answers))
+    weight = _weight(weights, known.select("person").distinct().count())
     links = _best_links(answers.where(~F.col("has_exact_key")).withColumn("match_weight", weight), weights.prior)
     likely = links.where(F.col("match_probability") > min_probability)
     return applicants.select("applicant", *ENROLMENT).distinct().join(likely, "applicant").drop("applicant")

@@ -105,14 +105,11 @@ def _curves(priced: DataFrame, period: Period, n_training: int) -> DataFrame:
     days, history = F.sequence(F.lit(0), F.lit(len(period) - 1)), F.col("history")
 
     def carried(share: float) -> Column:
-        def left_on(today: Column, spent_on: Column, cost: Column) -> Column:
-            return F.when((spent_on <= today) & (cost > 0), cost * F.pow(F.lit(share), today - spent_on)).otherwise(0.0)
-
-        return F.transform(
-            days, lambda today: _sum(
-                F.map_values(F.transform_values(history, lambda on, cost: left_on(today, on, cost)))
-            )
-        )
+        def left_on(today: Column) -> Column:
+            spent = F.map_filter(history, lambda on, cost: (on <= today) & (cost > 0))
+            return _sum(F.map_values(F.transform_values(spent, lambda on, cost: cost * F.pow(share, today - on))))
+
+        return F.transform(days, left_on)
 
     def saturated(index: int, multiple: float) -> Column:
         stock, usual = F.col("stocks")[index], F.col("usual")[index]

@@ -1,6 +1,6 @@
 """Expected visits in a sparse Markov chain of any size, by block elimination and selected inversion.
 
-N = (I - P)^-1 is dense, but it is only wanted where P has an entry the other way round, and those values follow
+N = (I - P)^-1 is dense, but it is only wanted where the transpose of P has an entry, and those values follow
 from each other (Takahashi, Fagan and Chin, 1973). States are ordered by their number of links and cut into blocks.
 Each level eliminates every state that has no link into an earlier block: what is eliminated of different blocks is
 then unconnected, so tasks invert the blocks side by side. The rest is a smaller chain, solved the same way.

@@ -31,13 +31,11 @@ class ChannelFunnel(UpsertJob):
         self.table = UpsertTable(spark, f"{self.root}/funnel", _SCHEMA, key, folds)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        figures = F.when(
-            is_named(SESSION_START), F.lit(["sessions", "users"])
-        ).otherwise(F.lit(["purchasers", "orders"]))
-        figure = F.col("figure")
+        figure, is_session = F.col("figure"), is_named(SESSION_START)
+        figures = F.when(is_session, F.lit(["sessions", "users"])).otherwise(F.lit(["purchasers", "orders"]))
         member = F.when(figure == "orders", F.col("transaction_id")).when(figure != "sessions", F.col(VISITOR))
         return (
-            with_batch_time(flatten_events(raw).where(is_named(SESSION_START) | is_order()))
+            with_batch_time(flatten_events(raw).where(is_session | is_order()))
             .withColumn("figure", F.explode(figures))
             .groupBy(F.col("event_date").alias("event_dt"), channel().alias("channel"), figure, member.alias("member"))
             .agg(F.count("*").alias("events"), is_new().alias("is_new"))
