@@ -26,12 +26,13 @@ def dedup_lines(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     of the lowest id, null last, and the earliest within a document. Rows equal in id and text are one document and
     get the same result. Null and empty texts are returned as they are, and so is any text that loses nothing.
     """
-    return _deduplicated(keyed(docs, "text"), radius).select("doc_id", "text", "n_chunks", "n_removed_chunks")
+    rewritten = _deduplicated(docs.select("doc_id", "text"), radius)
+    return rewritten.select("doc_id", "text", "n_chunks", "n_removed_chunks")
 
 
 def without_repeated_chunks(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
     """``docs`` with the texts that `dedup_lines` leaves. Documents that consist of repeated chunks alone are gone."""
-    rewritten = _deduplicated(keyed(docs, "text", whole_row().withField("text", F.lit("")).alias("row")), radius)
+    rewritten = _deduplicated(docs, radius)
     remaining = rewritten.where((F.col("n_removed_chunks") == 0) | (F.col("n_removed_chunks") < F.col("n_chunks")))
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
@@ -67,9 +68,10 @@ def chunks_of(text: Column, radius: int = RADIUS) -> Column:
     return let(F.split(text, _LINE_BREAK), hash_and_cut)
 
 
-def _deduplicated(rows: DataFrame, radius: int) -> DataFrame:
-    chunks = chunks_of(F.col("text"), radius)
-    nominated = store(_nominated(rows, chunks), "nominated-chunks")
+def _deduplicated(docs: DataFrame, radius: int) -> DataFrame:
+    nominated = store(_nominated(keyed(docs, "text"), chunks_of(F.col("text"), radius)), "nominated-chunks")
+    # A lambda needs its row whole. So comparing and rewriting ask for the same columns, and share one shuffle.
+    rows, chunks = keyed(docs, whole_row()), let(F.col("row"), lambda row: chunks_of(row["text"], radius))
     with_nominated = adaptive_join(rows, nominated, ROW_KEY, "left")
     judged = adaptive_join(with_nominated, _first_occurrences(with_nominated, chunks), ROW_KEY, "left")
 
@@ -85,7 +87,7 @@ def _deduplicated(rows: DataFrame, radius: int) -> DataFrame:
             F.size(removed).cast("bigint").alias("n_removed_chunks"),
         )
 
-    return judged.select(*rows.drop("text").columns, F.inline(F.array(let(chunks, rewrite))))
+    return judged.select("doc_id", "row", F.inline(F.array(let(chunks, rewrite))))
 
 
 def _nominated(rows: DataFrame, chunks: Column) -> DataFrame:

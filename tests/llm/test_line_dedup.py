@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.llm import line_dedup
 from funnelhouse.llm.line_dedup import chunks_of, dedup_lines, without_repeated_chunks
-from tests.llm.corpora import ODD_TEXTS, WORD, corpus, numbered, runs_python, sentence, tally
+from tests.llm.corpora import ODD_TEXTS, WORD, corpus, numbered, plan_of, runs_python, sentence, tally
 
 
 def lines(rng, count):
@@ -71,5 +72,13 @@ def test_copies_vanish_and_other_columns_stay(spark):
     assert tally(remaining, "doc_id", "text") == Counter([(5, text), (5, text), (5, other), (8, None), (9, long)])
 
 
+def test_the_documents_are_shuffled_once_with_all_their_columns(spark, sample_folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    remaining = without_repeated_chunks(session.read.parquet(f"{sample_folder}/documents.parquet"))
+    assert len(re.findall("FileScan .*text#", plan_of(remaining))) == 1
+
+
 def test_empty_corpus(spark):
     assert dedup_lines(corpus(spark, [])).count() == 0
