@@ -35,13 +35,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     model = toxicity.fit(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
-    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to runs of 35 words that occur twice, and a digest of what it keeps."""
     deduplicated = dedup_substrings(read_table(spark, folder, "documents"))
-    return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "spans")
+    return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
