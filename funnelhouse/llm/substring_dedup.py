@@ -8,7 +8,7 @@ anchor. Equal windows have equal anchors, so the block of a passage's anchor is
 2. The others meet in blocks. Each is factored greedily against the block's indexed reference, and joins it. A
    factor of a window or more makes duplicate spans of both itself and its source.
 3. The block of a very common anchor is split. Each part hands on its distinct windows, once each, to a second
-   round in which they are addressed by all their words.
+   pass in which they are addressed by all their words.
 
 Hashes only route. Every factor is established by comparing words.
 """
@@ -29,8 +29,8 @@ from funnelhouse.operators.skew import adaptive_join
 
 WINDOW = 35
 
-# A block with more windows than this is split, which bounds the index that a task holds.
-BLOCK_WINDOWS = 20_000
+# A block whose passages have more words than this is split, which bounds a task's share of it and its index.
+BLOCK_WORDS = 40_000
 
 _LONGEST_PASSAGE = 256
 _POSITION_BITS = np.uint64(2**32 - 1)
@@ -44,7 +44,7 @@ _RESULT = """
 """
 
 
-def dedup_substrings(docs: DataFrame, window: int = WINDOW, block_windows: int = BLOCK_WINDOWS) -> DataFrame:
+def dedup_substrings(docs: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Remove every word that lies in a run of ``window`` words which also starts anywhere else in the corpus.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` as half-open
@@ -53,11 +53,11 @@ def dedup_substrings(docs: DataFrame, window: int = WINDOW, block_windows: int =
     other. A null text has no words, and a null id is passed through.
     """
     texts = keyed(docs, text_of())
-    with_suspects = adaptive_join(texts, _suspects(texts, window, block_windows), ROW_KEY, "left")
-    first_round = _factored(_cut_passages(with_suspects, window), window)
+    with_suspects = adaptive_join(texts, _suspects(texts, window, block_words), ROW_KEY, "left")
+    first_pass = _factored(_cut_passages(with_suspects, window), window)
 
     address = F.when(F.isnull("words"), F.xxhash64(*ROW_KEY, "start")).otherwise(F.xxhash64("words"))
-    readdressed = first_round.withColumns({"block": address, "part": F.lit(0), "is_split": F.lit(False)})
+    readdressed = first_pass.withColumns({"block": address, "part": F.lit(0), "is_split": F.lit(False)})
     spans = _factored(readdressed, window).groupBy(*ROW_KEY).agg(F.collect_set(F.array("start", "end")).alias("spans"))
 
     # Both joins read the same shuffle of the texts.
@@ -93,11 +93,11 @@ class Reference:
             position += length - self.window + 1
 
 
-def _suspects(texts: DataFrame, window: int, block_windows: int) -> DataFrame:
+def _suspects(texts: DataFrame, window: int, block_words: int) -> DataFrame:
     """Per document, the passages whose anchor occurs more than once, with the number of parts of its block."""
     passages = store(texts.mapInArrow(partial(_find_passages, window=window), _PASSAGES), "passages")
-    blocks = passages.groupBy("anchor").agg(F.sum("occurrences").alias("n"), F.sum("n_windows").alias("windows"))
-    shared = blocks.where("n > 1").select("anchor", F.ceil(F.col("windows") / block_windows).alias("parts"))
+    parts = F.ceil(F.sum(F.col("n_windows") + (window - 1)) / block_words).alias("parts")
+    shared = passages.groupBy("anchor").agg(F.sum("occurrences").alias("n"), parts).where("n > 1").drop("n")
     suspects = F.collect_set(F.struct("anchor", "start", "n_windows", "parts")).alias("suspects")
     return store(adaptive_join(passages, shared, ["anchor"]).groupBy(*ROW_KEY).agg(suspects), "suspect-passages")
 
@@ -152,7 +152,7 @@ def _cut_passages(with_suspects: DataFrame, window: int) -> DataFrame:
 
 
 def _factored(passages: DataFrame, window: int) -> DataFrame:
-    """Duplicate spans, which have no ``words`` and pass through a later round, and the windows handed on to it."""
+    """Duplicate spans, which have no ``words`` and go through a later pass unchanged, and the windows left for it."""
 
     def factor_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (_, _, is_split), block in groupby(rows, key=lambda row: row[:3]):

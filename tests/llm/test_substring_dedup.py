@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from funnelhouse.llm import queries
-from funnelhouse.llm.substring_dedup import Passage, Reference, dedup_substrings
+from funnelhouse.llm.substring_dedup import BLOCK_WORDS, Passage, Reference, dedup_substrings
 from tests.llm.corpora import ODD_TEXTS, WORD, corpus, edited, numbered, plan_of, prose, sentence, tally
 
 
@@ -26,15 +26,15 @@ def assert_exact(spark, rows, window, **options):
         assert all(one.end < other.start for one, other in zip(row.spans, row.spans[1:]))
 
 
-@pytest.mark.parametrize(("window", "block_windows"), [(1, 20_000), (7, 20_000), (12, 20_000), (12, 3)])
-def test_repetitive_texts_equal_brute_force(spark, window, block_windows):
+@pytest.mark.parametrize(("window", "block_words"), [(1, BLOCK_WORDS), (7, BLOCK_WORDS), (12, BLOCK_WORDS), (12, 60)])
+def test_repetitive_texts_equal_brute_force(spark, window, block_words):
     rng = random.Random(window)
     texts = [" ".join(rng.choices("ab" if window > 7 else "abcd", k=rng.randrange(90))) for _ in range(60)]
-    assert_exact(spark, numbered([*texts, *ODD_TEXTS]), window, block_windows=block_windows)
+    assert_exact(spark, numbered([*texts, *ODD_TEXTS]), window, block_words=block_words)
 
 
-@pytest.mark.parametrize("block_windows", [20_000, 50])
-def test_planted_passages_and_odd_rows(spark, block_windows):
+@pytest.mark.parametrize("block_words", [BLOCK_WORDS, 200])
+def test_planted_passages_and_odd_rows(spark, block_words):
     rng = random.Random(1)
     just_short, just_long, passage, own = (prose(rng, size) for size in (34, 35, 200, 40))
     shared = [just_short] * 60 + [just_long] * 2 + [edited(rng, passage, rng.randrange(4)) for _ in range(20)]
@@ -49,7 +49,7 @@ def test_planted_passages_and_odd_rows(spark, block_windows):
     ]
     twice, unnamed = sentence(rng, 40), f"{sentence(rng, 5)} {' '.join(passage)}"
     rows = numbered(texts) + [(500, twice), (500, twice), (500, sentence(rng, 40)), (None, unnamed), (None, None)]
-    assert_exact(spark, rows, 35, block_windows=block_windows)
+    assert_exact(spark, rows, 35, block_words=block_words)
 
 
 def test_a_window_across_the_end_of_a_factor_is_found():
@@ -65,7 +65,7 @@ def test_sample_documents_equal_brute_force(spark, sample_folder):
     expected = Counter(
         (*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in deduplicated_by_hand(rows, 35)
     )
-    result = queries.repeated_substrings(spark, sample_folder).drop("spans")
+    result = queries.repeated_substrings(spark, sample_folder)
     assert tally(result) == expected
     assert "CartesianProduct" not in plan_of(result) and "NestedLoop" not in plan_of(result)
 
