@@ -20,7 +20,7 @@ _OUTPUT_ROWS = 2048
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
+def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut a sequence of items into runs whose ``sizes`` add up to at most ``budget``, or that hold one item."""
     totals = offsets_of(sizes)
     start = 0
@@ -32,7 +32,7 @@ def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slices(pc.binary_length(batch[column]).to_numpy()):
+        for rows in slices(pc.binary_length(batch[column]).fill_null(0).to_numpy(), SLICE_BYTES):
             yield batch[rows]
 
 
@@ -43,18 +43,22 @@ def text_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_
         compute = None
         for texts in batches:
             compute = compute or prepare()
-            for rows in slices(pc.binary_length(texts).to_numpy()):
+            for rows in slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
                 yield compute(texts[rows])
 
     return F.arrow_udf(apply, result_type)
 
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
-    """Stream each partition's rows, in order and as tuples, through ``transform``, which makes short rows of them."""
-    layout = to_arrow_schema(StructType.fromDDL(schema))
+    """Stream each partition's rows, in order and as tuples, through ``transform``, which makes short rows of them.
+
+    The last column must be a text, by whose length the rows are converted a slice at a time.
+    """
+    layout, text_column = to_arrow_schema(StructType.fromDDL(schema)), rows.columns[-1]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        parts = sliced(batches, text_column)
+        given = (row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
         made = iter(transform(given))
         while chunk := list(islice(made, _OUTPUT_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=layout)

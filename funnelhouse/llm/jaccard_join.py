@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.llm.batches import map_rows
 from funnelhouse.llm.frames import ROW_KEY, keyed, store, text_of, whole_row
-from funnelhouse.llm.parity_sketch import Similarity, bit_sketch, shared_buckets, sketch
+from funnelhouse.llm.parity_sketch import Similarity, bit_sketch, screen
 from funnelhouse.operators.components import connected_components
 from funnelhouse.operators.skew import adaptive_join
 
@@ -30,7 +30,9 @@ PACK_BYTES = 128 * 2**10
 _BITS_PER_SHINGLE = 8
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_COPY, pack_bytes: int = PACK_BYTES) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = NEAR_COPY, pack_bytes: int = PACK_BYTES
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
     A component holds the rows that chains of similar texts connect, and is named after its smallest id. A null
@@ -57,34 +59,31 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_COPY, pack_byte
     A text stands under the smallest id of its exact copies. A crowd of near copies has a quadratic number of links,
     so prefer `near_duplicate_groups` unless the links themselves are needed.
     """
-    sketches, buckets, candidates = _candidates(docs, similarity)
+    rows, buckets, candidates = _candidates(docs, similarity)
     unsettled = candidates.select("node", F.col("node").alias("family"), F.lit(False).alias("settled"))
     links = _compare_packs(buckets, candidates.join(unsettled, "node"), similarity, pack_bytes, spanning=False)
-    names = sketches.groupBy("node").agg(F.min("doc_id"))
+    names = rows.groupBy("node").agg(F.min("doc_id"))
     named = adaptive_join(adaptive_join(links, names.toDF("a", "one"), ["a"]), names.toDF("b", "other"), ["b"])
     ids = F.array_sort(F.array("one", "other"))
     return named.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard")
 
 
 def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All sketches, the shared buckets, and the ``text`` and ``leader`` of each node that is in one."""
+    """All rows, the shared buckets, and the ``text`` and ``leader`` of each node that is in one."""
     texts = keyed(docs, text_of()).withColumn("node", F.unhex(F.sha2("text", 256).substr(1, 32)))
-    sketches = store(sketch(texts, similarity), "sketches")
-    buckets = store(shared_buckets(sketches), "buckets")
+    rows, buckets = screen(texts, similarity)
     leaders = buckets.groupBy("node").agg(F.max("pivot")["node"].alias("leader"))
-    one_row_each = sketches.groupBy("node").agg(F.min(F.struct(*ROW_KEY)).alias("key")).select("node", "key.*")
-    candidates = adaptive_join(texts.drop("node"), one_row_each.join(leaders, "node"), ROW_KEY)
-    return sketches, buckets, store(candidates.select("node", "leader", "text").dropDuplicates(["node"]), "candidates")
+    one_text_each = rows.select("node", "text").dropna().dropDuplicates(["node"])
+    return rows.drop("text"), buckets, store(leaders.join(one_text_each, "node"), "candidates")
 
 
 def _members(docs: DataFrame, similarity: Similarity, pack_bytes: int) -> DataFrame:
     """Every row's key and ``n_shingles``, with the key of the ``first`` row of its component and its size."""
-    sketches, buckets, candidates = _candidates(docs, similarity)
+    rows, buckets, candidates = _candidates(docs, similarity)
     families = store(_families(candidates, similarity), "families")
     bridges = _compare_packs(buckets, candidates.join(families, "node"), similarity, pack_bytes, spanning=True)
     merged = connected_components(store(bridges.select("a", "b").distinct(), "bridges")).toDF("family", "merged")
 
-    rows = sketches.where("is_own_band").select(*ROW_KEY, "node", "n_shingles")
     rows = adaptive_join(rows, adaptive_join(families, merged, ["family"], "left"), ["node"], "left")
     place = F.struct(F.isnull("doc_id").alias("unnamed"), *ROW_KEY)
     rows = store(rows.select(*ROW_KEY, "n_shingles", F.coalesce("merged", "family", "node").alias("component")), "rows")

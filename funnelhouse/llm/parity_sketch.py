@@ -8,6 +8,7 @@ into bands of powers of two, and a pair meets in the band of its smaller set.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,18 +17,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelhouse.llm.batches import mix, ngram_hashes, offsets_of, run_starts, sliced, split_words
-from funnelhouse.llm.frames import store
+from funnelhouse.llm.batches import mix, ngram_hashes, run_starts, sliced, split_words
+from funnelhouse.llm.frames import ROW_KEY, store
 from funnelhouse.operators.skew import adaptive_join
 
 # The low bits of a block's key name its band.
 _N_BANDS = 64
 _FEWEST_BLOCKS = 64
 
-_SKETCHES = """
-    doc_id bigint, text_hash bigint, node binary,
-    n_shingles bigint, band bigint, is_own_band boolean, slack bigint, blocks array<bigint>
+_SCREENED = """
+    doc_id bigint, text_hash bigint, node binary, n_shingles bigint, text string,
+    sketches array<struct<band: bigint, slack: bigint, blocks: array<bigint>>>
 """
+_SKETCH = pa.struct({"band": pa.int64(), "slack": pa.int64(), "blocks": pa.list_(pa.int64())})
 
 
 class Similarity(NamedTuple):
@@ -50,10 +52,16 @@ class Similarity(NamedTuple):
         union = len(one) + len(other) - shared
         return shared / union if shared and 100 * shared >= self.percent * union else None
 
-    def slack(self, total_size):
+    def slack(self, total_size: int | np.ndarray) -> int | np.ndarray:
         """The largest symmetric difference of two similar sets whose sizes add up to ``total_size``."""
         return total_size * (100 - self.percent) // (100 + self.percent)
 
+    def bands(self, size: int) -> Iterator[tuple[int, int]]:
+        """The bands in which a set of ``size`` can meet a similar one, each with the `slack` that it has there."""
+        own_band, lowest_band = size.bit_length(), (-(-size * self.percent // 100)).bit_length()
+        for band in range(max(lowest_band, 1), own_band + 1):
+            yield band, self.slack(size + (100 * size // self.percent if band == own_band else 2**band - 1))
+
     def shingle_hashes(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Per text, the sorted hashes of its distinct shingles."""
         words, padding = split_words(pc.ascii_lower(texts)), self.shingle_words - 1
@@ -69,27 +77,20 @@ def bit_sketch(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     return np.packbits(np.bincount((hashes % np.uint64(n_bits)).astype(np.int64), minlength=n_bits) & 1)
 
 
-def sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For rows of a row key, a ``node`` and a ``text``: a row per band, with the keys of the sketch's filled blocks."""
-
-    def sketches_of(hashes: np.ndarray) -> Iterator[tuple]:
-        size = len(hashes)
-        own_band, lowest_band = size.bit_length(), (-(-size * similarity.percent // 100)).bit_length()
-        for band in range(lowest_band, own_band + 1):
-            largest_partner = 100 * size // similarity.percent if band == own_band else 2**band - 1
-            slack = similarity.slack(size + largest_partner)
-            yield size, band, band == own_band, slack, _block_keys(hashes, band, slack, similarity)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            hashed = enumerate(similarity.shingle_hashes(batch["text"]))
-            rows, *measures, keys = zip(*((row, *made) for row, hashes in hashed for made in sketches_of(hashes)))
-            ends = pa.array(offsets_of([len(own) for own in keys]), pa.int32())
-            columns = {name: batch[name].take(rows) for name in ("doc_id", "text_hash", "node")}
-            columns |= dict(zip(("n_shingles", "band", "is_own_band", "slack"), measures))
-            yield pa.record_batch(columns | {"blocks": pa.ListArray.from_arrays(ends, np.concatenate(keys))})
+def screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """For rows of a row key, a ``text`` and its digest ``node``: all rows, and the buckets that some of them share.
 
-    return texts.mapInArrow(apply, _SKETCHES)
+    The rows gain ``n_shingles``, and keep their text only if they may be similar to another. The buckets are rows of
+    ``node`` and ``block`` such that any two similar nodes have a block in common, and few others do. ``pivot`` names
+    a bucket's most typical node: the one whose rarest blocks are the most common.
+    """
+    tallies = store(_count_blocks(texts, similarity), "block-counts")
+    used_once = texts.groupBy("doc_id").count().where("count = 1").select("doc_id")
+    unique = tallies.where("block IS NULL").join(used_once, "doc_id").groupBy("doc_id")
+    unique = unique.agg(F.collect_list(F.array("band", "n")).alias("unique_blocks"))
+    screened = adaptive_join(texts, unique, ["doc_id"], "left").mapInArrow(partial(_screen, similarity), _SCREENED)
+    screened = store(screened, "screened-texts")
+    return screened.drop("sketches"), store(_shared_buckets(screened, tallies), "buckets")
 
 
 def _block_keys(hashes: np.ndarray, band: int, slack: int, similarity: Similarity) -> np.ndarray:
@@ -104,13 +105,21 @@ def _block_keys(hashes: np.ndarray, band: int, slack: int, similarity: Similarit
     return (keys * np.uint64(_N_BANDS) + np.uint64(band)).view(np.int64)
 
 
-def shared_buckets(sketches: DataFrame) -> DataFrame:
-    """Rows of ``node`` and ``block`` such that any two similar nodes have a block in common, and few others do.
+def _count_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The one large shuffle: ``n`` for each ``block`` that repeats, and per ``doc_id`` and ``band`` for the others."""
 
-    ``pivot`` names the bucket's most typical node: the one whose rarest blocks are the most common.
-    """
-    # The one large shuffle. It tells how often each repeated block occurs, and how many others each sketch has.
-    counted = sketches.select("doc_id", F.explode("blocks").alias("block")).groupBy("block")
+    def all_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            rows, keys = [], []
+            for row, hashes in enumerate(similarity.shingle_hashes(batch["text"])):
+                for band, slack in similarity.bands(len(hashes)):
+                    rows.append(row)
+                    keys.append(_block_keys(hashes, band, slack, similarity))
+            if rows:
+                owners = batch["doc_id"].take(np.repeat(rows, [len(own) for own in keys]))
+                yield pa.record_batch({"doc_id": owners, "block": np.concatenate(keys)})
+
+    counted = texts.select("doc_id", "text").mapInArrow(all_blocks, "doc_id bigint, block bigint").groupBy("block")
     counted = counted.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
     is_unique = F.col("n") == 1
     tallied = counted.groupBy(
@@ -118,12 +127,30 @@ def shared_buckets(sketches: DataFrame) -> DataFrame:
         F.when(is_unique, F.col("doc_id")).alias("doc_id"),
         F.pmod("block", F.lit(_N_BANDS)).alias("band"),
     )
-    tallies = store(tallied.agg(F.sum("n").alias("n")), "block-counts")
+    return tallied.agg(F.sum("n").alias("n"))
+
+
+def _screen(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A sketch with more unique blocks than slack has no partner. Only the few others are made again and kept."""
+
+    def open_sketches(hashes: np.ndarray, unique_blocks: list | None) -> list[tuple]:
+        unique, bands = dict(unique_blocks or []), similarity.bands(len(hashes))
+        still_open = [(band, slack) for band, slack in bands if unique.get(band, 0) <= slack]
+        return [(band, slack, _block_keys(hashes, band, slack, similarity)) for band, slack in still_open]
+
+    for batch in sliced(batches):
+        hashed = list(similarity.shingle_hashes(batch["text"]))
+        sketches = list(map(open_sketches, hashed, batch["unique_blocks"].to_pylist()))
+        made = {
+            "n_shingles": [len(hashes) for hashes in hashed],
+            "text": batch["text"].take(np.ma.array(np.arange(len(batch)), mask=[not own for own in sketches])),
+            "sketches": pa.array(sketches, pa.list_(_SKETCH)),
+        }
+        yield pa.record_batch({name: batch[name] for name in (*ROW_KEY, "node")} | made)
+
 
-    owners = sketches.groupBy("doc_id", "band").agg(F.count("*").alias("rows"), F.max("slack").alias("slack"))
-    unique_counts = adaptive_join(tallies.where("block IS NULL"), owners, ["doc_id", "band"])
-    isolated = unique_counts.where("rows = 1 AND n > slack").select("doc_id", "band")
-    suspects = adaptive_join(sketches, isolated, ["doc_id", "band"], "left_anti").groupBy("node", "band", "slack")
+def _shared_buckets(screened: DataFrame, tallies: DataFrame) -> DataFrame:
+    suspects = screened.select("node", F.inline("sketches")).groupBy("node", "band", "slack")
     suspects = suspects.agg(F.count("*").alias("copies"), F.first("blocks").alias("blocks"))
 
     blocks = suspects.withColumn("block", F.explode("blocks")).drop("blocks")
