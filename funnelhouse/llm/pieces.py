@@ -8,7 +8,7 @@ is linear in the text. The `sentencepiece` package only reads the model file.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from math import inf
 from typing import NamedTuple
@@ -82,37 +82,55 @@ def encoded_length(text: Column, model: PieceModel) -> Column:
 
 def decoded(ids: Column | str, model: PieceModel) -> Column:
     """The text of an array of ids. Control ids are skipped, a stray byte is U+FFFD, and a null array is empty."""
-    surfaces = pa.array(model.surfaces, pa.large_binary())
-    is_marked = np.array([surface.startswith(b" ") for surface in model.surfaces])
-    is_marked &= np.isin(np.arange(len(surfaces)), list(model.ids.values()))
-
-    def texts(lists: pa.Array) -> Iterator[str]:
-        tokens, offsets = _flattened(lists)
-        spelt, ends = _bytes_and_offsets(surfaces.take(tokens))
-        controls = ends[1:][np.diff(ends) == 0]
-        for start, stop in pairwise(ends[offsets]):
-            # The mark of the first piece was added by the encoder and is not part of the text.
-            start += start < stop and is_marked[tokens[np.searchsorted(ends, start, side="right") - 1]]
-            # Bytes on either side of a control id do not make one character.
-            cuts = [start, *controls[np.searchsorted(controls, start) : np.searchsorted(controls, stop)], stop]
-            yield "".join(_readable(spelt[first:beyond].tobytes()) for first, beyond in pairwise(cuts))
+    decoder = Decoder(model)
 
     def decode(lists: pa.Array) -> pa.Array:
-        parts = slices(np.diff(_flattened(lists)[1]), SLICE_BYTES // 4)
-        return pa.array((text for rows in parts for text in texts(lists[rows])), pa.string(), size=len(lists))
+        return decoder.decode(lists)
 
     return F.arrow_udf(decode, "string")(ids)
 
 
-def packed(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the usual layout of training files."""
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Like `encode`, with the ``text`` that the ids decode to, and with the ids ``packed`` for a training file.
 
-    def pack(lists: pa.Array) -> pa.Array:
-        tokens, offsets = _flattened(lists)
-        rows = (tokens[start:stop].astype("<u4").tobytes() for start, stop in pairwise(offsets))
-        return pa.array(rows, pa.binary(), size=len(lists))
+    That layout is little-endian unsigned 32-bit integers. One Python process per task does all three steps.
+    """
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        encoder, decoder = Encoder(model), Decoder(model)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.encode(texts)
+            tokens, offsets = _flattened(ids)
+            packed = pa.array([tokens[start:stop].astype("<u4").tobytes() for start, stop in pairwise(offsets)])
+            return pa.StructArray.from_arrays([ids, decoder.decode(ids), packed], ["ids", "text", "packed"])
+
+        return there_and_back
 
-    return F.arrow_udf(pack, "binary")(ids)
+    trip = text_function(prepare, "struct<ids: array<int>, text: string, packed: binary>")
+    return docs.select(doc_id(), trip(text_of()).alias("trip")).select("doc_id", "trip.*")
+
+
+class Decoder:
+    def __init__(self, model: PieceModel):
+        self._surfaces = pa.array(model.surfaces, pa.large_binary())
+        marked = [token for piece, token in model.ids.items() if piece.startswith(" ")]
+        self._is_marked = np.isin(np.arange(len(model.surfaces)), marked)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        parts = slices(np.diff(_flattened(lists)[1]), SLICE_BYTES // 4)
+        return pa.array((text for rows in parts for text in self._texts(lists[rows])), pa.string(), size=len(lists))
+
+    def _texts(self, lists: pa.Array) -> Iterator[str]:
+        tokens, offsets = _flattened(lists)
+        spelt, ends = _bytes_and_offsets(self._surfaces.take(tokens))
+        controls = ends[1:][np.diff(ends) == 0]
+        for start, stop in pairwise(ends[offsets]):
+            # The mark of the first piece was added by the encoder and is not part of the text.
+            start += start < stop and self._is_marked[tokens[np.searchsorted(ends, start, side="right") - 1]]
+            # Bytes on either side of a control id do not make one character.
+            cuts = [start, *controls[np.searchsorted(controls, start) : np.searchsorted(controls, stop)], stop]
+            yield "".join(_readable(spelt[first:beyond].tobytes()) for first, beyond in pairwise(cuts))
 
 
 class Encoder:

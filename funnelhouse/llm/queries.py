@@ -72,12 +72,11 @@ def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text that they decode to."""
-    model = piece_model(model_path)
-    return pieces.encode(read_table(spark, folder, "documents"), model).select(
+    return pieces.round_trip(read_table(spark, folder, "documents"), piece_model(model_path)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(pieces.packed("ids"), 256).alias("ids_sha256"),
-        F.sha2(pieces.decoded("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
