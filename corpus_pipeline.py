@@ -42,9 +42,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ``ids``, their number, and a digest of the text that they decode to."""
-    model = piece_model()
-    checks = {"n_tokens": F.size("ids").cast("bigint"), "decoded_sha256": F.sha2(pieces.decoded("ids", model), 256)}
-    return pieces.encode(docs, model).withColumns(checks)
+    return pieces.round_trip(docs, piece_model()).select(
+        "doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256")
+    )
 
 
 STAGES = [
