@@ -20,6 +20,7 @@ from funnelhouse.llm.markup import (
     BLOCKS,
     FURNITURE,
     LINK_WORD,
+    OUTLYING,
     PROSE_BLOCKS,
     UNMARKED,
     WORD,
@@ -37,17 +38,21 @@ TAG_COST = 3.25
 
 # What is assumed of a token counts as much as this many labelled ones, and decides for kinds that were never seen.
 _PRIOR_TOKENS = 20
-_ZONE_PRIORS = {ARTICLE: 0.98, BESIDE: 0.05, FURNITURE: 1e-6}
+_ZONE_PRIORS = {ARTICLE: 0.98, OUTLYING: 0.2, BESIDE: 0.05, FURNITURE: 1e-6}
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = MAX_LABELLED_PAGES) -> DataFrame:
     """Training rows for `fit` where nobody has labelled any: a sample of pages with the text that they mark as main.
 
-    At most ``max_pages`` ids are drawn, by their hash. The ``content`` is null for a page that marks nothing.
+    At most ``max_pages`` ids are drawn, by their hash. The ``content`` is null for a page that marks nothing, or whose
+    mark is too wide to tell the article from what lies around it.
     """
 
     def marked_text(html: str) -> str | None:
-        return "\n".join(lines_of(token for token in tokens_of(html) if token.zone == ARTICLE).values()) or None
+        tokens = tokens_of(html)
+        if lines_of(token for token in tokens if token.zone == OUTLYING):
+            return None
+        return "\n".join(lines_of(token for token in tokens if token.zone == ARTICLE).values()) or None
 
     def label(sources: pa.Array) -> pa.Array:
         return pa.array([marked_text(html) for html in sources.to_pylist()], pa.string())

@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 # Where a token stands: in the marked article, beside it, on a page that marks none, or in a menu, advert or the like.
 ARTICLE, BESIDE, UNMARKED, FURNITURE = "article", "beside", "unmarked", "furniture"
+# Without an article element, what stands away from the box with the most prose is told apart as well.
+OUTLYING = "outlying"
 WORD, LINK_WORD = "#word", "#link"
 
 # HTML elements by their role. Blocks end a line of text; any other element is inline.
@@ -17,6 +19,7 @@ BLOCKS = PROSE_BLOCKS | frozenset(
     """address article aside body caption center details dialog div dl fieldset figure footer form header hgroup hr
     html legend li main menu nav ol section summary table tbody td tfoot th thead tr ul""".split()
 )
+_BOXES = frozenset("article body center div form main section td".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav select svg video".split())
@@ -29,6 +32,12 @@ _FURNITURE_NAMES = frozenset(
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
+# Furniture that some sites wrap around the whole page, as in a layout named "content-sidebar".
+_WRAPPER_NAMES = frozenset({"form", "sidebar"})
+
+# In the search for the main box, the prose of one that holds a headline counts this many times.
+_HEADLINE_BONUS = 3
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <(iframe|noscript|script|style|template|textarea|title)(?=[\s>]).*?(?:</\1\s*>|\Z)
@@ -37,6 +46,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _STATE_OR_NAME = re.compile(r"\b(?:category|has|is|no|tag|with)-\S+|([a-z]+)")
 
 
@@ -50,18 +60,82 @@ class Token(NamedTuple):
     text: str
 
 
+class _Box(NamedTuple):
+    """An element that paragraphs stand in. Boxes reached by the same tags and classes have one ``path``."""
+
+    block: int = 0
+    path: int = 0
+
+
 class _Context(NamedTuple):
     """What the open elements say of the text in them. ``mark`` is 2 in an article element, 1 under a weaker hint."""
 
     name: str = ""
     block_name: str = ""
+    box: _Box = _Box()
     mark: int = 0
     is_furniture: bool = False
     is_headline_box: bool = False
 
 
+class _Found(NamedTuple):
+    """A `Token` whose zone is still open, since that depends on the whole page."""
+
+    at: _Context
+    kind: str
+    size: int
+    block: int
+    text: str
+
+
 def tokens_of(html: str, use_marks: bool = True) -> list[Token]:
     """Scripts, styles, comments and the furniture inside an article are left out. Broken markup never raises."""
+    found = _parsed(html, use_marks)
+    if not _readable(found):
+        unwrapped = _parsed(html, use_marks, ignored=_WRAPPER_NAMES)
+        if {"h1", "p"} <= {run.at.block_name for run in _readable(unwrapped)}:
+            found = unwrapped
+
+    readable = _readable(found)
+    best_mark = max((run.at.mark for run in readable), default=0)
+    zones = [UNMARKED] * 3 if best_mark == 0 else [ARTICLE if mark >= best_mark else BESIDE for mark in range(3)]
+    outlying = _outlying_boxes(found, [run for run in readable if run.at.mark == best_mark]) if best_mark < 2 else ()
+
+    def zone(at: _Context) -> str:
+        if at.is_furniture:
+            return FURNITURE
+        return OUTLYING if at.mark >= best_mark and at.box in outlying else zones[at.mark]
+
+    return [Token(zone(at), *rest) for at, *rest in found if not (at.is_furniture and zones[at.mark] == ARTICLE)]
+
+
+def lines_of(tokens: Iterable[Token]) -> dict[int, str]:
+    """The text of each block that has any outside the furniture, with its white space collapsed."""
+    readable = (token for token in tokens if token.text and token.zone != FURNITURE)
+    blocks = groupby(readable, key=lambda token: token.block)
+    lines = {block: " ".join("".join(token.text for token in own).split()) for block, own in blocks}
+    return {block: line for block, line in lines.items() if line}
+
+
+def _readable(found: list[_Found]) -> list[_Found]:
+    return [run for run in found if run.text and run.size and not run.at.is_furniture]
+
+
+def _outlying_boxes(found: list[_Found], readable: list[_Found]) -> set[_Box]:
+    """All boxes but that with the most prose, those within it or of its path, and those with a headline."""
+    headed, prose = {run.at.box for run in readable if run.at.block_name == "h1"}, Counter()
+    for run in readable:
+        if run.kind == WORD and run.at.block_name != "h1":
+            prose[run.at.box] += run.size * (_HEADLINE_BONUS if run.at.box in headed else 1)
+    if not prose:
+        return set()
+    main, boxes = max(prose, key=prose.get), [token.at.box for token in found]
+    within = boxes[boxes.index(main) : len(boxes) - boxes[::-1].index(main)]
+    return {box for box in boxes if box.path != main.path}.difference(within, headed)
+
+
+def _parsed(html: str, use_marks: bool, ignored: frozenset[str] = frozenset()) -> list[_Found]:
+    """The page's tags and runs of text. The ``ignored`` tags and names make no furniture."""
     stack, n_open, found, block = [_Context()], Counter(), [], 0
 
     def close(name: str) -> None:
@@ -75,7 +149,7 @@ def tokens_of(html: str, use_marks: bool = True) -> list[Token]:
     for text, _, slash, name, attributes in zip(*[iter(parts)] * 5):
         if text:
             text = unescape(text)
-            found.append((stack[-1], LINK_WORD if n_open["a"] else WORD, len(text.split()), block, text))
+            found.append(_Found(stack[-1], LINK_WORD if n_open["a"] else WORD, len(text.split()), block, text))
         if not name:
             continue
         name = name.lower()
@@ -88,41 +162,29 @@ def tokens_of(html: str, use_marks: bool = True) -> list[Token]:
                 close("p")
             if name == "a" or name in _ENDED_BY_SIBLING and name == stack[-1].block_name:
                 close(name)
-            context = _entered(stack[-1], name, attributes, use_marks)
+            context = _entered(stack[-1], name, attributes, block, use_marks, ignored)
             if name not in _VOID and not attributes.endswith("/"):
                 stack.append(context)
                 n_open[name] += 1
-        found.append((context, name if name in BLOCKS or name == "a" else "inline", 1, block, ""))
-
-    best_mark = max((at.mark for at, _, size, _, text in found if text and size and not at.is_furniture), default=0)
-    zones = [UNMARKED] * 3 if best_mark == 0 else [ARTICLE if mark >= best_mark else BESIDE for mark in range(3)]
-    return [
-        Token(FURNITURE if at.is_furniture else zones[at.mark], *rest)
-        for at, *rest in found
-        if not (at.is_furniture and zones[at.mark] == ARTICLE)
-    ]
-
-
-def lines_of(tokens: Iterable[Token]) -> dict[int, str]:
-    """The text of each block that has any outside the furniture, with its white space collapsed."""
-    readable = (token for token in tokens if token.text and token.zone != FURNITURE)
-    blocks = groupby(readable, key=lambda token: token.block)
-    lines = {block: " ".join("".join(token.text for token in own).split()) for block, own in blocks}
-    return {block: line for block, line in lines.items() if line}
+        found.append(_Found(context, name if name in BLOCKS or name == "a" else "inline", 1, block, ""))
+    return found
 
 
-def _entered(outer: _Context, name: str, attributes: str, use_marks: bool) -> _Context:
-    values = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes and name not in ("html", "body") else {}
-    names = {word for key in ("class", "id", "role") if key in values for word in _STATE_OR_NAME.findall(values[key])}
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_furniture = is_hidden or name in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_NAMES)
+def _entered(outer: _Context, name: str, attributes: str, block: int, use_marks: bool, ignored: frozenset) -> _Context:
+    given = _ATTRIBUTE.findall(attributes) if attributes and name not in ("html", "body") else ()
+    values = {key.lower(): value for key, value in given}
+    labels = [_CAMEL_HUMP.sub("-", values[key]).lower() for key in ("class", "id", "role") if key in values]
+    names = {word for label in labels for word in _STATE_OR_NAME.findall(label)} - ignored
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
+    is_furniture = is_hidden or name in _FURNITURE_TAGS and name not in ignored or bool(names & _FURNITURE_NAMES)
     block_name = name if name in BLOCKS else outer.block_name
+    box = _Box(block, hash((outer.box.path, name, values.get("class")))) if name in _BOXES else outer.box
 
     # An article's own header is furniture except for the headline, and the main element is never part of any.
     if name == "main" and not is_hidden or name in ("h1", "h2") and outer.is_headline_box:
-        return _Context(name, block_name, max(outer.mark, use_marks))
+        return _Context(name, block_name, box, max(outer.mark, use_marks))
     if outer.is_furniture or is_furniture:
         opens_header = outer.mark > 0 and not outer.is_furniture and "header" in (name, *names)
-        return _Context(name, block_name, outer.mark, True, outer.is_headline_box or opens_header)
+        return _Context(name, block_name, box, outer.mark, True, outer.is_headline_box or opens_header)
     mark = 2 if name == "article" else not names.isdisjoint(_ARTICLE_NAMES)
-    return _Context(name, block_name, max(outer.mark, mark * use_marks))
+    return _Context(name, block_name, box, max(outer.mark, mark * use_marks))

@@ -16,6 +16,8 @@ from tests.llm.corpora import sentence, tally
 FIRST, SECOND = sentence(random.Random(1), 30), sentence(random.Random(2), 25)
 LINKS = "<ul>" + "<li><a href='/x'>Some link</a>" * 6 + "</ul>"
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+REMARK = sentence(random.Random(3), 22)
+REMARKS = f"<div class=r4><span>Reader</span><p>{REMARK}</p></div>" * 5
 
 PAGES = {
     "references and spaces": (
@@ -43,6 +45,41 @@ PAGES = {
         f"<div>{LINKS}</div><div><h1>Head line</h1>{BODY}</div><div>{LINKS}</div><div>(c) us</div>",
         f"Head line\n{FIRST}\n{SECOND}",
     ),
+    "meaningless names": (
+        f"<div class=a1>{LINKS}</div><div class=b2><p>{REMARK}</p></div><div class=c3><h1>Head line</h1>{BODY}</div>"
+        f"<div class=d4><h3>5 responses</h3>{REMARKS}</div><div class=e5><p>{REMARK}</p></div>",
+        f"Head line\n{FIRST}\n{SECOND}",
+    ),
+    "no names": (
+        f"<div><h1>Head line</h1>{BODY}</div><div>{REMARKS}</div>",
+        f"Head line\n{FIRST}\n{SECOND}",
+    ),
+    "layout table": (
+        f"<table><tr><td class=l>{LINKS}<td class=m>{BODY}<td class=r><p>{REMARK}</table>",
+        f"{FIRST}\n{SECOND}",
+    ),
+    "article in parts": (
+        f"<h1>A head line of six words</h1><div class=k>{BODY}</div><div class=k><p>{SECOND}</div><div>{REMARKS}</div>",
+        f"A head line of six words\n{FIRST}\n{SECOND}\n{SECOND}",
+    ),
+    "a remark longer than the article": (
+        f"<div class=c3><h1>Head line</h1><p>{FIRST}</div><div class=r4><span>Reader</span><p>{REMARK} {REMARK}</div>",
+        f"Head line\n{FIRST}",
+    ),
+    "more than the article in main": (
+        f"<main><div class=a1>{LINKS}</div><div class=c3>{BODY}</div><div class=d4>{REMARKS}</div></main>",
+        f"{FIRST}\n{SECOND}",
+    ),
+    "names in camel case": (
+        f"<div class='postBody hasSidebar'><p>a<div ID=topAd>{REMARK}</div><p>b<ol class=CommentList><li>{FIRST}</div>",
+        "a\nb",
+    ),
+    "a form around the page": (
+        f"<form><nav>{LINKS}</nav><div class=content-sidebar-wrap><article><h1>T</h1>{BODY}</article>"
+        f"<div class=sidebar><p>{REMARK}</div></div></form>",
+        f"T\n{FIRST}\n{SECOND}",
+    ),
+    "a header is no wrapper": (f"<div class=header><h1>Site</h1><p>{REMARK}</div><footer>{FIRST}</footer>", ""),
     "wrapped": (
         f"<body class=sidebar><form><div class='has-sidebar'><main>{BODY}</main></div></form>", f"{FIRST}\n{SECOND}"
     ),
@@ -103,6 +140,7 @@ def test_odd_rows(spark, weights):
         "<!--" * 100_000,
         "</p>" * 1000,
         "<b>" * 100_000 + "deep",
+        "<form>" * 20_000 + "<h1>well<p>wrapped",
     ]
     rows = [
         (1, None, None),
@@ -119,7 +157,7 @@ def test_odd_rows(spark, weights):
         (3, "u", "twice"),
         (4, "u", "\n".join(["a b"] * 50_000)),
     ]
-    expected += [(5, "u", text) for text in (broken[0], "", "", "", "", "deep")]
+    expected += [(5, "u", text) for text in (broken[0], "", "", "", "", "deep", "well\nwrapped")]
     assert tally(extract(table, weights)) == Counter(expected)
     assert extract(pages(spark, []), fit(label_by_markup(table))).collect() == []
 
