@@ -90,14 +90,18 @@ def candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     """
 
     def describe(values: Column, gaps: Column) -> Column:
+        def across(neighbour: Column) -> Column:
+            """A long variable name is a candidate itself, so a context has to reach across the neighbouring one."""
+            return F.concat_ws("", F.get(gaps, neighbour), F.get(values, neighbour), F.get(gaps, neighbour + 1))
+
         return F.transform(
             values,
             lambda value, index: F.struct(
                 index.alias("index"),
                 (F.length(gaps[index]) + F.length(value)).alias("advance"),
-                F.right(gaps[index], F.lit(CONTEXT_CHARS)).alias("before"),
+                F.right(across(index - 1), F.lit(CONTEXT_CHARS)).alias("before"),
                 value.alias("value"),
-                F.left(gaps[index + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+                F.left(across(index + 1), F.lit(CONTEXT_CHARS)).alias("after"),
             ),
         )
 

@@ -83,6 +83,16 @@ def test_candidates_point_at_their_values(spark):
     assert all((many if row.doc_id == 2 else text).startswith(row.value, row.start) for row in found)
 
 
+def test_a_long_name_is_context_for_its_value(spark, model):
+    value = noise(random.Random(5), 32)
+    names = ["PAYMENT_SERVICE_ACCESS_TOKEN", "PAYMENT_SERVICE_LATEST_COMMIT"]
+    docs = corpus(spark, numbered(f'export {name} = "{value}" now' for name in names))
+    found = secret_scan.candidates(docs).where(F.col("value") == value)
+    assert tally(found, "before", "after") == Counter((f'export {name} = "', '" now') for name in names)
+    verdicts = secret_scan.scan(docs, model).where("length = 32")
+    assert tally(verdicts, "doc_id", "is_secret") == {(0, True): 1, (1, False): 1}
+
+
 def test_odd_rows(spark, model):
     rng = random.Random(4)
     late = f'{sentence(rng, 100_000)} token = "{noise(rng, 30)}"'
