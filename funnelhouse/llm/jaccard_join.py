@@ -28,6 +28,7 @@ NEAR_COPY = Similarity(shingle_words=5, percent=80)
 PACK_BYTES = 128 * 2**10
 
 _BITS_PER_SHINGLE = 8
+_NODE_BYTES = 16
 
 
 def near_duplicate_groups(
@@ -68,9 +69,29 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_COPY, pack_byte
     return named.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard")
 
 
+def link_counts(docs: DataFrame, similarity: Similarity = NEAR_COPY, pack_bytes: int = PACK_BYTES) -> DataFrame:
+    """One row per input row: ``doc_id`` and ``n_links``, the number of other rows that are similar to it.
+
+    Exact copies count without being paired, and a text without words has no links. Links are added up in the task
+    that finds them and never shuffled, but a crowd of near copies takes as many comparisons as in `similar_pairs`.
+    """
+    rows, buckets, candidates = _candidates(docs, similarity)
+    copies = store(rows.where("n_shingles > 0").groupBy("node").agg(F.count("*").alias("n")), "copies")
+    # A node is its own family, under a name that also tells its partners how many rows it stands for.
+    name = F.concat("node", F.col("n").cast("string").cast("binary"))
+    nodes = candidates.join(copies, "node").withColumns({"family": name, "settled": F.lit(False)})
+    links = _compare_packs(buckets, nodes, similarity, pack_bytes, spanning=False)
+    partners = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("own", "other")).select(
+        F.substring("own", 1, _NODE_BYTES).alias("node"),
+        F.substr("other", F.lit(_NODE_BYTES + 1)).cast("string").cast("bigint").alias("n"),
+    )
+    totals = partners.unionByName(copies.withColumn("n", F.col("n") - 1)).groupBy("node").agg(F.sum("n").alias("n"))
+    return adaptive_join(rows, totals, ["node"], "left").select("doc_id", F.zeroifnull("n").alias("n_links"))
+
+
 def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All rows, the shared buckets, and the ``text`` and ``leader`` of each node that is in one."""
-    texts = keyed(docs, text_of()).withColumn("node", F.unhex(F.sha2("text", 256).substr(1, 32)))
+    texts = keyed(docs, text_of()).withColumn("node", F.unhex(F.sha2("text", 256).substr(1, 2 * _NODE_BYTES)))
     rows, buckets = screen(texts, similarity)
     leaders = buckets.groupBy("node").agg(F.max("pivot")["node"].alias("leader"))
     one_text_each = rows.select("node", "text").dropna().dropDuplicates(["node"])

@@ -62,6 +62,14 @@ def test_pairs_equal_brute_force(spark):
     assert tally(found) == Counter((*pair, jaccard) for pair, jaccard in links.items())
 
 
+def test_link_counts_equal_brute_force(spark):
+    texts = varied_texts(5)
+    texts += texts[::7] + texts[:1] * 11 + ODD_TEXTS
+    ends = Counter(end for link in links_by_hand([shingles_by_hand(text, 5) for text in texts], 80) for end in link)
+    found = jaccard_join.link_counts(corpus(spark, numbered(texts)), pack_bytes=20_000)
+    assert tally(found) == Counter((doc_id, ends[doc_id]) for doc_id in range(len(texts)))
+
+
 def test_hamming_distance_bounds_the_symmetric_difference():
     texts = [text for text in varied_texts(2)[:60] if text]
     hashed = list(NEAR_COPY.shingle_hashes(pa.array(texts)))
