@@ -5,6 +5,11 @@ return the columns that they were given. A null text is rejected by the first st
 empty by the others; of repeated rows one stays; an empty corpus gives an empty result.
 """
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,8 @@ from funnelhouse.llm.jaccard_join import without_near_duplicates
 from funnelhouse.llm.line_dedup import without_repeated_chunks
 from funnelhouse.llm.quality_rules import keep_passing
 from funnelhouse.llm.queries import piece_model, read_table
+from funnelhouse.llm.stage_tables import StageTables
+from funnelhouse.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +63,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back for the next.
+
+    The tables go to the shared scratch folder, or are kept in ``output``. A run into an ``output`` that has been used
+    before goes on after the last stage that was finished there.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    kept = StageTables(spark, output, sf_dir) if output else None
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        compute = partial(stage, spark, docs, sf_dir)
+        docs = kept.table(name, compute) if kept else store(compute(), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables; name it again to resume")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("funnelhouse").setLevel(logging.INFO)
+    run(build_session(), options.input, options.output)
+
+
+if __name__ == "__main__":
+    main()

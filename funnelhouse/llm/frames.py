@@ -1,8 +1,9 @@
 """DataFrame and column helpers that the corpus operators share."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.session import default_settings, materialise
@@ -37,7 +38,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark frees the executors' disks of a query's shuffles as soon as it has ended."""
+    return default_settings(spark, _FREE_SHUFFLE_FILES)
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, and free the executors' disks of the shuffles that made them."""
-    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with freeing_shuffles(rows.sparkSession):
         return materialise(rows, purpose)

@@ -40,5 +40,28 @@ def test_a_stage_keeps_the_columns_and_clean_documents(spark, tmp_path, stage):
     assert set(docs.where("doc_id = 100 OR doc_id IS NULL").collect()) <= set(result.collect()) <= set(docs.collect())
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def first(spark, docs, folder):
+        started.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, folder):
+        started.append("second")
+        return docs.selectExpr("doc_id", f"string(assert_true(doc_id < {len(started)})) AS checked")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    folder, output = input_folder(spark, tmp_path, numbered("abc")), f"{tmp_path}/stages"
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run(spark, folder, output)
+    corpus_pipeline.main(["--input", folder, "--output", output])
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, f"{folder}/", output).collect()) == [1, 2]
+    assert started == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="choose another folder"):
+        corpus_pipeline.run(spark, input_folder(spark, tmp_path / "other", []), output)
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, input_folder(spark, tmp_path, [])).collect() == []
