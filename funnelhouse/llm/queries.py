@@ -5,12 +5,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.llm import main_text, pieces, toxicity
+from funnelhouse.llm import main_text, pieces, secret_scan, toxicity
 from funnelhouse.llm.decontamination import contamination
 from funnelhouse.llm.frames import store
-from funnelhouse.llm.jaccard_join import near_duplicate_groups
+from funnelhouse.llm.jaccard_join import link_counts, near_duplicate_groups
 from funnelhouse.llm.line_dedup import dedup_lines
-from funnelhouse.llm.quality_rules import apply_policy, ledger
+from funnelhouse.llm.quality_rules import ablation, apply_policy, ledger
 from funnelhouse.llm.substring_dedup import dedup_substrings
 from funnelhouse.llm.token_counts import length_histogram
 
@@ -29,6 +29,13 @@ def piece_model(path: str | None = None) -> pieces.PieceModel:
     return pieces.load_model(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
 
 
+def scanned_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate secret in the documents, judged by a forest that learns from the table ``labelled_findings``."""
+    docs = read_table(spark, folder, "documents")
+    model = secret_scan.fit(read_table(spark, folder, "labelled_findings"), secret_scan.corpus_dictionary(docs))
+    return secret_scan.scan(docs, model)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity. The labels of a fixed quarter of the ids are ``held_out`` to measure the model."""
     docs = read_table(spark, folder, "documents")
@@ -53,11 +60,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.select(*leading, *verdicts.drop(*leading).columns)
 
 
+def quality_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per quality rule, the documents and words that fail it, and those that are kept with and without it."""
+    return ablation(ledger(read_table(spark, folder, "documents")))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, by a Jaccard similarity of 0.8 over five-word shingles."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def near_copy_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many other documents each document is a near or exact copy of."""
+    return link_counts(read_table(spark, folder, "documents"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page, with weights learned from the pages that mark their article."""
     pages = read_table(spark, folder, "pages")
