@@ -2,7 +2,7 @@
 
 Each builds a warehouse of its own in the shared scratch space and returns what it holds afterwards. The
 daily jobs start from tables backfilled from the previous day's inputs. Given a warehouse in place of an input
-folder, a view reads that warehouse's tables and builds nothing.
+folder, a view reads that warehouse's tables and builds nothing; otherwise it builds the dates that it covers.
 """
 
 from datetime import date, timedelta
@@ -11,12 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.crm.first_contact import ENROLMENT_LOOK_BACK_DAYS, TOUCH_LOOK_BACK_DAYS
 from funnelhouse.functions.events import VISITOR
 from funnelhouse.functions.numbers import total
 from funnelhouse.inputs import EXPORT, Inputs
 from funnelhouse.periods import DEFAULT_RUN_DATE, Period
 from funnelhouse.plans import daily, drill, loads, refresh_drill, views
-from funnelhouse.plans.warehouse import Warehouse, unstamped
+from funnelhouse.plans.warehouse import Warehouse, stamped, unstamped
 from funnelhouse.session import in_parallel, scratch_folder
 
 # A label, a date, a volume and a figure of each view.
@@ -159,7 +160,8 @@ def top_channels_view(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_
     """
     inputs, warehouse = _open(spark, data_dir)
     if not inputs.warehouse:
-        loads.backfill_channel_funnel(warehouse, inputs.events())
+        ranked_events = inputs.events().where(views.ranking_period(as_of).contains("event_date"))
+        loads.backfill_channel_funnel(warehouse, ranked_events)
     return views.open_view(inputs.warehouse or warehouse, views.TOP_CHANNELS_VIEW, as_of)
 
 
@@ -170,10 +172,11 @@ def lead_to_enrolment_time_view(spark: SparkSession, data_dir: str, as_of: date
     """
     inputs, warehouse = _open(spark, data_dir)
     if not inputs.warehouse:
+        enrolled = Period(as_of, as_of).extended_back(ENROLMENT_LOOK_BACK_DAYS)
         in_parallel(
             spark,
-            lambda: loads.backfill_enrolments(warehouse, inputs.raw_enrolments()),
-            lambda: loads.backfill_leads(warehouse, inputs.raw_leads()),
+            lambda: warehouse.enrolments.replace(stamped(inputs.enrolments()), enrolled),
+            lambda: warehouse.leads.replace(stamped(inputs.leads()), enrolled.extended_back(TOUCH_LOOK_BACK_DAYS)),
         )
     return views.open_view(inputs.warehouse or warehouse, views.LEAD_TIME_VIEW, as_of)
 
