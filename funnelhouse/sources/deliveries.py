@@ -8,7 +8,16 @@ from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+
+# For each plain type a value beyond those in use, so that a file's statistics rule it out.
+_OUT_OF_RANGE = {
+    "string": "'\U0010fffd'",
+    "bigint": f"{2**63 - 1}L",
+    "double": "1E308D",
+    "date": "DATE '9999-12-30'",
+    "timestamp": "TIMESTAMP '9999-12-30 01:02:03Z'",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -23,16 +32,33 @@ class SchemaMismatch(ValueError):
 def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet file or folder at ``path``, or `SchemaMismatch`. Fields match by name, and extra ones are ignored.
 
-    Of a folder the first and the last file by name are checked, since a source that changes does so from some file on.
+    Every file must have the plain columns. Types and nested fields are checked in the first and last file by name.
     """
     rows = spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
     files = sorted(rows.inputFiles())
     if len(files) > 1:
         require_fields(spark.read.option("basePath", path).parquet(unquote(files[-1])).schema, rows.schema, path)
     require_fields(spark.read.parquet(path).schema, rows.schema, path)
+    if files[1:-1]:
+        for file in incomplete_files(spark, rows.schema, path):
+            require_fields(spark.read.option("basePath", path).parquet(file).schema, rows.schema, file)
     return rows
 
 
+def incomplete_files(spark: SparkSession, declared: StructType, *paths: str) -> Iterator[str]:
+    """The files whose rows lack a declared column of a plain type, found by one job however many files there are.
+
+    Missing columns are filled with a value out of range, which is then searched for, so a complete file is skipped
+    once its footer has been read. A file that really holds that value is named too: confirm with `require_fields`.
+    """
+    plain = [field for field in declared if field.dataType.simpleString() in _OUT_OF_RANGE]
+    fillers = {field.name: _OUT_OF_RANGE[field.dataType.simpleString()] for field in plain}
+    filled = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": fillers[field.name]}) for field in plain]
+    is_filled = " OR ".join(f"`{name}` = {filler}" for name, filler in fillers.items())
+    found = spark.read.schema(StructType(filled)).parquet(*paths).where(is_filled).select("_metadata.file_path")
+    return (unquote(file) for (file,) in found.distinct().toLocalIterator())
+
+
 def require_fields(delivered: StructType, declared: StructType, path: str) -> None:
     """Raise `SchemaMismatch` unless ``delivered`` has every declared field, nested ones included."""
     found, wanted = dict(_leaves(delivered)), dict(_leaves(declared))

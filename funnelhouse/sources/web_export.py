@@ -15,7 +15,7 @@ from funnelhouse.functions.text import is_eight_digits
 from funnelhouse.periods import Period
 from funnelhouse.session import in_parallel
 from funnelhouse.sources.arrivals import read_arrivals
-from funnelhouse.sources.deliveries import read_checked, require_fields
+from funnelhouse.sources.deliveries import incomplete_files, read_checked, require_fields
 from funnelhouse.sources.storage import Folder
 
 SHARD = "table_suffix"
@@ -62,7 +62,11 @@ def read_export(spark: SparkSession, path: str, period: Period | None = None) ->
             require_fields(spark.read.parquet(shard).schema, declared, shard)
 
     in_parallel(spark, *(partial(check, shard) for shard in wanted))
-    return spark.read.schema(schemas.WEB_EXPORT).parquet(*wanted).withColumn(SHARD, _name_in_path())
+    shards = spark.read.schema(schemas.WEB_EXPORT).parquet(*wanted)
+    if shards.inputFiles():
+        for file in incomplete_files(spark, declared, *wanted):
+            check(file)
+    return shards.withColumn(SHARD, _name_in_path())
 
 
 def stream_export(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

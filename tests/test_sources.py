@@ -15,7 +15,7 @@ from funnelhouse.operators.reload import replace_period
 from funnelhouse.periods import Period
 from funnelhouse.session import materialise
 from funnelhouse.sources import snapshots
-from funnelhouse.sources.deliveries import SchemaMismatch
+from funnelhouse.sources.deliveries import SchemaMismatch, incomplete_files, read_checked
 from funnelhouse.sources.tables import PartitionedTable, read_table, write_table
 from funnelhouse.sources.upserts import UpsertTable
 from funnelhouse.sources.web_export import read_export, stream_export
@@ -206,3 +206,38 @@ def test_a_repeated_or_failed_batch_is_not_folded_twice(spark, tmp_path):
     assert_rows(sums.read(), [("a", 9)])
     with pytest.raises(RuntimeError, match="checkpoint lost"):
         sums.upsert(1, batch)
+
+
+@pytest.mark.parametrize("dropped", ["name", "number", "cost", "day", "time"])
+def test_one_file_without_a_column_spoils_the_delivery(spark, tmp_path, dropped):
+    # The number is the very value that stands for a missing column.
+    rows = spark.sql(f"SELECT 'a' name, {2**63 - 1} number, 1D cost, current_date() day, timestamp(NULL) time")
+    folder, table = tmp_path / "a delivery", rows.toArrow()
+    folder.mkdir()
+    for name in "abd":
+        pq.write_table(table, folder / f"{name}.parquet")
+    schema = rows.schema.toNullable().toDDL()
+    assert read_checked(spark, str(folder), schema).count() == 3
+    pq.write_table(table.drop_columns(dropped), folder / "c.parquet")
+    with pytest.raises(SchemaMismatch, match=f"c.parquet: {dropped} is missing"):
+        read_checked(spark, str(folder), schema)
+
+
+def test_every_file_of_a_shard_is_checked(spark, tmp_path, messy_folder):
+    shard = tmp_path / "events_20250331"
+    shard.mkdir()
+    table = pq.read_table(f"{messy_folder}/ga_events.parquet").drop_columns("table_suffix")
+    pq.write_table(table, shard / "a.parquet")
+    pq.write_table(table.rename_columns({"event_date": "day"}), shard / "b.parquet")
+    with pytest.raises(SchemaMismatch, match="event_date is missing"):
+        read_export(spark, str(tmp_path))
+
+
+def test_a_complete_file_is_passed_on_its_footer_alone(spark, tmp_path):
+    rows, file = spark.sql("SELECT 'a' name, 1L number, 1D cost, current_date() day, now() time"), tmp_path / "a"
+    pq.write_table(rows.toArrow(), file)
+    # The first page is spoilt for the test, so that reading any row would fail.
+    file.write_bytes(b"PAR1" + b"\xff" * 20 + file.read_bytes()[24:])
+    assert list(incomplete_files(spark, rows.schema, str(file))) == []
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        spark.read.parquet(str(file)).collect()
