@@ -1,23 +1,40 @@
 """Linking enrolments to leads with which they share no exact key.
 
-Every enrolment is weighed against every lead, yet no pair is formed, because a pair's weight depends only
+Every enrolment is weighed against every lead, yet few pairs are formed, because a pair's weight depends only
 on how its fields agree. Leads are counted under each way of describing them, a field by its full value, by its
 core or not at all (a cube). An enrolment then asks, for each way of agreeing with it, how many leads and people
 do so. That takes the place of blocking: nothing is missed, and a common name costs no more than a rare one.
+
+Most addresses and numbers belong to a handful of leads, and would multiply the cube with cells that nobody asks
+for. Those are left out of it; their leads are fetched and counted beside the enrolments that agree with them.
 """
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.text import fingerprint
 from funnelhouse.models.agreement import CLOSE, DIFFERENT, LEVELS, MISSING, SAME, MatchWeights
-from funnelhouse.models.records import ENROLMENT, FIELDS, HASHES, PLACEHOLDER_NAMES, comparable_records
+from funnelhouse.models.records import (
+    CONTACTS,
+    ENROLMENT,
+    FIELDS,
+    HASHES,
+    PLACEHOLDER_NAMES,
+    applicant,
+    comparable_records,
+    with_cores,
+)
 from funnelhouse.operators.skew import adaptive_join
 from funnelhouse.operators.typos import one_edit_pairs
 from funnelhouse.session import materialise
 
+# An address, a number or the core of either is rare if at most this many leads have it. No result depends on this.
+RARE_LEADS = 50
+
 _CORES = [f"{field}_core" for field in FIELDS]
+_CONTACT_VALUES = [f"{field}{part}" for field in CONTACTS for part in ("", "_core")]
 _LEVEL_COLUMNS = [f"{field}_level" for field in FIELDS]
 
 # These are close also when one edit apart. Phone numbers are too dense for that to mean anything.
@@ -38,89 +55,193 @@ def link_records(
     """
     records = comparable_records(enrolments, leads, placeholder_names)
     known = records.dropna(subset="lead_sk")
-    applicants = records.where(F.isnull("lead_sk")).withColumn("applicant", fingerprint(*ENROLMENT))
-    described = materialise(_describe(applicants, _options(records)), "described-applicants")
-    answers = materialise(agreeing_leads(described, known), "link-answers")
+    enrolled = materialise(enrolments.select(applicant(), *ENROLMENT), "enrolled")
+    applicants = _with_exact_keys(records.where(F.isnull("lead_sk")), enrolled, leads)
+    values = _values(records)
+    described = materialise(_describe(applicants, _options(values)), "described-applicants")
+    answers = materialise(agreeing_leads(described, _with_commonness(known, values)), "link-answers")
     weights = MatchWeights.fit(count_pairs(answers))
     weight = _weight(weights, known.select("person").distinct().count())
-    links = _best_links(answers.where(~F.col("has_exact_key")).withColumn("match_weight", weight), weights.prior)
+    links = _best_links(answers.dropna(subset="applicant").withColumn("match_weight", weight), weights.prior)
     likely = links.where(F.col("match_probability") > min_probability)
-    return applicants.select("applicant", *ENROLMENT).distinct().join(likely, "applicant").drop("applicant")
+    return enrolled.join(likely, "applicant").distinct().drop("applicant")
 
 
-def _option(level: Column | int, sought: Column, people: Column | int = 0) -> Column:
-    """One way of agreeing in a field: the description ``sought`` among the leads, and how many ``people`` fit it."""
-    return F.struct(F.lit(level).alias("level"), sought.alias("sought"), F.lit(people).cast("bigint").alias("people"))
+def _with_exact_keys(applicants: DataFrame, enrolled: DataFrame, leads: DataFrame) -> DataFrame:
+    """Add ``has_exact_key``: whether some lead has the hash of the applicant's usable address or number."""
 
+    def keys(rows: DataFrame, *ids: str) -> DataFrame:
+        given = rows.unpivot(list(ids), list(HASHES), "field", "hash").where(F.col("hash") != "")
+        return given.withColumn("hash", F.unhex(F.md5("hash")))
 
-def _options(records: DataFrame) -> DataFrame:
-    """Per ``field`` and ``value`` of the applicants, the ``options`` of agreeing with it that some lead takes."""
+    shared = adaptive_join(keys(enrolled, "applicant"), keys(leads).distinct(), ["field", "hash"], "left_semi")
+    shared = shared.groupBy("applicant").agg(*(F.bool_or(F.col("field") == name).alias(name) for name in HASHES))
+    by_email, by_phone = ((F.col(key) != "") & F.col(f"{key}_hash").eqNullSafe(True) for key in CONTACTS)
+    joined = adaptive_join(applicants, shared, ["applicant"], "left")
+    return joined.select(*applicants.columns, (by_email | by_phone).alias("has_exact_key"))
+
+
+def _values(records: DataFrame) -> DataFrame:
+    """Each ``field`` and ``value`` that matters: its ``people``, and whether it ``is_sought`` or ``is_rare``."""
+    is_contact = F.col("field").isin(_CONTACT_VALUES)
     values = (
-        records.unpivot("person", [*FIELDS, *_CORES, *HASHES], "field", "value")
+        with_cores(records)
+        .unpivot("person", [*FIELDS, *_CORES], "field", "value")
         .where(F.col("value") != "")
-        .distinct()
         .groupBy("field", "value")
-        .agg(F.count("person").alias("people"), F.bool_or(F.isnull("person")).alias("is_sought"))
+        .agg(
+            F.count_distinct("person").alias("people"),
+            F.bool_or(F.isnull("person")).alias("is_sought"),
+            (is_contact & (F.count("person") <= RARE_LEADS)).alias("is_rare"),
+        )
     )
-    values = materialise(values.where(F.col("is_sought") | F.col("field").isin(*_TEXT_CORES)), "link-values")
+    matters = F.col("is_sought") | F.col("field").isin(*_TEXT_CORES) | (is_contact & ~F.col("is_rare"))
+    return materialise(values.where(matters), "link-values")
+
+
+def _with_commonness(known: DataFrame, values: DataFrame) -> DataFrame:
+    """Add ``<value>_is_common`` for the address, the number and their cores: true, or null if it is rare or empty."""
+    common = materialise(values.where(F.col("field").isin(_CONTACT_VALUES) & ~F.col("is_rare")), "common-contacts")
+    known = with_cores(known)
+    for name in _CONTACT_VALUES:
+        marks = common.where(F.col("field") == name).select("value", F.lit(True)).toDF(name, f"{name}_is_common")
+        known = adaptive_join(known, marks, [name], "left")
+    return known
+
+
+def _description(name: str) -> Column:
+    """A full value or a core with its mark; null if it is empty."""
+    return F.when(F.col(name) != "", F.concat(F.lit(_CORE if name in _CORES else _FULL), name))
+
+
+def _option(level: Column | int, sought: Column, people: Column | int = 0, is_rare: Column | bool = False) -> Column:
+    """One way of agreeing in a field: the description ``sought`` among the leads, and how many ``people`` fit it."""
+    figures = F.lit(people).cast("bigint").alias("people"), F.lit(is_rare).alias("is_rare")
+    return F.struct(F.lit(level).alias("level"), sought.alias("sought"), *figures)
+
+
+def _options(values: DataFrame) -> DataFrame:
+    """Per ``field`` and ``value`` of the applicants, the ``options`` of agreeing with it that some lead takes."""
     texts = values.where(F.col("field").isin(*_TEXT_CORES))
-    offered = texts.where("people > 0").selectExpr("field AS lead_field", "value AS found", "people")
+    offered = texts.where("people > 0").selectExpr("field AS lead_field", "value AS found", "people", "is_rare")
     neighbours = one_edit_pairs(texts.where("is_sought").select("field", "value"), "value", offered, "found")
-    equals = values.where("is_sought AND people > 0").selectExpr("field", "value", "value AS found", "people")
+    shared = values.where("is_sought AND people > 0")
+    equals = shared.selectExpr("field", "value", "value AS found", "people", "is_rare")
 
     is_core = F.col("field").isin(_CORES)
     sought = F.concat(F.when(is_core, _CORE).otherwise(_FULL), "found")
-    option = _option(F.when(is_core, CLOSE).otherwise(SAME), sought, F.col("people"))
+    option = _option(F.when(is_core, CLOSE).otherwise(SAME), sought, F.col("people"), F.col("is_rare"))
     found = equals.unionByName(neighbours.where("field = lead_field").select(equals.columns))
     # A text has no more neighbours than twice its length times the size of the alphabet.
     return found.groupBy("field", "value").agg(F.collect_list(option).alias("options"))
 
 
 def _describe(applicants: DataFrame, options: DataFrame) -> DataFrame:
-    """Per applicant and spelling of their name: ``has_exact_key``, and per field all options of agreeing with it."""
+    """One ``entry`` per applicant and spelling of their name, with all options of agreeing with each field.
+
+    Those with an exact key only teach the model, so they go on without their ``applicant`` id.
+    """
 
     def cell(field: str, value: Column) -> Column:
         return F.first(F.when(F.col("field") == field, value), ignorenulls=True)
 
     def all_options(field: str) -> Column:
         agreeing = [F.coalesce(cell(name, F.col("options")), F.array()) for name in (field, f"{field}_core")]
-        unknown = F.when(cell(field, is_given), _FULL).otherwise(_ANYTHING)
+        unknown = F.when(cell(field, F.col("value") != ""), _FULL).otherwise(_ANYTHING)
         return F.concat(F.array(_option(DIFFERENT, F.lit(_ANYTHING)), _option(MISSING, unknown)), *agreeing)
 
-    is_given, is_known = F.col("value") != "", F.isnotnull("options")
-    by_email, by_phone = (cell(key, is_given) & cell(f"{key}_hash", is_known) for key in ("email", "phone"))
-    spellings = applicants.withColumn("spelling", F.col("name"))
-    cells = spellings.unpivot(["applicant", "spelling"], [*FIELDS, *_CORES, *HASHES], "field", "value")
+    spellings = applicants.dropDuplicates(["applicant", "name"])
+    unmatched = F.when(~F.col("has_exact_key"), F.col("applicant")).alias("applicant")
+    entry = F.monotonically_increasing_id().alias("entry")
+    entries = materialise(spellings.select(entry, unmatched, *FIELDS), "link-entries")
+    cells = with_cores(entries).unpivot(["entry", "applicant"], [*FIELDS, *_CORES], "field", "value")
     return (
         adaptive_join(cells, options, ["field", "value"], "left")
-        .groupBy("applicant", "spelling")
-        .agg((by_email | by_phone).alias("has_exact_key"), *(all_options(field).alias(field) for field in FIELDS))
-        .drop("spelling")
+        .groupBy("entry", "applicant")
+        .agg(*(all_options(field).alias(f"{field}_options") for field in FIELDS))
     )
 
 
+def _per_option(rows: DataFrame, field: str) -> DataFrame:
+    parts = [f"{field}_{part}" for part in ("level", "sought", "people", "is_rare")]
+    return rows.select("*", F.inline(f"{field}_options").alias(*parts)).drop(f"{field}_options")
+
+
 def agreeing_leads(applicants: DataFrame, known: DataFrame) -> DataFrame:
     """Per applicant and combination of ``<field>_level``: the ``leads`` and ``people`` that agree so, and the first.
 
     The levels are nested. "Different" leaves a field open and so takes in all leads, and "close" takes in "same".
+    Without an ``applicant`` id only the levels and the number of leads are filled in.
     """
-    for field in FIELDS:
-        options = F.inline(field).alias(f"{field}_level", field, f"{field}_people")
-        applicants = applicants.select(*applicants.drop(field).columns, options)
-        core = F.when(F.col(f"{field}_core") != "", F.concat(F.lit(_CORE), f"{field}_core"))
-        known = known.withColumn(field, F.explode(F.array(F.concat(F.lit(_FULL), field), core, F.lit(_ANYTHING))))
-        known = known.dropna(subset=field)
-    counted = (
-        known.groupBy(*FIELDS, "person")
-        .agg(F.count("*").alias("leads"), F.min(F.unhex("lead_sk")).alias("lead_sk"))
-        .groupBy(*FIELDS)
+    details = ["applicant", *(f"{field}_people" for field in FIELDS), "people", "first"]
+    columns = [*_LEVEL_COLUMNS, "leads", *(F.when(F.isnotnull("applicant"), F.col(x)).alias(x) for x in details)]
+    return _from_cube(applicants, known).select(columns).union(_from_pairs(applicants, known).select(columns))
+
+
+def _counted(leads: DataFrame, *keys: str) -> DataFrame:
+    return (
+        leads.groupBy(*keys, "person")
+        .agg(F.count("*").alias("leads"), F.min("lead_sk").alias("lead_sk"))
+        .groupBy(*keys)
         .agg(
             F.sum("leads").alias("leads"),
             F.count("*").alias("people"),
             F.min(F.struct("lead_sk", "person")).alias("first"),
         )
     )
-    return adaptive_join(applicants, counted.hint("merge"), FIELDS).drop(*FIELDS)
+
+
+def _from_cube(applicants: DataFrame, known: DataFrame) -> DataFrame:
+    """The ways of agreeing without a rare address or number. An open field finds all leads, and the blank ones."""
+    for field in FIELDS:
+        applicants = applicants.withColumn(f"{field}_is_given", F.col(f"{field}_options")[1]["sought"] == _FULL)
+        applicants = _per_option(applicants, field).where(f"NOT {field}_is_rare AND {field}_level != {MISSING}")
+        values = [
+            F.when(F.col(f"{name}_is_common"), _description(name)) if field in CONTACTS else _description(name)
+            for name in (field, f"{field}_core")
+        ]
+        descriptions = F.explode(F.array(*values, F.when(F.col(field) == "", _FULL), F.lit(_ANYTHING)))
+        is_blank = F.col("description") == _FULL
+        sought = F.when(is_blank, _ANYTHING).otherwise(F.col("description"))
+        known = known.withColumn("description", descriptions).dropna(subset="description")
+        known = known.withColumns({f"{field}_sought": sought, f"{field}_is_blank": is_blank})
+
+    keys, blanks = ([f"{field}_{part}" for field in FIELDS] for part in ("sought", "is_blank"))
+    # Leads that agree in nothing are never linked, so it does not matter who they are.
+    agrees = F.greatest(*(F.col(key) != _ANYTHING for key in keys))
+    known = known.withColumns({name: F.when(agrees, F.col(name)) for name in ("lead_sk", "person")})
+    answers = adaptive_join(applicants, _counted(known, *keys, *blanks).hint("merge"), keys)
+    for field in FIELDS:
+        level, is_given = F.col(f"{field}_level"), F.col(f"{field}_is_given")
+        levels = (
+            F.when(F.col(f"{field}_is_blank"), F.when(is_given, F.lit([MISSING])))
+            .when(is_given, F.array(level))
+            .otherwise(F.lit([DIFFERENT, MISSING]))
+        )
+        answers = answers.withColumn(f"{field}_level", F.explode(levels))
+    return answers
+
+
+def _from_pairs(applicants: DataFrame, known: DataFrame) -> DataFrame:
+    """The ways of agreeing with a rare address or number. Each is counted under its first such field, its anchor."""
+
+    def broadest_rare(field: str) -> Column:
+        rare = (F.when(F.isnull(f"{name}_is_common"), _description(name)) for name in (f"{field}_core", field))
+        return F.struct(F.lit(field).alias("anchor"), F.coalesce(*rare).alias("sought"))
+
+    def asked(field: str) -> DataFrame:
+        rare = _per_option(applicants, field).where(f"{field}_is_rare")
+        return rare.select("entry", F.lit(field).alias("anchor"), F.col(f"{field}_sought").alias("sought"))
+
+    offered = known.select("lead_sk", "person", *FIELDS, F.inline(F.array(*map(broadest_rare, CONTACTS))))
+    pairs = reduce(DataFrame.union, map(asked, CONTACTS)).join(offered.hint("merge"), ["anchor", "sought"])
+    pairs = with_cores(pairs.join(applicants.hint("merge"), "entry"))
+    for field in FIELDS:
+        descriptions = F.concat(F.lit(_FULL), field), _description(f"{field}_core"), F.lit(_ANYTHING)
+        pairs = _per_option(pairs, field).where(F.col(f"{field}_sought").isin(*descriptions))
+    first_rare = F.coalesce(*(F.when(F.col(f"{field}_is_rare"), field) for field in CONTACTS))
+    ways = [f"{field}_{part}" for field in FIELDS for part in ("level", "sought", "people")]
+    return _counted(pairs.where(F.col("anchor") == first_rare), "entry", "applicant", *ways)
 
 
 def count_pairs(answers: DataFrame) -> np.ndarray:
@@ -161,6 +282,7 @@ def _best_links(answers: DataFrame, prior: float) -> DataFrame:
     odds = F.pow(F.lit(2.0), F.col("best.match_weight") + prior)
     return (
         answers.where(F.greatest(*_LEVEL_COLUMNS) >= CLOSE)
+        .repartition("applicant")
         .groupBy("applicant", "first.person")
         .agg(F.min(F.struct(*details)).alias("best"))
         .groupBy("applicant")

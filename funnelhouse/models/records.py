@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.contacts import email_domain
-from funnelhouse.functions.text import empty_if_null
+from funnelhouse.functions.text import empty_if_null, fingerprint
 from funnelhouse.operators.components import connected_components
 from funnelhouse.operators.skew import adaptive_join
 from funnelhouse.session import materialise
 
 HASHES = ("email_hash", "phone_hash")
 ENROLMENT = ("business_key", "inscricao_ts", *HASHES)
-FIELDS = ("name", "email", "phone")
+CONTACTS = ("email", "phone")
+FIELDS = ("name", *CONTACTS)
 
 # A full address or number given under more names than this is a placeholder, and counts as missing.
 PLACEHOLDER_NAMES = 20
@@ -23,29 +24,38 @@ SUBSCRIBER_DIGITS = 8
 
 ACCENTED_LETTERS = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
 
-_CONTACTS = ("email", "phone")
 _LONGEST_DOMAIN = 253
 
 
+def applicant() -> Column:
+    """The id of an enrolment. Its exact repeats share it."""
+    return fingerprint(*ENROLMENT).alias("applicant")
+
+
 def comparable_records(enrolments: DataFrame, leads: DataFrame, placeholder_names: int) -> DataFrame:
-    """Distinct enrolments, and distinct leads with their ``lead_sk`` and the ``person`` whose they are.
+    """Distinct enrolments by `applicant`, and distinct leads by ``lead_sk`` in bytes, with their ``person``.
 
-    Each has its full `FIELDS`, empty where unusable, and the ``<field>_core`` that survives the usual variations:
-    first and last name, mailbox, and subscriber number.
+    Each has its full `FIELDS`, empty where unusable. The rows are moved several times, so they hold nothing else.
     """
     name = F.trim(F.regexp_replace(_folded("name_clean", r"[^\p{L}\p{M}\s\p{Z}]"), r"[\s\p{Z}]+", " "))
     typed = name.alias("name"), _folded("email_normalized", r"\s").alias("email")
     fields = *typed, F.coalesce("phone_e164", "phone_digits").alias("phone")
-    known = leads.select("lead_sk", *HASHES, *fields, F.when(F.col("email_is_valid"), email_domain()).alias("domain"))
-    records = enrolments.select(*ENROLMENT, *fields).unionByName(known, allowMissingColumns=True)
+    domain = F.when(F.col("email_is_valid"), email_domain()).alias("domain")
+    known = leads.select(F.unhex("lead_sk").alias("lead_sk"), *fields, domain)
+    records = enrolments.select(applicant(), *fields).unionByName(known, allowMissingColumns=True)
     records = materialise(records.distinct(), "typed-records")
     records = materialise(_without_placeholders(_with_repaired_addresses(records), placeholder_names), "sound-records")
+    return materialise(_with_people(records), "records")
+
+
+def with_cores(records: DataFrame) -> DataFrame:
+    """Add each ``<field>_core``, which survives the usual variations: first and last name, mailbox, and subscriber."""
     cores = {
         "name_core": F.regexp_replace("name", "(?<= ).* ", ""),
         "email_core": F.regexp_replace(F.substring_index("email", "@", 1), r"[^\p{L}\p{N}]", ""),
         "phone_core": F.right("phone", F.lit(SUBSCRIBER_DIGITS)),
     }
-    return materialise(_with_people(records).withColumns(cores), "records")
+    return records.withColumns(cores)
 
 
 def _folded(column: str, dropped: str) -> Column:
@@ -69,9 +79,9 @@ def _with_repaired_addresses(records: DataFrame) -> DataFrame:
 
 
 def _without_placeholders(records: DataFrame, placeholder_names: int) -> DataFrame:
-    given = records.select("name", F.explode(F.array(*_CONTACTS)).alias("value")).distinct()
+    given = records.select("name", F.explode(F.array(*CONTACTS)).alias("value")).distinct()
     placeholders = materialise(given.groupBy("value").count().where(F.col("count") > placeholder_names), "placeholders")
-    for field in _CONTACTS:
+    for field in CONTACTS:
         marked = adaptive_join(records, placeholders.toDF(field, "names"), [field], "left")
         records = marked.withColumn(field, F.when(F.isnull("names"), F.col(field)).otherwise("")).drop("names")
     return records
@@ -79,7 +89,7 @@ def _without_placeholders(records: DataFrame, placeholder_names: int) -> DataFra
 
 def _with_people(records: DataFrame) -> DataFrame:
     """Leads are one person if their addresses and numbers chain them together."""
-    email, phone = (F.when(F.isnotnull("lead_sk") & (F.col(field) != ""), F.col(field)) for field in _CONTACTS)
+    email, phone = (F.when(F.isnotnull("lead_sk") & (F.col(field) != ""), F.col(field)) for field in CONTACTS)
     people = connected_components(records.select(email.alias("a"), phone.alias("b")).dropna().distinct())
     joined = adaptive_join(records.withColumn("node", F.coalesce(email, phone, "lead_sk")), people, ["node"], "left")
     return joined.select(*records.columns, F.unhex(F.md5(F.coalesce("component", "node"))).alias("person"))

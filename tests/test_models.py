@@ -254,6 +254,30 @@ def test_only_ties_between_different_people_halve_the_probability(hard_links):
     assert hard_links[600].match_probability > 0.9
 
 
+def test_rare_contacts_stay_out_of_the_cube_and_link_as_they_would_in_it(spark, tmp_path, monkeypatch):
+    # The people are made up for the test. They share names, mailboxes and numbers, some with few and some with many.
+    random, touches, applications, cells = Random(9), [], [], []
+    for key in range(240):
+        name, word = f"ana {random.choice('bcd')}ima{ascii_lowercase[key % 26]}", random.randrange(300)
+        email = [f"maria@m{key}.example", f"box{word}@mail.example", f"--@m{word % 9}.example", None][key % 4]
+        phone = [f"{11 + key // 3}955555555", f"119{word:08}", None][key % 3]
+        touches.append(lead("2025-01-01", email, phone, name if key % 7 else None))
+        typed = (email, phone) if key < 100 else (email and email.replace("@", " @"), phone and f"55{phone}")
+        applications.append(enrolment(key, "2025-02-01", *typed, name if key % 11 else None))
+    inputs = inputs_of(spark, tmp_path, crm_leads=touches, crm_enrolments=applications)
+
+    def counting_join(rows, lookup, *arguments, join=linkage.adaptive_join):
+        if "first" in lookup.columns:
+            cells.append(lookup.count())
+        return join(rows, lookup, *arguments)
+
+    monkeypatch.setattr(linkage, "adaptive_join", counting_join)
+    links = rows_of(linkage.link_records(inputs.enrolments(), inputs.leads(), min_probability=0))
+    assert len(links) > 100 and cells[0] < 5 * len(touches)
+    monkeypatch.setattr(linkage, "RARE_LEADS", 0)
+    assert_rows(linkage.link_records(inputs.enrolments(), inputs.leads(), min_probability=0), links)
+
+
 def test_the_media_mix_beats_weekday_means_on_held_out_days(spark, larger_folder):
     rows = queries.media_mix_model(spark, larger_folder).toPandas()
     days = rows.groupby("funnel_date").agg(actual=("actual", "first"), predicted=("contribution", "sum"))
