@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.cleaning.crm import clean_enrolments, clean_leads, rejected_enrolments
 from funnelhouse.cleaning.events import accepted_events, purchases, rejected_events, sift_events
-from funnelhouse.functions.times import parse_compact_date
+from funnelhouse.functions.times import parse_compact_date, parse_timestamp, utc_date
 from funnelhouse.periods import Period
 from funnelhouse.plans.warehouse import Warehouse, stamped
 from funnelhouse.session import cached, in_parallel
@@ -58,10 +58,16 @@ def _quarantine_enrolments(warehouse: Warehouse, raw: DataFrame) -> int:
     return _reported(write_table(rejected_enrolments(raw), warehouse.rejected_enrolments_path), "enrolments")
 
 
+def _gathered_by_date(raw: DataFrame, time: Column) -> DataFrame:
+    """Bring each date's rows together before they are cleaned, which makes them several times as wide."""
+    return raw.withColumn("_date", utc_date(time)).hint("rebalance", "_date").drop("_date")
+
+
 def backfill_enrolments(warehouse: Warehouse, raw: DataFrame) -> None:
+    gathered = _gathered_by_date(raw, parse_timestamp(F.col("datainscricao")))
     in_parallel(
         warehouse.spark,
-        lambda: warehouse.enrolments.overwrite(stamped(clean_enrolments(raw))),
+        lambda: warehouse.enrolments.without_shuffle().overwrite(stamped(clean_enrolments(gathered))),
         lambda: _quarantine_enrolments(warehouse, raw),
     )
 
@@ -77,7 +83,7 @@ def load_enrolments(warehouse: Warehouse, raw: DataFrame, run_date: date) -> int
 
 
 def backfill_leads(warehouse: Warehouse, raw: DataFrame) -> None:
-    warehouse.leads.overwrite(stamped(clean_leads(raw)))
+    warehouse.leads.without_shuffle().overwrite(stamped(clean_leads(_gathered_by_date(raw, F.col("dt_lead")))))
 
 
 def load_leads(warehouse: Warehouse, raw: DataFrame, run_date: date) -> None:
@@ -87,8 +93,9 @@ def load_leads(warehouse: Warehouse, raw: DataFrame, run_date: date) -> None:
 
 
 def backfill_events(warehouse: Warehouse, export_path: str) -> None:
+    """A shard holds few dates, so its rows are written where they are read."""
     with cached(sift_events(read_export(warehouse.spark, export_path))) as sifted:
-        warehouse.events.overwrite(stamped(accepted_events(sifted)))
+        warehouse.events.without_shuffle().overwrite(stamped(accepted_events(sifted)))
         warehouse.rejected_events.overwrite(rejected_events(sifted))
 
 

@@ -17,7 +17,7 @@ from funnelhouse.plans.warehouse import Warehouse
 from funnelhouse.session import in_parallel, materialise, scratch_folder
 from funnelhouse.sources.deliveries import SchemaMismatch
 from funnelhouse.sources.snapshots import ParquetConnection, extract_snapshot
-from funnelhouse.sources.tables import PartitionedTable, read_table
+from funnelhouse.sources.tables import COMPACT, PartitionedTable, read_table
 from funnelhouse.sources.web_export import SHARD
 
 OUTAGE = "refresh drill: the last writing task fails"
@@ -37,8 +37,8 @@ class _InterruptedConnection(ParquetConnection):
 
 
 class _InterruptedTable(PartitionedTable):
-    def _in_writing_order(self, rows: DataFrame) -> DataFrame:
-        return _then_fail(super()._in_writing_order(rows))
+    def _in_writing_tasks(self, rows: DataFrame) -> DataFrame:
+        return _then_fail(super()._in_writing_tasks(rows))
 
 
 def interrupted(warehouse: Warehouse) -> Warehouse:
@@ -115,7 +115,7 @@ def _rehearse(target: _Target, warehouse: Warehouse, inputs: Inputs) -> Iterator
 
     def deliver(rows: DataFrame) -> None:
         delivery = Inputs(spark, scratch_folder(spark, "delivery"))
-        rows.write.parquet(delivery.path(target.source))
+        rows.write.options(**COMPACT).parquet(delivery.path(target.source))
         target.refresh(warehouse, delivery)
 
     target.refresh(warehouse, inputs.previous)

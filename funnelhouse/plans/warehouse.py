@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse import schemas
 from funnelhouse.sources.storage import Folder
-from funnelhouse.sources.tables import PartitionedTable
+from funnelhouse.sources.tables import COMPACT, PartitionedTable
 from funnelhouse.sources.web_export import SHARD
 
 INGESTION_TS = "_ingestion_ts"
@@ -45,8 +45,8 @@ class Warehouse:
         self.runs_path = f"{self.root}/runs"
 
     def _clean(self, name: str, schema: str, date_column: str, *sort_columns: str) -> PartitionedTable:
-        with_stamp = f"{schema}, {INGESTION_TS} timestamp_ltz"
-        return PartitionedTable(self.spark, f"{self.root}/clean/{name}", with_stamp, date_column, sort_columns)
+        path, with_stamp = f"{self.root}/clean/{name}", f"{schema}, {INGESTION_TS} timestamp_ltz"
+        return PartitionedTable(self.spark, path, with_stamp, date_column, sort_columns, options=COMPACT)
 
     def exists(self) -> bool:
         return Folder(self.spark, self.root).exists("clean")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from contextlib import AbstractContextManager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 
@@ -24,6 +24,16 @@ Partitions = Iterable[date | int | str]
 
 SNAPSHOT, LATEST = "snapshot", "latest"
 
+# Writer options for hashes and other ids written as text, which Snappy hardly shrinks.
+COMPACT = {"compression": "zstd"}
+
+_WRITING_SETTINGS = {
+    # Opening files is what a small write spends its time on, so it too is kept spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # A writing task sorts its rows, which take over ten times the room in memory that they do in Parquet.
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table. The optimiser knows that it is empty, and drops the joins and unions that it is in."""
@@ -121,6 +131,10 @@ class PartitionedTable:
             rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
         return rows.select(*self._fields.names)
 
+    def without_shuffle(self) -> PartitionedTable:
+        """The same table, for rows that are written by the tasks that hold them."""
+        return replace(self, rebalance=False)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._swap_in(rows, self.stored_partitions())
@@ -157,16 +171,13 @@ class PartitionedTable:
         data_files = (name for name in self._folder.names(subfolder) if not name.startswith(("_", ".")))
         return next((f"{subfolder}/{name}" for name in data_files), None)
 
-    def _in_writing_order(self, rows: DataFrame) -> DataFrame:
+    def _in_writing_tasks(self, rows: DataFrame) -> DataFrame:
         rows = rows.select([f"`{name}`" for name in self._fields.names])
-        if self.rebalance:
-            # This gives a small partition one file and splits a huge one over many tasks.
-            rows = rows.hint("rebalance", self.partition_column)
-        return rows.sortWithinPartitions(self.partition_column, *self.sort_columns)
+        # This gives a small partition one file and splits a huge one over many tasks.
+        return rows.hint("rebalance", self.partition_column) if self.rebalance else rows
 
     def _write(self, rows: DataFrame) -> None:
-        rows = self._in_writing_order(rows)
+        rows = self._in_writing_tasks(rows).sortWithinPartitions(self.partition_column, *self.sort_columns)
         writer = rows.write.mode("overwrite").options(**self.options, partitionOverwriteMode="dynamic")
-        # Opening files is what a small write spends its time on, so it too is kept spread over the cores.
-        with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        with default_settings(rows.sparkSession, _WRITING_SETTINGS):
             writer.partitionBy(self.partition_column).parquet(self.path)
