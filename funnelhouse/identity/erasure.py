@@ -6,6 +6,7 @@ stored anywhere, so neither the plan nor the scratch tables are a readable copy
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial, reduce
 
@@ -19,6 +20,7 @@ from funnelhouse.functions.times import parse_timestamp, utc_date
 from funnelhouse.identity.people import KEYS, MAX_PARTNERS, placeholder_keys
 from funnelhouse.inputs import ENROLMENTS, LEADS
 from funnelhouse.operators.components import connected_components
+from funnelhouse.operators.sieve import sieve_of, sifted
 from funnelhouse.operators.skew import adaptive_join, fits_broadcast
 from funnelhouse.plans import views
 from funnelhouse.plans.control import RETRY_DELAY, Run, only_active_run
@@ -33,6 +35,14 @@ ACCOUNT = "user_id"
 _LAYERS = ("landing", "raw", "clean", "quarantine", "derived")
 
 
+@dataclass(frozen=True)
+class _Plan:
+    """The hashed ``ids`` to erase. Too many to broadcast come with a ``sieve``, which spares most rows the shuffles."""
+
+    ids: DataFrame
+    sieve: DataFrame | None = None
+
+
 def erase(
     warehouse: Warehouse,
     requests: DataFrame,
@@ -60,8 +70,7 @@ def erase(
     with only_active_run(warehouse):
         run, tables = Run(warehouse, name, resume, retry_delay), _personal_tables(warehouse, further_tables)
         run.step("plan", lambda: write_table(_plan(warehouse, due, tables), plan_path))
-        plan = read_table(spark, plan_path)
-        plan = F.broadcast(plan) if fits_broadcast(plan) else plan
+        plan = _for_lookups(read_table(spark, plan_path))
         run.step("tally", lambda: write_table(_rows_per_date(warehouse, plan), tally_path))
         in_parallel(spark, *(partial(run.attempt, table.path, _rewrite, table, plan) for table in tables))
         erased = read_table(spark, tally_path)
@@ -79,7 +88,9 @@ def _personal_tables(warehouse: Warehouse, further_tables: Sequence[str]) -> lis
     tables = {path: PartitionedTable.found_at(warehouse.spark, path) for path in (*paths, *further_tables)}
     if unknown := [path for path in further_tables if tables[path] is None]:
         raise ValueError(f"there is no table to erase from at {', '.join(unknown)}")
-    return [table for table in tables.values() if table and _identifiers(table.read([]))]
+    options = {table.path: table.options for table in warehouse.clean_tables().values()}
+    personal = (table for table in tables.values() if table and _identifiers(table.read([])))
+    return [replace(table, options=options.get(table.path, {})) for table in personal]
 
 
 def _identifiers(rows: DataFrame) -> dict[str, Column]:
@@ -148,28 +159,54 @@ def _among(rows: DataFrame, column: str, values: DataFrame, how: str = "left_sem
     return adaptive_join(rows, values.toDF(column), [column], how)
 
 
-def _marked(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add ``_erased``. A row that shows both contact keys is judged by them, since an order number can be reused."""
-    identifiers, columns = _identifiers(rows), rows.columns
-    kinds = KEYS if set(KEYS) <= set(identifiers) else list(identifiers)
-    for kind in kinds:
-        listed = plan.select(F.col("id").alias(f"_{kind}"), F.lit(True).alias(f"_erased_{kind}"))
-        rows = adaptive_join(rows.withColumn(f"_{kind}", identifiers[kind]), listed, [f"_{kind}"], "left")
+def _for_lookups(ids: DataFrame) -> _Plan:
+    if fits_broadcast(ids):
+        return _Plan(F.broadcast(ids))
+    return _Plan(ids, materialise(sieve_of(ids, "id"), "erasure-sieve"))
+
+
+def _deciding(rows: DataFrame) -> dict[str, Column]:
+    """A row that shows both contact keys is judged by them, since an order number can be reused."""
+    identifiers = _identifiers(rows)
+    return {kind: identifiers[kind] for kind in KEYS} if set(KEYS) <= set(identifiers) else identifiers
+
+
+def _suspects(rows: DataFrame, plan: _Plan, suspected: bool = True) -> DataFrame:
+    """The rows that ``plan`` may erase, or all the others."""
+    if plan.sieve is None:
+        return rows.where(F.lit(suspected))
+    judged = sifted(rows, _deciding(rows).values(), plan.sieve, "_suspected")
+    return judged.where(F.col("_suspected") == suspected).drop("_suspected")
+
+
+def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``_erased``: whether a row names one of ``ids``."""
+    kinds, columns = _deciding(rows), rows.columns
+    for kind, identifier in kinds.items():
+        listed = ids.select(F.col("id").alias(f"_{kind}"), F.lit(True).alias(f"_erased_{kind}"))
+        rows = adaptive_join(rows.withColumn(f"_{kind}", identifier), listed, [f"_{kind}"], "left")
     return rows.select(*columns, F.coalesce(*(f"_erased_{kind}" for kind in kinds), F.lit(False)).alias("_erased"))
 
 
-def _rewrite(table: PartitionedTable, plan: DataFrame) -> None:
-    """Only partitions in which something changes are written, so doing this again writes nothing."""
-    marked = _marked(table.read(), plan)
+def _rewrite(table: PartitionedTable, plan: _Plan) -> None:
+    """Only partitions in which something changes are written, so doing this again writes nothing.
+
+    Rows come from their partition's files and are written where they are read, unless a lookup has moved them.
+    """
+    marked = _marked(_suspects(table.read(), plan), plan.ids)
     blanked = [name for name in (ACCOUNT, VISITOR) if name in marked.columns]
     changes = F.col("_erased") & F.isnotnull(F.coalesce(*blanked)) if blanked else F.col("_erased")
     if partitions := partitions_in(marked.where(changes), table.partition_column):
-        rows = _marked(table.read(partitions), plan)
+        stored = table.read(partitions)
+        rows = _marked(_suspects(stored, plan), plan.ids)
+        if plan.sieve is not None:
+            spared = _suspects(stored, plan, suspected=False).withColumn("_erased", F.lit(False))
+            rows = rows.hint("rebalance", table.partition_column).unionByName(spared)
         blanks = {name: F.when(~F.col("_erased"), F.col(name)) for name in blanked}
-        table.replace(rows.withColumns(blanks) if blanks else rows.where("NOT _erased"), partitions)
+        table.without_shuffle().replace(rows.withColumns(blanks) if blanks else rows.where("NOT _erased"), partitions)
 
 
-def _rows_per_date(warehouse: Warehouse, plan: DataFrame | None = None) -> DataFrame:
+def _rows_per_date(warehouse: Warehouse, plan: _Plan | None = None) -> DataFrame:
     """The ``count`` of rows, or of those that ``plan`` erases, in the raw CRM tables and the clean ones."""
     dated = {
         name: (table.read(), F.col(table.partition_column))
@@ -185,7 +222,7 @@ def _rows_per_date(warehouse: Warehouse, plan: DataFrame | None = None) -> DataF
             dated[name] = table.read(), utc_date(time)
 
     def dates(name: str, rows: DataFrame, day: Column) -> DataFrame:
-        counted = rows if plan is None else _marked(rows, plan).where("_erased")
+        counted = rows if plan is None else _marked(_suspects(rows, plan), plan.ids).where("_erased")
         return counted.select(F.lit(name).alias("table_name"), day.alias("data_date"))
 
     every_row = reduce(DataFrame.union, (dates(name, *table) for name, table in dated.items()))

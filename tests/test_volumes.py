@@ -1,15 +1,20 @@
 """What the jobs that write tables shuffle, and how much of it one task has to hold."""
 
 import re
+from datetime import date, timedelta
 from threading import Lock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from funnelhouse.identity import erasure
 from funnelhouse.inputs import EXPORT
+from funnelhouse.operators import sieve, skew
 from funnelhouse.plans import loads
 from funnelhouse.plans.warehouse import Warehouse
+from tests.compare import assert_rows
 from tests.rows import enrolment, erasure_request, event, inputs_of, lead
 from tests.test_plans import plan
 
@@ -58,3 +63,21 @@ def test_backfills_shuffle_no_cleaned_rows_and_store_them_compactly(warehouse, s
         assert "email" in shuffled[table] and "email_hash" not in shuffled[table]
     files = (tmp_path / "warehouse" / "clean").rglob("*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
+def test_erasure_shuffles_rows_only_for_a_long_list(warehouse, inputs, shuffled, monkeypatch, broadcast_bytes):
+    rows_left = {"leads": 1, "enrolments": 1, "events": 2, "purchases": 2}
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    report = erasure.erase(warehouse, inputs.erasure_requests(), date(2025, 3, 31), retry_delay=timedelta(0))
+    assert_rows(report.drop("data_date"), [(name, 1, left) for name, left in rows_left.items()])
+    assert_rows(warehouse.events.read().select("transaction_id", "user_pseudo_id"), [("1", None), ("2", "bia")])
+    assert_rows(warehouse.leads.read().select("email_raw"), [("bia@mail.example",)])
+    assert {bool(shuffled[f"clean/{name}"]) for name in rows_left} == {broadcast_bytes == 0}
+
+
+def test_a_sieve_passes_every_listed_value_and_few_others(spark):
+    bits = sieve.sieve_of(spark.range(0, 100_000, 10), "id")
+    passed = sieve.sifted(spark.range(100_000), [F.col("id"), F.col("id") - 1], bits, "passed").where("passed")
+    assert passed.where("id % 10 < 2").count() == 20_000
+    assert passed.count() < 20_200
