@@ -10,6 +10,9 @@ from funnelhouse.periods import Period
 from funnelhouse.sources.tables import PartitionedTable
 from funnelhouse.sources.web_export import INTRADAY_PREFIX, SHARD, is_final, is_intraday, shard_day, shard_names
 
+# A task that looks for copies holds about this many events in memory, however large the export is.
+EVENTS_PER_TASK = 250_000
+
 
 def deduplicated_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, f"{schemas.EVENTS}, first_shard string, copies bigint", "event_date")
@@ -19,13 +22,16 @@ def deduplicate_events(export: DataFrame) -> DataFrame:
     """One flattened row per event, with the ``first_shard`` that delivered it and its ``copies``.
 
     Copies agree in everything, including what flattening drops. A fingerprint stands in for that part,
-    so page addresses and other bulky parameters stay out of the shuffle.
+    so page addresses and other bulky parameters stay out of the shuffle. Copies are rare, so grouping
+    before the shuffle would save nothing and hold all that a task reads.
     """
     events = flatten_rows(export.where(is_final()), keep=[SHARD, event_fingerprint().alias("fingerprint")])
     # The minimum of a number, unlike that of a text, is aggregated without sorting.
     first_shard = F.lpad(F.min(F.col(SHARD).cast("int")).cast("string"), 8, "0")
+    tasks = max(export.count() // EVENTS_PER_TASK + 1, export.sparkSession.sparkContext.defaultParallelism)
     return (
-        events.groupBy(*events.drop(SHARD).columns)
+        events.repartition(tasks, "fingerprint")
+        .groupBy(*events.drop(SHARD).columns)
         .agg(first_shard.alias("first_shard"), F.count("*").alias("copies"))
         .drop("fingerprint")
     )

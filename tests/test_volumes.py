@@ -14,6 +14,7 @@ from funnelhouse.inputs import EXPORT
 from funnelhouse.operators import sieve, skew
 from funnelhouse.plans import loads
 from funnelhouse.plans.warehouse import Warehouse
+from funnelhouse.web import variants
 from tests.compare import assert_rows
 from tests.rows import enrolment, erasure_request, event, inputs_of, lead
 from tests.test_plans import plan
@@ -81,3 +82,12 @@ def test_a_sieve_passes_every_listed_value_and_few_others(spark):
     passed = sieve.sifted(spark.range(100_000), [F.col("id"), F.col("id") - 1], bits, "passed").where("passed")
     assert passed.where("id % 10 < 2").count() == 20_000
     assert passed.count() < 20_200
+
+
+def test_a_larger_export_is_deduplicated_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(variants, "EVENTS_PER_TASK", 50, raising=False)
+    events = [event("scroll", TIME, f"v{number}") for number in range(1000)]
+    unique = variants.deduplicate_events(inputs_of(spark, tmp_path, ga_events=events * 2).export())
+    per_task = unique.groupBy(F.spark_partition_id(), "copies").count().collect()
+    assert {row.copies for row in per_task} == {2} and sum(row["count"] for row in per_task) == 1000
+    assert max(row["count"] for row in per_task) <= 50
