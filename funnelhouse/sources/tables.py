@@ -27,7 +27,11 @@ SNAPSHOT, LATEST = "snapshot", "latest"
 # Writer options for hashes and other ids written as text, which Snappy hardly shrinks.
 COMPACT = {"compression": "zstd"}
 
+# Rows that are dealt out to writing tasks come in shares of this size, which take about five times that to sort.
+WRITING_SHARES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m"}
+
 _WRITING_SETTINGS = {
+    **WRITING_SHARES,
     # Opening files is what a small write spends its time on, so it too is kept spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # A writing task sorts its rows, which take over ten times the room in memory that they do in Parquet.

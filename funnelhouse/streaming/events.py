@@ -13,13 +13,13 @@ from funnelhouse.streaming.job import StreamJob
 class EventsLoad(StreamJob):
     """Appends each row to its own date, however old, and quarantines those without a readable one.
 
-    Nothing is shuffled, since a shard holds few dates. Spark logs the files of each batch beside the table
-    and reads only those, so the files of a failed attempt are never seen. The quarantine is the partition of
-    the null date, so one read of the export feeds both.
+    A writing task sorts its rows by date, so they are first dealt out by date in shares of a fixed size. Spark logs
+    the files of each batch beside the table and reads only those, so the files of a failed attempt are never seen.
+    The quarantine is the partition of the null date, so one read of the export feeds both.
     """
 
     def sinks(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = sift_events(raw).drop(SHARD).writeStream.partitionBy("event_date")
+        writer = sift_events(raw).drop(SHARD).hint("rebalance", "event_date").writeStream.partitionBy("event_date")
         return {"events": writer.format("parquet").option("path", f"{self.root}/events")}
 
     def read(self) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from funnelhouse.session import default_settings
+from funnelhouse.sources.tables import WRITING_SHARES
 from funnelhouse.sources.upserts import UpsertTable
 
 STREAM_SETTINGS = {
+    **WRITING_SHARES,
     # State that never expires belongs on disk, and a batch should upload only its changes to it.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

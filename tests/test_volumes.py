@@ -1,6 +1,7 @@
 """What the jobs that write tables shuffle, and how much of it one task has to hold."""
 
 import re
+from collections import Counter
 from datetime import date, timedelta
 from threading import Lock
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from funnelhouse.catalog import all_queries
 from funnelhouse.identity import erasure
 from funnelhouse.inputs import EXPORT
 from funnelhouse.operators import sieve, skew
@@ -91,3 +93,21 @@ def test_a_larger_export_is_deduplicated_by_more_tasks(spark, tmp_path, monkeypa
     per_task = unique.groupBy(F.spark_partition_id(), "copies").count().collect()
     assert {row.copies for row in per_task} == {2} and sum(row["count"] for row in per_task) == 1000
     assert max(row["count"] for row in per_task) <= 50
+
+
+def largest_writing_share(spark, tmp_path, query: str) -> float:
+    """The share of an export in one file that the busiest task writes, when tasks are to get a kilobyte each."""
+    events = [event("scroll", f"2025-03-{1 + number % 30:02}", f"v{number}") for number in range(3000)]
+    inputs, sizes = inputs_of(spark, tmp_path / "input", ga_events=events), Counter()
+    session = spark.newSession()
+    for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        session.conf.set(f"spark.sql.adaptive.{name}", "1k")
+    all_queries()[query](session, inputs.folder, str(tmp_path / "table"))
+    for file in (tmp_path / "table").rglob("part-*.parquet"):
+        sizes[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert sizes.total() == len(events)
+    return max(sizes.values()) / len(events)
+
+
+def test_the_stream_spreads_a_large_file_over_writing_tasks(spark, tmp_path):
+    assert largest_writing_share(spark, tmp_path, "stream_ga_events_load") < 0.5
