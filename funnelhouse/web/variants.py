@@ -38,9 +38,9 @@ def deduplicate_events(export: DataFrame) -> DataFrame:
 
 
 def merged_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """Its partitions are the export's shards, so rows are written where they are read, without a shuffle."""
+    """Its partitions are the export's shards. Rows are dealt out by size, so no task sorts all that it has read."""
     schema = f"{schemas.EVENTS}, is_provisional boolean, shard_day string"
-    return PartitionedTable(spark, path, schema, "shard_day", rebalance=False)
+    return PartitionedTable(spark, path, schema, "shard_day")
 
 
 def merge_intraday(export: DataFrame, table: PartitionedTable, period: Period | None = None) -> None:

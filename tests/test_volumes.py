@@ -111,3 +111,7 @@ def largest_writing_share(spark, tmp_path, query: str) -> float:
 
 def test_the_stream_spreads_a_large_file_over_writing_tasks(spark, tmp_path):
     assert largest_writing_share(spark, tmp_path, "stream_ga_events_load") < 0.5
+
+
+def test_the_intraday_merge_spreads_a_large_file_over_writing_tasks(spark, tmp_path):
+    assert largest_writing_share(spark, tmp_path, "ga_intraday_merge") < 0.5
